@@ -8,7 +8,7 @@ import pytest
 from tests.support import plain
 from tests.support.awkward import LINE, cart, carts_body, csv_body, landed, user, users_body
 from tests.support.tables import assert_same_rows, read_rows, tuples, write_tables
-from tillhouse.plans.bronze import ingestion, load, quarantine
+from tillhouse.plans.bronze import drills, ingestion, load, quarantine
 from tillhouse.plans.silver.current import silver_carts
 from tillhouse.storage.warehouse import Warehouse
 
@@ -68,7 +68,7 @@ def test_a_second_ingestion_appends_again_and_keeps_the_history(spark, data_dir,
         (table, *(len(history[table]) + times * added for times in range(3)))
         for table, added in expected_sizes(data_dir).items()
     ]
-    assert_same_rows(ingestion.rerun_bronze_ingestion(spark, data_dir, warehouse_dir), expected)
+    assert_same_rows(drills.rerun_bronze_ingestion(spark, data_dir, warehouse_dir), expected)
     kept = Warehouse(spark, warehouse_dir).read("bronze_carts").where("run_id IS NULL")
     assert_same_rows(kept.select(kept.columns[:8]), [row.values() for row in history["carts"]])
 
@@ -77,7 +77,7 @@ def test_a_stop_between_parent_and_child_shows_neither(spark, data_dir, tmp_path
     sizes = expected_sizes(data_dir)
     expected = [("after_stop", t, rows if "cart" in t else 0) for t, rows in sizes.items()]
     expected += [("after_restart", *entry) for entry in sizes.items()]
-    assert_same_rows(ingestion.resume_bronze_ingestion(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(drills.resume_bronze_ingestion(spark, data_dir, str(tmp_path)), expected)
     writes = {table: len(list((tmp_path / f"bronze_{table}").iterdir())) for table in sizes}
     assert writes == {**dict.fromkeys(sizes, 1), "users": 2}
 

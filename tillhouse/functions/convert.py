@@ -31,6 +31,7 @@ MISSING_MARKERS = (
     "nan",
     "null",
 )
+_MARKER_ARRAY = "array({})".format(", ".join(f"'{marker}'" for marker in MISSING_MARKERS))
 
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
@@ -41,7 +42,7 @@ _YEAR_FIRST_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 def is_missing(text: Column) -> Column:
     """Whether the text is one of the missing-value markers."""
-    return text.isin(*MISSING_MARKERS)
+    return F.array_contains(F.expr(_MARKER_ARRAY), text)
 
 
 def null_if_missing(text: Column) -> Column:

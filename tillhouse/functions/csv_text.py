@@ -2,19 +2,24 @@
 
 Spark's CSV reader wants files that share one header, and ``from_csv`` wants one record of a known
 width. Deliveries each have their own header and may be ragged, so they are split with patterns.
-All quantifiers are possessive: matching takes linear time and constant stack on any input.
+The patterns never backtrack: matching takes linear time and constant stack on any input.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-# Only a leading quote opens a quoted part, and one that is never closed runs to the end.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
-_UNCLOSED_RECORD = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+# A doubled quote closes one part and opens the next. A part that is never closed runs to the end.
+_QUOTED_PARTS = r'(?:"(?>[^"]*)"?+)++'
+_CLOSED_PARTS = r'(?:"(?>[^"]*)")++(?!")'
+# Only a quote at the start of a field opens a quoted part; any other is an ordinary character.
+_AT_FIELD_START = r"(?<![^,\n])"
+_ORDINARY_QUOTE = r'(?<=[^,\n])"'
+
+_RECORD = rf'(?:(?>[^"\r\n]+)|{_AT_FIELD_START}{_QUOTED_PARTS}|"|\r(?!\n))++'
+_FIELD_AFTER_COMMA = rf",((?:{_QUOTED_PARTS})?+[^,]*)"
+_ALL_QUOTES_CLOSED = rf'\A(?:(?>[^"]+)|{_AT_FIELD_START}{_CLOSED_PARTS}|{_ORDINARY_QUOTE})*+\z'
+# The first quoted part loses both of its quotes, and each further part only its closing one.
+_QUOTING = r'\A"([^"]*)"?|\G("[^"]*)"?'
 
 
 def split_records(text: Column) -> Column:
@@ -22,20 +27,27 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def first_record(text: Column) -> Column:
+    """The first record of a file, or null if it has none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:
     """The fields of one record, with quoting removed and nothing else changed."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        F.split(record, ",")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    unquoted = F.transform(quoted, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    is_one_part = F.locate('"', field, 2) == F.length(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(is_one_part, F.replace(field, F.lit('"')))
+        .otherwise(F.regexp_replace(field, _QUOTING, "$1$2"))
     )
 
 
-def has_unclosed_quote(record: Column) -> Column:
-    """Whether the record ends inside a quoted field, as in a file that was cut off."""
-    return record.contains('"') & record.rlike(_UNCLOSED_RECORD)
+def has_unclosed_quote(text: Column) -> Column:
+    """Whether one or more records end inside a quoted field, as in a file that was cut off."""
+    return text.contains('"') & ~text.rlike(_ALL_QUOTES_CLOSED)

@@ -1,8 +1,8 @@
-"""Strict JSON parsing, and comparing a parsed value with a declared schema.
+"""Comparing parsed JSON with a declared schema.
 
 ``from_json`` reads an absent key, a null and many wrong types all as null. A VARIANT keeps them
 apart, so documents are parsed into one and the checks below are generated from the schema. They
-are generated as SQL text, which is built in one call where the Column API would need hundreds.
+take and generate SQL text, which is built in one call where the Column API would need hundreds.
 """
 
 from pyspark.sql import Column
@@ -20,26 +20,11 @@ _LEAF_TESTS = {
 }
 
 
-def parse_strictly(text: Column) -> Column:
-    """The text as a VARIANT if it is exactly one standard JSON value in UTF-8, else null.
+def each_conforms(values: str, schema: DataType) -> Column:
+    """For an array of VARIANT values, whether each one conforms to the schema.
 
-    Spark's parser ignores whatever follows the first value. Parsing ``[text, seal]`` exposes such
-    leftovers, and the seal is a hash of the text so that the text cannot supply it.
+    It does if it has every declared key, no null object or array, and no leaf of another type.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.is_valid_utf8(text) & (F.try_variant_get(sealed, "$[1]", "long") == seal)
-    return F.when(is_whole, F.try_parse_json(text))
-
-
-def conforms(value: str, schema: DataType) -> Column:
-    """Whether the VARIANT has every declared key, no null container and no leaf of another type."""
-    skeleton = f"try_cast({value} AS {_skeleton(schema)})"
-    return F.expr(f"forall(array({skeleton}), root -> {_conforms('root', schema, 0)}) IS TRUE")
-
-
-def each_conforms(values: str, schema: DataType) -> Column:
-    """For a VARIANT that holds an array, whether each element conforms; otherwise null."""
     skeletons = f"try_cast({values} AS array<{_skeleton(schema)}>)"
     return F.expr(f"transform({skeletons}, root -> ({_conforms('root', schema, 0)}) IS TRUE)")
 

@@ -1,4 +1,4 @@
-"""Exact amounts. Doubles become decimals before they are summed, so totals never depend on order."""
+"""Exact amounts. Doubles become decimals before they are summed, so order never matters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.running import running
 
 
@@ -23,11 +24,9 @@ def asof_join(
     instant = [*keys, time]
     payload = [column for column in events.columns if column not in instant]
     asked = rows.select(*instant).dropna().distinct()
-    offered = (
-        events.dropna(subset=instant)
-        .join(asked.select(*keys).distinct(), list(keys), "left_semi")
-        .select(*instant, F.struct(time, *payload).alias("_event"))
-    )
+    asked_keys = asked.select(*keys).distinct()
+    relevant = lookup_join(events.dropna(subset=instant), asked_keys, keys, "left_semi")
+    offered = relevant.select(*instant, F.struct(time, *payload).alias("_event"))
     timeline = (
         offered.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
         .groupBy(*instant)
@@ -38,4 +37,4 @@ def asof_join(
         .where("_asked")
         .select(*instant, F.coalesce("_event", "_earlier").alias(name))
     )
-    return rows.join(answers, instant, "left")
+    return lookup_join(rows, answers, instant, "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import materialize
 
 _MASK_BITS = 63
@@ -34,15 +35,20 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 256) -> Dat
         .withColumn("code", F.monotonically_increasing_id())
     )
 
-    cut = sizes.where(F.col("size") > tile).select("basket", F.ceil(F.col("size") / tile).alias("pieces"))
+    piece_count = F.ceil(F.col("size") / tile).alias("pieces")
+    cut = sizes.where(F.col("size") > tile).select("basket", piece_count)
+    coded = lookup_join(marked.where("bit = 0"), items.select("item", "code"), ["item"])
     pieces = (
-        marked.where("bit = 0")
-        .join(items.select("item", "code"), "item")
-        .join(cut, "basket", "left")
+        lookup_join(coded, cut, ["basket"], "left", skewed_like=members)
         .groupBy("basket", "pieces", F.pmod(F.xxhash64("code"), F.col("pieces")).alias("piece"))
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
     )
     counted = _within(pieces).union(_across(pieces)).groupBy("code_x", "code_y").count()
+    return _add_largest_baskets(counted, items, min_baskets)
+
+
+def _add_largest_baskets(counted: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
+    """Complete the count of each pair of codes from its items' bits, and keep the frequent pairs."""
 
     def described(side: str) -> DataFrame:
         details = F.struct("item", "baskets", "bits").alias(side)
@@ -50,22 +56,24 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 256) -> Dat
 
     both = F.col("count") + F.bit_count(F.col("x.bits").bitwiseAND(F.col("y.bits")))
     first, second = F.least("x", "y"), F.greatest("x", "y")
-    return (
+    # Both sides of each join are shuffled afresh, so adaptive execution can split a hot code.
+    frequent = (
         counted.join(described("x"), "code_x")
         .where(F.col("count") + F.bit_count("x.bits") >= min_baskets)
         .join(described("y"), "code_y")
         .where(both >= min_baskets)
-        .select(
-            first["item"].alias("item_a"),
-            second["item"].alias("item_b"),
-            both.alias("baskets_both"),
-            first["baskets"].alias("baskets_a"),
-            second["baskets"].alias("baskets_b"),
-        )
+    )
+    return frequent.select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        both.alias("baskets_both"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
     )
 
 
 def _within(pieces: DataFrame) -> DataFrame:
+    """Pairs inside one piece, which holds about a tile's worth of items at most."""
     heads = pieces.select("codes", F.posexplode("codes").alias("place", "code_x"))
     later = F.slice("codes", F.col("place") + 2, F.size("codes"))
     return heads.select("code_x", F.explode(later).alias("code_y"))
@@ -87,18 +95,21 @@ def _across(pieces: DataFrame) -> DataFrame:
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Every sorted set of ``items`` that is in at least ``min_baskets``, with that count, ``baskets``.
+    """Every sorted set of ``items`` in at least ``min_baskets``, with its number of ``baskets``.
 
     Sets grow by one item per pass, and inside a basket a set is extended only by items that have
     already proved frequent with its prefix. Unlike FP-growth, which builds the baskets of each item
-    into a tree inside one task, this keeps nothing in memory but counts. Baskets hold frequent items
-    only, whose number is at most the mean basket size divided by the support.
+    into a tree inside one task, this keeps nothing in memory but counts. Baskets hold frequent
+    items only, whose number is at most the mean basket size divided by the support.
     """
-    singles = materialize(
-        members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    )
+
+    def frequent(rows: DataFrame, *keys: str) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.count("*").alias("baskets"))
+        return materialize(counted.where(F.col("baskets") >= min_baskets))
+
+    singles = frequent(members, "item")
     baskets = materialize(
-        members.join(singles, "item", "left_semi")
+        lookup_join(members, singles, ["item"], "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)
@@ -106,18 +117,14 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     found = [singles.select(F.array("item").alias("items"), "baskets")]
     growing = _grow(baskets.withColumn("prefix", F.slice("rest", 1, 0)))
     while True:
-        level = materialize(
-            growing.select("prefix", F.explode("rest").alias("item"))
-            .groupBy("prefix", "item")
-            .agg(F.count("*").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        found.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
+        candidates = growing.select("prefix", F.explode("rest").alias("item"))
+        level = frequent(candidates, "prefix", "item")
+        found.append(level.selectExpr("array_append(prefix, item) AS items", "baskets"))
         # A frequent set of n + 1 items has n + 1 frequent subsets of n.
         if level.count() <= len(found):
             return union_all(found)
         extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-        narrowed = growing.join(extensions.where(F.size("frequent") > 1), "prefix")
+        narrowed = lookup_join(growing, extensions.where(F.size("frequent") > 1), ["prefix"])
         growing = _grow(narrowed.withColumn("rest", F.array_intersect("rest", "frequent")))
 
 

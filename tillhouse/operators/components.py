@@ -7,9 +7,10 @@ of passes and the total work stays proportional to the number of edges.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import materialize
 
 
@@ -20,32 +21,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     themselves are left out.
     """
     merges = []
-    for attempt in count():
-        proper = edges.where(F.col("a") != F.col("b")).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        )
+    for seed in count():
+        proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(proper.distinct())
         if edges.isEmpty():
             break
-        merges.append(_merge_into_neighbours(edges, attempt))
-        for side in ("a", "b"):
-            merged = edges.join(merges[-1].withColumnRenamed("node", side), side)
-            edges = merged.drop(side).withColumnRenamed("component", side)
+        merges.append(_merge_into_neighbours(edges, seed))
+        edges = _contract(edges, merges[-1])
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = labels.toDF("component", "_final")
-        labels = merge.join(later, "component", "left").select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
+        followed = lookup_join(merge, labels.toDF("component", "final"), ["component"], "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lesser_end = F.when(
-        F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")
-    ).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("_offer"))
-    return offers.groupBy("node").agg(
-        F.min_by("_offer", F.xxhash64(F.lit(seed), "_offer")).alias("component")
-    )
+    """For each ``node``, the ``component`` that it merges into in this pass."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lesser_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between the components that their ends merge into."""
+    contracted = edges
+    for end in ("a", "b"):
+        moved = lookup_join(contracted, merge.toDF(end, "component"), [end], skewed_like=edges)
+        contracted = moved.drop(end).withColumnRenamed("component", end)
+    return contracted

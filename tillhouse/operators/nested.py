@@ -9,27 +9,28 @@ from pyspark.sql import functions as F
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as a parsed document, so that each is computed once per row.
 
-    After a plain projection the optimizer copies the expression into every filter that uses it.
-    It does not look through a generator, so the columns are passed through one of a single row.
+    After ``withColumn``, Spark would compute the expression again in every filter that uses it, and
+    for every element of a later ``explode``. Exploding an array of one element prevents both.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
 
 
-def number_records(deliveries: DataFrame, records: Column, name: str) -> DataFrame:
-    """One row per element of ``records``, with its ``record_no`` counted from 1.
+def number_records(deliveries: DataFrame, records: Column, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns with each element of an array as ``record``, and its ``record_no``.
 
-    A delivery without records keeps one row with ``record_no`` 0, so it can still be judged.
+    Numbers count from 1. A delivery without records keeps one row with ``record_no`` 0 and a null
+    record, so that it can still be judged.
     """
-    numbered = deliveries.select("*", F.posexplode_outer(records).alias("record_no", name))
-    return numbered.withColumn("record_no", F.coalesce(F.col("record_no").cast("long") + 1, F.lit(0)))
+    numbered = deliveries.select(*keep, F.posexplode_outer(records).alias("position", "record"))
+    return numbered.selectExpr(*keep, "coalesce(position + 1L, 0L) AS record_no", "record")
 
 
 def flatten(rows: DataFrame, paths: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Pick the values at dotted ``paths`` under new names, followed by the ``keep`` columns."""
-    return rows.select(*(F.col(path).alias(name) for name, path in paths.items()), *keep)
+    return rows.selectExpr(*(f"{path} AS `{name}`" for name, path in paths.items()), *keep)
 
 
 def explode_child(parents: DataFrame, array: str) -> DataFrame:
-    """One row per element of a parent's array, which takes the array's place; none if it is empty."""
+    """One row per element of a parent's array, in the array's place; none if it is empty."""
     return parents.withColumn(array, F.explode(array))

@@ -9,6 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.nested import evaluate_once
 from tillhouse.storage.scratch import materialize
 
 
@@ -25,11 +27,11 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
         .union(right.select("words", F.lit(False)))
         .distinct()
     )
-    members = sets.select("is_left", F.sha2(F.to_json("words"), 256).alias("set_id"), "words")
-    members = members.select("is_left", "set_id", F.explode("words").alias("word"))
+    identified = evaluate_once(sets, set_id=F.sha2(F.to_json("words"), 256))
+    members = identified.select("is_left", "set_id", F.explode("words").alias("word"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))
     rare_first = materialize(
-        members.join(members.groupBy("word").count(), "word")
+        lookup_join(members, members.groupBy("word").count(), ["word"])
         .groupBy("is_left", "set_id")
         .agg(ranked["word"].alias("words"))
     )
@@ -37,6 +39,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     left_size, right_size = F.size("left_words"), F.size("right_words")
     shared = F.size(F.array_intersect("left_words", "right_words"))
     either = left_size + right_size - shared
+    shorter, longer = F.least(left_size, right_size), F.greatest(left_size, right_size)
     return (
         _signatures(rare_first.where("is_left"), "left_words", True, threshold)
         .join(
@@ -44,7 +47,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
             ["word", "left_is_shorter"],
         )
         .where(F.col("left_is_shorter") == (left_size <= right_size))
-        .where(_reaches(F.least(left_size, right_size), F.greatest(left_size, right_size), threshold))
+        .where(_reaches(shorter, longer, threshold))
         .where(_reaches(shared, either, threshold))
         .select(
             F.sort_array("left_words").alias("left_words"),
@@ -68,10 +71,9 @@ def _signatures(sets: DataFrame, name: str, is_left: bool, threshold: Fraction)
     def prefix(share: Fraction, left_is_shorter: bool) -> Column:
         spare = 1 - share
         length = F.expr(f"size(words) * {spare.numerator}L div {spare.denominator} + 1")
-        return F.transform(
-            F.slice("words", 1, length.cast("int")),
-            lambda word: F.struct(word.alias("word"), F.lit(left_is_shorter).alias("left_is_shorter")),
-        )
+        role = F.lit(left_is_shorter).alias("left_is_shorter")
+        rarest = F.slice("words", 1, length.cast("int"))
+        return F.transform(rarest, lambda word: F.struct(word.alias("word"), role))
 
     as_shorter = prefix(2 * threshold / (1 + threshold), is_left)
     as_longer = prefix(threshold, not is_left)

@@ -1,16 +1,29 @@
 """Fetching cart pages from the API and landing them for the load."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.sources.feeds import CARTS
+from tillhouse.sources.folders import DEFAULT_RUN
 from tillhouse.sources.http import Transport, fetch, http_get
 from tillhouse.sources.tables import spread
-from tillhouse.storage.scratch import staged
 from tillhouse.storage.warehouse import Warehouse
 
-FETCH_LOG = "fetch_log"
+
+def cart_requests(spark: SparkSession, urls: Sequence[str], run_id: int = DEFAULT_RUN) -> DataFrame:
+    """One request of the given run for each address, with a ``response_id`` not used before."""
+    numbers = pa.array(range(len(urls)), pa.int64())
+    listed = pa.table({"number": numbers, "url": pa.array(urls, pa.string())})
+    return spark.createDataFrame(listed).select(
+        F.xxhash64(F.lit(uuid.uuid4().hex), "number").alias("response_id"),
+        F.lit(run_id).cast("long").alias("run_id"),
+        "url",
+    )
 
 
 def land_cart_pages(
@@ -20,12 +33,14 @@ def land_cart_pages(
     transport: Transport = http_get,
     connections: int = 8,
 ) -> DataFrame:
-    """Fetch each request once, append the answers to the landing table, and return the outcomes.
+    """Fetch each request once, append the answers to the landing table, and return them as stored.
 
     ``requests`` has ``response_id``, ``run_id`` and ``url``; ``address`` names another column to
-    ask, such as a mirror's. An outcome is ``no_answer``, ``http_error``, ``not_json`` or ``ok``.
-    Only ``ok`` bodies land, unchanged. Any other request lands without one, so that the load
-    fails its run and does not commit a run with a page missing.
+    ask, such as a mirror's. Each answer is stored with its ``outcome`` (``no_answer``,
+    ``http_error``, ``not_json`` or ``ok``), its ``body_bytes`` and its ``cart_count``.
+
+    Only ``ok`` bodies land, unchanged. Any other request lands without one, so that the load fails
+    its run and does not commit a run with a page missing.
     """
     answers = fetch(spread(requests, CARTS.id_column), address, transport, connections)
     outcome = (
@@ -34,20 +49,13 @@ def land_cart_pages(
         .otherwise("ok")
     )
     judged = CARTS.format.documents(answers).withColumns(
-        {
-            "received_at": utc_now(),
-            "outcome": outcome,
-            "body": F.when(outcome == "ok", F.col("body")),
-            "cart_count": F.array_size("verdicts").cast("long"),
-        }
+        {"received_at": utc_now(), "body": F.when(outcome == "ok", F.col("body"))}
+    )
+    pages = judged.select(
+        *CARTS.landing_schema.names,
+        outcome.alias("outcome"),
+        F.octet_length("body").cast("long").alias("body_bytes"),
+        F.array_size("elements").cast("long").alias("cart_count"),
     )
-    landing = CARTS.landing_schema.names
-    with (
-        warehouse.commit() as commit,
-        staged(judged.select(*landing, "outcome", "cart_count")) as pages,
-    ):
-        commit.append(CARTS.landing_table, pages.select(*landing))
-        size = F.octet_length("body").cast("long").alias("body_bytes")
-        return commit.append(
-            FETCH_LOG, pages.select("response_id", "url", "outcome", size, "cart_count")
-        )
+    with warehouse.commit() as commit:
+        return commit.append(CARTS.landing_table, pages)

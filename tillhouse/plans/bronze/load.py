@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.dates import utc_now
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.session import run_together
 from tillhouse.sources import feeds
 from tillhouse.sources.feeds import BronzeTable, Feed
-from tillhouse.storage.scratch import staged
-from tillhouse.storage.warehouse import Commit, Warehouse
+from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
 LOAD_LOG = "load_log"
 LAST_BATCH_ID = "last_batch_id"
@@ -29,7 +29,7 @@ def stored_schema(table: BronzeTable) -> StructType:
 
 
 def append_records(commit: Commit, feed: Feed, records: DataFrame) -> list[DataFrame]:
-    """Append staged records, each with its batch, to all of the feed's tables; return what was added."""
+    """Append records that have their batch to all of the feed's tables; return what was added."""
 
     def append(table: BronzeTable) -> DataFrame:
         return commit.append(table.stored_name, table.extract(records, _AUDIT_COLUMNS))
@@ -56,18 +56,19 @@ def load_runs(
     feed's tables are derived. The load log gets a row per run: ``committed``, ``failed``, or
     ``skipped`` if ``open_runs`` is given and does not list it.
     """
-    with staged(feed.records(deliveries).drop("reason", "content")) as records:
-        verdicts = records.groupBy("run_id").agg(F.bool_and("sound").alias("sound"))
-        status = F.when(F.col("sound"), "committed").otherwise("failed")
-        if open_runs is not None:
-            verdicts = verdicts.join(open_runs.withColumn("open", F.lit(True)), "run_id", "left")
-            status = F.when(F.col("open"), status).otherwise("skipped")
-        log = _log_runs(commit, feed, ingestion_id, verdicts.withColumn("status", status))
-        batches = log.where("status = 'committed'").select("run_id", "batch_id", "loaded_at")
-        append_records(commit, feed, records.where("record_no > 0").join(batches, "run_id"))
+    records = feed.staged_records(deliveries)
+    verdicts = records.groupBy("run_id").agg(F.bool_and("sound").alias("sound"))
+    status = F.when(F.col("sound"), "committed").otherwise("failed")
+    if open_runs is not None:
+        verdicts = verdicts.join(open_runs.withColumn("open", F.lit(True)), "run_id", "left")
+        status = F.when(F.col("open"), status).otherwise("skipped")
+    log = _log_runs(commit, feed, ingestion_id, verdicts.withColumn("status", status))
+    batches = log.where("status = 'committed'").select("run_id", "batch_id", "loaded_at")
+    append_records(commit, feed, lookup_join(records.where("record_no > 0"), batches, ["run_id"]))
 
 
 def _next_batch_id(commit: Commit) -> int:
+    """Above every earlier batch. Following the clock also puts it above history adopted later."""
     return max(time.time_ns() // 1_000_000, commit.marks.get(LAST_BATCH_ID, 0) + 1)
 
 
@@ -87,16 +88,15 @@ def _log_runs(commit: Commit, feed: Feed, ingestion_id: str, runs: DataFrame) ->
     return log
 
 
-def load_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed) -> Warehouse:
-    """Load one feed on its own and publish its tables together."""
-    warehouse = Warehouse(spark, warehouse_dir)
+def load_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> Snapshot:
+    """Load one feed on its own, publish its tables together, and return the warehouse after."""
     with warehouse.commit() as commit:
-        load_runs(commit, feed, feed.read(spark, data_dir), uuid.uuid4().hex)
-    return warehouse
+        load_runs(commit, feed, feed.read(warehouse.spark, data_dir), uuid.uuid4().hex)
+    return warehouse.snapshot()
 
 
-def _stored(warehouse: Warehouse, table: BronzeTable) -> DataFrame:
-    return table.as_delivered(warehouse.read(table.stored_name), lead=["run_id"])
+def _stored(bronze: Snapshot, table: BronzeTable) -> DataFrame:
+    return table.as_delivered(bronze.read(table.stored_name), lead=["run_id"])
 
 
 def load_carts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -104,32 +104,35 @@ def load_carts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
     Totals are copied as delivered, and a cart that comes again is stored again.
     """
-    return _stored(load_feed(spark, data_dir, warehouse_dir, feeds.CARTS), feeds.CARTS_TABLE)
+    bronze = load_feed(Warehouse(spark, warehouse_dir), data_dir, feeds.CARTS)
+    return _stored(bronze, feeds.CARTS_TABLE)
 
 
 def load_cart_products(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load cart responses, all or nothing per run, and return the stored lines of each cart."""
-    warehouse = load_feed(spark, data_dir, warehouse_dir, feeds.CARTS)
-    return _stored(warehouse, feeds.CART_PRODUCTS_TABLE)
+    bronze = load_feed(Warehouse(spark, warehouse_dir), data_dir, feeds.CARTS)
+    return _stored(bronze, feeds.CART_PRODUCTS_TABLE)
 
 
 def load_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load user documents, all or nothing per run, and return the stored profiles."""
-    return _stored(load_feed(spark, data_dir, warehouse_dir, feeds.USERS), feeds.USERS_TABLE)
+    bronze = load_feed(Warehouse(spark, warehouse_dir), data_dir, feeds.USERS)
+    return _stored(bronze, feeds.USERS_TABLE)
 
 
 def load_user_addresses(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load user documents, all or nothing per run, and return each user's stored flat address."""
-    warehouse = load_feed(spark, data_dir, warehouse_dir, feeds.USERS)
-    return _stored(warehouse, feeds.USER_ADDRESS_TABLE)
+    bronze = load_feed(Warehouse(spark, warehouse_dir), data_dir, feeds.USERS)
+    return _stored(bronze, feeds.USER_ADDRESS_TABLE)
 
 
 def load_online_retail(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load Latin-1 invoice files, all or nothing per run, and return the stored typed lines."""
-    return _stored(load_feed(spark, data_dir, warehouse_dir, feeds.RETAIL), feeds.RETAIL_TABLE)
+    bronze = load_feed(Warehouse(spark, warehouse_dir), data_dir, feeds.RETAIL)
+    return _stored(bronze, feeds.RETAIL_TABLE)

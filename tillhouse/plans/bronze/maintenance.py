@@ -1,22 +1,26 @@
 """Rewriting the invoice history: without replayed batches, and into monthly folders."""
 
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import period_label
+from tillhouse.functions.dates import month_of, period_label
 from tillhouse.operators.keyed import union_all
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.sources.tables import read_table, table_locations
 from tillhouse.storage import files
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import PublishCheckFailed, Warehouse
 
+WITHOUT_REPLAYS = "online_retail_without_replays"
+BY_MONTH = "online_retail_by_month"
 _HISTORY = "bronze_online_retail"
 
 
-def _fingerprint(columns: list[str]) -> list:
+def _fingerprint(columns: list[str]) -> list[Column]:
     """Aggregates that are equal for equal bags of rows, in whatever order the rows come."""
     row_hash = F.hash(*columns).cast("long")
     return [F.count("*").alias("row_count"), F.try_sum(row_hash).alias("hash_sum")]
@@ -29,16 +33,13 @@ def find_replays(rows: DataFrame, columns: list[str]) -> DataFrame:
     by row, each with the earliest of them; any that turn out to differ are tried again among
     themselves, so the answer never rests on a hash.
     """
+    fingerprint = ["row_count", "hash_sum"]
     batches = materialize(rows.groupBy("batch_id").agg(*_fingerprint(columns)))
     replays, open_batches = [], batches
     while True:
-        originals = open_batches.groupBy("row_count", "hash_sum").agg(
-            F.min("batch_id").alias("replay_of")
-        )
-        suspects = open_batches.join(originals, ["row_count", "hash_sum"]).where(
-            F.col("batch_id") != F.col("replay_of")
-        )
-        compared = materialize(_compare(rows, columns, suspects))
+        earliest = open_batches.groupBy(*fingerprint).agg(F.min("batch_id").alias("replay_of"))
+        suspects = lookup_join(open_batches, earliest, fingerprint).where("batch_id != replay_of")
+        compared = materialize(_compare(rows, columns, materialize(suspects)))
         replays.append(compared.where("same").select("batch_id", "replay_of"))
         open_batches = compared.where("NOT same").select(*batches.columns)
         if open_batches.isEmpty():
@@ -47,19 +48,20 @@ def find_replays(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def _compare(rows: DataFrame, columns: list[str], suspects: DataFrame) -> DataFrame:
     """Add ``same``: whether a suspect has each of its rows exactly as often as its original."""
-    involved = suspects.select(F.explode(F.array("batch_id", "replay_of")).alias("batch_id"))
-    bags = (
-        rows.join(involved.distinct(), "batch_id", "left_semi")
-        .groupBy(F.struct("batch_id", F.struct(*columns).alias("content")).alias("entry"))
-        .agg(F.count("*").alias("copies"))
-        .select("entry.*", "copies")
-    )
-    matched = (
-        bags.join(suspects.select("batch_id", "replay_of"), "batch_id")
-        .join(bags.withColumnRenamed("batch_id", "replay_of"), ["replay_of", "content", "copies"])
-        .groupBy("batch_id")
-        .agg(F.sum("copies").alias("matched"))
+
+    def bags(batches: DataFrame) -> DataFrame:
+        copies = lookup_join(rows, batches, ["batch_id"]).groupBy(*batches.columns, *columns).count()
+        # Inside a struct, nulls compare as equal.
+        return copies.select("batch_id", F.struct("replay_of", *columns, "count").alias("entry"))
+
+    originals = suspects.selectExpr("replay_of AS batch_id", "replay_of").distinct()
+    found = lookup_join(
+        bags(suspects.select("batch_id", "replay_of")),
+        bags(originals).select("entry"),
+        ["entry"],
+        "left_semi",
     )
+    matched = found.groupBy("batch_id").agg(F.sum("entry.count").alias("matched"))
     same = F.col("matched").eqNullSafe(F.col("row_count"))
     return suspects.join(matched, "batch_id", "left").withColumn("same", same).drop("matched")
 
@@ -74,39 +76,33 @@ def remove_replayed_batches(
     history = read_table(spark, data_dir, _HISTORY)
     batches = find_replays(history, RETAIL_COLUMNS)
     replays = batches.where(F.isnotnull("replay_of")).select("batch_id")
-    cleaned = history.join(replays, "batch_id", "left_anti").select(*history.columns)
-    stored = Warehouse(spark, warehouse_dir).replace("online_retail_without_replays", cleaned)
+    cleaned = lookup_join(history, replays, ["batch_id"], "left_anti").select(*history.columns)
+    stored = Warehouse(spark, warehouse_dir).replace(WITHOUT_REPLAYS, cleaned)
     kept = stored.groupBy("batch_id").agg(F.count("*").alias("rows_kept"))
     return batches.join(kept, "batch_id", "left").fillna({"rows_kept": 0})
 
 
-def compact_online_retail(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    target_file_bytes: int = 256 << 20,
-) -> DataFrame:
-    """Rewrite the invoice history into one folder per invoice month, and describe each folder.
+def _monthly_fingerprints(rows: DataFrame) -> dict[str, tuple[int, int]]:
+    """The row count and hash sum of each month. The calendar bounds what is collected."""
+    months = rows.groupBy(month_of("invoicedate").alias("month")).agg(*_fingerprint(rows.columns))
+    labelled = months.withColumn("month", period_label("month")).collect()
+    return {row.month: (row.row_count, row.hash_sum) for row in labelled}
 
-    The rows are cut into date ranges of about ``target_file_bytes``, so a busy month gets more
-    files and not larger ones. The copy is published only if it has the rows of the original.
-    """
-    history = read_table(spark, data_dir, _HISTORY)
-    size = sum(files.size_in_bytes(spark, path) for path in table_locations(spark, data_dir, _HISTORY))
-    ranges = max(math.ceil(size / target_file_bytes), spark.sparkContext.defaultParallelism)
-    # A row's position lets a range end among rows of the same minute, or among undated rows.
-    ranged = (
-        history.withColumn("position", F.monotonically_increasing_id())
-        .repartitionByRange(ranges, "invoicedate", "position")
-        .drop("position")
-    )
-    month = period_label("invoicedate")
-    with Warehouse(spark, warehouse_dir).commit() as commit:
-        stored = commit.replace("online_retail_by_month", ranged, month, arranged=True)
-        expected, found = (rows.agg(*_fingerprint(history.columns)) for rows in (history, stored))
-        if len(set(expected.union(found).collect())) > 1:
-            raise PublishCheckFailed("the compacted rows differ from the invoice history")
 
+def _one_task_per_file(rows: DataFrame, file_counts: dict[str, int]) -> DataFrame:
+    """Deal each month's rows out evenly among as many tasks as it should have files."""
+    if not file_counts:
+        return rows
+    counts = list(file_counts.values())
+    month = F.array_position(F.lit(list(file_counts)), period_label("invoicedate")).cast("int")
+    first_task = F.element_at(F.lit([0, *accumulate(counts)]), month)
+    # The rows come straight from files, so a task that is run again numbers them the same.
+    task = first_task + F.monotonically_increasing_id() % F.element_at(F.lit(counts), month)
+    dealt = rows.withColumn("task", task.cast("int")).repartitionById(sum(counts), "task")
+    return dealt.drop("task")
+
+
+def _describe_months(stored: DataFrame) -> DataFrame:
     per_file = stored.groupBy(F.col("_metadata.file_path").alias("file"), "batch_id").agg(
         F.count("*").alias("row_count"),
         F.sum("quantity").alias("quantity_sum"),
@@ -121,3 +117,31 @@ def compact_online_retail(
         F.max("last_at").alias("last_at"),
         F.count_distinct("file").alias("file_count"),
     )
+
+
+def compact_online_retail(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    target_file_bytes: int = 128 << 20,
+) -> DataFrame:
+    """Rewrite the invoice history into one folder per invoice month, and describe each folder.
+
+    A month gets as many files of about ``target_file_bytes`` as it needs, each written by a task of
+    its own. The copy is published only if every month has the rows of the original.
+    """
+    history = read_table(spark, data_dir, _HISTORY)
+    locations = table_locations(spark, data_dir, _HISTORY)
+    size = sum(files.size_in_bytes(spark, path) for path in locations)
+    months = _monthly_fingerprints(history)
+    all_rows = sum(rows for rows, _ in months.values())
+    file_counts = {
+        month: math.ceil(rows / all_rows * size / target_file_bytes)
+        for month, (rows, _) in months.items()
+    }
+    with Warehouse(spark, warehouse_dir).commit() as commit:
+        dealt = _one_task_per_file(history, file_counts)
+        stored = commit.replace(BY_MONTH, dealt, period_label("invoicedate"), arranged=True)
+        if _monthly_fingerprints(stored) != months:
+            raise PublishCheckFailed("the compacted rows differ from the invoice history")
+    return _describe_months(stored)

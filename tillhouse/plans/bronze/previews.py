@@ -19,7 +19,8 @@ def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def _extract(spark: SparkSession, data_dir: str, feed: Feed, table: BronzeTable) -> DataFrame:
     place = [feed.id_column, "record_no"]
-    return table.as_delivered(table.extract(_records(spark, data_dir, feed).where("sound"), place), place)
+    sound = _records(spark, data_dir, feed).where("sound")
+    return table.as_delivered(table.extract(sound, place), place)
 
 
 def unnest_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,10 @@ def extract_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_parent_child(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut headers and lines from one read of the responses, and set each header's count by its lines."""
+    """Cut headers and lines from one read of the responses, and count the lines of each header."""
     place = ["response_id", "record_no"]
-    carts = materialize(_records(spark, data_dir, feeds.CARTS).where("sound").drop("reason", "content"))
+    sound = _records(spark, data_dir, feeds.CARTS).where("sound")
+    carts = materialize(sound.drop("reason", "content"))
     headers, lines = (table.extract(carts, place) for table in feeds.CARTS.tables)
     return headers.join(lines.groupBy(*place).count(), place, "left").select(
         *place,
@@ -110,7 +112,7 @@ def cast_nullable_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_required_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each delivered quantity is read: truncated toward zero, and never allowed to be missing."""
+    """How each delivered quantity is read: truncated toward zero, and a fault if missing."""
     return _conversion(spark, data_dir, "Quantity", convert.to_long)
 
 

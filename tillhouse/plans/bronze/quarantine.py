@@ -1,13 +1,13 @@
 """Loads that set faulty input aside, with its content and the reason, and go on with the rest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.plans.bronze.load import append_records, as_one_batch
 from tillhouse.sources import feeds
 from tillhouse.sources.feeds import DELIVERY_COLUMNS, Feed, of_sound_deliveries
-from tillhouse.storage.scratch import staged
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Warehouse
 
 
@@ -17,11 +17,16 @@ def set_aside(commit: Commit, table: str, records: DataFrame) -> DataFrame:
     return commit.append(table, faulty.hint("rebalance"))
 
 
+def accept_deliveries(commit: Commit, feed: Feed, deliveries: DataFrame) -> DataFrame:
+    """The records of each delivery that has no fault. The faults of the others are set aside."""
+    records = materialize(feed.records(deliveries))
+    set_aside(commit, f"rejected_{feed.landing_table}", records)
+    return of_sound_deliveries(records)
+
+
 def load_sound_deliveries(commit: Commit, feed: Feed, deliveries: DataFrame) -> None:
     """Append each delivery that has no fault, and quarantine the faults of the others."""
-    with staged(feed.records(deliveries)) as records:
-        set_aside(commit, f"rejected_{feed.landing_table}", records)
-        append_records(commit, feed, as_one_batch(commit, of_sound_deliveries(records)))
+    append_records(commit, feed, as_one_batch(commit, accept_deliveries(commit, feed, deliveries)))
 
 
 def load_sound_records(
@@ -31,13 +36,14 @@ def load_sound_records(
 
     Returns what was written to the quarantine and then to each of the feed's tables.
     """
-    with warehouse.commit() as commit, staged(feed.records(deliveries)) as records:
+    with warehouse.commit() as commit:
+        records = materialize(feed.records(deliveries))
         quarantined = set_aside(commit, f"quarantine_{feed.name}", records)
         sound = as_one_batch(commit, records.where("sound AND record_no > 0"))
         return quarantined, *append_records(commit, feed, sound)
 
 
-def _per_delivery(feed: Feed, deliveries: DataFrame, *written: DataFrame):
+def _per_delivery(feed: Feed, deliveries: DataFrame, *written: DataFrame) -> GroupedData:
     """The rows of the written tables grouped by delivery, with a group for empty deliveries too."""
     rows = deliveries.select(F.col(feed.id_column).alias("delivery_id"))
     for table in written:

@@ -31,19 +31,20 @@ def gold_cart_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _through(columns: list[str], last: str) -> list[str]:
-    """The columns up to ``last``. Later ones break no tie that could change these, so go unread."""
-    return columns[: columns.index(last) + 1]
-
-
 def gold_cart_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, current carts and their value by country, gender and ten-year age band.
 
     A cart whose owner is unknown counts in the segment where all three are null.
     """
-    carts = current_rows(read_table(spark, data_dir, "bronze_carts"), _through(CART_COLUMNS, "discountedtotal"))
-    users = current_rows(read_table(spark, data_dir, "bronze_users"), _through(USER_COLUMNS, "gender"))
-    homes = current_rows(read_table(spark, data_dir, "bronze_user_address"), USER_ADDRESS_COLUMNS)
+
+    def current(table: str, columns: list[str], through: str) -> DataFrame:
+        # Later columns break no tie that could change these, so they are not read.
+        needed = columns[: columns.index(through) + 1]
+        return current_rows(read_table(spark, data_dir, table), needed)
+
+    carts = current("bronze_carts", CART_COLUMNS, through="discountedtotal")
+    users = current("bronze_users", USER_COLUMNS, through="gender")
+    homes = current("bronze_user_address", USER_ADDRESS_COLUMNS, through="country")
 
     # Summed per owner before the join, so an account with very many carts is one row in it.
     owned = carts.groupBy("userid").agg(

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import AMOUNT
-from tillhouse.operators.running import running
+from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.plans.silver.lines import PURCHASE, read_lines
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
+_QUINTILES = {f"p{percentile}": percentile for percentile in (20, 40, 60, 80)}
+
 
 def customer_purchases(rows: DataFrame) -> DataFrame:
     """The dated purchases of known customers."""
@@ -18,7 +20,7 @@ def customer_purchases(rows: DataFrame) -> DataFrame:
 
 
 def customer_figures(lines: DataFrame) -> DataFrame:
-    """Each customer's ``recency_days`` up to anyone's last purchase, ``frequency`` and ``spend``."""
+    """Per customer: ``recency_days`` up to anyone's last purchase, ``frequency`` and ``spend``."""
     figures = materialize(
         customer_purchases(lines)
         .groupBy("customerid")
@@ -33,26 +35,31 @@ def customer_figures(lines: DataFrame) -> DataFrame:
 
 
 def customer_scores(lines: DataFrame) -> DataFrame:
-    """Scores from 1 to 5 by the share of customers who do worse; equal figures score the same."""
+    """Scores from 1 to 5 by the share of customers who do worse; equal figures score the same.
+
+    A score is 1 plus the number of quintiles that the customer beats, so nobody has to be ranked.
+    """
     figures = customer_figures(lines)
     merits = {
-        "r_score": (-F.col("recency_days")).cast(AMOUNT),
-        "f_score": F.col("frequency").cast(AMOUNT),
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
         "m_score": F.col("spend"),
     }
     histogram = (
-        figures.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
-        .groupBy("measure", "merit")
+        figures.select(*(merit.cast(AMOUNT).alias(score) for score, merit in merits.items()))
+        .unpivot([], None, "score", "merit")
+        .groupBy("score", "merit")
         .count()
     )
-    customers = (F.sum, F.col("count"))
-    ranked = running(histogram, ["measure"], ["merit"], {"worse": customers}, {"everyone": customers})
-    score = F.expr("int(1 + 5 * coalesce(worse, 0) div everyone)")
-    scores = materialize(ranked.select("measure", "merit", score.alias("score")))
-    for measure, (name, merit) in enumerate(merits.items()):
-        lookup = scores.where(F.col("measure") == measure).select("merit", F.col("score").alias(name))
-        figures = figures.withColumn("merit", merit).join(lookup, "merit").drop("merit")
-    return figures
+    quintiles = exact_quantiles(histogram, ["score"], "merit", _QUINTILES)
+    # One row for each of the three scores.
+    cuts = {score: values for score, *values in quintiles.collect()}
+    return figures.withColumns(
+        {
+            score: sum(((merit > cut).cast("int") for cut in cuts.get(score, [])), F.lit(1))
+            for score, merit in merits.items()
+        }
+    )
 
 
 def gold_customer_rfm(

@@ -42,13 +42,14 @@ def approx_line_amount_quantiles(
     """
     shares = [percentile / 100 for percentile in PERCENTILES]
     amounts = F.percentile_approx(F.col("quantity") * F.col("unitprice"), shares, accuracy)
+    by_percentile = F.map_from_arrays(F.lit(PERCENTILES), "amounts")
     return (
         read_table(spark, data_dir, "bronze_online_retail")
         .where(PURCHASE)
         .groupBy("country")
         .agg(F.count("*").alias("row_count"), amounts.alias("amounts"))
-        .select("*", F.posexplode("amounts").alias("place", "amount"))
-        .select("country", F.get(F.lit(PERCENTILES), "place").alias("percentile"), "row_count", "amount")
+        .select("*", F.explode(by_percentile).alias("percentile", "amount"))
+        .select("country", "percentile", "row_count", "amount")
     )
 
 
@@ -63,7 +64,8 @@ def approx_frequent_products(
     cut = min_share - tolerance / 2
     # A frequent-items sketch with n counters errs by at most 3.5 / n of what it has seen.
     counters = int(7 / tolerance)
-    heaviest = F.expr(f"approx_top_k(stockcode, {int(1 / (min_share - tolerance)) + 1}, {counters})")
+    most_products = int(1 / (min_share - tolerance)) + 1
+    heaviest = F.expr(f"approx_top_k(stockcode, {most_products}, {counters})")
     return (
         read_table(spark, data_dir, "bronze_online_retail")
         .where("stockcode IS NOT NULL AND invoicedate IS NOT NULL")

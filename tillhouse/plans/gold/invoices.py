@@ -7,39 +7,32 @@ from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.asof import asof_join
 from tillhouse.plans.silver.lines import PURCHASE, RETURN, distinct_lines, read_lines
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
 def invoice_headers(lines: DataFrame) -> DataFrame:
     """One header per invoice; ``conflicting`` if its lines name several customers or countries."""
-    parties = (
+    several = (F.min("customerid") != F.max("customerid")) | (F.min("country") != F.max("country"))
+    return (
         lines.where(F.isnotnull("invoiceno"))
-        .groupBy("invoiceno", "customerid", "country")
+        .groupBy("invoiceno")
         .agg(
             F.min("invoicedate").alias("invoiced_at"),
+            F.min("customerid").alias("customerid"),
+            F.min("country").alias("country"),
             F.count("*").alias("line_count"),
+            F.count_distinct("stockcode").alias("product_count"),
             F.sum("quantity").alias("units"),
-            F.sum(F.when(F.col("unitprice") > 0, F.col("amount"))).alias("net_amount"),
+            sum_or_zero(F.when(F.col("unitprice") > 0, F.col("amount"))).alias("net_amount"),
+            F.coalesce(several, F.lit(False)).alias("conflicting"),
         )
     )
-    several = (F.min("customerid") != F.max("customerid")) | (F.min("country") != F.max("country"))
-    headers = parties.groupBy("invoiceno").agg(
-        F.min("invoiced_at").alias("invoiced_at"),
-        F.min("customerid").alias("customerid"),
-        F.min("country").alias("country"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("units").alias("units"),
-        sum_or_zero("net_amount").alias("net_amount"),
-        F.coalesce(several, F.lit(False)).alias("conflicting"),
-    )
-    # Counted apart, so that only two columns go through the shuffle that a distinct count needs.
-    variety = lines.select("invoiceno", "stockcode").distinct().groupBy("invoiceno")
-    return headers.join(variety.agg(F.count("stockcode").alias("product_count")), "invoiceno").select(
-        *headers.columns[:5], "product_count", *headers.columns[5:]
-    )
 
 
-def gold_invoices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_invoices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the invoice header table and flag invoices whose lines disagree."""
     headers = invoice_headers(read_lines(spark, data_dir))
     return Warehouse(spark, warehouse_dir).replace("gold_invoices", headers)
@@ -49,7 +42,7 @@ def match_returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each returned line to the customer's latest purchase of that product up to then."""
     rows = read_table(spark, data_dir, "bronze_online_retail")
     columns = ["invoiceno", "stockcode", "customerid", "invoicedate", "quantity"]
-    returns = distinct_lines(rows).where(RETURN).select(*columns)
+    returns = materialize(distinct_lines(rows).where(RETURN).select(*columns))
     # Copies of a purchase cannot change the latest one, so they need not be removed first.
     purchases = rows.where(PURCHASE).select(*columns)
     matched = asof_join(returns, purchases, ["customerid", "stockcode"], "invoicedate", "purchase")

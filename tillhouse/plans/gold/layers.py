@@ -38,9 +38,9 @@ def run_files_to_gold(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt_history(warehouse, data_dir, RETAIL.tables)
-    load_feed(spark, data_dir, warehouse.root, RETAIL)
-    lines = distinct_lines(warehouse.read(RETAIL_TABLE.stored_name)).drop("copies")
-    return warehouse.replace(MONTHLY_REVENUE, revenue.monthly_revenue(warehouse.replace(SILVER_LINES, lines)))
+    bronze = load_feed(warehouse, data_dir, RETAIL).read(RETAIL_TABLE.stored_name)
+    silver = warehouse.replace(SILVER_LINES, distinct_lines(bronze).drop("copies"))
+    return warehouse.replace(MONTHLY_REVENUE, revenue.monthly_revenue(silver))
 
 
 def rebuild_sales_marts(
@@ -53,11 +53,15 @@ def rebuild_sales_marts(
     """
     with Warehouse(spark, warehouse_dir).commit() as commit:
         lines = commit.replace(SILVER_LINES, read_lines(spark, data_dir))
-        run_together(spark, lambda mart: commit.replace(mart, SALES_MARTS[mart](lines)), SALES_MARTS)
+
+        def write(mart: str) -> None:
+            commit.replace(mart, SALES_MARTS[mart](lines))
+
+        run_together(spark, write, SALES_MARTS)
         write_star(commit, lines)
     return union_all(
         [
-            commit.read(table).select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+            commit.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
             for table in (SILVER_LINES, *SALES_MARTS, *STAR_TABLES)
         ]
     )

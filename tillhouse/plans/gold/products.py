@@ -25,8 +25,8 @@ def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
         .where("net_amount > 0")
     )
     # Spark applies the limit inside every task before it shuffles, so no group is gathered whole.
-    best_first = Window.partitionBy("invoice_month", "country").orderBy(F.desc("net_amount"), "stockcode")
-    place = F.row_number().over(best_first).alias("place")
+    market = Window.partitionBy("invoice_month", "country")
+    place = F.row_number().over(market.orderBy(F.desc("net_amount"), "stockcode")).alias("place")
     ranked = sold.select("invoice_month", "country", place, "stockcode", "net_amount", "units")
     return ranked.where(F.col("place") <= places)
 
@@ -77,7 +77,8 @@ def gold_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
 def _baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The distinct products bought on each invoice, and the number of such invoices."""
     bought = read_table(spark, data_dir, "bronze_online_retail").where(PURCHASE)
-    members = materialize(bought.selectExpr("invoiceno AS basket", "stockcode AS item").dropna().distinct())
+    named = bought.selectExpr("invoiceno AS basket", "stockcode AS item").dropna()
+    members = materialize(named.distinct())
     return members, members.select("basket").distinct().count()
 
 

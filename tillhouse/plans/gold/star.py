@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
-from tillhouse.plans.silver.lines import read_lines
+from tillhouse.operators.lookup import lookup_join
+from tillhouse.plans.silver.lines import distinct_lines
 from tillhouse.session import run_together
+from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Commit, PublishCheckFailed, Snapshot, Warehouse
 
 FACT = "fact_invoice_lines"
@@ -24,13 +26,14 @@ class Dimension:
     natural: str
 
     def extend(self, commit: Commit, lines: DataFrame) -> DataFrame:
-        """Add the values that have no key yet, numbered after the existing ones; return the table."""
+        """Add the values that have no key yet, numbered after the others; return the table."""
         values = lines.select(self.natural).dropna().distinct()
         number = F.monotonically_increasing_id() + 1
         if self.table in commit.tables:
             known = commit.read(self.table)
             number += known.agg(F.max(self.key)).scalar()
-            members = values.join(known, self.natural, "left_anti").select(number.alias(self.key), "*")
+            unseen = values.join(known, self.natural, "left_anti")
+            members = unseen.select(number.alias(self.key), "*")
         else:
             members = _with_unknown(values.select(number.alias(self.key), "*"))
         commit.append(self.table, members)
@@ -47,7 +50,8 @@ STAR_TABLES = (FACT, *_KEYS)
 
 
 def _with_unknown(members: DataFrame) -> DataFrame:
-    unknown = members.sparkSession.range(1, numPartitions=1).select(F.lit(UNKNOWN).alias(members.columns[0]))
+    """Add the unknown member to a dimension whose first column is its key."""
+    unknown = members.sparkSession.sql(f"SELECT {UNKNOWN} AS {members.columns[0]}")
     return members.unionByName(unknown, allowMissingColumns=True)
 
 
@@ -76,22 +80,28 @@ def check_keys(star: Snapshot) -> None:
     """Raise unless every key in the fact table has exactly one row in its dimension."""
     used = star.read(FACT).unpivot([], list(_KEYS.values()), "dimension", "key")
     offered = [
-        star.read(table).select(F.lit(key).alias("dimension"), F.col(key).alias("key"), F.lit(1).alias("rows"))
+        star.read(table).selectExpr(f"'{key}' AS dimension", f"{key} AS key", "1 AS rows")
         for table, key in _KEYS.items()
     ]
     counted = union_all([used.withColumn("rows", F.lit(0)), *offered]).groupBy("dimension", "key")
     broken = counted.agg(F.sum("rows").alias("rows")).where("rows != 1").first()
     if broken:
-        raise PublishCheckFailed(f"{broken.dimension} {broken.key} has {broken.rows} dimension rows")
+        raise PublishCheckFailed(f"{broken.dimension} {broken.key} has {broken.rows} members")
 
 
-def write_star(commit: Commit, lines: DataFrame) -> None:
-    """Extend the dimensions, keeping their keys, and replace the fact table."""
-    members = run_together(commit.spark, lambda d: d.extend(commit, lines), DIMENSIONS)
-    commit.replace(DATES, _with_unknown(_calendar(lines)))
+def write_star(commit: Commit, lines: DataFrame, source: DataFrame | None = None) -> None:
+    """Extend the dimensions, keeping their keys, and replace the fact table.
+
+    Unless the ``lines`` are stored, give the ``source`` rows that they are derived from. Single
+    columns are then read from those, and the lines are computed only once.
+    """
+    source = lines if source is None else source
+    members = run_together(commit.spark, lambda d: d.extend(commit, source), DIMENSIONS)
+    commit.replace(DATES, _with_unknown(_calendar(source)))
     facts = lines
     for dimension, table in zip(DIMENSIONS, members):
-        facts = facts.join(table, dimension.natural, "left").fillna({dimension.key: UNKNOWN})
+        keyed = lookup_join(facts, table, [dimension.natural], "left", skewed_like=source)
+        facts = keyed.fillna({dimension.key: UNKNOWN})
     keys = [dimension.key for dimension in DIMENSIONS]
     date_key = _date_key(F.to_date("invoicedate"))
     commit.replace(FACT, facts.select("invoiceno", date_key, *keys, "quantity", "amount"))
@@ -105,10 +115,11 @@ def gold_retail_star(
 
     No line is dropped: a missing date, product, customer or country has the key 0.
     """
+    bronze = read_table(spark, data_dir, "bronze_online_retail")
     with Warehouse(spark, warehouse_dir).commit() as star:
-        write_star(star, read_lines(spark, data_dir))
-    joined = star.read(FACT)
+        write_star(star, distinct_lines(bronze), source=bronze)
+    joined = facts = star.read(FACT)
     for dimension in DIMENSIONS:
-        joined = joined.join(star.read(dimension.table), dimension.key)
+        joined = lookup_join(joined, star.read(dimension.table), [dimension.key], skewed_like=facts)
     naturals = [dimension.natural for dimension in DIMENSIONS]
     return joined.select("invoiceno", *_KEYS.values(), *naturals, "quantity", "amount")

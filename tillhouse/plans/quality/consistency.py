@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS, sum_or_zero
 from tillhouse.operators.keyed import union_all
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.sources.tables import read_table
 
@@ -98,7 +99,7 @@ def find_price_outliers(spark: SparkSession, data_dir: str, factor: float = 8.0)
     price, usual = F.col("unitprice"), F.col("usual_price")
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     return (
-        priced.join(medians, "stockcode")
+        lookup_join(priced, medians, ["stockcode"])
         .select("invoiceno", "stockcode", "invoicedate", "batch_id", price, usual)
         .withColumn("direction", direction)
         .where(F.isnotnull("direction"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.running import place_after, row_count, running
 from tillhouse.sources.feeds import CARTS, FEEDS
 from tillhouse.storage.scratch import materialize
@@ -31,6 +32,7 @@ def find_unloaded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paging_figure(key: str) -> Column:
+    """A top-level value of the document if it is an integer, else null."""
     value = F.variant_get("document", f"$.{key}", "variant")
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long")).alias(key)
 
@@ -41,12 +43,9 @@ def check_cart_paging(spark: SparkSession, data_dir: str) -> DataFrame:
     The load follows no pages, so a lost one goes unnoticed there. Pages are treated as intervals
     and never expanded into positions, however many carts are announced.
     """
-    documents = CARTS.format.documents(CARTS.prepare(CARTS.read(spark, data_dir)))
-    pages = (
-        documents.where("sound")
-        .select("run_id", _paging_figure("total"), _paging_figure("skip"), F.size("verdicts").alias("carts"))
-        .where("total >= 0 AND skip >= 0")
-    )
+    documents = CARTS.format.judged(CARTS.prepare(CARTS.read(spark, data_dir)))
+    figures = [_paging_figure("total"), _paging_figure("skip"), F.size("elements").alias("carts")]
+    pages = documents.where("sound").select("run_id", *figures).where("total >= 0 AND skip >= 0")
     starts = pages.groupBy("run_id", "skip").agg(
         F.count("*").alias("pages"),
         F.sum("carts").alias("carts"),
@@ -98,7 +97,7 @@ def find_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     body, order = ["source", "digest", "body_bytes"], ["received_at", "document_id"]
     repeated = documents.groupBy(*body).count().where("count > 1")
     copies = running(
-        documents.join(repeated, body, "left_semi"),
+        lookup_join(documents, repeated, body, "left_semi"),
         body,
         order,
         before={"earlier": row_count(), "first": (F.min, F.struct(*order, "run_id"))},

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
-from tillhouse.sources.feeds import CARTS, RETAIL, USERS
+from tillhouse.sources.feeds import CARTS, FEEDS, RETAIL, USERS
+
+_ABSENCES = ("missing_key", "null_container", "missing_column")
 
 
 def check_cart_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +30,11 @@ def check_retail_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which required keys and columns the sources leave out, and how many runs that costs."""
     absences = []
-    for feed in (CARTS, USERS, RETAIL):
-        faults = feed.faults(feed.read(spark, data_dir))
-        path = F.col("column_name") if feed is RETAIL else F.regexp_replace("path", r"\[\d+\]", "[]")
-        absences.append(
-            faults.where(F.col("fault").isin("missing_key", "null_container", "missing_column")).select(
-                F.lit(feed.name).alias("source"), path.alias("path"), "fault", "run_id"
-            )
-        )
+    for feed in FEEDS:
+        faults = feed.faults(feed.read(spark, data_dir)).where(F.col("fault").isin(*_ABSENCES))
+        path = F.col("column_name") if feed is RETAIL else F.regexp_replace("path", r"\d+]", "]")
+        source = F.lit(feed.name).alias("source")
+        absences.append(faults.select(source, path.alias("path"), "fault", "run_id"))
     return (
         union_all(absences)
         .groupBy("source", "path", "fault")

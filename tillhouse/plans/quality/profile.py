@@ -1,5 +1,6 @@
 """How the bronze tables grow, what their columns hold, and how late their rows come."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -45,63 +46,56 @@ def bronze_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cell(number: int, column: StructField) -> Column:
-    slots = [
-        f"{f'`{column.name}`' if kind == column.dataType else f'CAST(NULL AS {kind.simpleString()})'} AS {slot}"
-        for slot, kind in _SLOTS.items()
-    ]
-    return F.expr(f"struct({number} AS column_no, {', '.join(slots)})")
+def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:
+    """One row per value: the number of its column, and the value in the slot for its type."""
 
+    def cell(number: int, column: StructField) -> Column:
+        slots = (
+            f"{column.name if kind == column.dataType else 'NULL'}::{kind.simpleString()} AS {slot}"
+            for slot, kind in _SLOTS.items()
+        )
+        return F.expr(f"struct({number} AS column_no, {', '.join(slots)})")
 
-def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Exact counts, lengths and ranges of every column of the named tables.
+    cells = [cell(*numbered) for numbered in enumerate(rows.schema, first_column_no)]
+    return rows.select(F.inline(F.array(*cells)))
 
-    Each table is read once. Its cells are counted per distinct value before the only large
-    shuffle, and all figures are then derived from those counts.
-    """
-    catalog, cells = [], []
-    for name, rows in tables.items():
-        numbered = list(enumerate(rows.schema, start=len(catalog)))
-        catalog += [f"('{name}', '{column.name}', {column.dataType == TEXT})" for _, column in numbered]
-        cells.append(rows.select(F.inline(F.array(*(_cell(*entry) for entry in numbered)))))
 
+def _column_figures(cells: DataFrame) -> DataFrame:
     count, number = F.col("count"), F.coalesce(F.col("whole").cast("double"), "real")
     is_null = F.isnull("text") & number.isNull() & F.isnull("time")
-    figures = (
-        union_all(cells)
-        .groupBy("column_no", *_SLOTS)
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(is_null, count)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.sum(F.when(F.trim("text") == "", count)).alias("blank_count"),
-            F.max(F.length("text")).cast("long").alias("max_length"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-        )
-    )
-    # Listed separately, so that the columns of an empty table are reported too.
-    listing = F.expr(f"array({', '.join(catalog)})").cast(
-        "array<struct<table_name: string, column_name: string, is_text: boolean>>"
-    )
-    columns = figures.sparkSession.tvf.posexplode(listing).select(F.col("pos").alias("column_no"), "col.*")
-    return (
-        columns.join(figures, "column_no", "left")
-        .fillna(0, ["row_count", "null_count", "distinct_count", "blank_count"])
-        .withColumn("blank_count", F.when(F.col("is_text"), F.col("blank_count")))
-        .drop("column_no", "is_text")
+    values = cells.groupBy("column_no", *_SLOTS).count()
+    return values.groupBy("column_no").agg(
+        F.sum(count).alias("row_count"),
+        F.sum(F.when(is_null, count)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.sum(F.when(F.trim("text") == "", count)).alias("blank_count"),
+        F.max(F.length("text")).cast("long").alias("max_length"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
     )
 
 
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every loaded column for nulls, blanks, distinct values, length and range."""
-    return profile_columns(
-        {
-            table.name: read_table(spark, data_dir, table.stored_name).select(stored_names(table.fields))
-            for table in BRONZE_TABLES
-        }
+    """Profile every loaded column for nulls, blanks, distinct values, length and range.
+
+    Each table is read once. Its cells are counted per distinct value before the only large
+    shuffle, and all figures are then derived exactly from those counts.
+    """
+    columns, cells = [], []
+    for table in BRONZE_TABLES:
+        rows = read_table(spark, data_dir, table.stored_name).select(stored_names(table.fields))
+        cells.append(_cells(rows, first_column_no=len(columns)))
+        columns += [
+            {"column_no": number, "table_name": table.name, "column_name": name, "type": kind}
+            for number, (name, kind) in enumerate(rows.dtypes, len(columns))
+        ]
+    # Listed apart from the figures, so that the columns of an empty table are reported too.
+    return (
+        spark.createDataFrame(pa.Table.from_pylist(columns))
+        .join(_column_figures(union_all(cells)), "column_no", "left")
+        .fillna(0, ["row_count", "null_count", "distinct_count", "blank_count"])
+        .withColumn("blank_count", F.when(F.col("type") == "string", F.col("blank_count")))
+        .drop("column_no", "type")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.convert import to_year_first_date
 from tillhouse.functions.text import tidy
 from tillhouse.operators.keyed import greatest_row
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.schemas import (
     CART_COLUMNS,
     CART_PRODUCT_COLUMNS,
@@ -30,15 +31,15 @@ def current_rows(history: DataFrame, columns: list[str]) -> DataFrame:
 def lines_of(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct lines that were loaded in the same batch as each header."""
     versions = headers.select(F.col("id").alias("cart_id"), "batch_id")
-    columns = [*CART_PRODUCT_COLUMNS, "batch_id"]
-    return lines.select(*columns).distinct().join(versions, CART_BATCH, "left_semi").select(*columns)
+    current = lookup_join(lines, versions, CART_BATCH, "left_semi")
+    return current.select(*CART_PRODUCT_COLUMNS, "batch_id").distinct()
 
 
 def clean_users(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each user's newest profile with the address of the same batch, text tidied, birth date typed."""
-    address = USER_ADDRESS_COLUMNS[1:]
-    per_batch = greatest_row(addresses.withColumnRenamed("user_id", "id"), ["id", "batch_id"], address)
-    users = current_rows(profiles, USER_COLUMNS).join(per_batch, ["id", "batch_id"], "left")
+    """Each user's newest profile with the address of that batch, text tidied, birth date typed."""
+    load, address = ["id", "batch_id"], USER_ADDRESS_COLUMNS[1:]
+    homes = greatest_row(addresses.withColumnRenamed("user_id", "id"), load, address)
+    users = current_rows(profiles, USER_COLUMNS).join(homes, load, "left")
     return (
         users.withColumns({name: tidy(name) for name, kind in users.dtypes if kind == "string"})
         .withColumn("birthdate", to_year_first_date(F.col("birthdate")))
@@ -73,7 +74,7 @@ def silver_carts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     with Warehouse(spark, warehouse_dir).commit() as commit:
         carts, lines = write_current_carts(commit, data_dir, "silver_carts", "silver_cart_lines")
     headers = carts.selectExpr("id AS cart_id", "userid", "total AS cart_total", "batch_id")
-    # Not a left join: Spark can split a cart with very many lines only in an inner one.
-    filled = headers.withColumn("has_line", F.lit(True)).join(lines.drop("batch_id"), "cart_id")
+    # Not one left join, which would send all lines of a huge cart to a single task.
+    filled = lookup_join(lines, headers, CART_BATCH).withColumn("has_line", F.lit(True))
     empty = headers.join(lines.select("cart_id").distinct(), "cart_id", "left_anti")
-    return filled.unionByName(empty.withColumn("has_line", F.lit(False)), allowMissingColumns=True)
+    return empty.withColumn("has_line", F.lit(False)).unionByName(filled, allowMissingColumns=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.keyed import greatest_row
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.running import place_after, row_count, running
 from tillhouse.plans.silver.current import CART_BATCH
 from tillhouse.schemas import CART_PRODUCT_COLUMNS, USER_ADDRESS_COLUMNS
@@ -27,32 +28,14 @@ def versions(loads: DataFrame, key: str, values: list[str]) -> DataFrame:
         .where(~F.col("content").eqNullSafe(F.col("previous.content")))
         .select(*states.columns)
     )
-    numbered = running(
-        changes,
-        [key],
-        ["loaded_at"],
-        before={"earlier": row_count(), "previous": previous},
-        overall={"last_change": (F.max, F.col("loaded_at"))},
-    )
-
-    # Each change closes the version before it, and the last one also opens the current version.
-    def version(number, content, valid_from, valid_to):
-        return F.struct(
-            number.cast("int").alias("version_no"),
-            F.col(content).alias("content"),
-            F.col(valid_from).alias("valid_from"),
-            valid_to.alias("valid_to"),
-        )
-
-    closed = version(F.col("earlier"), "previous.content", "previous.loaded_at", F.col("loaded_at"))
-    current = version(place_after("earlier"), "content", "loaded_at", F.lit(None))
-    emitted = F.array(
-        F.when(F.isnotnull("earlier"), closed),
-        F.when(F.col("loaded_at") == F.col("last_change"), current),
-    )
-    return numbered.select(key, F.inline(F.array_compact(emitted))).select(
-        key, "version_no", "content.*", "valid_from", "valid_to"
+    numbered = running(changes, [key], ["loaded_at"], before={"earlier": row_count()}).select(
+        key,
+        place_after("earlier").cast("int").alias("version_no"),
+        "content.*",
+        F.col("loaded_at").alias("valid_from"),
     )
+    successors = numbered.selectExpr(key, "version_no - 1 AS version_no", "valid_from AS valid_to")
+    return numbered.join(successors, [key, "version_no"], "left")
 
 
 def user_address_history(
@@ -101,14 +84,14 @@ def cart_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "bronze_cart_products")
         .where(F.isnotnull("product_id"))
         .select(*CART_PRODUCT_COLUMNS, F.col("batch_id").alias("snapshot"))
-        .distinct()
     )
 
     quantity, is_new = F.coalesce("quantity", F.lit(0)), F.col("snapshot") == F.col("batch_id")
     old, new = F.sum(F.when(~is_new, quantity)), F.sum(F.when(is_new, quantity))
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")
     return (
-        lines.join(sides, ["cart_id", "snapshot"])
+        lookup_join(lines, sides, ["cart_id", "snapshot"])
+        .distinct()
         .groupBy(*CART_BATCH, "product_id", "previous_batch_id")
         .agg(change.alias("change_type"), old.alias("old_quantity"), new.alias("new_quantity"))
         .where(F.isnotnull("change_type"))

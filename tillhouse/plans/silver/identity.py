@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import email_key, phone_key, tidy, word_set
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.similarity import similar_sets
 from tillhouse.plans.silver.lines import PURCHASE, read_lines
 from tillhouse.sources.tables import read_table
@@ -46,10 +47,13 @@ def product_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the product table from invoice lines that disagree on descriptions and prices."""
-    return Warehouse(spark, warehouse_dir).replace("silver_products", products(read_lines(spark, data_dir)))
+    catalog = products(read_lines(spark, data_dir))
+    return Warehouse(spark, warehouse_dir).replace("silver_products", catalog)
 
 
-def match_product_catalogs(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
+def match_product_catalogs(
+    spark: SparkSession, data_dir: str, threshold: float = 0.75
+) -> DataFrame:
     """Link cart products to stock codes whose names share enough words; they have no common id.
 
     The similarity of two names is the words in both over the words in either.
@@ -77,24 +81,21 @@ def link_user_accounts(spark: SparkSession, data_dir: str, most_holders: int = 2
     A group is named after its least id.
     """
     users = read_table(spark, data_dir, "bronze_users").where(F.isnotnull("id"))
-    contacts = (
-        users.select("id", F.posexplode(F.array(email_key("email"), phone_key("phone"))).alias("kind", "value"))
-        .where(F.isnotnull("value"))
-        .distinct()
-    )
+    contact = F.posexplode(F.array(email_key("email"), phone_key("phone"))).alias("kind", "value")
+    contacts = users.select("id", contact).where(F.isnotnull("value"))
     shared = (
         contacts.groupBy("kind", "value")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("b"))
+        .agg(F.count_distinct("id").alias("holders"), F.min("id").alias("b"))
         .where(F.col("holders").between(2, most_holders))
     )
     # Linking each holder to the first one connects them all, with one edge apiece.
-    edges = contacts.join(shared, ["kind", "value"]).select(F.col("id").alias("a"), "b")
+    edges = lookup_join(contacts, shared, ["kind", "value"]).select(F.col("id").alias("a"), "b")
     linked = materialize(connected_components(edges).withColumnRenamed("node", "id"))
     groups = linked.groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("size"))
     return (
         users.select("id")
         .distinct()
-        .join(linked.join(groups, "component"), "id", "left")
+        .join(lookup_join(linked, groups, ["component"]), "id", "left")
         .select(
             "id",
             F.coalesce("least", "id").alias("group_id"),

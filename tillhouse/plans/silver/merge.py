@@ -8,30 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import greatest_row, unseen_rows
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.plans.bronze.history import adopt_history
 from tillhouse.plans.bronze.load import append_records, as_one_batch
 from tillhouse.plans.silver.current import current_rows, write_current_carts
 from tillhouse.schemas import CART_COLUMNS, RETAIL_COLUMNS, USER_COLUMNS
 from tillhouse.sources import feeds
-from tillhouse.sources.feeds import Feed, of_sound_deliveries
+from tillhouse.sources.feeds import ARRIVAL_ORDER, of_sound_deliveries
 from tillhouse.sources.tables import read_table
-from tillhouse.storage.scratch import staged
 from tillhouse.storage.warehouse import Warehouse
 
-# The later of two records is the greater in these.
-ARRIVAL_ORDER = ["received_at", "delivery_id", "record_no"]
-
 CURRENT_USERS = "current_users"
 CURRENT_CARTS = "current_carts"
 CURRENT_CART_LINES = "current_cart_lines"
 
 
-def _staged_records(spark: SparkSession, data_dir: str, feed: Feed):
-    return staged(feed.records(feed.read(spark, data_dir)).drop("reason", "content"))
-
-
 def _last_delivered(records: DataFrame, values: list[str]) -> DataFrame:
+    """Per id, the ``values`` of the record that came last in a sound delivery."""
     identified = of_sound_deliveries(records).where(F.isnotnull("id"))
     return greatest_row(identified, ["id"], [*ARRIVAL_ORDER, *values]).drop(*ARRIVAL_ORDER)
 
@@ -56,7 +50,8 @@ def merge_user_documents(
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    with warehouse.commit() as commit, _staged_records(spark, data_dir, feeds.USERS) as records:
+    with warehouse.commit() as commit:
+        records = feeds.USERS.staged_records(feeds.USERS.read(spark, data_dir))
         stored = commit.read(CURRENT_USERS).select("id", F.struct(*profile).alias("old"))
         incoming = _last_delivered(records, profile).select("id", F.struct(*profile).alias("new"))
         merged = stored.join(incoming, "id", "full").withColumn("user", F.coalesce(new, old))
@@ -78,17 +73,18 @@ def merge_cart_responses(
 
     header = F.struct("batch_id", *CART_COLUMNS[1:])
     action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
-    with warehouse.commit() as commit, _staged_records(spark, data_dir, feeds.CARTS) as records:
+    with warehouse.commit() as commit:
+        records = feeds.CARTS.staged_records(feeds.CARTS.read(spark, data_dir))
         incoming = as_one_batch(commit, _last_delivered(records, [*CART_COLUMNS[1:], "products"]))
         stored = commit.read(CURRENT_CARTS).select("id", header.alias("old"))
         merged = stored.join(incoming.select("id", header.alias("new")), "id", "full")
-        merged = merged.withColumn("header", F.coalesce("new", "old"))
-        headers = commit.replace(CURRENT_CARTS, merged.select("id", "header.*", action.alias("action")))
+        merged = merged.withColumns({"header": F.coalesce("new", "old"), "action": action})
+        headers = commit.replace(CURRENT_CARTS, merged.select("id", "header.*", "action"))
 
         replaced = headers.where("action = 'replaced'").select(F.col("id").alias("cart_id"))
-        kept_lines = commit.read(CURRENT_CART_LINES).join(replaced, "cart_id", "left_anti")
-        new_lines = feeds.CART_PRODUCTS_TABLE.extract(incoming, ["batch_id"]).distinct()
-        lines = commit.replace(CURRENT_CART_LINES, kept_lines.unionByName(new_lines))
+        kept = lookup_join(commit.read(CURRENT_CART_LINES), replaced, ["cart_id"], "left_anti")
+        delivered = feeds.CART_PRODUCTS_TABLE.extract(incoming, ["batch_id"]).distinct()
+        lines = commit.replace(CURRENT_CART_LINES, kept.unionByName(delivered))
 
     figures = lines.groupBy("cart_id").agg(
         F.count("*").alias("line_count"), F.sum("quantity").alias("line_quantity")
@@ -112,7 +108,8 @@ def merge_retail_files(
     warehouse = Warehouse(spark, warehouse_dir)
     adopt_history(warehouse, data_dir, feeds.RETAIL.tables)
     origin = ["delivery_id", "record_no", "run_id"]
-    with warehouse.commit() as commit, _staged_records(spark, data_dir, feeds.RETAIL) as records:
+    with warehouse.commit() as commit:
+        records = feeds.RETAIL.staged_records(feeds.RETAIL.read(spark, data_dir))
         incoming = feeds.RETAIL_TABLE.extract(of_sound_deliveries(records), origin)
         history = commit.read(feeds.RETAIL_TABLE.stored_name)
         same_days = history.where(on_days("invoicedate", days_of(records, "invoicedate")))

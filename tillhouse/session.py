@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile a longer method, and runs it several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A landing row is a whole document, so a reader's batch is far larger than its row count says.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -38,5 +41,8 @@ def run_together(
     Every action has ended by the time this returns or raises the first error.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

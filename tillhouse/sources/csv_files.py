@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +19,14 @@ _CONVERSIONS = {
 }
 
 
-def _fault(column_name: Column | str, fault: str, raw_value: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(column_name).alias("column_name"),
-        F.lit(fault).alias("fault"),
-        F.lit(raw_value).cast("string").alias("raw_value"),
-    )
+@dataclass(frozen=True)
+class _Rule:
+    """A fault, with SQL over a typed record for when it applies and for the text to report."""
+
+    column_name: str
+    fault: str
+    broken_if: str
+    raw_value: str = "NULL"
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,9 @@ class CsvLayout:
 
     def files(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries, each split once into its ``header`` names and its data ``records``."""
-        lines = F.col("lines")
         split = evaluate_once(deliveries, lines=split_records(F.decode("body", self.encoding)))
-        headed = evaluate_once(split, header=F.coalesce(split_fields(F.get(lines, 0)), F.array()))
-        return headed.withColumn("records", F.slice(lines, 2, F.size(lines))).drop("lines")
+        header = F.coalesce(split_fields(F.get("lines", 0)), F.array())
+        return evaluate_once(split, header=header, records=F.slice("lines", 2, F.size("lines")))
 
     def split(self, files: DataFrame, keep: list[str]) -> DataFrame:
         """One row per record of ``files``: ``record_no``, the ``record`` text and its ``fields``.
@@ -51,46 +52,50 @@ class CsvLayout:
         ``ragged`` marks a record with an unclosed quote or another width than the header, and
         ``raw`` holds the untouched text of each declared column that the record reaches.
         """
-        places = F.array(*(F.array_position("header", name) for name in self.columns.names))
-        slim = files.select(
-            *keep,
-            "records",
-            F.size("header").alias("width"),
-            places.cast("array<int>").alias("places"),
-        )
+        places = ", ".join(f"int(array_position(header, '{name}'))" for name in self.columns.names)
+        layout = {
+            "width": F.size("header"),
+            "places": F.expr(f"array({places})"),
+            "last_no": F.size("records"),
+        }
+        rows = number_records(evaluate_once(files, **layout), F.col("records"), [*keep, *layout])
+
         record = F.col("record")
-        rows = number_records(slim, F.col("records"), "record").drop("records")
-        ragged = (F.size("fields") != F.col("width")) | has_unclosed_quote(record)
+        # An unclosed quote runs to the end of the file, so only the last record can have one.
+        is_cut_off = F.expr("record_no = last_no") & has_unclosed_quote(record)
+        ragged = record.isNotNull() & (F.expr("size(fields) != width") | is_cut_off)
         raw = ", ".join(
-            f"get(fields, places[{index}] - 1) AS `{name}`"
+            f"get(fields, places[{index}] - 1) AS {name}"
             for index, name in enumerate(self.columns.names)
         )
-        return evaluate_once(rows, fields=split_fields(record)).select(
-            *keep,
-            "record_no",
-            "record",
-            "fields",
-            (record.isNotNull() & ragged).alias("ragged"),
-            F.expr(f"struct({raw})").alias("raw"),
-        )
+        rows = evaluate_once(rows.withColumn("fields", split_fields(record)), ragged=ragged)
+        return rows.withColumn("raw", F.expr(f"struct({raw})"))
 
     def records(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """Judged and typed records, in the form that ``Feed.records`` describes."""
-        sound = F.size("faults") == 0
-        described = F.transform("faults", lambda f: F.concat_ws(" at ", f.fault, f.column_name))
-        return self._judged(self.files(deliveries), keep).select(
+        reasons = ", ".join(
+            f"if({rule.broken_if}, '{rule.fault} at {rule.column_name}', NULL)"
+            for rule in self._rules()
+        )
+        return self._typed(self.files(deliveries), keep).selectExpr(
             *keep,
             "record_no",
-            sound.alias("sound"),
-            F.when(~sound, F.array_join(described, "; ")).alias("reason"),
-            F.when(~sound, F.coalesce("rejected_body", "record")).alias("content"),
+            "sound",
+            f"if(sound, NULL, concat_ws('; ', {reasons})) AS reason",
+            "if(sound, NULL, coalesce(rejected_body, record)) AS content",
             *self.columns.names,
         )
 
     def faults(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """One row per fault, with its ``record_no`` (0 for the header) and ``column_name``."""
-        judged = self._judged(self.files(deliveries), keep)
-        return judged.select(*keep, "record_no", F.inline("faults"))
+        findings = ", ".join(
+            f"struct('{rule.column_name}' AS column_name, '{rule.fault}' AS fault,"
+            f" string({rule.raw_value}) AS raw_value, {rule.broken_if} AS broken)"
+            for rule in self._rules()
+        )
+        faulty = self._typed(self.files(deliveries), keep).where("NOT sound")
+        checked = faulty.selectExpr(*keep, "record_no", f"inline(array({findings}))")
+        return checked.where("broken").drop("broken")
 
     def unloaded_fields(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """One row per sound file and ``path``, a header name that the load does not read.
@@ -98,46 +103,51 @@ class CsvLayout:
         ``keep`` must identify a file. Only files with such a name have their records checked.
         """
         extras = F.array_except("header", F.lit(self.columns.names))
-        files = self.files(deliveries).withColumn("extras", extras).where(F.size("extras") > 0)
+        files = self.files(deliveries).withColumn("extras", extras).where("size(extras) > 0")
         return (
-            self._judged(files, [*keep, "extras"])
+            self._typed(files, [*keep, "extras"])
             .groupBy(*keep, "extras")
-            .agg(F.bool_and(F.size("faults") == 0).alias("sound"))
+            .agg(F.bool_and("sound").alias("sound"))
             .where("sound")
             .select(*keep, F.explode("extras").alias("path"))
         )
 
-    def _judged(self, files: DataFrame, keep: list[str]) -> DataFrame:
-        """Typed records with their ``faults``. A file that lacks columns is checked no further."""
-        rejected = F.size("absent") > 0
-        screened = files.withColumn(
-            "absent", F.array_except(F.lit(self.columns.names), "header")
-        ).withColumns(
-            {
-                "records": F.when(~rejected, F.col("records")),
-                "rejected_body": F.when(rejected, F.decode("body", self.encoding)),
-                "file_faults": F.when(
-                    rejected, F.transform("absent", lambda name: _fault(name, "missing_column"))
-                ),
-            }
-        )
-        records = self.split(screened, [*keep, "rejected_body", "file_faults"])
-
-        values, field_faults = {}, []
-        for field in self.columns:
-            raw = F.col("raw")[field.name]
-            missing = convert.is_missing(raw)
-            values[field.name] = F.when(~missing, raw)
-            if field.dataType in _CONVERSIONS:
-                conversion, fault = _CONVERSIONS[field.dataType]
-                values[field.name] = conversion(raw)
-                unreadable = F.isnull(field.name) & ~missing
-                field_faults.append(F.when(unreadable, _fault(field.name, fault, raw)))
-            if field.name in self.required:
-                field_faults.append(F.when(missing, _fault(field.name, "missing_value")))
-        faults = F.coalesce(
-            "file_faults",
-            F.when(F.col("ragged"), F.array(_fault("*", "field_count"))),
-            F.array_compact(F.array(*field_faults)),
+    def _typed(self, files: DataFrame, keep: list[str]) -> DataFrame:
+        """Split records with a typed column for each declared one, and whether they are ``sound``.
+
+        A file that lacks a column is not split: it has one row, with its ``rejected_body``.
+        """
+        complete = F.expr(" AND ".join(f"array_contains(header, '{c.name}')" for c in self.columns))
+        screened = evaluate_once(
+            files.withColumn("records", F.when(complete, F.col("records"))),
+            rejected_body=F.when(~complete, F.decode("body", self.encoding)),
         )
-        return evaluate_once(records, **values).withColumn("faults", faults)
+        present = [
+            convert.null_if_missing(F.col(f"raw.{name}")).alias(name) for name in self.columns.names
+        ]
+        records = self.split(screened, [*keep, "rejected_body"])
+
+        values = {}
+        for column in self.columns:
+            text = F.col(f"present.{column.name}")
+            conversion = _CONVERSIONS.get(column.dataType)
+            values[column.name] = conversion[0](text) if conversion else text
+        typed = records.withColumn("present", F.struct(*present)).withColumns(values)
+        any_broken = " OR ".join(f"({rule.broken_if})" for rule in self._rules())
+        return evaluate_once(typed, sound=F.expr(f"NOT ({any_broken})"))
+
+    def _rules(self) -> list[_Rule]:
+        """Every fault that a record can have. Only the fields of a well-formed one are checked."""
+        well_formed = "record_no > 0 AND NOT ragged"
+        rules = [_Rule("*", "field_count", "ragged")]
+        for index, column in enumerate(self.columns):
+            name = column.name
+            rules.append(_Rule(name, "missing_column", f"places[{index}] = 0"))
+            if name in self.required:
+                absent = f"{well_formed} AND present.{name} IS NULL"
+                rules.append(_Rule(name, "missing_value", absent))
+            if column.dataType in _CONVERSIONS:
+                _, fault = _CONVERSIONS[column.dataType]
+                unreadable = f"{well_formed} AND present.{name} IS NOT NULL AND {name} IS NULL"
+                rules.append(_Rule(name, fault, unreadable, raw_value=f"raw.{name}"))
+        return rules

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.nested import explode_child, flatten
 from tillhouse.sources.csv_files import CsvLayout
-from tillhouse.sources.folders import read_folder
+from tillhouse.sources.folders import as_deliveries, read_whole
 from tillhouse.sources.json_documents import JsonEnvelope
 from tillhouse.sources.tables import read_table, spread
 from tillhouse.storage import files
+from tillhouse.storage.scratch import materialize
 
 DELIVERY_COLUMNS = ["delivery_id", "run_id", "received_at"]
+# The later of two records is the greater in these.
+ARRIVAL_ORDER = ["received_at", "delivery_id", "record_no"]
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class Feed:
 
     def read_files(self, spark: SparkSession, path: str) -> DataFrame:
         """The deliveries in a file or a folder of files."""
-        return read_folder(spark, path, self.file_pattern, self.landing_schema)
+        return as_deliveries(read_whole(spark, path, self.file_pattern), self.landing_schema)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The deliveries: the files in a folder named after the feed, else the landing table."""
@@ -91,6 +95,10 @@ class Feed:
         """
         return self.format.records(self.prepare(deliveries), DELIVERY_COLUMNS)
 
+    def staged_records(self, deliveries: DataFrame) -> DataFrame:
+        """The ``records`` as a scratch table, without the cost of saying why any is not sound."""
+        return materialize(self.records(deliveries).drop("reason", "content"))
+
     def faults(self, deliveries: DataFrame) -> DataFrame:
         """One row per fault, with the ids of its delivery and run."""
         return self.format.faults(self.prepare(deliveries), [self.id_column, "run_id"])
@@ -98,8 +106,8 @@ class Feed:
 
 def of_sound_deliveries(records: DataFrame) -> DataFrame:
     """The records of deliveries without any fault. ``records`` is read twice, so stage it first."""
-    unsound = records.where(~F.col("sound")).select("delivery_id").distinct()
-    return records.where(F.col("record_no") > 0).join(unsound, "delivery_id", "left_anti")
+    unsound = records.where("NOT sound").select("delivery_id").distinct()
+    return lookup_join(records.where("record_no > 0"), unsound, ["delivery_id"], "left_anti")
 
 
 CARTS_TABLE = BronzeTable("carts", schemas.CART_FIELDS)

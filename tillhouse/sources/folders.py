@@ -1,25 +1,52 @@
 """Reading delivered files from a folder as rows of a landing table."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# The run of deliveries that do not name one.
+DEFAULT_RUN = 0
 _RUN_FOLDER = r".*/run_id=(-?\d+)/"
 
 
+def file_options(pattern: str) -> dict[str, str]:
+    """Reader options that select the files whose name matches a glob pattern, at any depth."""
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
+def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Spark's ``binaryFile`` source over the matching files at or below ``path``."""
+    return spark.read.format("binaryFile").options(**file_options(pattern)).load(path)
+
+
+def empty_files(files: DataFrame) -> DataFrame:
+    """The listed files without any bytes. Spark reads no row for them, but they must fail a run."""
+    listed = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
+    read = files.select(F.input_file_name().alias("path"))
+    unread = files.sparkSession.createDataFrame(listed).join(read, "path", "left_anti")
+    return unread.selectExpr("path", "now() AS modificationTime", "binary('') AS content")
+
+
+def read_whole(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """One row per file, with its ``path``, ``modificationTime`` and ``content``."""
+    files = list_files(spark, path, pattern)
+    return files.drop("length").unionByName(empty_files(files))
+
+
 def as_deliveries(files: DataFrame, landing: StructType) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source in the shape of a landing table.
+    """Rows of files in the shape of a landing table.
 
-    A file below a folder named ``run_id=<number>`` belongs to that run, any other to run 0. Its id
-    is a hash of its path, its arrival the time of its last change in UTC, and a saved API response
-    counts as answered with status 200.
+    A file below a folder named ``run_id=<number>`` belongs to that run. Its id is a hash of its
+    path, its arrival the time of its last change in UTC, and a saved API response counts as
+    answered with status 200.
     """
     run_id = F.regexp_extract("path", _RUN_FOLDER, 1).try_cast("long")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     columns = {
         landing.names[0]: F.xxhash64("path"),
-        "run_id": F.coalesce(run_id, F.lit(0)),
+        "run_id": F.coalesce(run_id, F.lit(DEFAULT_RUN)),
         "received_at": F.timestamp_add("SECOND", F.unix_seconds("modificationTime"), epoch),
         "url": F.col("path"),
         "file_name": F.col("path"),
@@ -27,10 +54,3 @@ def as_deliveries(files: DataFrame, landing: StructType) -> DataFrame:
         "body": F.col("content"),
     }
     return files.select(*(columns[f.name].cast(f.dataType).alias(f.name) for f in landing))
-
-
-def read_folder(spark: SparkSession, path: str, pattern: str, landing: StructType) -> DataFrame:
-    """One delivery per file at or below ``path`` whose name matches the glob ``pattern``."""
-    reader = spark.read.format("binaryFile")
-    files = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
-    return as_deliveries(files, landing)

@@ -10,10 +10,24 @@ from tillhouse.functions import json_shape
 from tillhouse.operators.nested import evaluate_once, number_records
 from tillhouse.schemas import struct
 
+_REQUEST_FAILED = "http_status IS NULL OR http_status BETWEEN 400 AND 599"
 
-def is_http_error(status: Column) -> Column:
-    """Whether a request went unanswered or was answered with a client or server error."""
-    return status.isNull() | status.between(400, 599)
+
+def parse_strictly(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``document``: the text as a VARIANT if it is exactly one standard JSON value, else null.
+
+    Spark's parser ignores whatever follows the first value. Parsing ``[text, seal]`` exposes such
+    leftovers, and the seal is a hash of the text so that the text cannot supply it.
+    """
+    # JSON lets a key repeat, the last one counting. Spark offers that only as a session setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]"))
+    is_whole = F.try_variant_get("sealed", "$[1]", "long") == seal
+    return evaluate_once(
+        evaluate_once(rows, sealed=F.try_parse_json(wrapped)),
+        document=F.when(is_whole, F.variant_get("sealed", "$[0]", "variant")),
+    )
 
 
 @dataclass(frozen=True)
@@ -26,83 +40,75 @@ class JsonEnvelope:
     key: str
     record: StructType
 
-    @property
-    def _array(self) -> str:
-        return f"variant_get(document, '$.{self.key}')"
-
     def documents(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries, each parsed once and judged.
+        """The deliveries, each parsed once.
 
-        Adds ``document`` (a VARIANT), ``verdicts`` (whether each record is sound), ``rejection``
-        (``http_error``, ``not_json`` or ``no_array`` if it is unusable as a whole) and ``sound``.
+        Adds ``document`` (a VARIANT), ``elements`` (those of its array, or null) and ``rejection``:
+        ``http_error``, ``not_json`` or ``no_array`` if the delivery is unusable as a whole.
         """
-        # JSON lets a key repeat, the last one counting. Spark offers that only as a setting.
-        deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        fetched = "http_status" in deliveries.columns
-        failed = is_http_error(F.col("http_status")) if fetched else F.lit(False)
-        parsed = evaluate_once(
-            deliveries, document=F.when(~failed, json_shape.parse_strictly(F.col("body")))
-        )
-        judged = evaluate_once(parsed, verdicts=json_shape.each_conforms(self._array, self.record))
+        failed = F.expr(_REQUEST_FAILED if "http_status" in deliveries.columns else "false")
+        parsed = parse_strictly(deliveries, F.when(~failed, F.col("body")))
+        elements = F.try_variant_get("document", f"$.{self.key}", "array<variant>")
         rejection = (
             F.when(failed, "http_error")
             .when(F.isnull("document"), "not_json")
-            .when(F.isnull("verdicts"), "no_array")
+            .when(F.isnull("elements"), "no_array")
         )
-        sound = F.coalesce(~F.array_contains("verdicts", False), F.lit(False))
-        return judged.withColumns({"rejection": rejection, "sound": sound})
+        return evaluate_once(parsed, elements=elements).withColumn("rejection", rejection)
+
+    def judged(self, deliveries: DataFrame) -> DataFrame:
+        """The ``documents`` with ``verdicts`` on their elements, and whether all are ``sound``."""
+        verdicts = json_shape.each_conforms("elements", self.record)
+        sound = F.expr("array_contains(verdicts, false) IS FALSE")
+        judged = evaluate_once(self.documents(deliveries), verdicts=verdicts)
+        return judged.withColumn("sound", sound)
 
     def records(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """Judged and typed records, in the form that ``Feed.records`` describes."""
-        elements = self._elements(self.documents(deliveries), keep)
-        typed = F.when(F.col("sound"), F.col("value").try_cast(self.record))
+        sound = F.col("sound")
+        typed = F.when(sound, F.col("value").try_cast(self.record))
         described = F.transform(self._faults(), lambda f: F.concat_ws(" at ", f.fault, f.path))
-        reason = F.when(~F.col("sound"), F.array_join(described, "; "))
-        return elements.withColumns({"reason": reason, "typed": typed}).select(
-            *keep, "record_no", "sound", "reason", "content", "typed.*"
-        )
+        reason = F.when(~sound, F.array_join(described, "; ")).alias("reason")
+        records = evaluate_once(self._elements(self.judged(deliveries), keep), typed=typed)
+        return records.select(*keep, "record_no", sound, reason, "content", "typed.*")
 
     def faults(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """One row per fault, with its ``path``; ``$`` stands for the document as a whole."""
-        unsound = self.documents(deliveries).where(~F.col("sound"))
-        faulty = self._elements(unsound, keep).where(~F.col("sound"))
+        unsound = self.judged(deliveries).where("NOT sound")
+        faulty = self._elements(unsound, keep).where("NOT sound")
         return faulty.select(*keep, F.inline(self._faults()))
 
     def unloaded_fields(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """One row per sound document and ``path`` of a key that the load does not read."""
-        schema = struct(**{self.key: ArrayType(self.record)})
-        paths = json_shape.undeclared_keys("document", schema)
-        return self.documents(deliveries).where("sound").select(*keep, F.explode(paths).alias("path"))
+        paths = json_shape.undeclared_keys("document", struct(**{self.key: ArrayType(self.record)}))
+        return self.judged(deliveries).where("sound").select(*keep, F.explode(paths).alias("path"))
 
-    def _elements(self, documents: DataFrame, keep: list[str]) -> DataFrame:
+    def _elements(self, judged: DataFrame, keep: list[str]) -> DataFrame:
+        """One row per element, with its ``value``, and its ``content`` if it is not ``sound``."""
         # Faulty records are taken from the text: a VARIANT would sort keys and print 5.0 as 5.
-        texts = F.from_json("body", f"{self.key} array<string>")[self.key]
+        texts = f"from_json(body, '{self.key} array<string>').{self.key}"
         elements = F.arrays_zip(
             F.col("verdicts").alias("sound"),
-            F.try_variant_get("document", f"$.{self.key}", "array<variant>").alias("value"),
-            F.coalesce(F.when(~F.col("sound"), texts), F.array()).alias("text"),
-        )
-        slim = documents.select(
-            *keep,
-            "rejection",
-            F.when(F.isnotnull("rejection"), F.col("body")).alias("rejected_body"),
-            elements.alias("elements"),
+            F.col("elements").alias("value"),
+            F.expr(f"coalesce(if(sound, NULL, {texts}), array())").alias("text"),
         )
-        faulty_text = F.when(~F.col("element.sound"), F.coalesce("element.text", F.lit("null")))
-        return number_records(slim, F.col("elements"), "element").select(
+        documents = judged.withColumn("rejected_body", F.expr("if(rejection IS NULL, NULL, body)"))
+        rows = number_records(documents, elements, [*keep, "rejection", "rejected_body"])
+        return rows.selectExpr(
             *keep,
             "record_no",
             "rejection",
-            "element.value",
-            F.coalesce("element.sound", F.isnull("rejection")).alias("sound"),
-            F.coalesce("rejected_body", faulty_text).alias("content"),
+            "record.value",
+            "coalesce(record.sound, rejection IS NULL) AS sound",
+            "if(NOT record.sound, coalesce(record.text, 'null'), rejected_body) AS content",
         )
 
     def _faults(self) -> Column:
+        """The faults of a row of ``_elements``, with paths from the top of its document."""
         place = F.format_string(f"{self.key}[%d]", F.col("record_no") - 1)
         of_record = F.transform(
             json_shape.faults("value", self.record),
             lambda fault: fault.withField("path", F.concat(place, fault.path)),
         )
-        of_document = F.struct(F.lit("$").alias("path"), F.col("rejection").alias("fault"))
-        return F.when(F.isnull("rejection"), of_record).otherwise(F.array(of_document))
+        of_document = F.expr("array(struct('$' AS path, rejection AS fault))")
+        return F.when(F.isnull("rejection"), of_record).otherwise(of_document)

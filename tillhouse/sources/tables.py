@@ -11,9 +11,14 @@ from tillhouse.storage import files
 from tillhouse.storage.warehouse import Warehouse, read_parquet
 
 
+def plain_location(data_dir: str, table: str) -> str:
+    """Where a plain data folder keeps a table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def table_locations(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """The files or folders that hold a table."""
-    plain = f"{data_dir}/{table}.parquet"
+    plain = plain_location(data_dir, table)
     if files.exists(spark, plain):
         return [plain]
     published = Warehouse(spark, data_dir).snapshot()

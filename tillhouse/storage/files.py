@@ -1,16 +1,31 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, object stores, disk)."""
 
+import os.path
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working directory or cluster."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def pattern_of(paths: Sequence[str]) -> str:
+    """One glob pattern that matches just these absolute paths, which must share a file system."""
+    folder = os.path.commonprefix(paths).rpartition("/")[0] + "/"
+    return folder + "{" + ",".join(path.removeprefix(folder) for path in paths) + "}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

@@ -8,7 +8,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,35 +17,48 @@ from tillhouse.storage import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the shared folder that nothing has used yet."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/tillhouse-{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once. The files stay, because the result may be read at any later time."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    """Compute ``rows`` once, into a new folder.
 
-
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for use inside the block; the folder made here is removed after it."""
-    folder = new_folder(rows.sparkSession, "stage")
+    The folder is removed when the enclosing ``temporary_tables`` block ends or, outside of one,
+    when the application does.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    system, location = files.locate(spark, folder)
     try:
-        yield _write_and_read(rows, folder)
+        rows.write.parquet(folder)
     finally:
-        system, location = files.locate(rows.sparkSession, folder)
-        system.delete(location, True)
+        if block := _cleanup.get():
+            block.callback(system.delete, location, True)
+        else:
+            system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that are materialized inside the block as soon as it ends."""
+    with ExitStack() as block:
+        block.callback(_cleanup.reset, _cleanup.set(block))
+        yield

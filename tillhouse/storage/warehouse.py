@@ -15,14 +15,14 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NotRequired, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.storage import files
-from tillhouse.storage.scratch import new_folder
+from tillhouse.storage.scratch import new_folder, temporary_tables
 
 _COMMITS = "_commits"
 _PARTITION = "_partition"
@@ -36,6 +36,19 @@ class PublishCheckFailed(RuntimeError):
     """Written rows failed a check, so they were not published."""
 
 
+class _Part(TypedDict):
+    """A folder of a table. Its path is below the warehouse's root, unless it is ``external``."""
+
+    path: str
+    partition: NotRequired[str]
+    external: NotRequired[bool]
+
+
+class _Table(TypedDict):
+    schema: dict[str, Any]
+    parts: list[_Part]
+
+
 def read_parquet(spark: SparkSession, schema: StructType, locations: Sequence[str]) -> DataFrame:
     """The rows at the given files or folders, of which there may be none."""
     if not locations:
@@ -51,7 +64,7 @@ class Snapshot:
     spark: SparkSession
     root: str
     version: int
-    tables: dict[str, dict]
+    tables: dict[str, _Table]
     marks: dict[str, Any]
 
     def locations(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
@@ -125,9 +138,11 @@ class Commit(Snapshot):
 
     def adopt(self, table: str, schema: StructType, locations: Sequence[str]) -> None:
         """Add existing Parquet files to a table where they lie. Columns they lack read as null."""
-        self._parts(table, schema).extend({"path": path, "external": True} for path in locations)
+        self._parts(table, schema).extend(
+            {"path": files.absolute(self.spark, path), "external": True} for path in locations
+        )
 
-    def _parts(self, table: str, schema: StructType) -> list[dict]:
+    def _parts(self, table: str, schema: StructType) -> list[_Part]:
         entry = self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": []})
         stored = StructType.fromJson(entry["schema"]).simpleString()
         if stored != schema.simpleString():
@@ -157,10 +172,14 @@ class Warehouse:
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Publish everything written in the block when it ends, and nothing if it raises."""
+        """Publish everything written in the block when it ends, and nothing if it raises.
+
+        Scratch tables that are materialized inside the block last only as long as it does.
+        """
         manifest = self._latest_manifest()
         unchanged = json.dumps(manifest)
-        yield Commit(self.spark, self.root, **manifest)
+        with temporary_tables():
+            yield Commit(self.spark, self.root, **manifest)
         if json.dumps(manifest) == unchanged:
             return
         manifest["version"] += 1
@@ -170,7 +189,7 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.root} changed during this commit") from error
 
-    def _latest_manifest(self) -> dict:
+    def _latest_manifest(self) -> dict[str, Any]:
         path = files.last_match(self.spark, f"{self.root}/{_COMMITS}/*.json")
         if path is None:
             return {"version": 0, "tables": {}, "marks": {}}

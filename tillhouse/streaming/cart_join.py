@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import unseen_rows
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.plans.silver.current import CART_BATCH
-from tillhouse.storage.scratch import staged
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Warehouse
 from tillhouse.streaming.increments import CATCH_UP, Pace, run_increments, stream_table
 
@@ -14,22 +15,26 @@ _SEEN_HEADERS = "live_seen_cart_headers"
 _SEEN_LINES = "live_seen_cart_lines"
 
 _HEADER = [*CART_BATCH, "userid"]
-_LINE = [*CART_BATCH, "product_id", "quantity", "discountedtotal"]
+_LINE_VALUES = ["product_id", "quantity", "discountedtotal"]
+_LINE = [*CART_BATCH, *_LINE_VALUES]
 
 
 def _join_increment(commit: Commit, increment: DataFrame) -> None:
-    """Append the pairs of all headers with the new lines, and of new headers with the old lines."""
-    with staged(increment) as rows:
-        headers = rows.where("is_header").select(*_HEADER)
-        lines = rows.where("NOT is_header").select(*_LINE)
-        # A pair shares its batch, so file statistics rule out nearly all that was seen before.
-        in_reach = F.col("batch_id").between(*rows.agg(F.min("batch_id"), F.max("batch_id")).first())
-        old_headers = commit.read(_SEEN_HEADERS, if_absent=headers.schema).where(in_reach)
-        old_lines = commit.read(_SEEN_LINES, if_absent=lines.schema).where(in_reach)
-        new_headers = commit.append(_SEEN_HEADERS, unseen_rows(headers, old_headers, _HEADER))
-        new_lines = commit.append(_SEEN_LINES, lines)
-    of_new_lines = old_headers.union(new_headers).join(new_lines, CART_BATCH)
-    commit.append(OWNED_LINES, of_new_lines.union(new_headers.join(old_lines, CART_BATCH)))
+    """Append the new lines paired with all headers, and the old lines paired with new headers."""
+    rows = materialize(increment)
+    headers = rows.where("is_header").select(*_HEADER)
+    lines = rows.where("NOT is_header").select(*_LINE)
+    # A pair shares its batch, so file statistics rule out nearly all that was seen before.
+    in_reach = F.col("batch_id").between(*rows.agg(F.min("batch_id"), F.max("batch_id")).first())
+    old_headers = commit.read(_SEEN_HEADERS, if_absent=headers.schema).where(in_reach)
+    old_lines = commit.read(_SEEN_LINES, if_absent=lines.schema).where(in_reach)
+    new_headers = commit.append(_SEEN_HEADERS, unseen_rows(headers, old_headers, _HEADER))
+    new_lines = commit.append(_SEEN_LINES, lines)
+
+    pairs = lookup_join(new_lines, old_headers.union(new_headers), CART_BATCH).union(
+        lookup_join(old_lines, new_headers, CART_BATCH)
+    )
+    commit.append(OWNED_LINES, pairs.select(*_HEADER, *_LINE_VALUES))
 
 
 def stream_cart_line_join(

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import greatest_row
 from tillhouse.operators.nested import flatten
-from tillhouse.plans.bronze.quarantine import load_sound_deliveries, set_aside
-from tillhouse.plans.silver.merge import ARRIVAL_ORDER
+from tillhouse.plans.bronze.quarantine import accept_deliveries, load_sound_deliveries
 from tillhouse.schemas import USER_ADDRESS_FIELDS, USER_FIELDS
 from tillhouse.sources import feeds
-from tillhouse.sources.feeds import Feed, of_sound_deliveries
-from tillhouse.storage.scratch import staged
+from tillhouse.sources.feeds import ARRIVAL_ORDER, Feed
 from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse
 from tillhouse.streaming.increments import (
     CATCH_UP,
@@ -64,6 +62,25 @@ def stream_retail_files(
     return feeds.RETAIL_TABLE.as_delivered(lines, lead=["file_id"])
 
 
+def _upsert_users(commit: Commit, documents: DataFrame, buckets: int) -> None:
+    """Rewrite the buckets that the documents touch, with each user's latest record."""
+    address = {name: feeds.USER_ADDRESS_TABLE.paths[name] for name in USER_ADDRESS_FIELDS.names[1:]}
+    paths = {**{name: name for name in USER_FIELDS.names}, **address}
+    users = flatten(accept_deliveries(commit, feeds.USERS, documents), paths, ARRIVAL_ORDER)
+    incoming = users.where(F.isnotnull("id")).withColumn("times_seen", F.lit(1).cast("long"))
+
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("string")
+    touched = labels_of(incoming, bucket)
+    stored = commit.read(LIVE_USERS, touched, if_absent=incoming.schema)
+    latest = greatest_row(
+        stored.unionByName(incoming),
+        keys=["id"],
+        by=[*ARRIVAL_ORDER, *(name for name in paths if name != "id")],
+        times_seen=F.sum("times_seen"),
+    )
+    commit.replace_partitions(LIVE_USERS, latest, bucket, touched)
+
+
 def stream_user_upserts(
     spark: SparkSession,
     data_dir: str,
@@ -76,28 +93,17 @@ def stream_user_upserts(
     The table is cut into ``buckets`` by id, one per core unless given, and an increment rewrites
     only those that it touches. The number is fixed when the table is created.
     """
-    address = {name: feeds.USER_ADDRESS_TABLE.paths[name] for name in USER_ADDRESS_FIELDS.names[1:]}
-    paths = {**{name: name for name in USER_FIELDS.names}, **address}
-    versioned = [*ARRIVAL_ORDER, *list(paths)[1:]]
+    wanted = buckets or spark.sparkContext.defaultParallelism
 
     def apply(commit: Commit, documents: DataFrame) -> None:
-        count = commit.marks.setdefault(
-            f"{LIVE_USERS}.buckets", buckets or spark.sparkContext.defaultParallelism
-        )
-        bucket = F.pmod(F.xxhash64("id"), F.lit(count)).cast("string")
-        with staged(feeds.USERS.records(documents)) as records:
-            set_aside(commit, f"rejected_{feeds.USERS.landing_table}", records)
-            users = flatten(of_sound_deliveries(records), paths, ARRIVAL_ORDER)
-            incoming = users.where(F.isnotnull("id")).withColumn("times_seen", F.lit(1).cast("long"))
-            touched = labels_of(incoming, bucket)
-            stored = commit.read(LIVE_USERS, touched, if_absent=incoming.schema)
-            latest = greatest_row(
-                stored.unionByName(incoming), ["id"], versioned, times_seen=F.sum("times_seen")
-            )
-            commit.replace_partitions(LIVE_USERS, latest, bucket, touched)
+        _upsert_users(commit, documents, commit.marks.setdefault(f"{LIVE_USERS}.buckets", wanted))
 
     stream = stream_deliveries(spark, data_dir, feeds.USERS, pace)
     stored = run_increments(stream, Warehouse(spark, warehouse_dir), LIVE_USERS, apply, pace)
     return stored.read(LIVE_USERS).select(
-        *paths, F.col("delivery_id").alias(feeds.USERS.id_column), "received_at", "times_seen"
+        *USER_FIELDS.names,
+        *USER_ADDRESS_FIELDS.names[1:],
+        F.col("delivery_id").alias(feeds.USERS.id_column),
+        "received_at",
+        "times_seen",
     )

@@ -3,21 +3,27 @@
 An increment's tables are published in one commit together with its number. After a stop, Spark
 offers the last increment again; if its number is already in the warehouse it is passed over.
 
-None of the jobs may drop late rows, so no watermark could ever clear their state. They keep it in
-warehouse tables instead of the state store, and read only the part that an increment touches.
+None of the jobs may drop late rows, so no watermark could ever clear their state. State that grows
+with the rows is therefore kept in warehouse tables, not in the state store, and an increment reads
+only the part of it that it touches.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.schemas import TABLES
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.folders import FILE_SCHEMA, as_deliveries
+from tillhouse.sources.folders import FILE_SCHEMA, as_deliveries, file_options
+from tillhouse.sources.tables import plain_location, table_locations
 from tillhouse.storage import files
 from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse, read_parquet
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,11 +40,23 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    return spark.readStream.options(
+        maxBytesPerTrigger=pace.max_bytes, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """``<table>.parquet`` as a stream of the files that appear there."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", pace.max_bytes)
-    # The braces make this a pattern, which may match a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    """A table as a stream of the files that are added to it.
+
+    Of a warehouse table, those are the files published when the stream starts; the next start picks
+    up later ones.
+    """
+    locations = table_locations(spark, data_dir, table)
+    if pace.interval and locations != [plain_location(data_dir, table)]:
+        raise ValueError(f"A stream can only catch up with the warehouse table {table}.")
+    pattern = files.pattern_of([files.absolute(spark, path) for path in locations])
+    return _reader(spark, pace).schema(TABLES[table]).parquet(pattern)
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace) -> DataFrame:
@@ -46,11 +64,8 @@ def stream_deliveries(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace
     folder = f"{data_dir}/{feed.name}"
     if not files.exists(spark, folder):
         return stream_table(spark, data_dir, feed.landing_table, pace)
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    arriving = reader.options(
-        maxBytesPerTrigger=pace.max_bytes, pathGlobFilter=feed.file_pattern, recursiveFileLookup=True
-    )
-    return as_deliveries(arriving.load(folder), feed.landing_schema)
+    reader = _reader(spark, pace).format("binaryFile").options(**file_options(feed.file_pattern))
+    return as_deliveries(reader.schema(FILE_SCHEMA).load(folder), feed.landing_schema)
 
 
 def run_increments(
@@ -61,7 +76,7 @@ def run_increments(
     pace: Pace,
     output_mode: str = "append",
 ) -> Snapshot:
-    """Commit what ``apply`` writes for each increment; return the warehouse once the stream ends."""
+    """Commit what ``apply`` writes for each increment; return the warehouse as the stream ends."""
     mark = f"{name}.increment"
 
     def publish(increment: DataFrame, number: int) -> None:
@@ -97,7 +112,7 @@ def labels_of(rows: DataFrame, partition: Column) -> set[str]:
 def upsert(
     commit: Commit, table: str, changes: DataFrame, keys: Sequence[str], partition: Column
 ) -> None:
-    """Put staged rows in place of the stored ones with the same keys, rewriting only their partitions."""
+    """Put rows in place of the stored ones with the same keys, rewriting only their partitions."""
     touched = labels_of(changes, partition)
     stored = commit.read(table, touched, if_absent=changes.schema)
     same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import period_label
 from tillhouse.functions.money import gross_and_returned, line_amount
 from tillhouse.operators.keyed import unseen_rows
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.spans import session_starts
 from tillhouse.plans.silver.lines import REVENUE
 from tillhouse.schemas import RETAIL_COLUMNS
-from tillhouse.storage.scratch import staged
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Warehouse
 from tillhouse.streaming.increments import (
     CATCH_UP,
@@ -72,49 +73,53 @@ def stream_hourly_revenue(
     hours = (
         stream_table(spark, data_dir, "bronze_online_retail", pace)
         .where(REVENUE)
-        .withColumns({"hour_start": F.window("invoicedate", "1 hour").start, "amount": line_amount()})
-        .groupBy("hour_start", "country")
+        .withColumn("amount", line_amount())
+        .groupBy(F.window("invoicedate", "1 hour").start.alias("hour_start"), "country")
         .agg(F.count("*").alias("row_count"), *gross_and_returned())
     )
 
     def apply(commit: Commit, updated: DataFrame) -> None:
         partition = period_label("hour_start", _fixed_period(commit, HOURLY_REVENUE, period))
-        with staged(updated) as changes:
-            upsert(commit, HOURLY_REVENUE, changes, ["hour_start", "country"], partition)
+        upsert(commit, HOURLY_REVENUE, materialize(updated), ["hour_start", "country"], partition)
 
     warehouse = Warehouse(spark, warehouse_dir)
-    return run_increments(hours, warehouse, HOURLY_REVENUE, apply, pace, "update").read(HOURLY_REVENUE)
+    stored = run_increments(hours, warehouse, HOURLY_REVENUE, apply, pace, output_mode="update")
+    return stored.read(HOURLY_REVENUE)
+
+
+def _periods_in_reach(commit: Commit, new: DataFrame, period: str) -> set[str]:
+    """The folders with a stored visit that one of the ``new`` ones could join."""
+    start, gap = F.col("visit_start"), F.lit(VISIT_GAP)
+    nearby = F.array(period_label(start - gap, period), period_label(start + gap, period))
+    touched = labels_of(new, F.explode(nearby))
+    if VISITS not in commit.tables:
+        return touched
+    # A visit lies in the folder of its start, but may go on into a touched period. The calendar
+    # bounds the number of such spans.
+    spans = commit.read(VISITS).select(
+        period_label("visit_start", period).alias("first"),
+        period_label("visit_end", period).alias("last"),
+    )
+    lasting = spans.where("first != last").distinct().collect()
+    return touched | {first for first, last in lasting if any(first < t <= last for t in touched)}
 
 
 def _merge_visits(commit: Commit, rows: DataFrame, period: str) -> None:
     """Merge new rows, each a visit of no length, with the stored visits that they could reach."""
-    start, end, gap = F.col("visit_start"), F.col("visit_end"), F.lit(VISIT_GAP)
-    partition = period_label(start, period)
-    arrivals = rows.groupBy("customerid", F.col("invoicedate").alias("visit_start"), "invoiceno").agg(
-        F.max("invoicedate").alias("visit_end"), F.count("*").alias("row_count")
-    )
-    with staged(arrivals) as new:
-        reach = F.explode(F.array(*(period_label(t, period) for t in (start - gap, start + gap))))
-        touched = labels_of(new, reach)
-        if touched and VISITS in commit.tables:
-            # A visit lies in the folder of its start, but may go on into a touched period.
-            lasting = commit.read(VISITS).select(partition.alias("first"), period_label(end, period).alias("last"))
-            spans = lasting.where("first != last").distinct().collect()
-            touched |= {a for a, b in spans if any(a < label <= b for label in touched)}
-
-        pieces = commit.read(_VISIT_INVOICES, touched, if_absent=new.schema).unionByName(new)
-        sessions = session_starts(pieces, ["customerid"], "visit_start", "visit_end", VISIT_GAP)
-        merged = (
-            pieces.join(sessions, ["customerid", "visit_start"])
-            .groupBy("customerid", F.col("session_start").alias("visit_start"), "invoiceno")
-            .agg(F.max(end).alias("visit_end"), F.sum("row_count").alias("row_count"))
-        )
-        written = commit.replace_partitions(_VISIT_INVOICES, merged, partition, touched)
-    visits = written.groupBy("customerid", start).agg(
-        F.max(end).alias("visit_end"),
-        F.sum("row_count").alias("row_count"),
-        F.count("invoiceno").alias("invoice_count"),
+    visit, partition = ["customerid", "visit_start"], period_label("visit_start", period)
+    totals = [F.max("visit_end").alias("visit_end"), F.sum("row_count").alias("row_count")]
+    instants = rows.selectExpr(
+        "*", "invoicedate AS visit_start", "invoicedate AS visit_end", "1 AS row_count"
     )
+    new = materialize(instants.groupBy(*visit, "invoiceno").agg(*totals))
+    touched = _periods_in_reach(commit, new, period)
+
+    pieces = commit.read(_VISIT_INVOICES, touched, if_absent=new.schema).unionByName(new)
+    sessions = session_starts(pieces, ["customerid"], "visit_start", "visit_end", VISIT_GAP)
+    moved = lookup_join(pieces, sessions, visit).withColumn("visit_start", F.col("session_start"))
+    merged = moved.groupBy(*visit, "invoiceno").agg(*totals)
+    written = commit.replace_partitions(_VISIT_INVOICES, merged, partition, touched)
+    visits = written.groupBy(*visit).agg(*totals, F.count("invoiceno").alias("invoice_count"))
     commit.replace_partitions(VISITS, visits, partition, touched)
 
 
@@ -125,7 +130,7 @@ def stream_customer_visits(
     pace: Pace = CATCH_UP,
     period: str = "month",
 ) -> DataFrame:
-    """Group each customer's invoice rows into visits, split where over 30 minutes pass between rows.
+    """Group each customer's invoice rows into visits, split by pauses of over 30 minutes.
 
     A late row may lengthen a stored visit or join two of them.
     """
