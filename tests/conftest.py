@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward
-from tests.support.tables import write_tables
+from tests.support.tables import settings, write_tables
 from tillhouse.schemas import TABLES
 from tillhouse.session import build_session
+from tillhouse.storage.warehouse import Warehouse
 
 
 def pytest_addoption(parser):
@@ -54,5 +55,16 @@ def data_dir(request):
 
 
 @pytest.fixture
-def warehouse_dir(tmp_path):
-    return str(tmp_path / "warehouse")
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def large_scale_plans(spark):
+    """Plan small tables like huge ones: nothing is broadcast and no partitions are merged."""
+    changes = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, changes):
+        yield

@@ -1,8 +1,10 @@
-"""Writing and reading test tables without Spark, and comparing results."""
+"""Writing and reading test tables, and comparing results."""
 
 import inspect
+import io
 import math
 import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,21 +12,50 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TABLES
 
 
+def _arrow_table(schema: StructType, rows) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark, schema: str, rows) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(declared, rows), declared)
+
+
 def write_tables(folder, **tables) -> str:
     """Add a file of rows, given as dicts or tuples, to each named table; absent values are null."""
     for name, rows in tables.items():
-        schema = to_arrow_schema(TABLES[name])
-        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
         path = Path(folder) / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(records, schema), path / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(_arrow_table(TABLES[name], rows), path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
+def write_files(folder, contents: dict[str, str | bytes]) -> str:
+    for name, content in contents.items():
+        path = Path(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+@contextmanager
+def settings(spark, changes: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -44,6 +75,12 @@ def statement_of(job) -> str:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").read_text(encoding="utf-8")
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def tuples(rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -10,7 +10,6 @@ from tests.support.awkward import LINE, cart, carts_body, csv_body, landed, user
 from tests.support.tables import assert_same_rows, read_rows, tuples, write_tables
 from tillhouse.plans.bronze import drills, ingestion, load, quarantine
 from tillhouse.plans.silver.current import silver_carts
-from tillhouse.storage.warehouse import Warehouse
 
 LOADS = {
     "carts": load.load_carts,
@@ -52,24 +51,24 @@ def test_a_run_stops_at_its_first_failed_source(spark, data_dir):
     assert_same_rows(ingestion.run_bronze_ingestion(spark, data_dir), expected_report(data_dir))
 
 
-def test_load_report_sums_up_only_its_own_ingestion(spark, awkward_dir, warehouse_dir):
-    load.load_carts(spark, awkward_dir, warehouse_dir)
+def test_load_report_sums_up_only_its_own_ingestion(spark, awkward_dir, warehouse):
+    load.load_carts(spark, awkward_dir, warehouse.root)
     runs = Counter((row[2], row[3]) for row in expected_report(awkward_dir))
     expected = [
         (plain.TABLE_ROWS[t][0], t, rows, runs[t, "committed"], runs[t, "failed"], runs[t, "skipped"])
         for t, rows in expected_sizes(awkward_dir).items()
     ]
-    assert_same_rows(ingestion.load_report(spark, awkward_dir, warehouse_dir), expected)
+    assert_same_rows(ingestion.load_report(spark, awkward_dir, warehouse.root), expected)
 
 
-def test_a_second_ingestion_appends_again_and_keeps_the_history(spark, data_dir, warehouse_dir):
+def test_a_second_ingestion_appends_again_and_keeps_the_history(spark, data_dir, warehouse):
     history = {table: read_rows(data_dir, f"bronze_{table}") for table in plain.TABLE_ROWS}
     expected = [
         (table, *(len(history[table]) + times * added for times in range(3)))
         for table, added in expected_sizes(data_dir).items()
     ]
-    assert_same_rows(drills.rerun_bronze_ingestion(spark, data_dir, warehouse_dir), expected)
-    kept = Warehouse(spark, warehouse_dir).read("bronze_carts").where("run_id IS NULL")
+    assert_same_rows(drills.rerun_bronze_ingestion(spark, data_dir, warehouse.root), expected)
+    kept = warehouse.read("bronze_carts").where("run_id IS NULL")
     assert_same_rows(kept.select(kept.columns[:8]), [row.values() for row in history["carts"]])
 
 
@@ -82,23 +81,23 @@ def test_a_stop_between_parent_and_child_shows_neither(spark, data_dir, tmp_path
     assert writes == {**dict.fromkeys(sizes, 1), "users": 2}
 
 
-def test_an_unreadable_source_keeps_earlier_commits_and_can_be_resumed(spark, tmp_path, warehouse_dir):
+def test_an_unreadable_source_keeps_earlier_commits_and_can_be_resumed(spark, tmp_path, warehouse):
     landing = write_tables(tmp_path / "landing", cart_responses=landed([carts_body(cart())]))
     with pytest.raises(FileNotFoundError, match="user_documents"):
-        ingestion.run_bronze_ingestion(spark, landing, warehouse_dir)
-    assert Warehouse(spark, warehouse_dir).read("bronze_carts").count() == 1
+        ingestion.run_bronze_ingestion(spark, landing, warehouse.root)
+    assert warehouse.read("bronze_carts").count() == 1
 
     write_tables(landing, user_documents=landed([users_body(user())]), retail_files=landed([csv_body(LINE)]))
-    report = ingestion.run_bronze_ingestion(spark, landing, warehouse_dir, resume=True)
+    report = ingestion.run_bronze_ingestion(spark, landing, warehouse.root, resume=True)
     assert tuples(report.select("status", "row_count")) == [("committed", 1)] * 5
-    assert Warehouse(spark, warehouse_dir).read("bronze_carts").count() == 1
+    assert warehouse.read("bronze_carts").count() == 1
 
 
-def test_silver_takes_a_cart_from_the_later_of_two_runs_loaded_together(spark, tmp_path, warehouse_dir):
+def test_silver_takes_a_cart_from_the_later_of_two_runs_loaded_together(spark, tmp_path, warehouse):
     later = landed([carts_body(cart(userId=9, products=[]))], first_id=1, run_id=2)
     landing = write_tables(tmp_path / "landing", cart_responses=later + landed([carts_body(cart())], 2))
-    load.load_carts(spark, landing, warehouse_dir)
-    assert tuples(silver_carts(spark, warehouse_dir).select("userid", "has_line")) == [(9, False)]
+    load.load_carts(spark, landing, warehouse.root)
+    assert tuples(silver_carts(spark, warehouse.root).select("userid", "has_line")) == [(9, False)]
 
 
 def test_faulty_carts_are_quarantined_alone(spark, data_dir):
@@ -134,7 +133,7 @@ def test_faulty_invoice_records_are_quarantined_alone(spark, data_dir):
     assert_same_rows(quarantine.load_retail_with_quarantine(spark, data_dir), expected)
 
 
-def test_the_quarantine_keeps_position_reason_and_content(spark, tmp_path, warehouse_dir):
+def test_the_quarantine_keeps_position_reason_and_content(spark, tmp_path, warehouse):
     faulty_cart = json.dumps(cart(id=5.0), separators=(",", ":"))
     faulty_line = LINE.replace("2.5", "£2")
     landing = write_tables(
@@ -142,9 +141,9 @@ def test_the_quarantine_keeps_position_reason_and_content(spark, tmp_path, wareh
         cart_responses=landed([carts_body(cart(), cart(id=5.0), None), "<html>"]),
         retail_files=landed([csv_body(LINE, faulty_line), csv_body(LINE)[10:]]),
     )
-    quarantine.load_carts_with_quarantine(spark, landing, warehouse_dir)
-    quarantine.load_retail_with_quarantine(spark, landing, warehouse_dir)
-    warehouse, columns = Warehouse(spark, warehouse_dir), ["record_no", "reason", "content"]
+    quarantine.load_carts_with_quarantine(spark, landing, warehouse.root)
+    quarantine.load_retail_with_quarantine(spark, landing, warehouse.root)
+    columns = ["record_no", "reason", "content"]
     assert_same_rows(
         warehouse.read("quarantine_carts").select(columns),
         [

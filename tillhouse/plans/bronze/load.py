@@ -13,6 +13,7 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.session import run_together
 from tillhouse.sources import feeds
 from tillhouse.sources.feeds import BronzeTable, Feed
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
 LOAD_LOG = "load_log"
@@ -53,12 +54,15 @@ def load_runs(
     """Append the records of every run whose deliveries are all sound, one batch for each run.
 
     The deliveries are decoded once into a staged table, from which the verdicts and all of the
-    feed's tables are derived. The load log gets a row per run: ``committed``, ``failed``, or
-    ``skipped`` if ``open_runs`` is given and does not list it.
+    feed's tables are derived. The load log gets a row per run, with its ``first_fault`` and its
+    status: ``committed``, ``failed``, or ``skipped`` if ``open_runs`` is given and lacks it.
     """
-    records = feed.staged_records(deliveries)
-    verdicts = records.groupBy("run_id").agg(F.bool_and("sound").alias("sound"))
-    status = F.when(F.col("sound"), "committed").otherwise("failed")
+    records = materialize(feed.records(deliveries).drop("content"))
+    fault = F.expr("if(sound, NULL, struct(delivery_name, delivery_id, record_no, reason))")
+    # The first row of each delivery and the faulty ones are enough to know every run and its fate.
+    telling = records.where("record_no <= 1 OR NOT sound")
+    verdicts = telling.groupBy("run_id").agg(F.min(fault).alias("first_fault"))
+    status = F.when(F.isnull("first_fault"), "committed").otherwise("failed")
     if open_runs is not None:
         verdicts = verdicts.join(open_runs.withColumn("open", F.lit(True)), "run_id", "left")
         status = F.when(F.col("open"), status).otherwise("skipped")
@@ -80,6 +84,7 @@ def _log_runs(commit: Commit, feed: Feed, ingestion_id: str, runs: DataFrame) ->
         F.lit(feed.name).alias("source"),
         "run_id",
         "status",
+        "first_fault",
         (F.monotonically_increasing_id() + first).alias("batch_id"),
         utc_now().alias("loaded_at"),
     )

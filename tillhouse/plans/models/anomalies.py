@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.running import place_after, row_count, running
 from tillhouse.plans.silver.lines import PURCHASE, distinct_lines
 from tillhouse.sources.tables import read_table
@@ -19,7 +20,8 @@ _Z_95 = 1.645
 def _signals(rows: DataFrame) -> DataFrame:
     """Each invoice with its ``signals``: on the log scale, its size and its oddest lines."""
     units, price = F.log(F.abs(F.col("quantity").cast("double"))), F.log(F.abs("unitprice"))
-    usual = rows.where(PURCHASE).groupBy("stockcode").agg(
+    products = rows.where(PURCHASE).groupBy("stockcode")
+    usual = products.agg(
         F.round(F.avg(units), 6).alias("usual_units"), F.round(F.avg(price), 6).alias("usual_price")
     )
     signals = {
@@ -34,10 +36,9 @@ def _signals(rows: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("signal"), F.coalesce(value, F.lit(0.0)).alias("value"))
         for name, value in signals.items()
     ]
+    lines = distinct_lines(rows).where(F.isnotnull("invoiceno"))
     return (
-        distinct_lines(rows)
-        .where(F.isnotnull("invoiceno"))
-        .join(usual, "stockcode", "left")
+        lookup_join(lines, usual, ["stockcode"], "left", skewed_like=rows)
         .groupBy("invoiceno")
         .agg(
             F.when(F.max("quantity") > 0, "sale").otherwise("credit").alias("kind"),
@@ -49,33 +50,40 @@ def _signals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _norms(invoices: DataFrame) -> DataFrame:
+    """For each kind of invoice, the median and the 95th percentile of each signal, in order."""
+    values = invoices.select("kind", F.posexplode("signals.value").alias("place", "value"))
+    # Rounded logarithms take few distinct values, which bounds the state of exact percentiles.
+    percentiles = F.percentile(F.round("value", 2), [0.5, 0.95])
+    norm = F.struct("place", percentiles[0].alias("middle"), percentiles[1].alias("high"))
+    return (
+        values.groupBy("kind", "place")
+        .agg(norm.alias("norm"))
+        .groupBy("kind")
+        .agg(F.sort_array(F.collect_list("norm")).alias("norms"))
+    )
+
+
 def _excess(signal: Column, norm: Column) -> Column:
     spread = F.greatest((norm["high"] - norm["middle"]) / _Z_95, F.lit(_LEAST_SPREAD))
-    deviations = F.greatest((signal["value"] - norm["middle"]) / spread, F.lit(0.0))
-    return F.struct(F.round(deviations, 4).alias("score"), signal["signal"].alias("reason"))
+    score = F.round(F.greatest((signal["value"] - norm["middle"]) / spread, F.lit(0.0)), 4)
+    return F.struct(score.alias("score"), F.when(score > 0, signal["signal"]).alias("reason"))
 
 
 def flag_unusual_invoices(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Rank all invoices by how unusual they are, so the worst can be checked before reports use them.
+    """Rank all invoices by how unusual they are, so the worst are checked before reports use them.
 
     The median and spread of each signal are learned from the invoices themselves, for sales and for
     credit notes apart, by percentiles that the outliers cannot move. ``score`` is the number of
     spreads by which an invoice's worst signal, its ``reason``, exceeds the median.
     """
     invoices = materialize(_signals(read_table(spark, data_dir, "bronze_online_retail")))
-    values = invoices.select("kind", F.posexplode("signals.value").alias("place", "value"))
-    percentiles = F.percentile(F.round("value", 2), [0.5, 0.95])
-    norm = F.struct("place", percentiles[0].alias("middle"), percentiles[1].alias("high"))
-    norms = (
-        values.groupBy("kind", "place")
-        .agg(norm.alias("norm"))
-        .groupBy("kind")
-        .agg(F.sort_array(F.collect_list("norm")).alias("norms"))
+    # The norms have one row for each of the two kinds.
+    scored = (
+        invoices.join(F.broadcast(_norms(invoices)), "kind")
+        .withColumn("worst", F.array_max(F.zip_with("signals", "norms", _excess)))
+        .select(*invoices.drop("signals").columns, "worst.*")
     )
-    worst = F.array_max(F.zip_with("signals", "norms", _excess))
-    # One row for each of the two kinds.
-    scored = invoices.join(F.broadcast(norms), "kind").withColumn("worst", worst)
-    scored = scored.select(*invoices.drop("signals").columns, "worst.*")
     ranked = running(scored, [], [F.desc("score"), "invoiceno"], before={"worse": row_count()})
     return ranked.select(
         *scored.columns,

@@ -1,8 +1,8 @@
 """Weekly demand per product.
 
-Most products sell in few weeks, too few to show a season. So the number of lines is forecast for the
-whole shop, shared out by each product's recent part of it, and multiplied by the product's usual
-units per line.
+Most products sell in few weeks, too few to show a season. So the number of lines is forecast for
+the whole shop, shared out by each product's recent part of it, and multiplied by the product's
+usual units per line. Weeks are numbered from the cutoff: those before 0 are the training data.
 """
 
 from datetime import date
@@ -25,8 +25,26 @@ _YEAR = 52
 # Added to both sides of a seasonal ratio, so that a few lines cannot swing it.
 _PRIOR_LINES = 50
 
+# The whole shop's number of lines in each past week.
+Totals = dict[int, int]
 
-def _shop_lines(totals: dict[int, int], week: int) -> float:
+
+def _weekly_sales(lines: DataFrame, start: Column) -> DataFrame:
+    """Per product and ``week``: its ``lines``, their ``units`` and the ``largest`` of them."""
+    week = F.floor(F.datediff("invoicedate", start) / 7).alias("week")
+    return (
+        lines.where(PURCHASE)
+        .where(F.isnotnull("stockcode"))
+        .groupBy("stockcode", week)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.max("quantity").alias("largest"),
+        )
+    )
+
+
+def _shop_lines(totals: Totals, week: int) -> float:
     """The recent weekly level, moved as it moved into the same week a year ago if that is known."""
 
     def level(end: int) -> float:
@@ -38,7 +56,7 @@ def _shop_lines(totals: dict[int, int], week: int) -> float:
     return level(0) * (totals.get(week - _YEAR, 0) + _PRIOR_LINES) / (level(-_YEAR) + _PRIOR_LINES)
 
 
-def _share(totals: dict[int, int], half_life: int, end: int) -> Column:
+def _share(totals: Totals, half_life: int, end: int) -> Column:
     """A product's part of all lines before week ``end``, recent weeks weighing more.
 
     A week in which the product did not sell adds to the whole only, so it counts as 0.
@@ -49,69 +67,66 @@ def _share(totals: dict[int, int], half_life: int, end: int) -> Column:
     return sum_or_zero(own) / (whole or 1.0)
 
 
-def _best_half_life(weekly: DataFrame, totals: dict[int, int], weeks: int) -> int:
+def _best_half_life(weekly: DataFrame, totals: Totals, weeks: int) -> int:
     """The memory that would have shared out the last ``weeks`` of the training data best."""
     held_back = sum(totals.get(week, 0) for week in range(-weeks, 0))
     sold = sum_or_zero(F.when(F.col("week").between(-weeks, -1), F.col("lines")))
-    errors = [F.abs(_share(totals, half_life, -weeks) * held_back - sold) for half_life in _HALF_LIVES]
-    per_product = weekly.groupBy("stockcode").agg(F.array(*errors).alias("errors"))
-    summed = per_product.agg(*(sum_or_zero(F.col("errors")[i]) for i in range(len(errors)))).first()
-    return min(zip((round(error, 6) for error in summed), _HALF_LIVES))[1]
-
-
-def forecast_product_demand(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    cutoff: str = "2024-12-02",
-    weeks: int = 4,
-) -> DataFrame:
-    """Forecast the units of every product sold before ``cutoff`` for the ``weeks`` from that day.
-
-    ``actual_units`` is what then sold. The error is stored beside that of repeating the last week.
-    """
-    start, week = F.lit(date.fromisoformat(cutoff)), F.col("week")
-    weekly = materialize(
-        read_lines(spark, data_dir)
-        .where(PURCHASE)
-        .where(F.isnotnull("stockcode"))
-        .groupBy("stockcode", F.floor(F.datediff("invoicedate", start) / 7).alias("week"))
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.max("quantity").alias("largest"))
-        .where(week < weeks)
-    )
+    errors = {
+        f"error_{half_life}": F.abs(_share(totals, half_life, -weeks) * held_back - sold)
+        for half_life in _HALF_LIVES
+    }
+    products = weekly.groupBy("stockcode").agg(*(e.alias(name) for name, e in errors.items()))
+    summed = products.agg(*(F.round(sum_or_zero(name), 6) for name in errors)).first()
+    return min(zip(summed, _HALF_LIVES))[1]
+
+
+def _forecasts(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Per known product and coming ``week``: forecast and actual units, and ``last_week``'s."""
+    week = F.col("week")
     # One row per past week, so the calendar bounds what is collected.
     totals = dict(sorted(weekly.where(week < 0).groupBy(week).sum("lines").collect()))
 
-    def past(name: str) -> Column:
-        return F.when(week < 0, F.col(name))
-
     def units_in(number: int) -> Column:
         return sum_or_zero(F.when(week == number, F.col("units")))
 
+    lines, units = (F.sum(F.when(week < 0, F.col(name))) for name in ("lines", "units"))
+    largest = F.max(F.when(week < 0, F.col("largest")))
     # Leaving out a product's one largest line keeps a single bulk order from setting its future.
-    usual_size = F.try_divide(F.sum(past("units")) - F.max(past("largest")), F.sum(past("lines")) - 1)
-    share = _share(totals, _best_half_life(weekly, totals, weeks), 0)
+    usual_size = F.coalesce(F.try_divide(units - largest, lines - 1), largest)
+    share = _share(totals, _best_half_life(weekly, totals, weeks), end=0)
     products = weekly.groupBy("stockcode").agg(
-        (share * F.coalesce(usual_size, F.max(past("largest")))).alias("units_per_shop_line"),
+        (share * usual_size).alias("units_per_shop_line"),
         units_in(-1).alias("last_week"),
         F.array(*map(units_in, range(weeks))).alias("actual"),
     )
-    shop_lines = F.lit([_shop_lines(totals, number) for number in range(weeks)])
-    forecasts = (
+    shop_lines = F.get(F.lit([_shop_lines(totals, number) for number in range(weeks)]), week)
+    return (
         products.where(F.isnotnull("units_per_shop_line"))
         .select("*", F.posexplode("actual").alias("week", "actual_units"))
-        .select(
-            "stockcode",
-            F.date_add(start, 7 * week).alias("week_start"),
-            "actual_units",
-            F.round(F.col("units_per_shop_line") * F.get(shop_lines, week), 4).alias("forecast_units"),
-            "last_week",
-        )
-    )
-    errors = forecasts.agg(
-        F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))).alias("absolute_error"),
-        F.sum(F.abs(F.col("last_week") - F.col("actual_units"))).alias("baseline_absolute_error"),
+        .withColumn("forecast_units", F.round(F.col("units_per_shop_line") * shop_lines, 4))
     )
+
+
+def forecast_product_demand(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: str = "2024-12-02",
+    weeks: int = 4,
+) -> DataFrame:
+    """Forecast the units of every product sold before ``cutoff`` for the ``weeks`` from that day.
+
+    ``actual_units`` is what then sold. The error is stored beside that of repeating the last week.
+    """
+    start = F.lit(date.fromisoformat(cutoff))
+    week_start = F.date_add(start, 7 * F.col("week")).alias("week_start")
     with Warehouse(spark, warehouse_dir).commit() as commit:
+        weekly = _weekly_sales(read_lines(spark, data_dir), start).where(F.col("week") < weeks)
+        forecasts = _forecasts(materialize(weekly), weeks)
+        errors = forecasts.selectExpr(
+            "sum(abs(forecast_units - actual_units)) AS absolute_error",
+            "sum(abs(last_week - actual_units)) AS baseline_absolute_error",
+        )
         report_quality(commit, DEMAND_FORECAST, errors)
-        return commit.replace(DEMAND_FORECAST, forecasts.drop("last_week"))
+        table = forecasts.select("stockcode", week_start, "actual_units", "forecast_units")
+        return commit.replace(DEMAND_FORECAST, table)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import clock
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.running import place_after, row_count, running
 from tillhouse.plans.gold.customers import customer_purchases
 from tillhouse.plans.models.training import SEED, in_fixed_layout, report_quality
@@ -23,6 +24,8 @@ RECOMMENDATIONS = "product_recommendations"
 
 # Products are hashed into this many features, which also bounds what is gathered per customer.
 _FEATURES = 1 << 14
+# A customer's candidates are listed in blocks of this many, which go to different tasks.
+_BLOCK = 1_000
 # A group's popularity is drawn toward everyone's, as if it had this many average members more.
 _PRIOR_MEMBERS = 10
 # The group without members, whose ranking is plain popularity: the baseline.
@@ -32,9 +35,8 @@ _EVERYONE = -1
 def _taste_groups(bought: DataFrame, most_groups: int) -> tuple[DataFrame, int]:
     """Each customer's ``group`` and number of products ``owned``, and the number of customers."""
     feature = F.pmod(F.xxhash64("stockcode"), F.lit(8 * _FEATURES))
-    customers = materialize(
-        bought.groupBy("customerid").agg(F.count("*").alias("owned"), F.collect_set(feature).alias("terms"))
-    )
+    tastes = [F.count("*").alias("owned"), F.collect_set(feature).alias("terms")]
+    customers = materialize(bought.groupBy("customerid").agg(*tastes))
     count = customers.count()
     groups = min(most_groups, count // _PRIOR_MEMBERS)
     if groups < 2:
@@ -56,27 +58,35 @@ def _rankings(bought: DataFrame, members: DataFrame, customers: int, groups: int
         .agg((F.count("*") / max(customers, 1)).alias("share"))
         .withColumn("group", F.explode(F.sequence(F.lit(_EVERYONE), F.lit(groups - 1))))
     )
-    buyers = bought.join(members, "customerid").groupBy("group", "stockcode").agg(F.count("*").alias("buyers"))
+    buyers = (
+        lookup_join(bought, members, ["customerid"])
+        .groupBy("group", "stockcode")
+        .agg(F.count("*").alias("buyers"))
+    )
     sizes = members.groupBy("group").agg(F.count("*").alias("members"))
-    score = (F.col("buyers") + _PRIOR_MEMBERS * F.col("share")) / (F.col("members") + _PRIOR_MEMBERS)
+    score = F.expr(f"(buyers + {_PRIOR_MEMBERS} * share) / (members + {_PRIOR_MEMBERS})")
+    # The sizes have one row per group.
     scored = (
         everywhere.join(buyers, ["group", "stockcode"], "left")
-        .join(sizes, "group", "left")
+        .join(F.broadcast(sizes), "group", "left")
         .fillna(0, ["buyers", "members"])
         .select("group", "stockcode", score.alias("score"))
     )
-    ranked = running(scored, ["group"], [F.desc("score"), "stockcode"], before={"better": row_count()})
+    best_first = [F.desc("score"), "stockcode"]
+    ranked = running(scored, ["group"], best_first, before={"better": row_count()})
     return ranked.select(*scored.columns, place_after("better").alias("rank"))
 
 
 def _offers(members: DataFrame, rankings: DataFrame, bought: DataFrame, places: int) -> DataFrame:
     """The best products of each member's group that the member has not bought."""
     # Among the first owned + places products, at least `places` are new to the customer.
-    reach = F.sequence(F.lit(1), F.col("owned") + places)
+    last, first = F.col("owned") + places, F.col("first")
+    blocks = members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
+    ranks = F.explode(F.sequence(first, F.least(first + _BLOCK - 1, last))).alias("rank")
+    candidates = blocks.repartition("customerid", first).select("customerid", "group", ranks)
     best_first = Window.partitionBy("customerid", "group").orderBy("rank")
     return (
-        members.select("customerid", "group", F.explode(reach).alias("rank"))
-        .join(rankings, ["group", "rank"])
+        lookup_join(candidates, rankings, ["group", "rank"])
         .join(bought, ["customerid", "stockcode"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
@@ -96,7 +106,8 @@ def recommend_products(
 
     Later purchases serve only to count hits, which are stored beside those of plain popularity.
     """
-    rows = customer_purchases(read_table(spark, data_dir, "bronze_online_retail")).where(F.isnotnull("stockcode"))
+    history = read_table(spark, data_dir, "bronze_online_retail")
+    rows = customer_purchases(history).where(F.isnotnull("stockcode"))
     is_past, pair = F.col("invoicedate") < clock(cutoff), ["customerid", "stockcode"]
     bought = materialize(rows.where(is_past).select(*pair).distinct())
     members, customers = _taste_groups(bought, groups)

@@ -19,11 +19,13 @@ _TRAINING_PERIODS = 2
 
 def _histories(rows: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
     """Each customer as they looked on each ``cutoff``, and whether they then ``bought_again``."""
-    days = customer_purchases(rows).select("customerid", F.to_date("invoicedate").alias("day")).distinct()
     ago = F.datediff("cutoff", "day")
     past = F.when(ago > 0, ago)
     return (
-        days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        customer_purchases(rows)
+        .select("customerid", F.to_date("invoicedate").alias("day"))
+        .distinct()
+        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .groupBy("customerid", "cutoff")
         .agg(
             F.min(past).alias("recency_days"),
@@ -43,7 +45,8 @@ def _with_features(histories: DataFrame) -> DataFrame:
     active_days = F.col("tenure_days") - F.col("recency_days") + 30
     silence = F.col("recency_days") * F.col("purchase_days") / active_days
     features = array_to_vector(F.array(*map(F.log1p, [*counts, silence])))
-    return histories.withColumns({"features": features, "label": F.col("bought_again").cast("double")})
+    label = F.col("bought_again").cast("double")
+    return histories.withColumns({"features": features, "label": label})
 
 
 def _quality(scored: DataFrame) -> DataFrame:
@@ -88,10 +91,13 @@ def predict_repeat_purchase(
         current = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(current)
         probability = vector_to_array(F.col("probability"))[1]
     else:
+        # With one outcome or none to learn from, all that is known is its smoothed rate.
         probability = F.lit((repeats + 1) / (cases + 2))
 
-    columns = ["customerid", "recency_days", "purchase_days", "bought_again"]
+    predictions = current.withColumn("probability", probability).select(
+        "customerid", "recency_days", "purchase_days", "bought_again", "probability"
+    )
     with Warehouse(spark, warehouse_dir).commit() as commit:
-        scored = commit.replace(REPEAT_PURCHASE, current.select(*columns, probability.alias("probability")))
+        scored = commit.replace(REPEAT_PURCHASE, predictions)
         report_quality(commit, REPEAT_PURCHASE, _quality(scored))
     return scored

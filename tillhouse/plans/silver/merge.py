@@ -1,6 +1,6 @@
 """Merging new deliveries into stored tables, so that loading them twice does no harm.
 
-Each delivery is judged alone, and one with any fault is left out. A target that the warehouse does
+Each delivery is judged alone, and one with any fault is set aside. A target that the warehouse does
 not have yet is first built from the bronze history.
 """
 
@@ -12,10 +12,11 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.plans.bronze.history import adopt_history
 from tillhouse.plans.bronze.load import append_records, as_one_batch
+from tillhouse.plans.bronze.quarantine import accept_deliveries
 from tillhouse.plans.silver.current import current_rows, write_current_carts
 from tillhouse.schemas import CART_COLUMNS, RETAIL_COLUMNS, USER_COLUMNS
 from tillhouse.sources import feeds
-from tillhouse.sources.feeds import ARRIVAL_ORDER, of_sound_deliveries
+from tillhouse.sources.feeds import ARRIVAL_ORDER
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -25,8 +26,8 @@ CURRENT_CART_LINES = "current_cart_lines"
 
 
 def _last_delivered(records: DataFrame, values: list[str]) -> DataFrame:
-    """Per id, the ``values`` of the record that came last in a sound delivery."""
-    identified = of_sound_deliveries(records).where(F.isnotnull("id"))
+    """Per id, the ``values`` of the record that came last."""
+    identified = records.where(F.isnotnull("id"))
     return greatest_row(identified, ["id"], [*ARRIVAL_ORDER, *values]).drop(*ARRIVAL_ORDER)
 
 
@@ -51,7 +52,7 @@ def merge_user_documents(
         .otherwise("updated")
     )
     with warehouse.commit() as commit:
-        records = feeds.USERS.staged_records(feeds.USERS.read(spark, data_dir))
+        records = accept_deliveries(commit, feeds.USERS, feeds.USERS.read(spark, data_dir))
         stored = commit.read(CURRENT_USERS).select("id", F.struct(*profile).alias("old"))
         incoming = _last_delivered(records, profile).select("id", F.struct(*profile).alias("new"))
         merged = stored.join(incoming, "id", "full").withColumn("user", F.coalesce(new, old))
@@ -74,7 +75,7 @@ def merge_cart_responses(
     header = F.struct("batch_id", *CART_COLUMNS[1:])
     action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
     with warehouse.commit() as commit:
-        records = feeds.CARTS.staged_records(feeds.CARTS.read(spark, data_dir))
+        records = accept_deliveries(commit, feeds.CARTS, feeds.CARTS.read(spark, data_dir))
         incoming = as_one_batch(commit, _last_delivered(records, [*CART_COLUMNS[1:], "products"]))
         stored = commit.read(CURRENT_CARTS).select("id", header.alias("old"))
         merged = stored.join(incoming.select("id", header.alias("new")), "id", "full")
@@ -109,8 +110,8 @@ def merge_retail_files(
     adopt_history(warehouse, data_dir, feeds.RETAIL.tables)
     origin = ["delivery_id", "record_no", "run_id"]
     with warehouse.commit() as commit:
-        records = feeds.RETAIL.staged_records(feeds.RETAIL.read(spark, data_dir))
-        incoming = feeds.RETAIL_TABLE.extract(of_sound_deliveries(records), origin)
+        records = accept_deliveries(commit, feeds.RETAIL, feeds.RETAIL.read(spark, data_dir))
+        incoming = feeds.RETAIL_TABLE.extract(records, origin)
         history = commit.read(feeds.RETAIL_TABLE.stored_name)
         same_days = history.where(on_days("invoicedate", days_of(records, "invoicedate")))
         new = unseen_rows(incoming, same_days, RETAIL_COLUMNS, origin=F.min(F.struct(*origin)))

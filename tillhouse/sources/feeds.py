@@ -15,9 +15,8 @@ from tillhouse.sources.folders import as_deliveries, read_whole
 from tillhouse.sources.json_documents import JsonEnvelope
 from tillhouse.sources.tables import read_table, spread
 from tillhouse.storage import files
-from tillhouse.storage.scratch import materialize
 
-DELIVERY_COLUMNS = ["delivery_id", "run_id", "received_at"]
+DELIVERY_COLUMNS = ["delivery_id", "delivery_name", "run_id", "received_at"]
 # The later of two records is the greater in these.
 ARRIVAL_ORDER = ["received_at", "delivery_id", "record_no"]
 
@@ -57,6 +56,8 @@ class Feed:
 
     name: str
     landing_table: str
+    id_column: str
+    name_column: str
     file_pattern: str
     format: JsonEnvelope | CsvLayout
     tables: tuple[BronzeTable, ...]
@@ -66,11 +67,6 @@ class Feed:
         """The schema of the feed's deliveries."""
         return schemas.TABLES[self.landing_table]
 
-    @property
-    def id_column(self) -> str:
-        """The landing column that identifies a delivery."""
-        return self.landing_schema.names[0]
-
     def read_files(self, spark: SparkSession, path: str) -> DataFrame:
         """The deliveries in a file or a folder of files."""
         return as_deliveries(read_whole(spark, path, self.file_pattern), self.landing_schema)
@@ -83,22 +79,20 @@ class Feed:
         return read_table(spark, data_dir, self.landing_table)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries spread over the cores for decoding, with their id as ``delivery_id``."""
-        return spread(deliveries, self.id_column).withColumn("delivery_id", F.col(self.id_column))
+        """The deliveries spread over the cores, with ``delivery_id`` and ``delivery_name``."""
+        return spread(deliveries, self.id_column).selectExpr(
+            "*", f"{self.id_column} AS delivery_id", f"{self.name_column} AS delivery_name"
+        )
 
     def records(self, deliveries: DataFrame) -> DataFrame:
         """One row per record, judged and typed.
 
-        The columns are ``delivery_id``, ``run_id``, ``received_at``, ``record_no`` and ``sound``,
-        the ``reason`` and original ``content`` of what is not sound, and the record's values. A
-        delivery that is empty, or unusable as a whole, has a single row with ``record_no`` 0.
+        The columns are the ``DELIVERY_COLUMNS``, ``record_no`` and ``sound``, the ``reason`` and
+        original ``content`` of what is not sound, and the record's values. A delivery that is
+        empty, or unusable as a whole, has a single row with ``record_no`` 0.
         """
         return self.format.records(self.prepare(deliveries), DELIVERY_COLUMNS)
 
-    def staged_records(self, deliveries: DataFrame) -> DataFrame:
-        """The ``records`` as a scratch table, without the cost of saying why any is not sound."""
-        return materialize(self.records(deliveries).drop("reason", "content"))
-
     def faults(self, deliveries: DataFrame) -> DataFrame:
         """One row per fault, with the ids of its delivery and run."""
         return self.format.faults(self.prepare(deliveries), [self.id_column, "run_id"])
@@ -137,6 +131,8 @@ RETAIL_TABLE = BronzeTable("online_retail", schemas.RETAIL_FIELDS)
 CARTS = Feed(
     name="carts",
     landing_table="cart_responses",
+    id_column="response_id",
+    name_column="url",
     file_pattern="*.json",
     format=JsonEnvelope("carts", schemas.CART_RECORD),
     tables=(CARTS_TABLE, CART_PRODUCTS_TABLE),
@@ -144,6 +140,8 @@ CARTS = Feed(
 USERS = Feed(
     name="users",
     landing_table="user_documents",
+    id_column="document_id",
+    name_column="file_name",
     file_pattern="*.json",
     format=JsonEnvelope("users", schemas.USER_RECORD),
     tables=(USERS_TABLE, USER_ADDRESS_TABLE),
@@ -151,6 +149,8 @@ USERS = Feed(
 RETAIL = Feed(
     name="retail",
     landing_table="retail_files",
+    id_column="file_id",
+    name_column="file_name",
     file_pattern="*.csv",
     format=CsvLayout(schemas.RETAIL_FIELDS, required=("Quantity",), encoding="ISO-8859-1"),
     tables=(RETAIL_TABLE,),
