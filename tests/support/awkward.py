@@ -140,6 +140,10 @@ def _user_documents() -> list[dict]:
     return _runs(sound, unsound) + landed([sound[0]], 9000, 900)
 
 
+def _misspelt(part: str, *spellings: str) -> bytes:
+    return csv_body(*(LINE.replace(part, spelling) for spelling in spellings))
+
+
 def _retail_files() -> list[dict]:
     sound = [
         csv_body(LINE, LINE, ""),
@@ -153,10 +157,10 @@ def _retail_files() -> list[dict]:
     unsound = [
         *(b"", b"\n", csv_body(LINE, header=HEADER.lower()), csv_body(header=HEADER[10:])),
         csv_body(LINE + ",extra", "1,2", " ", LINE, LINE.replace("Norland", '"cut\noff')),
-        csv_body(*(LINE.replace(",2,", f",{q},") for q in ("", "N/A", "1 2", "1e19", "0x1", "\t1"))),
-        csv_body(*(LINE.replace("2.5", p) for p in ("£2", '"2,5"', "inf", "1d", ".", "1e", " "))),
-        csv_body(LINE.replace("01-12", "30-02"), LINE.replace(":26", ":26:00")),
-        csv_body(LINE.replace("08:", "24:"), LINE.replace("2024", "24"), LINE.replace("2024", "0000")),
+        _misspelt(",2,", ",,", ",N/A,", ",1 2,", ",1e19,", ",0x1,", ",\t1,"),
+        _misspelt("2.5", "£2", '"2,5"', "inf", "1d", ".", "1e", " "),
+        _misspelt("01-12-2024", "30-02-2024", "01-12-24", "01-12-0000"),
+        _misspelt("08:26", "08:26:00", "24:26"),
         csv_body(f"{LINE.replace(',17,', ',guest,')},x", header=f"{HEADER},Only Here"),
     ]
     return _runs(sound, unsound)
@@ -203,6 +207,10 @@ def _bronze() -> dict[str, list[tuple]]:
         rest = [pick(TEXTS), born, pick(TEXTS), "O-", money(), money(), pick(TEXTS)]
         return key(), *names, some(-1, 0, 9, 10, 199), pick(TEXTS), *contact, *rest, *batch()
 
+    def address_row():
+        street = key(), some("a", "A "), some("b"), "s", "NA", " 01"
+        return *street, some(0.0), 1.0, some("X"), *batch()
+
     def line_row():
         title = some("Tin Tray", "tray 7 red", "écru tin", "ecru tin", "!")
         return key(), some(1, 2, 3), title, 2.5, some(0, 1, -1), money(), 0.0, money(), *batch()
@@ -212,14 +220,16 @@ def _bronze() -> dict[str, list[tuple]]:
     retail = [(*row, *batch()) for row in invoices + invoices[:60]]
     first = [row[:8] for row in retail if row[8] == 1]
     swapped = [(("x", None, *first[0][2:]),), ((None, "x", *first[0][2:]),)]
-    for number, rows in enumerate([first, first[::-1], first[1:], first + first[:1], *swapped * 2], 7):
+    reloads = [first, first[::-1], first[1:], first + first[:1], *swapped * 2]
+    for number, rows in enumerate(reloads, 7):
         retail += [(*row, number, datetime(2024, 12, 31)) for row in rows]
 
     users = [user_row() for _ in range(60)]
     users.append((*list(user(id=99, height=170.0).values())[:-1], *batch()))
     audit = dict(zip(["batch_id", "loaded_at"], batch()))
     for step, number in enumerate(draw.sample(range(100, 160), 60)):
-        users.append({"id": number, "email": f"{step // 2}@x", "phone": f"+9 {(step + 1) // 2}", **audit})
+        chained = {"email": f"{step // 2}@x", "phone": f"+9 {(step + 1) // 2}"}
+        users.append({"id": number, **chained, **audit})
     users += [{"id": number, "phone": "(12)", **audit} for number in range(200, 220)]
     users += [{"id": number, "phone": "000", **audit} for number in range(300, 321)]
 
@@ -231,10 +241,7 @@ def _bronze() -> dict[str, list[tuple]]:
         ],
         "bronze_cart_products": lines + lines[:20],
         "bronze_users": users,
-        "bronze_user_address": [
-            (key(), some("a", "A "), some("b"), "s", "NA", " 01", some(0.0), 1.0, some("X"), *batch())
-            for _ in range(70)
-        ],
+        "bronze_user_address": [address_row() for _ in range(70)],
         "bronze_online_retail": retail,
     }
 

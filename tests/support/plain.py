@@ -1,4 +1,4 @@
-"""The delivery formats read in plain Python, one value at a time, to check the Spark jobs against."""
+"""The delivery formats read in plain Python, one value at a time, to check the jobs against."""
 
 import json
 import math
@@ -52,9 +52,12 @@ def typed_json(value, kind, path, faults):
     if isinstance(kind, StructType) and isinstance(value, dict):
         faults += [(f"{path}.{name}", "missing_key") for name in kind.names if name not in value]
         present = [member for member in kind if member.name in value]
-        return tuple(typed_json(value[m.name], m.dataType, f"{path}.{m.name}", faults) for m in present)
+        return tuple(
+            typed_json(value[m.name], m.dataType, f"{path}.{m.name}", faults) for m in present
+        )
     if isinstance(kind, ArrayType) and isinstance(value, list):
-        return [typed_json(v, kind.elementType, f"{path}[{i}]", faults) for i, v in enumerate(value)]
+        numbered = enumerate(value)
+        return [typed_json(item, kind.elementType, f"{path}[{i}]", faults) for i, item in numbered]
     if isinstance(kind, (StructType, ArrayType)):
         faults.append((path, "null_container" if value is None else "wrong_type"))
         return None
@@ -173,7 +176,8 @@ def deliveries(data_dir: str, source: str) -> list[Delivery]:
     table = {"carts": "cart_responses", "users": "user_documents", "retail": "retail_files"}[source]
     found = []
     for row in read_rows(data_dir, table):
-        delivery = Delivery(next(iter(row.values())), row["run_id"], row["received_at"], row["body"])
+        delivery_id, run_id, received_at, *_, body = row.values()
+        delivery = Delivery(delivery_id, run_id, received_at, body)
         if source == "retail":
             found.append(read_csv(delivery))
         else:

@@ -2,8 +2,6 @@
 
 from itertools import chain
 
-import pytest
-
 from tests.support.awkward import LINE, cart, carts_body, csv_body, user, users_body
 from tests.support.tables import write_files
 from tillhouse.cli import main

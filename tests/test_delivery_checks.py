@@ -41,7 +41,8 @@ def test_staged_records_are_untouched_text(spark, data_dir):
         header, records = delivery.parsed
         for number, (fields, _) in enumerate(records, 1):
             places = [header.index(name) if name in header else None for name in plain.COLUMNS]
-            expected.append((delivery.id, number, len(fields), *map(dict(enumerate(fields)).get, places)))
+            texts = map(dict(enumerate(fields)).get, places)
+            expected.append((delivery.id, number, len(fields), *texts))
     assert_same_rows(csv_inspection.stage_csv_records(spark, data_dir), expected)
 
 
@@ -50,7 +51,8 @@ def inferred_type(texts):
         return "text"
     if all(re.fullmatch(r" *[+-]?[0-9]+ *", text) and plain.fits_long(int(text)) for text in texts):
         return "integer"
-    return "float" if all(text in plain.MARKERS or plain.is_number(text) for text in texts) else "text"
+    numeric = all(text in plain.MARKERS or plain.is_number(text) for text in texts)
+    return "float" if numeric else "text"
 
 
 def test_types_are_inferred_per_file_and_column(spark, data_dir):
@@ -60,7 +62,8 @@ def test_types_are_inferred_per_file_and_column(spark, data_dir):
         for place, name in enumerate(header):
             texts = [fields[place] for fields, ragged in records if not ragged]
             missing = sum(text in plain.MARKERS for text in texts)
-            expected.append((delivery.id, place + 1, name, inferred_type(texts), len(texts) - missing, missing))
+            counts = len(texts) - missing, missing
+            expected.append((delivery.id, place + 1, name, inferred_type(texts), *counts))
     assert_same_rows(csv_inspection.infer_csv_types(spark, data_dir), expected)
 
 
@@ -71,7 +74,8 @@ def test_markers_are_counted_per_column(spark, data_dir):
         for name in set(header) & set(plain.COLUMNS):
             for text in (fields[header.index(name)] for fields, ragged in records if not ragged):
                 files[name, text].append(delivery.id)
-    expected = [(*key, len(ids), len(set(ids))) for key, ids in files.items() if key[1] in plain.MARKERS]
+    markers = {key: ids for key, ids in files.items() if key[1] in plain.MARKERS}
+    expected = [(*key, len(ids), len(set(ids))) for key, ids in markers.items()]
     assert_same_rows(csv_inspection.count_csv_missing_markers(spark, data_dir), expected)
 
 
@@ -82,7 +86,10 @@ def extra_keys(value, kind, path=""):
     elif isinstance(kind, StructType):
         for key, member in value.items():
             place = f"{path}.{key}" if path else key
-            yield from extra_keys(member, kind[key].dataType, place) if key in kind.names else [place]
+            if key in kind.names:
+                yield from extra_keys(member, kind[key].dataType, place)
+            else:
+                yield place
 
 
 def test_dropped_keys_and_columns_are_found(spark, data_dir):
@@ -108,7 +115,8 @@ def test_positions_that_no_page_covers_are_missing(spark, data_dir):
         announced, positions = max(p[0] for p in pages), [at for _, span in pages for at in span]
         covered = {position for position in positions if position < announced}
         first = next((position for position in range(announced) if position not in covered), None)
-        expected.append((run, len(pages), announced, len(positions), announced - len(covered), first))
+        missing = announced - len(covered)
+        expected.append((run, len(pages), announced, len(positions), missing, first))
     assert_same_rows(deliveries.check_cart_paging(spark, data_dir), expected)
 
 
@@ -121,5 +129,6 @@ def test_copies_are_numbered_in_order_of_arrival(spark, data_dir):
             copies[d.body] += 1
             size = len(d.body if source == "retail" else d.body.encode())
             if first is not d:
-                expected.append((source, d.id, first.id, copies[d.body], d.run_id == first.run_id, size))
+                same_run = d.run_id == first.run_id
+                expected.append((source, d.id, first.id, copies[d.body], same_run, size))
     assert_same_rows(deliveries.find_repeated_deliveries(spark, data_dir), expected)

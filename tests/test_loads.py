@@ -22,7 +22,7 @@ SOURCES = ["carts", "users", "retail"]
 
 
 def expected_report(data_dir):
-    runs = {delivery.run_id for source in SOURCES for delivery in plain.deliveries(data_dir, source)}
+    runs = {d.run_id for source in SOURCES for d in plain.deliveries(data_dir, source)}
     loadable = [{d.run_id for d in plain.of_sound_runs(data_dir, source)} for source in SOURCES]
     for table, (source, _) in plain.TABLE_ROWS.items():
         sizes, step = Counter(), SOURCES.index(source)
@@ -32,7 +32,8 @@ def expected_report(data_dir):
             if not all(run in earlier for earlier in loadable[:step]):
                 yield run, source, table, "skipped", 0
             else:
-                yield run, source, table, "committed" if run in loadable[step] else "failed", sizes[run]
+                status = "committed" if run in loadable[step] else "failed"
+                yield run, source, table, status, sizes[run]
 
 
 def expected_sizes(data_dir):
@@ -51,11 +52,18 @@ def test_a_run_stops_at_its_first_failed_source(spark, data_dir):
     assert_same_rows(ingestion.run_bronze_ingestion(spark, data_dir), expected_report(data_dir))
 
 
+def test_runs_are_judged_alike_when_their_verdicts_cannot_be_broadcast(
+    spark, awkward_dir, large_scale_plans
+):
+    report = ingestion.run_bronze_ingestion(spark, awkward_dir)
+    assert_same_rows(report, expected_report(awkward_dir))
+
+
 def test_load_report_sums_up_only_its_own_ingestion(spark, awkward_dir, warehouse):
     load.load_carts(spark, awkward_dir, warehouse.root)
     runs = Counter((row[2], row[3]) for row in expected_report(awkward_dir))
     expected = [
-        (plain.TABLE_ROWS[t][0], t, rows, runs[t, "committed"], runs[t, "failed"], runs[t, "skipped"])
+        (plain.TABLE_ROWS[t][0], t, rows, *(runs[t, s] for s in ("committed", "failed", "skipped")))
         for t, rows in expected_sizes(awkward_dir).items()
     ]
     assert_same_rows(ingestion.load_report(spark, awkward_dir, warehouse.root), expected)
@@ -87,7 +95,8 @@ def test_an_unreadable_source_keeps_earlier_commits_and_can_be_resumed(spark, tm
         ingestion.run_bronze_ingestion(spark, landing, warehouse.root)
     assert warehouse.read("bronze_carts").count() == 1
 
-    write_tables(landing, user_documents=landed([users_body(user())]), retail_files=landed([csv_body(LINE)]))
+    write_tables(landing, user_documents=landed([users_body(user())]))
+    write_tables(landing, retail_files=landed([csv_body(LINE)]))
     report = ingestion.run_bronze_ingestion(spark, landing, warehouse.root, resume=True)
     assert tuples(report.select("status", "row_count")) == [("committed", 1)] * 5
     assert warehouse.read("bronze_carts").count() == 1
@@ -95,7 +104,8 @@ def test_an_unreadable_source_keeps_earlier_commits_and_can_be_resumed(spark, tm
 
 def test_silver_takes_a_cart_from_the_later_of_two_runs_loaded_together(spark, tmp_path, warehouse):
     later = landed([carts_body(cart(userId=9, products=[]))], first_id=1, run_id=2)
-    landing = write_tables(tmp_path / "landing", cart_responses=later + landed([carts_body(cart())], 2))
+    earlier = landed([carts_body(cart())], first_id=2, run_id=1)
+    landing = write_tables(tmp_path / "landing", cart_responses=later + earlier)
     load.load_carts(spark, landing, warehouse.root)
     assert tuples(silver_carts(spark, warehouse.root).select("userid", "has_line")) == [(9, False)]
 

@@ -24,7 +24,8 @@ def test_the_last_fetched_cart_replaces_its_header_and_all_lines(spark, data_dir
         return *header[:3], len(set(lines)), sum(line[3] or 0 for line in set(lines)), action
 
     stored_lines = {}
-    for cart_id, *line, batch_id, _ in map(dict.values, read_rows(data_dir, "bronze_cart_products")):
+    for row in read_rows(data_dir, "bronze_cart_products"):
+        cart_id, *line, batch_id, _ = row.values()
         stored_lines.setdefault((cart_id, batch_id), []).append(tuple(line))
     expected = {
         key: summary(header, stored_lines.get((key, batch_id), []), "kept")

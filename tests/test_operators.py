@@ -117,7 +117,8 @@ def test_spans_within_the_gap_share_a_session(spark, large_scale_plans, draw):
     spans, gap = [], timedelta(minutes=3)
     for _ in range(200):
         start = datetime(2024, 3, 31) + timedelta(minutes=draw.randrange(500))
-        spans.append((skewed_key(draw), start, start + timedelta(minutes=draw.choice([0, 0, 1, 9]))))
+        length = timedelta(minutes=draw.choice([0, 0, 1, 9]))
+        spans.append((skewed_key(draw), start, start + length))
     expected, sessions = set(), {}
     for key, start, end in sorted(spans, key=lambda span: span[1]):
         opened, reach = sessions.get(key, (start, start))
@@ -151,7 +152,8 @@ def members_of(spark, baskets):
 def test_pairs_are_counted_exactly_however_baskets_are_cut(spark, baskets, min_baskets, tile):
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets]
+    frequent = [pair for pair, count in pairs.items() if count >= min_baskets]
+    expected = [(a, b, pairs[a, b], singles[a], singles[b]) for a, b in frequent]
     assert_same_rows(frequent_pairs(members_of(spark, baskets), min_baskets, tile), expected)
 
 

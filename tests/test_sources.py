@@ -51,10 +51,12 @@ def test_a_user_file_that_is_not_utf8_fails_its_run(spark, tmp_path):
 def test_parts_hold_every_record_of_a_file_in_order(spark, tmp_path, lines_per_part):
     draw, pieces = random.Random(2), ['"', '""', ",", ',"', "\n", "\n", "\r\n", "a", "é"]
     texts = {f"{n}.csv": "".join(draw.choices(pieces, k=90)) + "\n" for n in range(30)}
-    texts |= {"blank.csv": "\n\r\n\n", "empty.csv": "", "late.csv": "\n\n\n\nh\n1\n2\n3\n4\n"}
+    texts |= {"empty.csv": "", "tiny.csv": "h\n1", "blank.csv": "\n\r\n\n"}
+    texts["late.csv"] = "\n\n\n\nh\n1\n2\n3\n4"
     folder = write_files(tmp_path, {name: text.encode("latin-1") for name, text in texts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-        parts = tuples(read_in_parts(spark, folder, "*.csv", lines_per_part).drop("modificationTime"))
+        cut = read_in_parts(spark, folder, "*.csv", largest_whole=3, lines_per_part=lines_per_part)
+        parts = tuples(cut.drop("modificationTime"))
 
     found = defaultdict(dict)
     for path, content in parts:

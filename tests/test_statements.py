@@ -50,3 +50,28 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_statement(spark, data_dir, job):
     assert_matches_statement(job(spark, data_dir), job, data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.remove_replayed_batches,
+        consistency.find_price_outliers,
+        current.silver_carts,
+        history.user_address_history,
+        history.carts_with_address_as_of,
+        history.cart_line_changes,
+        identity.match_product_catalogs,
+        identity.link_user_accounts,
+        invoices.match_returns_to_purchases,
+        products.gold_product_abc,
+        products.gold_product_pairs,
+        products.frequent_product_sets,
+        customers.gold_customer_rfm,
+        carts.gold_cart_discounts,
+        sales.stream_customer_visits,
+        cart_join.stream_cart_line_join,
+    ],
+)
+def test_salted_joins_and_ranged_scans_change_nothing(spark, awkward_dir, large_scale_plans, job):
+    assert_matches_statement(job(spark, awkward_dir), job, awkward_dir)

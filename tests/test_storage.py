@@ -12,7 +12,7 @@ from tests.support.tables import assert_same_rows, frame, settings, tuples
 from tillhouse.session import run_together
 from tillhouse.storage import scratch
 from tillhouse.storage.database import Database, connect
-from tillhouse.storage.warehouse import ConcurrentCommit, Warehouse
+from tillhouse.storage.warehouse import ConcurrentCommit
 
 
 def ids(rows) -> list[int]:

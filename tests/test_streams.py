@@ -64,7 +64,9 @@ INPUTS = {
 
 
 def expected_rows(stream, data_dir):
-    return EXPECTED[stream](data_dir) if stream in EXPECTED else duck(data_dir, statement_of(stream))
+    if stream in EXPECTED:
+        return EXPECTED[stream](data_dir)
+    return duck(data_dir, statement_of(stream))
 
 
 @pytest.mark.parametrize("stream", EXPECTED)
@@ -90,7 +92,7 @@ def test_increments_and_crashes_do_not_change_the_result(
 
     for third, crash in enumerate([crash_before_publishing, crash_after_publishing]):
         write_tables(arriving, **{table: rows[third::3] for table, rows in tables.items()})
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(files, "publish_text", crash)
             stream(spark, arriving, warehouse.root)
     write_tables(arriving, **{table: rows[2::3] for table, rows in tables.items()})
@@ -123,7 +125,8 @@ def test_files_are_loaded_once_however_old_and_bad_ones_set_aside(spark, tmp_pat
 def test_a_stream_follows_only_what_a_warehouse_has_published(spark, tmp_path, warehouse):
     def countries_after_loading(country):
         files = landed([csv_body(LINE, LINE.replace("Norland", country))])
-        load_online_retail(spark, write_tables(tmp_path / country, retail_files=files), warehouse.root)
+        landing = write_tables(tmp_path / country, retail_files=files)
+        load_online_retail(spark, landing, warehouse.root)
         with pytest.raises(KeyboardInterrupt), warehouse.commit() as abandoned:
             rows = abandoned.read("bronze_online_retail").replace("Norland", "Nowhere")
             abandoned.append("bronze_online_retail", rows)

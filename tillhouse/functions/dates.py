@@ -1,12 +1,13 @@
 """Calendar arithmetic on clock times. Nothing here depends on the session time zone."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNDATED = "undated"
-_PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+# How much of a date such as 2024-03-31 names each period.
+_LABEL_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
 
 def clock(moment: str | date) -> Column:
@@ -16,7 +17,7 @@ def clock(moment: str | date) -> Column:
 
 def utc_now() -> Column:
     """The present UTC clock time as a literal, the same in every task and retry."""
-    return clock(datetime.now(timezone.utc).replace(tzinfo=None))
+    return clock(datetime.now(UTC).replace(tzinfo=None))
 
 
 def month_of(moment: Column | str) -> Column:
@@ -24,11 +25,12 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
-def week_of(moment: Column | str) -> Column:
-    """The Monday of the week."""
-    return F.trunc(F.to_date(moment), "week")
-
-
 def period_label(moment: Column | str, period: str = "month") -> Column:
     """The name of the year, month or day, such as ``2024-03``, or ``undated`` for null."""
-    return F.coalesce(F.date_format(F.to_date(moment), _PERIOD_FORMATS[period]), F.lit(UNDATED))
+    day = F.to_date(moment).cast("string")
+    return F.coalesce(F.substring(day, 1, _LABEL_LENGTHS[period]), F.lit(UNDATED))
+
+
+def label_of(day: date | None, period: str) -> str:
+    """The ``period_label`` of one day."""
+    return day.isoformat()[: _LABEL_LENGTHS[period]] if day else UNDATED

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.lookup import lookup_join
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 _MASK_BITS = 63
@@ -48,7 +49,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 256) -> Dat
 
 
 def _add_largest_baskets(counted: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete the count of each pair of codes from its items' bits, and keep the frequent pairs."""
+    """Complete the count of each pair from its items' bits, and keep the frequent pairs."""
 
     def described(side: str) -> DataFrame:
         details = F.struct("item", "baskets", "bits").alias(side)
@@ -81,16 +82,15 @@ def _within(pieces: DataFrame) -> DataFrame:
 
 def _across(pieces: DataFrame) -> DataFrame:
     """Pairs between two pieces of a cut basket. Each two pieces meet in a tile of their own."""
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         pieces.select("*", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("partner"))
         .where("partner != piece")
         .withColumn("tile", F.sort_array(F.array("piece", "partner")))
-        .repartition(tasks, "basket", "tile")
+        .repartition(shuffle_partitions(pieces.sparkSession), "basket", "tile")
         .groupBy("basket", "tile")
         .agg(F.min("codes").alias("these"), F.max("codes").alias("those"))
     )
-    cells = tiles.select(F.explode("these").alias("x"), "those").select("x", F.explode("those").alias("y"))
+    cells = tiles.selectExpr("explode(these) AS x", "those").selectExpr("x", "explode(those) AS y")
     return cells.select(F.least("x", "y"), F.greatest("x", "y"))
 
 

@@ -7,13 +7,16 @@ are the usual cases in a warehouse.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
-# A hot key is cut into slices of at most this fraction of an average task.
+# A hot key is cut into slices, this many of which fill an average task.
 _SLICES_PER_TASK = 4
+# Hot keys are found in a sample. It decides only where rows are joined, never which ones.
+_SAMPLED = 0.02
 
 
 def lookup_join(
@@ -29,41 +32,47 @@ def lookup_join(
     all. Beyond it the hot keys are salted. Finding them reads the keys of ``rows`` once more, or
     those of ``skewed_like``, a cheaper frame in which the same keys are frequent.
     """
-    if not _fits_broadcast(table):
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(table) > limit >= 0:
         # The size of a derived table is only guessed from its input. Written, it is known.
         table = materialize(table)
-    if _fits_broadcast(table):
+    if _estimated_bytes(table) <= limit:
         return rows.join(table, list(keys), how)
-
-    hot = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, keys))
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-
-    # Unlike a random salt, a row's partition is the same when a lost task is run again.
-    salted = with_slices(rows).withColumn("_salt", F.spark_partition_id() % slices)
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    copied = with_slices(table.withColumns(same_types)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = salted.join(copied.drop("_key", "_slices"), [*keys, "_salt"], how)
-    return joined.drop("_key", "_slices", "_salt")
+    hot_keys = _hot_keys(rows if skewed_like is None else skewed_like, keys)
+    return _salted_join(rows, table, keys, how, hot_keys)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size check would let the table be broadcast."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size by which Spark decides whether to broadcast the table."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of each key, null included, that needs several ``_slices``.
+    """The hash, ``_key``, of each key that needs several ``_slices``; null may be one of them.
 
-    The slices of all tasks bound the number of such keys, whatever the size of the data.
+    There are fewer such keys than slices in all tasks, whatever the size of the data.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    counts = rows.sample(_SAMPLED, seed=0).groupBy(F.xxhash64(*keys).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * tasks * _SLICES_PER_TASK).cast("int")
+    slices = F.ceil(share * shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK).cast("int")
     return materialize(counts.select("_key", slices.alias("_slices")).where("_slices > 1"))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
+    """Deal the rows of each hot key out among its slices, and copy its table rows to them all."""
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        hashed = side.withColumn("_key", F.xxhash64(*keys))
+        sliced = hashed.join(F.broadcast(hot_keys), "_key", "left")
+        return sliced.withColumn("_salt", salt).drop("_key", "_slices")
+
+    # Equal numbers of different widths would not hash alike.
+    types = dict(rows.dtypes)
+    table = table.withColumns({key: F.col(key).cast(types[key]) for key in keys})
+    slices = F.coalesce("_slices", F.lit(1))
+    # Unlike a random salt, a row's partition is the same when a lost task is run again.
+    dealt = with_salt(rows, F.spark_partition_id() % slices)
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

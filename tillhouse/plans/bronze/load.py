@@ -44,20 +44,23 @@ def as_one_batch(commit: Commit, records: DataFrame) -> DataFrame:
     return records.withColumns({"batch_id": F.lit(batch_id).cast("long"), "loaded_at": utc_now()})
 
 
+def stage(feed: Feed, deliveries: DataFrame) -> DataFrame:
+    """Decode the deliveries once, so that verdicts and tables come from the same records."""
+    return materialize(feed.records(deliveries).drop("content"))
+
+
 def load_runs(
     commit: Commit,
     feed: Feed,
-    deliveries: DataFrame,
+    records: DataFrame,
     ingestion_id: str,
     open_runs: DataFrame | None = None,
 ) -> None:
-    """Append the records of every run whose deliveries are all sound, one batch for each run.
+    """Append the staged records of every run that has no fault, one batch for each run.
 
-    The deliveries are decoded once into a staged table, from which the verdicts and all of the
-    feed's tables are derived. The load log gets a row per run, with its ``first_fault`` and its
-    status: ``committed``, ``failed``, or ``skipped`` if ``open_runs`` is given and lacks it.
+    The load log gets a row per run, with its ``first_fault`` and its status: ``committed``,
+    ``failed``, or ``skipped`` if ``open_runs`` is given and does not list it.
     """
-    records = materialize(feed.records(deliveries).drop("content"))
     fault = F.expr("if(sound, NULL, struct(delivery_name, delivery_id, record_no, reason))")
     # The first row of each delivery and the faulty ones are enough to know every run and its fate.
     telling = records.where("record_no <= 1 OR NOT sound")
@@ -96,7 +99,8 @@ def _log_runs(commit: Commit, feed: Feed, ingestion_id: str, runs: DataFrame) ->
 def load_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> Snapshot:
     """Load one feed on its own, publish its tables together, and return the warehouse after."""
     with warehouse.commit() as commit:
-        load_runs(commit, feed, feed.read(warehouse.spark, data_dir), uuid.uuid4().hex)
+        records = stage(feed, feed.read(warehouse.spark, data_dir, in_parts=True))
+        load_runs(commit, feed, records, ingestion_id=uuid.uuid4().hex)
     return warehouse.snapshot()
 
 

@@ -50,7 +50,8 @@ def _compare(rows: DataFrame, columns: list[str], suspects: DataFrame) -> DataFr
     """Add ``same``: whether a suspect has each of its rows exactly as often as its original."""
 
     def bags(batches: DataFrame) -> DataFrame:
-        copies = lookup_join(rows, batches, ["batch_id"]).groupBy(*batches.columns, *columns).count()
+        of_batches = lookup_join(rows, batches, ["batch_id"])
+        copies = of_batches.groupBy("batch_id", "replay_of", *columns).count()
         # Inside a struct, nulls compare as equal.
         return copies.select("batch_id", F.struct("replay_of", *columns, "count").alias("entry"))
 

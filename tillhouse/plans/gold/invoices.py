@@ -13,18 +13,31 @@ from tillhouse.storage.warehouse import Warehouse
 
 def invoice_headers(lines: DataFrame) -> DataFrame:
     """One header per invoice; ``conflicting`` if its lines name several customers or countries."""
-    several = (F.min("customerid") != F.max("customerid")) | (F.min("country") != F.max("country"))
-    return (
+    # The country is a key here: to take the minimum of a text, Spark would sort all lines.
+    parties = (
         lines.where(F.isnotnull("invoiceno"))
-        .groupBy("invoiceno")
+        .groupBy("invoiceno", "customerid", "country")
         .agg(
             F.min("invoicedate").alias("invoiced_at"),
-            F.min("customerid").alias("customerid"),
-            F.min("country").alias("country"),
             F.count("*").alias("line_count"),
-            F.count_distinct("stockcode").alias("product_count"),
             F.sum("quantity").alias("units"),
-            sum_or_zero(F.when(F.col("unitprice") > 0, F.col("amount"))).alias("net_amount"),
+            F.sum(F.when(F.col("unitprice") > 0, F.col("amount"))).alias("net_amount"),
+        )
+    )
+    # Counted apart, so that only two columns go through the shuffle that a distinct count needs.
+    variety = (
+        lines.where(F.isnotnull("invoiceno"))
+        .groupBy("invoiceno")
+        .agg(F.count_distinct("stockcode").alias("product_count"))
+    )
+    several = (F.min("customerid") != F.max("customerid")) | (F.min("country") != F.max("country"))
+    return (
+        parties.unionByName(variety, allowMissingColumns=True)
+        .groupBy("invoiceno")
+        .agg(
+            *(F.min(name).alias(name) for name in ("invoiced_at", "customerid", "country")),
+            *(F.sum(name).alias(name) for name in ("line_count", "product_count", "units")),
+            sum_or_zero("net_amount").alias("net_amount"),
             F.coalesce(several, F.lit(False)).alias("conflicting"),
         )
     )

@@ -1,16 +1,15 @@
 """Jobs that run several layers, each from the stored tables of the one below."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
 from tillhouse.plans.bronze.history import adopt_history
 from tillhouse.plans.bronze.load import load_feed
 from tillhouse.plans.gold import customers, invoices, products, revenue
 from tillhouse.plans.gold.star import STAR_TABLES, write_star
-from tillhouse.plans.silver.lines import SILVER_LINES, distinct_lines, read_lines
+from tillhouse.plans.silver.lines import SILVER_LINES, write_lines
 from tillhouse.session import run_together
-from tillhouse.sources.feeds import RETAIL, RETAIL_TABLE
+from tillhouse.sources.feeds import RETAIL
 from tillhouse.storage.warehouse import Warehouse
 
 MONTHLY_REVENUE = "gold_monthly_revenue"
@@ -34,12 +33,13 @@ def run_files_to_gold(
     """Carry invoice files through bronze and silver to monthly revenue by country.
 
     Each layer is a commit of its own, so one that fails leaves its previous table readable. Silver
-    removes repeats, so running this again changes neither silver's lines nor gold.
+    removes repeats, so running this again changes neither silver nor gold.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt_history(warehouse, data_dir, RETAIL.tables)
-    bronze = load_feed(warehouse, data_dir, RETAIL).read(RETAIL_TABLE.stored_name)
-    silver = warehouse.replace(SILVER_LINES, distinct_lines(bronze).drop("copies"))
+    load_feed(warehouse, data_dir, RETAIL)
+    with warehouse.commit() as commit:
+        silver = write_lines(commit, warehouse.root, count_copies=False)
     return warehouse.replace(MONTHLY_REVENUE, revenue.monthly_revenue(silver))
 
 
@@ -52,7 +52,7 @@ def rebuild_sales_marts(
     and a dashboard never sees two of them from different loads.
     """
     with Warehouse(spark, warehouse_dir).commit() as commit:
-        lines = commit.replace(SILVER_LINES, read_lines(spark, data_dir))
+        lines = write_lines(commit, data_dir)
 
         def write(mart: str) -> None:
             commit.replace(mart, SALES_MARTS[mart](lines))

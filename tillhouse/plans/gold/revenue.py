@@ -32,7 +32,8 @@ def revenue_rollup(lines: DataFrame) -> DataFrame:
     # Summed per invoice first: the cube and its distinct counts copy each input row twelve times.
     invoices = (
         lines.where(REVENUE)
-        .groupBy(month_of("invoicedate").alias("invoice_month"), "country", "invoiceno", "customerid")
+        .withColumn("invoice_month", month_of("invoicedate"))
+        .groupBy("invoice_month", "country", "invoiceno", "customerid")
         .agg(*gross_and_returned())
     )
     grains = F.lit(["month_country", "month", "country", "all"])
@@ -106,7 +107,8 @@ def refresh_daily_revenue(
         .otherwise("unchanged")
     )
     previous = before.toDF("invoice_day", "previous_lines", "previous_amount")
-    return after.join(previous, "invoice_day", "left").withColumn("change_type", change).drop("previous_lines")
+    compared = after.join(previous, "invoice_day", "left")
+    return compared.withColumn("change_type", change).drop("previous_lines")
 
 
 def revenue_trend(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.running import place_after, row_count, running
 from tillhouse.plans.gold.customers import customer_purchases
 from tillhouse.plans.models.training import SEED, in_fixed_layout, report_quality
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
@@ -83,7 +84,8 @@ def _offers(members: DataFrame, rankings: DataFrame, bought: DataFrame, places:
     last, first = F.col("owned") + places, F.col("first")
     blocks = members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
     ranks = F.explode(F.sequence(first, F.least(first + _BLOCK - 1, last))).alias("rank")
-    candidates = blocks.repartition("customerid", first).select("customerid", "group", ranks)
+    dealt = blocks.repartition(shuffle_partitions(members.sparkSession), "customerid", first)
+    candidates = dealt.select("customerid", "group", ranks)
     best_first = Window.partitionBy("customerid", "group").orderBy("rank")
     return (
         lookup_join(candidates, rankings, ["group", "rank"])

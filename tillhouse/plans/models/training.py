@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from tillhouse.storage.warehouse import Commit
 
 SEED = 7
-_ROWS_PER_TASK = 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -19,7 +18,8 @@ def in_fixed_layout(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     Seeded algorithms sample by position. This makes a model depend on its training rows only, and
     not on file sizes, the number of cores, or rows that were filtered out.
     """
-    tasks = max(1, math.ceil(count / _ROWS_PER_TASK))
+    # Every task sends a whole model per iteration, so both their number and their size grow.
+    tasks = 1 + math.isqrt(count) // 20
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 

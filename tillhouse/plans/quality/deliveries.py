@@ -13,7 +13,7 @@ _LARGEST_LONG = 2**63 - 1
 
 
 def find_unloaded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report schema drift: the keys and columns in sound deliveries that the load silently drops."""
+    """Report schema drift: the keys and columns of sound deliveries that the load drops."""
     extras = [
         feed.format.unloaded_fields(
             feed.prepare(feed.read(spark, data_dir)), ["delivery_id", "received_at"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import email_key, phone_key, tidy, word_set
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.nested import evaluate_once
 from tillhouse.operators.similarity import similar_sets
 from tillhouse.plans.silver.lines import PURCHASE, read_lines
 from tillhouse.sources.tables import read_table
@@ -61,10 +62,11 @@ def match_product_catalogs(
 
     def named(table: str, key: str, name: str) -> DataFrame:
         names = read_table(spark, data_dir, table).select(key, name).dropna().distinct()
-        return materialize(names.select(key, word_set(name).alias("words")).distinct())
+        return evaluate_once(materialize(names), words=word_set(name)).drop(name)
 
     titles = named("bronze_cart_products", "product_id", "title")
     descriptions = named("bronze_online_retail", "stockcode", "description")
+    # A name may be common on either side. Every side is shuffled afresh, so Spark can split it.
     return (
         similar_sets(titles, descriptions, Fraction(str(threshold)))
         .join(titles.withColumnRenamed("words", "left_words"), "left_words")

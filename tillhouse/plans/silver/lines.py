@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_amount
 from tillhouse.schemas import RETAIL_COLUMNS
-from tillhouse.sources.tables import read_table
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.sources.tables import published_state, read_table
+from tillhouse.storage.warehouse import Commit, Warehouse
 
 SILVER_LINES = "silver_retail_lines"
+_BUILT_FROM = "silver_retail_lines.built_from"
+_HISTORY = "bronze_online_retail"
 
 # Filters on invoice lines or rows. Whatever is neither purchase nor return is an adjustment.
 PURCHASE = "quantity > 0 AND unitprice > 0"
@@ -33,12 +35,28 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct lines of the bronze invoice table."""
-    return distinct_lines(read_table(spark, data_dir, "bronze_online_retail"))
+    """The distinct lines of the bronze invoice table.
+
+    Removing repeats shuffles the whole history. In a warehouse whose silver table is up to date
+    with its bronze, that table is read instead.
+    """
+    published = Warehouse(spark, data_dir).snapshot()
+    built_from = published.marks.get(_BUILT_FROM)
+    if built_from and built_from == published_state(spark, data_dir, _HISTORY):
+        return published.read(SILVER_LINES)
+    return distinct_lines(read_table(spark, data_dir, _HISTORY))
+
+
+def write_lines(commit: Commit, data_dir: str, count_copies: bool = True) -> DataFrame:
+    """Replace the silver line table, noting the bronze that it was built from; return its rows."""
+    commit.marks[_BUILT_FROM] = published_state(commit.spark, data_dir, _HISTORY)
+    lines = distinct_lines(read_table(commit.spark, data_dir, _HISTORY))
+    return commit.replace(SILVER_LINES, lines if count_copies else lines.drop("copies"))
 
 
 def silver_retail_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the clean invoice line table: repeats removed, each line valued and classed."""
-    return Warehouse(spark, warehouse_dir).replace(SILVER_LINES, read_lines(spark, data_dir))
+    with Warehouse(spark, warehouse_dir).commit() as commit:
+        return write_lines(commit, data_dir)

@@ -1,7 +1,8 @@
 """Session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -16,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One ingestion generates more classes than the default keeps, and new ones start out slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile a longer method, and runs it several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A landing row is a whole document, so a reader's batch is far larger than its row count says.
@@ -33,16 +36,29 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def start_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``action`` on each of a few items at once, so one job fills the cores another leaves.
+) -> Iterator[list[Future[Result]]]:
+    """Start ``action`` on each of a few items at once, so one job fills the cores another leaves.
 
-    Every action has ended by the time this returns or raises the first error.
+    The block ends only when every action has.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [
+        yield [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         ]
-    return [future.result() for future in futures]
+
+
+def run_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The results of actions started together, or the first error among them."""
+    with start_together(spark, action, items) as futures:
+        return [future.result() for future in futures]

@@ -13,6 +13,7 @@ from tillhouse.operators.nested import explode_child, flatten
 from tillhouse.sources.csv_files import CsvLayout
 from tillhouse.sources.folders import as_deliveries, read_whole
 from tillhouse.sources.json_documents import JsonEnvelope
+from tillhouse.sources.large_csv import read_in_parts
 from tillhouse.sources.tables import read_table, spread
 from tillhouse.storage import files
 
@@ -67,15 +68,20 @@ class Feed:
         """The schema of the feed's deliveries."""
         return schemas.TABLES[self.landing_table]
 
-    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
-        """The deliveries in a file or a folder of files."""
-        return as_deliveries(read_whole(spark, path, self.file_pattern), self.landing_schema)
+    def read_files(self, spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+        """The deliveries in a file or a folder of files.
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        With ``in_parts``, a long CSV file becomes several deliveries of its run, which are decoded
+        in parallel. A JSON document cannot be cut.
+        """
+        read = read_in_parts if in_parts and isinstance(self.format, CsvLayout) else read_whole
+        return as_deliveries(read(spark, path, self.file_pattern), self.landing_schema)
+
+    def read(self, spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
         """The deliveries: the files in a folder named after the feed, else the landing table."""
         folder = f"{data_dir}/{self.name}"
         if files.exists(spark, folder):
-            return self.read_files(spark, folder)
+            return self.read_files(spark, folder, in_parts)
         return read_table(spark, data_dir, self.landing_table)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:

@@ -18,14 +18,29 @@ _BYTES = "ISO-8859-1"
 
 
 def read_in_parts(
-    spark: SparkSession, path: str, pattern: str, lines_per_part: int = 20_000
+    spark: SparkSession,
+    path: str,
+    pattern: str,
+    largest_whole: int = 8 << 20,
+    lines_per_part: int = 20_000,
 ) -> DataFrame:
-    """The CSV files at ``path``, cut into smaller files that each repeat the header.
+    """The CSV files at ``path``, those above ``largest_whole`` bytes cut into smaller files.
 
-    The columns are those of ``read_whole``. Every record of a file is in exactly one of its parts,
-    and the ``path`` of each part after the first ends in ``#`` and its number.
+    The columns are those of ``read_whole``. Each part repeats the header, every record is in
+    exactly one part, and the ``path`` of each part after the first ends in ``#`` and its number.
     """
-    pieces = materialize(_pieces(spark, path, pattern, lines_per_part))
+    files = list_files(spark, path, pattern)
+    is_large = F.col("length") > largest_whole
+    whole = files.where(~is_large).drop("length").unionByName(empty_files(files))
+    if files.where(is_large).isEmpty():
+        return whole
+    lines = spark.read.options(**file_options(pattern)).text(path, lineSep="\n")
+    of_large = lines.where(F.col("_metadata.file_size") > largest_whole)
+    return whole.unionByName(_parts(materialize(_pieces(of_large, lines_per_part))))
+
+
+def _parts(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that a record runs across, and put the file's header before each part."""
     parts = materialize(
         pieces.join(_part_numbers(pieces), ["path", "piece"])
         .groupBy("path", "modificationTime", "part")
@@ -33,21 +48,19 @@ def read_in_parts(
     )
     headers = parts.where("part = 1").select("path", first_record(F.col("text")).alias("header"))
     text = F.expr(r"if(part = 1, text, concat(header, '\r\n', text))")
-    cut = lookup_join(parts, headers, ["path"]).select(
+    return lookup_join(parts, headers, ["path"]).select(
         F.expr("if(part = 1, path, concat(path, '#', part))").alias("path"),
         "modificationTime",
         F.encode(text, _BYTES).alias("content"),
     )
-    return cut.unionByName(empty_files(list_files(spark, path, pattern)))
 
 
 def _concatenated(text: str, order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
 
 
-def _pieces(spark: SparkSession, path: str, pattern: str, lines_per_piece: int) -> DataFrame:
-    """Runs of consecutive lines as one ``text``, with a ``piece`` that orders them in their file."""
-    lines = spark.read.options(**file_options(pattern)).text(path, lineSep="\n")
+def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Runs of consecutive lines as one ``text``, with a ``piece`` that orders them in the file."""
     numbered = lines.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_modification_time AS modificationTime",

@@ -4,6 +4,8 @@ A data folder is either a warehouse or a plain folder with one ``<table>.parquet
 so every job can run on what an ingestion has published as well as on an export.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import TABLES
@@ -27,6 +29,13 @@ def table_locations(spark: SparkSession, data_dir: str, table: str) -> list[str]
     return published.locations(table)
 
 
+def published_state(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """A token that changes whenever a warehouse table does. A plain table has none."""
+    if files.exists(spark, plain_location(data_dir, table)):
+        return None
+    return hashlib.sha256("\n".join(table_locations(spark, data_dir, table)).encode()).hexdigest()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One landing or bronze table."""
     return read_parquet(spark, TABLES[table], table_locations(spark, data_dir, table))

@@ -22,7 +22,8 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def pattern_of(paths: Sequence[str]) -> str:
     """One glob pattern that matches just these absolute paths, which must share a file system."""
-    folder = os.path.commonprefix(paths).rpartition("/")[0] + "/"
+    shared = os.path.commonprefix(paths)
+    folder = shared[: shared.rindex("/") + 1]
     return folder + "{" + ",".join(path.removeprefix(folder) for path in paths) + "}"
 
 

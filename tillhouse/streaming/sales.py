@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import period_label
+from tillhouse.functions.dates import label_of, period_label
 from tillhouse.functions.money import gross_and_returned, line_amount
 from tillhouse.operators.keyed import unseen_rows
 from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.operators.spans import session_starts
 from tillhouse.plans.silver.lines import REVENUE
 from tillhouse.schemas import RETAIL_COLUMNS
@@ -50,9 +51,12 @@ def stream_distinct_retail_lines(
     """Append each invoice line once, however long after the first another copy of it arrives."""
 
     def apply(commit: Commit, rows: DataFrame) -> None:
-        partition = period_label("invoicedate", _fixed_period(commit, LIVE_LINES, period))
-        stored = commit.read(LIVE_LINES, labels_of(rows, partition), if_absent=rows.schema)
-        commit.append(LIVE_LINES, unseen_rows(rows, stored, RETAIL_COLUMNS), partition)
+        folders_by = _fixed_period(commit, LIVE_LINES, period)
+        days = days_of(rows, "invoicedate")
+        touched = {label_of(day, folders_by) for day in days}
+        stored = commit.read(LIVE_LINES, touched, if_absent=rows.schema)
+        unseen = unseen_rows(rows, stored.where(on_days("invoicedate", days)), RETAIL_COLUMNS)
+        commit.append(LIVE_LINES, unseen, period_label("invoicedate", folders_by))
 
     stream = stream_table(spark, data_dir, "bronze_online_retail", pace).select(*RETAIL_COLUMNS)
     warehouse = Warehouse(spark, warehouse_dir)
