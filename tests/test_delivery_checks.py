@@ -35,6 +35,18 @@ def test_absent_fields_are_counted_by_path(spark, awkward_dir):
     assert_same_rows(faults.check_required_fields(spark, awkward_dir), expected)
 
 
+def test_a_failed_run_is_listed_with_what_it_loses(spark, data_dir):
+    runs, expected = defaultdict(list), []
+    for source in CHECKS:
+        for delivery in plain.deliveries(data_dir, source):
+            records = [(0, None)] if delivery.rejected else enumerate(delivery.records, 1)
+            runs[delivery.run_id, source] += [(delivery.id, *numbered) for numbered in records]
+    for run, records in runs.items():
+        if faulty := [place for *place, record in records if record is None]:
+            expected.append((*run, len(faulty), len(records) - len(faulty), *min(faulty)))
+    assert_same_rows(faults.explain_failed_runs(spark, data_dir).drop("reason"), expected)
+
+
 def test_staged_records_are_untouched_text(spark, data_dir):
     expected = []
     for delivery in plain.deliveries(data_dir, "retail"):

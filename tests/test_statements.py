@@ -5,7 +5,7 @@ import pytest
 from tests.support.tables import assert_matches_statement
 from tillhouse.plans.bronze import export, maintenance
 from tillhouse.plans.gold import carts, customers, invoices, products, revenue
-from tillhouse.plans.quality import consistency, profile
+from tillhouse.plans.quality import consistency, drift, profile
 from tillhouse.plans.silver import current, history, identity, lines
 from tillhouse.streaming import cart_join, sales
 
@@ -15,6 +15,7 @@ JOBS = [
     profile.bronze_load_report,
     profile.profile_bronze_columns,
     profile.retail_arrival_delay,
+    drift.check_load_volumes,
     consistency.check_bronze_links,
     consistency.reconcile_cart_totals,
     consistency.find_price_outliers,

@@ -92,7 +92,7 @@ def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
 
 @pytest.fixture
 def database(spark):
-    return connect(spark, url=None, connections=3)
+    return connect(spark, connect(spark, url=None).url, connections=3)
 
 
 def table_names(database) -> list[str]:

@@ -118,7 +118,7 @@ def _ingest(options: Namespace) -> int:
         export_new_batches(bronze, connect(spark, options.url, options.properties))
 
     report = ingestion_report(bronze, ingestion_id)
-    report.show(_SHOWN_ROWS)
+    report.orderBy("run_id", "source", "table_name").show(_SHOWN_ROWS)
     for run in ingestion_log(bronze, ingestion_id).where("status = 'failed'").take(_SHOWN_ROWS):
         fault = run.first_fault
         print(f"{fault.delivery_name}, record {fault.record_no}: {fault.reason}", file=sys.stderr)

@@ -57,6 +57,7 @@ def _member(value: str, key: str) -> str:
 
 
 def _conforms(value: str, schema: DataType, depth: int) -> str:
+    """A test of a value cast to the skeleton. An absent key or a bad container makes it null."""
     if isinstance(schema, StructType):
         return " AND ".join(_conforms(f"{value}.{f.name}", f.dataType, depth) for f in schema)
     if isinstance(schema, ArrayType):
@@ -66,6 +67,10 @@ def _conforms(value: str, schema: DataType, depth: int) -> str:
 
 
 def _faults(value: str, schema: DataType, path: str, depth: int) -> str:
+    """The faults below a value that fits its type, or else the one fault of the value itself.
+
+    ``path`` is SQL too, since it holds array positions. ``depth`` keeps lambda variables apart.
+    """
     if isinstance(schema, StructType):
         fits = f"try_cast({value} AS struct<>) IS NOT NULL"
         members = (
@@ -88,6 +93,7 @@ def _faults(value: str, schema: DataType, path: str, depth: int) -> str:
 
 
 def _undeclared_keys(value: str, schema: DataType, path: str, depth: int) -> str:
+    """The spare keys of an object and of the declared containers in it, or of each element."""
     if isinstance(schema, ArrayType):
         item = f"item{depth}"
         each = _undeclared_keys(item, schema.elementType, f"{path}[]", depth + 1)

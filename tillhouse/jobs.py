@@ -20,7 +20,7 @@ from tillhouse.plans.gold import (
     star,
 )
 from tillhouse.plans.models import anomalies, demand, recommendations, repeat_purchase, segments
-from tillhouse.plans.quality import consistency, csv_inspection, deliveries, faults, profile
+from tillhouse.plans.quality import consistency, csv_inspection, deliveries, drift, faults, profile
 from tillhouse.plans.silver import current, history, identity, lines, merge
 from tillhouse.streaming import cart_join, sales
 from tillhouse.streaming import deliveries as live_deliveries
@@ -64,6 +64,7 @@ JOBS = {
         faults.check_user_documents,
         faults.check_retail_files,
         faults.check_required_fields,
+        faults.explain_failed_runs,
         csv_inspection.stage_csv_records,
         csv_inspection.infer_csv_types,
         csv_inspection.count_csv_missing_markers,
@@ -76,6 +77,8 @@ JOBS = {
         consistency.check_bronze_links,
         consistency.reconcile_cart_totals,
         consistency.find_price_outliers,
+        drift.check_load_volumes,
+        drift.find_column_drift,
     ),
     "silver": (
         current.silver_users,

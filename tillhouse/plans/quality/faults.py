@@ -40,3 +40,33 @@ def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source", "path", "fault")
         .agg(F.count("*").alias("fault_count"), F.count_distinct("run_id").alias("run_count"))
     )
+
+
+def explain_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source that a run would fail on, show the first fault and the good records lost.
+
+    Loading a run whole or not at all can cost many records for one fault. This shows where a fix at
+    the source, or a load with quarantine, would recover the most.
+    """
+    records = [
+        feed.records(feed.read(spark, data_dir)).selectExpr(
+            "run_id",
+            f"'{feed.name}' AS source",
+            "if(sound, NULL, struct(delivery_id, record_no, reason)) AS fault",
+            "sound AND record_no > 0 AS is_lost",
+        )
+        for feed in FEEDS
+    ]
+    return (
+        union_all(records)
+        .groupBy("run_id", "source", "fault")
+        .agg(F.count_if("is_lost").alias("lost_records"))
+        .groupBy("run_id", "source")
+        .agg(
+            F.count("fault").alias("faulty_records"),
+            F.sum("lost_records").alias("lost_records"),
+            F.min("fault").alias("first_fault"),
+        )
+        .where("faulty_records > 0")
+        .select("run_id", "source", "faulty_records", "lost_records", "first_fault.*")
+    )

@@ -9,14 +9,16 @@ from pyspark.sql.types import StructType
 from tillhouse.functions import convert
 from tillhouse.functions.csv_text import has_unclosed_quote, split_fields, split_records
 from tillhouse.operators.nested import evaluate_once, number_records
-from tillhouse.schemas import CLOCK, DOUBLE, LONG
+from tillhouse.schemas import CLOCK, DOUBLE, LONG, TEXT
 
 # How text becomes each declared type, and the fault of text that cannot.
 _CONVERSIONS = {
-    LONG: (convert.to_long, "bad_number"),
-    DOUBLE: (convert.to_double, "bad_number"),
-    CLOCK: (convert.to_day_first_time, "bad_date"),
+    TEXT: lambda text: text,
+    LONG: convert.to_long,
+    DOUBLE: convert.to_double,
+    CLOCK: convert.to_day_first_time,
 }
+_UNREADABLE = {LONG: "bad_number", DOUBLE: "bad_number", CLOCK: "bad_date"}
 
 
 @dataclass(frozen=True)
@@ -115,26 +117,26 @@ class CsvLayout:
     def _typed(self, files: DataFrame, keep: list[str]) -> DataFrame:
         """Split records with a typed column for each declared one, and whether they are ``sound``.
 
-        A file that lacks a column is not split: it has one row, with its ``rejected_body``.
+        ``present`` is ``raw`` with null in place of the missing-value markers.
         """
+        names = self.columns.names
+        present = F.struct(*(convert.null_if_missing(F.col(f"raw.{n}")).alias(n) for n in names))
+        values = {
+            column.name: _CONVERSIONS[column.dataType](F.col(f"present.{column.name}"))
+            for column in self.columns
+        }
+        records = self.split(self._screened(files), [*keep, "rejected_body"])
+        typed = records.withColumn("present", present).withColumns(values)
+        any_broken = " OR ".join(f"({rule.broken_if})" for rule in self._rules())
+        return evaluate_once(typed, sound=F.expr(f"NOT ({any_broken})"))
+
+    def _screened(self, files: DataFrame) -> DataFrame:
+        """Reject files that lack a column: they get a ``rejected_body`` in place of records."""
         complete = F.expr(" AND ".join(f"array_contains(header, '{c.name}')" for c in self.columns))
-        screened = evaluate_once(
+        return evaluate_once(
             files.withColumn("records", F.when(complete, F.col("records"))),
             rejected_body=F.when(~complete, F.decode("body", self.encoding)),
         )
-        present = [
-            convert.null_if_missing(F.col(f"raw.{name}")).alias(name) for name in self.columns.names
-        ]
-        records = self.split(screened, [*keep, "rejected_body"])
-
-        values = {}
-        for column in self.columns:
-            text = F.col(f"present.{column.name}")
-            conversion = _CONVERSIONS.get(column.dataType)
-            values[column.name] = conversion[0](text) if conversion else text
-        typed = records.withColumn("present", F.struct(*present)).withColumns(values)
-        any_broken = " OR ".join(f"({rule.broken_if})" for rule in self._rules())
-        return evaluate_once(typed, sound=F.expr(f"NOT ({any_broken})"))
 
     def _rules(self) -> list[_Rule]:
         """Every fault that a record can have. Only the fields of a well-formed one are checked."""
@@ -146,8 +148,7 @@ class CsvLayout:
             if name in self.required:
                 absent = f"{well_formed} AND present.{name} IS NULL"
                 rules.append(_Rule(name, "missing_value", absent))
-            if column.dataType in _CONVERSIONS:
-                _, fault = _CONVERSIONS[column.dataType]
+            if fault := _UNREADABLE.get(column.dataType):
                 unreadable = f"{well_formed} AND present.{name} IS NOT NULL AND {name} IS NULL"
                 rules.append(_Rule(name, fault, unreadable, raw_value=f"raw.{name}"))
         return rules

@@ -31,9 +31,12 @@ from tillhouse.streaming.increments import (
 LIVE_LINES = "live_retail_lines"
 HOURLY_REVENUE = "live_hourly_revenue"
 VISITS = "live_customer_visits"
+VISIT_GAP = timedelta(minutes=30)
+
 # The rows of each visit per invoice, from which distinct invoices are counted after a merge.
 _VISIT_INVOICES = "live_visit_invoices"
-VISIT_GAP = timedelta(minutes=30)
+# A visit lies in the folder of its start. This mark has the last period that each folder reaches.
+_REACH = f"{VISITS}.reach"
 
 
 def _fixed_period(commit: Commit, table: str, period: str) -> str:
@@ -96,16 +99,15 @@ def _periods_in_reach(commit: Commit, new: DataFrame, period: str) -> set[str]:
     start, gap = F.col("visit_start"), F.lit(VISIT_GAP)
     nearby = F.array(period_label(start - gap, period), period_label(start + gap, period))
     touched = labels_of(new, F.explode(nearby))
-    if VISITS not in commit.tables:
-        return touched
-    # A visit lies in the folder of its start, but may go on into a touched period. The calendar
-    # bounds the number of such spans.
-    spans = commit.read(VISITS).select(
-        period_label("visit_start", period).alias("first"),
-        period_label("visit_end", period).alias("last"),
-    )
-    lasting = spans.where("first != last").distinct().collect()
-    return touched | {first for first, last in lasting if any(first < t <= last for t in touched)}
+    reach = commit.marks.get(_REACH, {}).items()
+    return touched | {first for first, last in reach if any(first < t <= last for t in touched)}
+
+
+def _note_reach(commit: Commit, visits: DataFrame, period: str) -> None:
+    """Note how far the visits of each rewritten folder go on; one row per folder is collected."""
+    folders = visits.groupBy(period_label("visit_start", period))
+    reach = folders.agg(period_label(F.max("visit_end"), period))
+    commit.marks.setdefault(_REACH, {}).update(reach.collect())
 
 
 def _merge_visits(commit: Commit, rows: DataFrame, period: str) -> None:
@@ -124,7 +126,7 @@ def _merge_visits(commit: Commit, rows: DataFrame, period: str) -> None:
     merged = moved.groupBy(*visit, "invoiceno").agg(*totals)
     written = commit.replace_partitions(_VISIT_INVOICES, merged, partition, touched)
     visits = written.groupBy(*visit).agg(*totals, F.count("invoiceno").alias("invoice_count"))
-    commit.replace_partitions(VISITS, visits, partition, touched)
+    _note_reach(commit, commit.replace_partitions(VISITS, visits, partition, touched), period)
 
 
 def stream_customer_visits(
