@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "Europe/London",

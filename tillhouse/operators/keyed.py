@@ -32,8 +32,9 @@ def unseen_rows(
         stored.select(*keys, F.lit(True).alias("_stored")), allowMissingColumns=True
     )
     named = [column.alias(name) for name, column in aggregates.items()]
-    grouped = both.groupBy(*keys).agg(F.max("_stored").alias("_stored"), *named)
-    return grouped.where(F.isnull("_stored")).drop("_stored")
+    grouped = both.groupBy(F.struct(*keys).alias("_key"))
+    unseen = grouped.agg(F.count("_stored").alias("_stored"), *named).where("_stored = 0")
+    return unseen.select("_key.*", *aggregates)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -20,13 +20,13 @@ LOAD_LOG = "load_log"
 LAST_BATCH_ID = "last_batch_id"
 
 # Besides its batch, a loaded row records where it came from.
-_ORIGIN = schemas.struct(run_id=schemas.LONG, delivery_id=schemas.LONG, record_no=schemas.LONG)
-_AUDIT_COLUMNS = ["batch_id", "loaded_at", *_ORIGIN.names]
+ORIGIN = schemas.struct(run_id=schemas.LONG, delivery_id=schemas.LONG, record_no=schemas.LONG)
+_AUDIT_COLUMNS = ["batch_id", "loaded_at", *ORIGIN.names]
 
 
 def stored_schema(table: BronzeTable) -> StructType:
     """The schema of a bronze table in a warehouse."""
-    return StructType([*schemas.TABLES[table.stored_name], *_ORIGIN])
+    return StructType([*schemas.TABLES[table.stored_name], *ORIGIN])
 
 
 def append_records(commit: Commit, feed: Feed, records: DataFrame) -> list[DataFrame]:

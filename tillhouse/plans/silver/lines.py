@@ -26,11 +26,16 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     line_type = (
         F.when(F.expr(PURCHASE), "purchase").when(F.expr(RETURN), "return").otherwise("adjustment")
     )
-    return rows.groupBy(*RETAIL_COLUMNS).agg(
+    # Spark groups nearly distinct rows faster by one struct than by its eight columns.
+    lines = rows.groupBy(F.struct(*RETAIL_COLUMNS).alias("line")).agg(
+        F.count("*").alias("copies"), F.min("batch_id").alias("first_batch_id")
+    )
+    return lines.select("*", "line.*").select(
+        *RETAIL_COLUMNS,
         line_amount().alias("amount"),
         line_type.alias("line_type"),
-        F.count("*").alias("copies"),
-        F.min("batch_id").alias("first_batch_id"),
+        "copies",
+        "first_batch_id",
     )
 
 

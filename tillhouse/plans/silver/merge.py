@@ -11,7 +11,7 @@ from tillhouse.operators.keyed import greatest_row, unseen_rows
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.plans.bronze.history import adopt_history
-from tillhouse.plans.bronze.load import append_records, as_one_batch
+from tillhouse.plans.bronze.load import ORIGIN, append_records, as_one_batch
 from tillhouse.plans.bronze.quarantine import accept_deliveries
 from tillhouse.plans.silver.current import current_rows, write_current_carts
 from tillhouse.schemas import CART_COLUMNS, RETAIL_COLUMNS, USER_COLUMNS
@@ -108,13 +108,12 @@ def merge_retail_files(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt_history(warehouse, data_dir, feeds.RETAIL.tables)
-    origin = ["delivery_id", "record_no", "run_id"]
+    origin = {name: F.min_by(name, "delivery_id") for name in ORIGIN.names}
     with warehouse.commit() as commit:
         records = accept_deliveries(commit, feeds.RETAIL, feeds.RETAIL.read(spark, data_dir))
-        incoming = feeds.RETAIL_TABLE.extract(records, origin)
+        incoming = feeds.RETAIL_TABLE.extract(records, ORIGIN.names)
         history = commit.read(feeds.RETAIL_TABLE.stored_name)
         same_days = history.where(on_days("invoicedate", days_of(records, "invoicedate")))
-        new = unseen_rows(incoming, same_days, RETAIL_COLUMNS, origin=F.min(F.struct(*origin)))
-        batch = as_one_batch(commit, new.select(*RETAIL_COLUMNS, "origin.*"))
-        (inserted,) = append_records(commit, feeds.RETAIL, batch)
+        new = unseen_rows(incoming, same_days, RETAIL_COLUMNS, **origin)
+        (inserted,) = append_records(commit, feeds.RETAIL, as_one_batch(commit, new))
     return inserted.select(*RETAIL_COLUMNS, F.col("delivery_id").alias("file_id"))

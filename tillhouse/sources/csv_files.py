@@ -1,8 +1,11 @@
 """Decoding CSV files that each bring their own header."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,22 +16,19 @@ from tillhouse.schemas import CLOCK, DOUBLE, LONG, TEXT
 
 # How text becomes each declared type, and the fault of text that cannot.
 _CONVERSIONS = {
-    TEXT: lambda text: text,
+    TEXT: convert.null_if_missing,
     LONG: convert.to_long,
     DOUBLE: convert.to_double,
     CLOCK: convert.to_day_first_time,
 }
 _UNREADABLE = {LONG: "bad_number", DOUBLE: "bad_number", CLOCK: "bad_date"}
+_REJECTED = "size(absent) > 0"
 
 
-@dataclass(frozen=True)
-class _Rule:
-    """A fault, with SQL over a typed record for when it applies and for the text to report."""
-
-    column_name: str
-    fault: str
-    broken_if: str
-    raw_value: str = "NULL"
+def _fault(column_name: str, fault: str, raw_value: str = "NULL") -> str:
+    """SQL for one fault, given SQL for the name of its column and for the text to report."""
+    details = f"{column_name} AS column_name, '{fault}' AS fault, string({raw_value}) AS raw_value"
+    return f"struct({details})"
 
 
 @dataclass(frozen=True)
@@ -75,29 +75,20 @@ class CsvLayout:
 
     def records(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """Judged and typed records, in the form that ``Feed.records`` describes."""
-        reasons = ", ".join(
-            f"if({rule.broken_if}, '{rule.fault} at {rule.column_name}', NULL)"
-            for rule in self._rules()
-        )
-        return self._typed(self.files(deliveries), keep).selectExpr(
+        reasons = "transform(faults, found -> found.fault || ' at ' || found.column_name)"
+        return self._judged(self.files(deliveries), keep).selectExpr(
             *keep,
             "record_no",
             "sound",
-            f"if(sound, NULL, concat_ws('; ', {reasons})) AS reason",
+            f"if(sound, NULL, array_join({reasons}, '; ')) AS reason",
             "if(sound, NULL, coalesce(rejected_body, record)) AS content",
             *self.columns.names,
         )
 
     def faults(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """One row per fault, with its ``record_no`` (0 for the header) and ``column_name``."""
-        findings = ", ".join(
-            f"struct('{rule.column_name}' AS column_name, '{rule.fault}' AS fault,"
-            f" string({rule.raw_value}) AS raw_value, {rule.broken_if} AS broken)"
-            for rule in self._rules()
-        )
-        faulty = self._typed(self.files(deliveries), keep).where("NOT sound")
-        checked = faulty.selectExpr(*keep, "record_no", f"inline(array({findings}))")
-        return checked.where("broken").drop("broken")
+        faulty = self._judged(self.files(deliveries), keep).where("NOT sound")
+        return faulty.select(*keep, "record_no", F.inline("faults"))
 
     def unloaded_fields(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """One row per sound file and ``path``, a header name that the load does not read.
@@ -107,48 +98,48 @@ class CsvLayout:
         extras = F.array_except("header", F.lit(self.columns.names))
         files = self.files(deliveries).withColumn("extras", extras).where("size(extras) > 0")
         return (
-            self._typed(files, [*keep, "extras"])
+            self._judged(files, [*keep, "extras"])
             .groupBy(*keep, "extras")
             .agg(F.bool_and("sound").alias("sound"))
             .where("sound")
             .select(*keep, F.explode("extras").alias("path"))
         )
 
-    def _typed(self, files: DataFrame, keep: list[str]) -> DataFrame:
-        """Split records with a typed column for each declared one, and whether they are ``sound``.
+    def _judged(self, files: DataFrame, keep: list[str]) -> DataFrame:
+        """Split records with a typed column for each declared one, ``sound`` and ``faults``.
 
-        ``present`` is ``raw`` with null in place of the missing-value markers.
+        Listing faults is slow, so use that column only where a record is not sound.
         """
-        names = self.columns.names
-        present = F.struct(*(convert.null_if_missing(F.col(f"raw.{n}")).alias(n) for n in names))
-        values = {
-            column.name: _CONVERSIONS[column.dataType](F.col(f"present.{column.name}"))
-            for column in self.columns
-        }
-        records = self.split(self._screened(files), [*keep, "rejected_body"])
-        typed = records.withColumn("present", present).withColumns(values)
-        any_broken = " OR ".join(f"({rule.broken_if})" for rule in self._rules())
-        return evaluate_once(typed, sound=F.expr(f"NOT ({any_broken})"))
+        typed = self.split(self._screened(files), [*keep, "absent", "rejected_body"]).withColumns(
+            {c.name: _CONVERSIONS[c.dataType](F.col(f"raw.{c.name}")) for c in self.columns}
+        )
+        checks = list(self._field_checks())
+        rejected, ragged = F.expr(_REJECTED), F.col("ragged")
+        any_fault = reduce(or_, [rejected, ragged, *(failed for failed, _ in checks)])
+        of_fields = F.array(*(F.when(failed, F.expr(fault)) for failed, fault in checks))
+        of_header = f"transform(absent, name -> {_fault('name', 'missing_column')})"
+        faults = (
+            F.when(rejected, F.expr(of_header))
+            .when(ragged, F.array(F.expr(_fault("'*'", "field_count"))))
+            .otherwise(F.array_compact(of_fields))
+        )
+        return evaluate_once(typed, sound=~any_fault.eqNullSafe(True)).withColumn("faults", faults)
 
     def _screened(self, files: DataFrame) -> DataFrame:
-        """Reject files that lack a column: they get a ``rejected_body`` in place of records."""
-        complete = F.expr(" AND ".join(f"array_contains(header, '{c.name}')" for c in self.columns))
+        """Reject files with ``absent`` columns: they get a ``rejected_body`` and no records."""
+        rejected = F.expr(_REJECTED)
+        named = evaluate_once(files, absent=F.array_except(F.lit(self.columns.names), "header"))
         return evaluate_once(
-            files.withColumn("records", F.when(complete, F.col("records"))),
-            rejected_body=F.when(~complete, F.decode("body", self.encoding)),
+            named.withColumn("records", F.when(~rejected, F.col("records"))),
+            rejected_body=F.when(rejected, F.decode("body", self.encoding)),
         )
 
-    def _rules(self) -> list[_Rule]:
-        """Every fault that a record can have. Only the fields of a well-formed one are checked."""
-        well_formed = "record_no > 0 AND NOT ragged"
-        rules = [_Rule("*", "field_count", "ragged")]
-        for index, column in enumerate(self.columns):
-            name = column.name
-            rules.append(_Rule(name, "missing_column", f"places[{index}] = 0"))
-            if name in self.required:
-                absent = f"{well_formed} AND present.{name} IS NULL"
-                rules.append(_Rule(name, "missing_value", absent))
+    def _field_checks(self) -> Iterator[tuple[Column, str]]:
+        """For each way in which a field can be wrong, whether it is and the fault to report."""
+        for column in self.columns:
+            name, raw = f"'{column.name}'", f"raw.{column.name}"
+            if column.name in self.required:
+                yield convert.is_missing(F.col(raw)), _fault(name, "missing_value")
             if fault := _UNREADABLE.get(column.dataType):
-                unreadable = f"{well_formed} AND present.{name} IS NOT NULL AND {name} IS NULL"
-                rules.append(_Rule(name, fault, unreadable, raw_value=f"raw.{name}"))
-        return rules
+                unreadable = F.isnull(column.name) & ~convert.is_missing(F.col(raw))
+                yield unreadable, _fault(name, fault, raw)
