@@ -57,6 +57,13 @@ def test_rows_of_another_shape_are_refused(spark, warehouse):
         commit.append("numbers", spark.range(1).selectExpr("string(id) AS id"))
 
 
+def test_an_added_column_is_null_in_earlier_rows(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    with warehouse.commit() as commit:
+        commit.append("numbers", spark.range(1, 2).selectExpr("'one' AS name", "id"))
+    assert_same_rows(warehouse.read("numbers"), [(None, 0), ("one", 1)])
+
+
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     tens = F.expr("string(id div 10)")
     with warehouse.commit() as commit:
@@ -116,6 +123,17 @@ def test_every_value_survives_the_database(spark, database, zone):
             assert_same_rows(database.read("things", split_by), rows)
 
 
+def test_a_jvm_that_would_shift_clock_times_is_refused(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        with pytest.raises(ValueError, match="Asia/Tokyo"):
+            connect(spark, "jdbc:derby:unused")
+    finally:
+        zones.setDefault(before)
+
+
 def test_a_table_that_refuses_its_rows_rolls_back_the_others(spark, database):
     database.append({"first_table": spark.range(1), "second_table": spark.range(1)})
     without_id = frame(spark, "id long", [(None,)])

@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -20,7 +22,9 @@ from tests.support.tables import (
     write_files,
     write_tables,
 )
+from tillhouse.plans.bronze.history import adopt_history
 from tillhouse.plans.bronze.load import load_online_retail
+from tillhouse.sources.feeds import RETAIL
 from tillhouse.storage import files
 from tillhouse.streaming import cart_join, deliveries, sales
 from tillhouse.streaming.increments import Pace
@@ -134,7 +138,42 @@ def test_a_stream_follows_only_what_a_warehouse_has_published(spark, tmp_path, w
         lines = sales.stream_distinct_retail_lines(spark, warehouse.root, warehouse.root)
         return sorted(row.country for row in lines.collect())
 
-    assert countries_after_loading("Estland") == ["Estland", "Norland"]
-    assert countries_after_loading("Sudland") == ["Estland", "Norland", "Sudland"]
+    history = write_tables(tmp_path / "history", bronze_online_retail=[{"country": "Altland"}])
+    adopt_history(warehouse, history, RETAIL.tables)
+    assert countries_after_loading("Estland") == ["Altland", "Estland", "Norland"]
+    assert countries_after_loading("Sudland") == ["Altland", "Estland", "Norland", "Sudland"]
     with pytest.raises(ValueError, match="catch up"):
         sales.stream_hourly_revenue(spark, warehouse.root, pace=Pace(interval="1 minute"))
+
+
+def test_a_stream_with_an_interval_keeps_watching(spark, tmp_path, warehouse):
+    def deliver(name):
+        write_files(tmp_path, {name: csv_body(LINE), "inbox/retail/.keep": ""})
+        (tmp_path / name).rename(tmp_path / "inbox" / "retail" / name)
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while warehouse.snapshot().version < version:
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    deliver("a.csv")
+    arguments = spark, str(tmp_path / "inbox"), warehouse.root, Pace(interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(deliveries.stream_retail_files, *arguments)
+        try:
+            wait_for(version=1)
+            deliver("b.csv")
+            wait_for(version=2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert watching.result().count() == 2
+
+
+def test_a_stream_that_lost_its_checkpoint_does_not_skip_input(spark, awkward_dir, warehouse):
+    with warehouse.commit() as commit:
+        commit.marks[f"{sales.LIVE_LINES}.increment"] = 5
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        sales.stream_distinct_retail_lines(spark, awkward_dir, warehouse.root)

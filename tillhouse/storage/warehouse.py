@@ -143,10 +143,12 @@ class Commit(Snapshot):
         )
 
     def _parts(self, table: str, schema: StructType) -> list[_Part]:
+        """The parts of a table that is to take rows of this schema, which may add columns."""
         entry = self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": []})
-        stored = StructType.fromJson(entry["schema"]).simpleString()
-        if stored != schema.simpleString():
-            raise ValueError(f"{table} holds {stored} and cannot take {schema.simpleString()}")
+        stored = {column.simpleString() for column in StructType.fromJson(entry["schema"])}
+        if lost := stored - {column.simpleString() for column in schema}:
+            raise ValueError(f"{table} cannot take rows without {', '.join(sorted(lost))}")
+        entry["schema"] = schema.jsonValue()
         return entry["parts"]
 
 

@@ -81,12 +81,15 @@ def run_increments(
 
     def publish(increment: DataFrame, number: int) -> None:
         with warehouse.commit() as commit:
-            if number > commit.marks.get(mark, -1):
+            published = commit.marks.get(mark, -1)
+            if number > published:
                 apply(commit, increment)
                 commit.marks[mark] = number
-            else:
+            elif number == published:
                 # Stateful operators upstream save their state only if the increment is computed.
                 increment.write.format("noop").mode("overwrite").save()
+            else:
+                raise RuntimeError(f"The checkpoint of {name} is behind its tables; restore it.")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(publish)
