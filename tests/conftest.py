@@ -11,6 +11,9 @@ from tillhouse.schemas import TABLES
 from tillhouse.session import build_session
 from tillhouse.storage.warehouse import Warehouse
 
+# The jobs here are too short to repay the optimizing compiler.
+JAVA_OPTIONS = "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="folder in TEST_DATA_DIR to test on")
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "Europe/London",
