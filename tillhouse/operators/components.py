@@ -2,40 +2,67 @@
 
 In each pass every node merges into whichever of itself and its neighbours has the least hash. The
 graph shrinks by a constant factor on average, so a chain of any length takes a logarithmic number
-of passes and the total work stays proportional to the number of edges.
+of passes and the total work stays proportional to the number of edges. What remains once the graph
+fits one task is finished there, which saves the many last passes over next to nothing (Łącki,
+Mirrokni and Włodarczyk, 2018).
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import materialize
 
+# So many edges take 8 MB.
+EDGES_IN_ONE_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, finish_at: int = EDGES_IN_ONE_TASK) -> DataFrame:
     """Label the nodes of undirected edges between the integer columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, one of the component's nodes. Nodes whose only edges lead to
-    themselves are left out.
+    themselves are left out. The graph is contracted until at most ``finish_at`` edges remain.
     """
     merges = []
     for seed in count():
         proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(proper.distinct())
-        if edges.isEmpty():
+        if edges.count() <= finish_at:
             break
         merges.append(_merge_into_neighbours(edges, seed))
         edges = _contract(edges, merges[-1])
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = materialize(_finish(edges))
     for merge in reversed(merges):
         followed = lookup_join(merge, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
+def _finish(edges: DataFrame) -> DataFrame:
+    """Label a graph of bounded size: hook each root to a lesser one, and shorten the paths."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (ends := [np.stack([batch["a"], batch["b"]], axis=1) for batch in batches]):
+            return
+        nodes, ends = np.unique(np.concatenate(ends), return_inverse=True)
+        ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
+        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+            np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
+            while (parent != parent[parent]).any():
+                parent = parent[parent]
+            ends = parent[ends]
+        yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+
+    numbered = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    return numbered.coalesce(1).mapInArrow(label, "node long, component long")
+
+
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``component`` that it merges into in this pass."""
 

@@ -25,15 +25,17 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The result of ``rows.join(table, keys, how)``, for an inner, left, semi or anti join.
 
     A table within the session's broadcast threshold is broadcast, and the rows are not shuffled at
     all. Beyond it the hot keys are salted. Finding them reads the keys of ``rows`` once more, or
-    those of ``skewed_like``, a cheaper frame in which the same keys are frequent.
+    those of ``skewed_like``, a cheaper frame in which the same keys are frequent. ``stored`` says
+    that ``table`` is read straight from files, so that its size is known already.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) > limit >= 0:
+    if not stored and _estimated_bytes(table) > limit >= 0:
         # The size of a derived table is only guessed from its input. Written, it is known.
         table = materialize(table)
     if _estimated_bytes(table) <= limit:

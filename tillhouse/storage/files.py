@@ -63,12 +63,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a new UTF-8 file, as ``publish_bytes`` does."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear at ``path`` in one step; readers never see part of it."""
     system, target = locate(spark, path)
     _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

@@ -7,15 +7,17 @@ so it broadcasts such a table only when it really is below the broadcast thresho
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import settings
 from tillhouse.storage import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -43,13 +45,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     The folder is removed when the enclosing ``temporary_tables`` block ends or, outside of one,
     when the application does.
     """
+    return _write(rows, _cleanup.get())
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the tables and shuffle files that led to it."""
+    enclosing = _cleanup.get()
+    with settings(spark, _FREE_SHUFFLE_FILES), temporary_tables():
+        return _write(build(), enclosing)
+
+
+def _write(rows: DataFrame, block: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     system, location = files.locate(spark, folder)
     try:
         rows.write.parquet(folder)
     finally:
-        if block := _cleanup.get():
+        if block:
             block.callback(system.delete, location, True)
         else:
             system.deleteOnExit(location)
