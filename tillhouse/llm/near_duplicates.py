@@ -151,7 +151,7 @@ class _Search:
             # The only pair in a bucket of two has been checked already.
             .where("outsiders > 0 AND size > 2")
         )
-        tiles = self._tiles(lookup_join(members, mixed, ["bucket"]))
+        tiles = self._tiles(_merge_alike(materialize(lookup_join(members, mixed, ["bucket"]))))
         return map_batches(tiles, _Tasks(self.scheme).screen, _CHECK)
 
     def _tiles(self, members: DataFrame) -> DataFrame:
@@ -189,6 +189,27 @@ class _Search:
         return materialize(map_batches(ordered, _Tasks(self.scheme).confirm, "a long, b long"))
 
 
+def _merge_alike(members: DataFrame) -> DataFrame:
+    """Make one bucket of those with the same main component, where that saves comparisons.
+
+    A group of near copies fills a bucket in every band, and would be screened once in each.
+    """
+    outsider = F.when(F.col("component") != F.col("main"), F.col("doc_id"))
+    unions = members.groupBy("main").agg(
+        F.approx_count_distinct("doc_id").alias("all_members"),
+        F.approx_count_distinct(outsider).alias("all_outsiders"),
+        F.sum(F.col("outsiders").cast("double")).alias("comparisons"),
+    )
+    cheaper = unions.where("double(all_members) * all_outsiders < comparisons")
+    merged = {
+        "bucket": F.expr("if(comparisons IS NULL, bucket, xxhash64(main))"),
+        "size": F.coalesce("all_members", "size"),
+        "outsiders": F.coalesce("all_outsiders", "outsiders"),
+    }
+    moved = lookup_join(members, cheaper, ["main"], "left").withColumns(merged)
+    return moved.select(*members.columns).distinct()
+
+
 def _labels(links: DataFrame) -> DataFrame:
     """For each linked ``doc_id``, the smallest id and the ``size`` of its ``component``."""
     nodes = connected_components(links)
