@@ -45,7 +45,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "ONE",
-    "Ünï çödé 😀 漢字 stays whole\x00and\x1fso\u0085on",
+    "Ünï çödé 😀 漢字\u00a0stays\u2003whole\x00and\x1fso\u0085on",
     "x" * 70_000,
     prose(-1, 200_000),
     "tail without an end\r\n",

@@ -56,7 +56,8 @@ def base_measurements(text: str | None) -> tuple:
 
 def base_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
     """Each secret's start, the number of its kind, the kind and its end."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assign, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

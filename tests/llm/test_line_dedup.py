@@ -29,7 +29,7 @@ def test_hard_and_odd_rows(spark, large_scale_plans):
     expected = plain.without_repeated_lines(dict(enumerate(texts)))
     found = by_id(remove_repeated_lines(documents(spark, texts).repartition(5)))
     assert found[10]["text"] == "x\n\ny\n" and found[10]["n_lines"] == 10
-    assert {d: (row["text"], plain.positions(row["removed"])) for d, row in found.items()} == expected
+    assert {d: (r["text"], plain.positions(r["removed"])) for d, r in found.items()} == expected
 
 
 def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):

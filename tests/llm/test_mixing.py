@@ -44,7 +44,7 @@ def test_the_sample_mix_meets_its_targets_without_python(spark, sample_dir, samp
 
 
 def test_caps_cascade_and_reruns_agree_on_other_partitions(spark, large_scale_plans):
-    counts = {"hot": 900, "Z": 3, "a": 30, "￿": 60, "😀": 90, "": 10, None: 40}
+    counts = {"hot": 900, "Z": 3, "a": 30, "\uffff": 60, "😀": 90, "": 10, None: 40}
     names = [name for name, count in counts.items() for _ in range(count)]
     sized = frame(spark, SIZED, [(n, name, 1 + n % 50, 1.0) for n, name in enumerate(names)])
 

@@ -16,7 +16,8 @@ from tillhouse.llm import queries
 from tillhouse.llm.encoding import Encoder
 from tillhouse.llm.token_files import read_token_files, write_token_files
 
-PIECES = [*"aZ1.' \n\t\x0b\x1c\u0085 ́̌Σİ漢😀", "'s", "'ll", "<|endoftext|>", "ᄒ", "ᅡ"]
+PIECES = [*"aZ1.' \n\t\x0b\x1c\u0085\u00a0\u0301\u030cΣİ漢😀", "'s", "'ll"]
+PIECES += ["<|endoftext|>", "\u1112", "\u1161"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -42,7 +43,7 @@ def test_sample_offsets_and_checksums(spark, sample_dir, sample_texts, large_sca
 
 
 @pytest.mark.parametrize(("end_id", "dtype"), [(1, "<u2"), (70_000, "<u4")])
-def test_odd_rows_round_trip_and_map_as_flat_files(spark, tmp_path, large_scale_plans, end_id, dtype):
+def test_odd_rows_round_trip_as_flat_files(spark, tmp_path, large_scale_plans, end_id, dtype):
     texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(40))] if end_id == 1 else ["a", "b"]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
     folder = tmp_path / "token files"

@@ -36,7 +36,8 @@ def _index(spark, folder):
 
 def _foreign_package(method: int = zipfile.ZIP_STORED) -> bytes:
     """A made-up crawl with a plain and a compressed archive, and an index in two gzip members."""
-    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked += b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     blocks = {"a.warc": ("application/http", chunked), "b.warc.gz": ("text/plain", b"d\r\n\r\ne")}
     content, index = io.BytesIO(), b""
     with zipfile.ZipFile(content, "w") as package:
@@ -56,7 +57,7 @@ def test_sample_pages_round_trip(spark, sample_dir):
     assert_same_rows(queries.archived_pages(spark, sample_dir), _expected(pages))
 
 
-def test_odd_rows_round_trip_and_single_records_are_read_by_range(spark, tmp_path, large_scale_plans):
+def test_odd_rows_round_trip_and_records_are_read_by_range(spark, tmp_path, large_scale_plans):
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 5
     bodies = [*ODD_TEXTS, forged, "é" * 50, "e" * 99] * 2 + [prose(1, 50)] * 100
     pages = [(n - 5, f"https://a.example/{n}", html) for n, html in enumerate(bodies)]

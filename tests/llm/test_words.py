@@ -10,7 +10,7 @@ from tests.llm.corpus import lower_ascii, words_of
 from tillhouse.llm.tasks import chunks
 from tillhouse.llm.words import Words
 
-TEXTS = st.lists(st.none() | st.text("abAé😀 \n\t\x00 ", max_size=30), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("abAé😀 \n\t\x00\u00a0", max_size=30), min_size=1, max_size=6)
 
 
 @settings(deadline=None)

@@ -6,7 +6,8 @@ document part becomes a placeholder, and is listed with its reference and the nu
 the model expands it to.
 
 Text cannot forge a marker. The first character of a control string inside a role or text is written
-as a numeric entity, and so is the ``&`` of anything that looks like one. All other text is unchanged.
+as a numeric entity, and so is the ``&`` of anything that looks like one. All other text is
+unchanged.
 """
 
 import re
@@ -80,7 +81,8 @@ class PartVisitor:
 
     def image(self, content_part: Column) -> Column:
         """An image is cut into square tiles."""
-        across, down = (_units(content_part[side] / self.tile_pixels) for side in ("width", "height"))
+        across = _units(content_part["width"] / self.tile_pixels)
+        down = _units(content_part["height"] / self.tile_pixels)
         return _placeholder("image", across * down * self.tokens_per_tile)
 
     def audio(self, content_part: Column) -> Column:
@@ -119,7 +121,7 @@ def format_conversations(
     )
     by_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "parts")
     numbered = rows.withColumns({"turn": F.row_number().over(by_turn) - 1, "size": F.size("parts")})
-    flat = numbered.select("conv_id", "turn", "role", "size", F.posexplode("parts").alias("at", "part"))
+    flat = numbered.select("*", F.posexplode("parts").alias("at", "part"))
 
     header = F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE))
     visited = flat.withColumn("visited", visitor.visit(F.col("part"))).select(

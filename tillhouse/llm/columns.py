@@ -9,7 +9,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def texts_of(documents: DataFrame, **more: Column) -> DataFrame:
-    """Just ``doc_id``, ``text`` and ``more``, so that no other column clashes with a working name."""
+    """Just ``doc_id``, ``text`` and ``more``, so that other columns cannot clash."""
     named = (column.alias(name) for name, column in more.items())
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *named)
 

@@ -19,8 +19,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
     Lines are split at ``\\n`` and compared without the white space around them. Blank lines are
     passed over and never removed. The first occurrence of a window is the one with the smallest
-    ``doc_id`` and then the earliest line; a line goes if any later occurrence covers it, also within
-    one document. ``removed`` lists those lines as spans, from 0 with exclusive ends.
+    ``doc_id`` and then the earliest line; a line goes if any later occurrence covers it, also
+    within one document. ``removed`` lists those lines as spans, from 0 with exclusive ends.
 
     A text of fewer lines than a window is unchanged, a null text stays null, and one of any length
     is taken whole. Rows without an id count as last. Rows that tie in their id are ordered by a

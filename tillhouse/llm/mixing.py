@@ -19,7 +19,7 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.running import row_count, running
 from tillhouse.storage.scratch import materialize, materialize_result
 
-# A source's weight, from its name and its place among the sources: from 0, by code point, null last.
+# A source's weight, given its name and its place: from 0, by code point, with null last.
 Weights = Callable[[Column, Column], Column]
 
 LEAST_QUALITY = 1e-6
@@ -69,7 +69,7 @@ def plan_mix(
     """
     mixed = _mix(documents, weights, size, quality, budget, max_epochs, seed)
     added = ["size", "source_size", "target", "copies", "taken"]
-    kept = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added]
+    kept = [F.col("row")[name].alias(name) for name in documents.drop(*added).columns]
     return mixed.withColumn("taken", F.col("size") * F.col("copies")).select(*kept, *added)
 
 

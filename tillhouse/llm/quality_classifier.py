@@ -2,8 +2,9 @@
 
 A logistic regression on the measurements of a text gives each document its own evidence. The scores
 of all documents are then pooled: a host's quality is shrunk toward that of the corpus, and a path's
-toward that of its host. How strongly is estimated from how much hosts, and paths within hosts, really
-differ. So a sparse site says little, and a well-known one can tip a doubtful document either way.
+toward that of its host. How strongly is estimated from how much hosts, and paths within hosts,
+really differ. So a sparse site says little, and a well-known one can tip a doubtful document either
+way.
 """
 
 from dataclasses import dataclass
@@ -43,7 +44,7 @@ _LEAST_PROBABILITY = 1e-6
 
 @dataclass(frozen=True)
 class TextModel:
-    """A logistic regression on measurements, and the share of good documents that it learned from."""
+    """A logistic regression on measurements, and the share of good examples that it saw."""
 
     intercept: float
     coefficients: tuple[float, ...]
@@ -86,8 +87,8 @@ def classify(
     def build() -> DataFrame:
         measured = materialize(measure(documents, site=site))
         model = fit_text_model(measured, labels, max_training_rows)
-        scored = measured.select("doc_id", "site", _probability(model.log_odds()).alias("text_score"))
-        judged = _with_site_scores(materialize(scored))
+        text_score = _probability(model.log_odds()).alias("text_score")
+        judged = _with_site_scores(materialize(measured.select("doc_id", "site", text_score)))
         evidence = _log_odds(F.col("text_score")) - _log_odds(F.lit(model.base_rate))
         score = _probability(evidence + _log_odds(F.col("path_score")))
         return judged.withColumns({"score": score, "kept": score >= threshold})

@@ -1,7 +1,8 @@
 """The operators, applied with their production settings to the whole tables of a data folder.
 
-A data folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``conversations``, each as
-``<table>.parquet``. Long results are reported by their digests, so that two runs compare cheaply.
+A data folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``conversations``, each
+as ``<table>.parquet``. Long results are reported by their digests, so that two runs compare
+cheaply.
 """
 
 import os
@@ -43,7 +44,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, with the base and the standard verdict."""
     ledger = quality_rules.build_ledger(read_documents(spark, data_dir))
-    judged = quality_rules.apply_policy(ledger.withColumn("base_failed", quality_rules.BASE.rejects()))
+    ledger = ledger.withColumn("base_failed", quality_rules.BASE.rejects())
+    judged = quality_rules.apply_policy(ledger)
     measured = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     leading = ["doc_id", *measured, "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)
@@ -151,7 +153,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned from ``labels``.
 
-    These documents have no address, so the source stands for the host and the language for the path.
+    These documents have no address, so the source stands for the host and the language for the
+    path.
     """
     labels = read_table(spark, data_dir, "labels")
     return classify(read_documents(spark, data_dir), labels, F.col("source"), F.col("lang"))

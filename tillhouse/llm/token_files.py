@@ -6,10 +6,10 @@ A shard holds a range of document ids in three files of little-endian integers,
 - ``<shard>.offsets``: where each document starts and where the last one ends, unsigned, in 64 bits;
 - ``<shard>.doc_ids``: each document's id, signed, in 64 bits.
 
-The Parquet table ``manifest`` lists the shards in order. A shard's ``base`` is the sum of the tokens
-of all earlier ones, so base plus offset is a position in the whole corpus. Each attempt of a task
-writes under a name of its own and the manifest comes last, so a lost or repeated task leaves at
-most files that nobody reads.
+The Parquet table ``manifest`` lists the shards in order. A shard's ``base`` is the sum of the
+tokens of all earlier ones, so base plus offset is a position in the whole corpus. Each attempt of a
+task writes under a name of its own and the manifest comes last, so a lost or repeated task leaves
+at most files that nobody reads.
 """
 
 import os

@@ -1,8 +1,8 @@
 """Reading WARC records out of ZIP packages (WACZ) without extracting them.
 
 ``read_index`` turns the directories and indexes of the packages into a table of byte ranges, which
-can be filtered like any other. ``read_records`` deals those ranges out among the tasks, so a package
-of any size is read in parallel, and only the wanted records are read at all.
+can be filtered like any other. ``read_records`` deals those ranges out among the tasks, so a
+package of any size is read in parallel, and only the wanted records are read at all.
 """
 
 import json
@@ -40,12 +40,12 @@ _RECORDS = pa.schema(
     }
 )
 _ENTRIES_PER_BATCH = 10_000
-# Wanted records are fetched in one request of at most 1 MiB if they lie within 64 KiB of each other.
+# Wanted records that lie close together are fetched in one request.
 _REQUEST_BYTES, _GAP_BYTES = 1 << 20, 1 << 16
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``package`` that the folder's manifest lists or, without one, each ``.wacz`` below it."""
+    """Each ``package`` in the folder's manifest or, without one, each ``.wacz`` below it."""
     if files.exists(spark, f"{folder}/manifest"):
         location = F.concat(F.lit(f"{files.absolute(spark, folder)}/"), "name")
         listed = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
@@ -82,10 +82,11 @@ def read_records(index: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
 
 
 def describe_payloads(records: DataFrame) -> DataFrame:
-    """Per record: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """Each record's ``page_id``, ``payload_bytes``, ``payload_digest`` and ``record_type``.
 
     Size and SHA-256 are computed from the bytes that were read. For a revisit they are those of the
-    response that it refers to, whose page is ``refers_to``, and null if that is not among the records.
+    response that it refers to, whose page is ``refers_to``, and null if that is not among the
+    records.
     """
     own = F.struct(
         F.length("payload").cast("long").alias("payload_bytes"),
@@ -168,7 +169,8 @@ def _requests(ranges: Iterator[tuple[int, int]]) -> Iterator[list[tuple[int, int
     """Sorted byte ranges, grouped by the request that fetches them."""
     request = []
     for start, end in ranges:
-        if request and (start - request[-1][1] > _GAP_BYTES or end - request[0][0] > _REQUEST_BYTES):
+        is_far = request and start - request[-1][1] > _GAP_BYTES
+        if is_far or request and end - request[0][0] > _REQUEST_BYTES:
             yield request
             request = []
         request.append((start, end))

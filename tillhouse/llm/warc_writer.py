@@ -42,9 +42,9 @@ def write_packages(
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html``; return the manifest.
 
-    The payload is the html in UTF-8. Of pages with equal payloads of at least ``min_revisit_bytes``,
-    the one with the smallest id is a response, and the others are revisits that refer to it.
-    ``folder`` must be new, and executors must reach it through ``pyarrow.fs``.
+    The payload is the html in UTF-8. Of pages with equal payloads of at least
+    ``min_revisit_bytes``, the one with the smallest id is a response, and the others are revisits
+    that refer to it. ``folder`` must be new, and executors must reach it through ``pyarrow.fs``.
 
     Null html is empty, and html of any length is written whole. A null address becomes
     ``about:blank``, and characters that a header cannot hold are percent-encoded. Pages without an
@@ -155,4 +155,5 @@ def _sort_key(url: str) -> str:
 
 
 def _resource(path: str, size: int, digest: str) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "bytes": size, "hash": f"sha256:{digest}"}
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "bytes": size, "hash": f"sha256:{digest}"}
