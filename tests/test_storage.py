@@ -8,11 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, frame, settings, tuples
-from tillhouse.session import run_together
+from tests.support.tables import assert_same_rows, frame, tuples
+from tillhouse.session import run_together, settings
 from tillhouse.storage import scratch
 from tillhouse.storage.database import Database, connect
-from tillhouse.storage.warehouse import ConcurrentCommit
+from tillhouse.storage.warehouse import ConcurrentCommit, Warehouse
 
 
 def ids(rows) -> list[int]:
@@ -75,6 +75,42 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert warehouse.snapshot().locations("numbers", {"0"}) == untouched
 
 
+def test_a_writer_removes_only_its_own_expired_files(spark, warehouse):
+    (foreign,) = warehouse.replace("numbers", spark.range(0, 1, 1, 1)).inputFiles()
+    writer = Warehouse(spark, warehouse.root, retained_versions=2)
+    versions = [writer.replace("numbers", spark.range(n, n + 1)) for n in range(1, 6)]
+    root = Path(warehouse.root)
+    assert [int(path.stem) for path in sorted(root.glob("_commits/*.json"))] == [1, 5, 6]
+    assert len(list(root.glob("numbers/*"))) == 3
+    assert (ids(versions[-2]), ids(warehouse.read("numbers"))) == ([4], [5])
+    superseded = {Path(file).parent.name for file in (foreign, *versions[-2].inputFiles())}
+    assert {Path(path).name for path in writer.unlisted()} == superseded
+
+
+def test_a_follower_gets_each_append_once_and_starts_over_after_a_rewrite(spark, warehouse):
+    def followed(change, rows):
+        with warehouse.commit() as commit:
+            getattr(commit, change)("source", rows)
+            commit.append("target", commit.follow("source", "target"))
+        return ids(warehouse.read("target"))
+
+    assert followed("append", spark.range(2)) == [0, 1]
+    assert followed("append", spark.range(2, 3)) == [0, 1, 2]
+    assert followed("replace", spark.range(7, 8)) == [7]
+
+
+def test_a_result_outlives_the_scratch_tables_behind_it(spark):
+    used = []
+
+    def build():
+        step = scratch.materialize(spark.range(3))
+        used.append(Path(urlparse(step.inputFiles()[0]).path))
+        return step
+
+    assert ids(scratch.materialize_result(spark, build)) == [0, 1, 2]
+    assert not used[0].exists()
+
+
 def test_scratch_tables_lie_in_the_shared_folder_as_long_as_their_block(spark):
     def folder(rows) -> Path:
         return Path(urlparse(scratch.materialize(rows).inputFiles()[0]).path).parent

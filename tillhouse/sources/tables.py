@@ -18,22 +18,25 @@ def plain_location(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def table_locations(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    """The files or folders that hold a table."""
+def table_locations(
+    spark: SparkSession, data_dir: str, table: str, as_appended: bool = False
+) -> list[str]:
+    """The files or folders that hold a table; ``as_appended`` passes over a compacted copy."""
     plain = plain_location(data_dir, table)
     if files.exists(spark, plain):
         return [plain]
     published = Warehouse(spark, data_dir).snapshot()
     if table not in published.tables:
         raise FileNotFoundError(f"{data_dir} has no table {table}")
-    return published.locations(table)
+    return published.appended(table) if as_appended else published.locations(table)
 
 
 def published_state(spark: SparkSession, data_dir: str, table: str) -> str | None:
     """A token that changes whenever a warehouse table does. A plain table has none."""
     if files.exists(spark, plain_location(data_dir, table)):
         return None
-    return hashlib.sha256("\n".join(table_locations(spark, data_dir, table)).encode()).hexdigest()
+    locations = table_locations(spark, data_dir, table, as_appended=True)
+    return hashlib.sha256("\n".join(locations).encode()).hexdigest()
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,9 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, TABLES[table], table_locations(spark, data_dir, table))
 
 
-def spread(deliveries: DataFrame, key: str) -> DataFrame:
+def spread(deliveries: DataFrame, *keys: str) -> DataFrame:
     """Use every core to decode an input that has too few splits. A large input is not shuffled."""
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
     if deliveries.rdd.getNumPartitions() < cores:
-        return deliveries.repartition(cores, key)
+        return deliveries.repartition(cores, *keys)
     return deliveries

@@ -45,11 +45,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return [match.getPath().toString() for match in system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last in name order of the paths that match a glob pattern, if there are any."""
     system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    found = system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -78,3 +84,9 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for paths that this run has made itself."""
+    system, location = locate(spark, path)
+    system.delete(location, True)

@@ -34,7 +34,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        system, own = files.locate(spark, tempfile.mkdtemp(prefix="tillhouse-"))
+        system.deleteOnExit(own)
+        context.setCheckpointDir(own.toString())
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/tillhouse-{purpose}-{uuid.uuid4().hex}"
 

@@ -7,14 +7,16 @@ small numbered manifest, published last, lists the folders that make up each tab
     <root>/_commits/<version>.json
 
 A job that stops half way leaves folders that no manifest names, and no reader ever sees them.
-Published files are never changed or removed. A warehouse takes one writer at a time.
+Published files are never changed. A writer removes what it has written itself once no retained
+version lists it, and nothing else. A warehouse takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, NotRequired, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,14 +47,18 @@ class _Part(TypedDict):
 
 
 class _Table(TypedDict):
+    """A table's folders as they were added. ``compacted`` ones hold the rows of the first few."""
+
     schema: dict[str, Any]
     parts: list[_Part]
+    compacted: NotRequired[list[_Part]]
+    compacted_count: NotRequired[int]
 
 
 def read_parquet(spark: SparkSession, schema: StructType, locations: Sequence[str]) -> DataFrame:
     """The rows at the given files or folders, of which there may be none."""
     if not locations:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return spark.range(0).select(*nulls).limit(0)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*locations)
 
@@ -68,12 +74,24 @@ class Snapshot:
     marks: dict[str, Any]
 
     def locations(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
-        """Where a table's files lie, optionally only those of some partitions."""
-        return [
-            part["path"] if part.get("external") else f"{self.root}/{part['path']}"
-            for part in self.tables[table]["parts"]
-            if partitions is None or part["partition"] in partitions
-        ]
+        """Where a table's files lie, optionally without those that belong to other partitions."""
+        entry = self.tables[table]
+        parts = [*entry.get("compacted", []), *entry["parts"][entry.get("compacted_count", 0) :]]
+        if partitions is not None:
+            parts = [part for part in parts if part.get("partition") in {None, *partitions}]
+        return list(map(self._location, parts))
+
+    def appended(self, table: str) -> list[str]:
+        """Where a table's rows were added, in that order. Compaction does not change this list."""
+        return list(map(self._location, self.tables[table]["parts"]))
+
+    def is_current(self, target: str, source: str) -> bool:
+        """Whether a table that follows another has seen all of it; see ``Commit.follow``."""
+        seen = self.marks.get(f"{target}.follows")
+        return seen is not None and seen == _position(self.tables[source]["parts"])
+
+    def _location(self, part: _Part) -> str:
+        return part["path"] if part.get("external") else f"{self.root}/{part['path']}"
 
     def read(
         self,
@@ -90,9 +108,12 @@ class Snapshot:
         return read_parquet(self.spark, if_absent, [])
 
 
+@dataclass
 class Commit(Snapshot):
     """A snapshot being changed. Reading from it shows its own unpublished writes."""
 
+    written: list[str] = field(default_factory=list)
+
     def append(
         self, table: str, rows: DataFrame, partition: Column | None = None, arranged: bool = False
     ) -> DataFrame:
@@ -106,6 +127,7 @@ class Commit(Snapshot):
         parts = self._parts(table, schema)
         path = f"{table}/{uuid.uuid4().hex}"
         folder = f"{self.root}/{path}"
+        self.written.append(path)
         if partition is None:
             rows.write.parquet(folder)
             parts.append({"path": path})
@@ -114,11 +136,10 @@ class Commit(Snapshot):
             if not arranged:
                 labelled = labelled.hint("rebalance", _PARTITION)
             labelled.write.partitionBy(_PARTITION).parquet(folder)
-            parts.extend(
-                {"path": f"{path}/{name}", "partition": name.removeprefix(f"{_PARTITION}=")}
-                for name in files.list_names(self.spark, folder)
-                if name.startswith(_PARTITION)
-            )
+            for name in files.list_names(self.spark, folder):
+                if name.startswith(_PARTITION):
+                    parts.append({"path": f"{path}/{name}", "partition": name.partition("=")[2]})
+                    self.written.append(f"{path}/{name}")
         return read_parquet(self.spark, schema, [folder])
 
     def replace(
@@ -142,6 +163,27 @@ class Commit(Snapshot):
             {"path": files.absolute(self.spark, path), "external": True} for path in locations
         )
 
+    def follow(self, source: str, target: str) -> DataFrame:
+        """The rows appended to ``source`` since ``target`` was last brought up to date with it.
+
+        If ``source`` has been rewritten since, those are all of its rows, and ``target`` is
+        dropped.
+        """
+        parts, mark = self.tables[source]["parts"], f"{target}.follows"
+        seen, _ = position = self.marks.get(mark, _position([]))
+        if not seen or position != _position(parts[:seen]):
+            seen = 0
+            self.tables.pop(target, None)
+        self.marks[mark] = _position(parts)
+        schema = StructType.fromJson(self.tables[source]["schema"])
+        return read_parquet(self.spark, schema, self.appended(source)[seen:])
+
+    def serve_from(self, table: str, compacted: str) -> None:
+        """Let readers of an append-only table find its present rows in a compacted copy of it."""
+        entry = self.tables[table]
+        entry["compacted"] = list(self.tables[compacted]["parts"])
+        entry["compacted_count"] = len(entry["parts"])
+
     def _parts(self, table: str, schema: StructType) -> list[_Part]:
         """The parts of a table that is to take rows of this schema, which may add columns."""
         entry = self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": []})
@@ -153,11 +195,17 @@ class Commit(Snapshot):
 
 
 class Warehouse:
-    """The tables below ``root``, which defaults to a fresh folder in the shared scratch space."""
+    """The tables below ``root``, which defaults to a fresh folder in the shared scratch space.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    What this writer makes stays readable until it is in none of the last ``retained_versions``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, retained_versions: int = 50):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
+        self.retained_versions = retained_versions
+        # What this writer has made below the root, and the version from which it was unlisted.
+        self._own: dict[str, int | None] = {}
 
     def snapshot(self) -> Snapshot:
         """The latest published state. Tables read from one snapshot agree with each other."""
@@ -180,19 +228,62 @@ class Warehouse:
         """
         manifest = self._latest_manifest()
         unchanged = json.dumps(manifest)
-        with temporary_tables():
-            yield Commit(self.spark, self.root, **manifest)
-        if json.dumps(manifest) == unchanged:
-            return
+        commit = Commit(self.spark, self.root, **manifest)
+        try:
+            with temporary_tables():
+                yield commit
+        finally:
+            self._own.update(dict.fromkeys(commit.written))
+        if json.dumps(manifest) != unchanged:
+            self._publish(manifest)
+            self._remove_expired(manifest)
+
+    def unlisted(self, tables: Collection[str] = ("[!_]*",)) -> list[str]:
+        """The folders that the latest version does not use, for an operator to delete."""
+        root, listed = files.absolute(self.spark, self.root), _listed(self._latest_manifest())
+        patterns = [f"{table}/*{below}" for table in tables for below in ("", f"/{_PARTITION}=*")]
+        found = {path for one in patterns for path in files.matches(self.spark, f"{root}/{one}")}
+        unused = {path for path in found if path.removeprefix(f"{root}/") not in listed}
+        return sorted(path for path in unused if path.rpartition("/")[0] not in unused)
+
+    def _publish(self, manifest: dict[str, Any]) -> None:
+        overtaken = ConcurrentCommit(f"{self.root} changed during this commit")
+        if self._latest_manifest()["version"] != manifest["version"]:
+            raise overtaken
         manifest["version"] += 1
-        path = f"{self.root}/{_COMMITS}/{manifest['version']:012d}.json"
+        path = _manifest_path(manifest)
         try:
-            files.publish_text(self.spark, path, json.dumps(manifest))
+            files.publish_text(self.spark, f"{self.root}/{path}", json.dumps(manifest))
         except FileExistsError as error:
-            raise ConcurrentCommit(f"{self.root} changed during this commit") from error
+            raise overtaken from error
+        self._own[path] = None
+
+    def _remove_expired(self, manifest: dict[str, Any]) -> None:
+        version = manifest["version"]
+        for path in self._own.keys() - _listed(manifest):
+            unlisted_from = self._own[path] = self._own[path] or version
+            if version - unlisted_from + 1 >= self.retained_versions:
+                files.remove(self.spark, f"{self.root}/{path}")
+                del self._own[path]
 
     def _latest_manifest(self) -> dict[str, Any]:
         path = files.last_match(self.spark, f"{self.root}/{_COMMITS}/*.json")
         if path is None:
             return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(files.read_text(self.spark, path))
+
+
+def _manifest_path(manifest: dict[str, Any]) -> str:
+    return f"{_COMMITS}/{manifest['version']:012d}.json"
+
+
+def _listed(manifest: dict[str, Any]) -> set[str]:
+    """The paths that a version needs: its manifest, its parts, and the folders that they lie in."""
+    tables = manifest["tables"].values()
+    parts = {part["path"] for one in tables for part in (*one["parts"], *one.get("compacted", []))}
+    return {_manifest_path(manifest), *parts, *(path.rpartition("/")[0] for path in parts)}
+
+
+def _position(parts: Sequence[_Part]) -> list:
+    """The number of parts and a digest of them, by which a later list is known to extend them."""
+    return [len(parts), hashlib.sha256(json.dumps(parts).encode()).hexdigest()]
