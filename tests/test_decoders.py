@@ -46,6 +46,15 @@ def test_any_text_converts_to_the_same_numbers(spark, texts):
     assert_same_rows(converted, [(t, plain.to_long(t), plain.to_double(t)) for t in texts])
 
 
+def test_surplus_digits_are_cut_and_never_rounded_up(spark):
+    nines = "9" * 20
+    texts = [f".{nines}", f"2.{nines}e0", f"-.{nines}9e1 ", f"0.{'0' * 60}15e61", "1e19", "1e-99"]
+    texts += [f"9.223372036854775807{nines}e18", "-92233720368547758089E-1", "1e9999999999"]
+    rows = frame(spark, "text string", [[text] for text in texts])
+    converted = rows.select("text", convert.to_long(F.col("text")))
+    assert_same_rows(converted, zip(texts, [0, 2, -9, 1, None, 0, 2**63 - 1, -(2**63), None]))
+
+
 def test_any_day_and_time_converts_to_the_same_moment(spark):
     texts = [
         f"{day}-{month}-{year} {time}"

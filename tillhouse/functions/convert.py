@@ -36,6 +36,7 @@ _MARKER_ARRAY = "array({})".format(", ".join(f"'{marker}'" for marker in MISSING
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _PLAIN_NUMBER = r"\A *+[+-]?+\d++(?:\.\d*+)?+ *+\z"
+_SIGN_AND_MANTISSA = r"\A *+(?<sign>[+-]?+)(?<mantissa>[\d.]++).*"
 _DAY_FIRST_TIME = r"\A(\d\d?)-(\d\d?)-(?!0000)(\d{4}) (\d\d?:\d\d?)\z"
 _YEAR_FIRST_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
@@ -68,10 +69,13 @@ def to_double(text: Column) -> Column:
 
 def to_long(text: Column) -> Column:
     """A number truncated toward zero (``-2.9`` gives -2), keeping all 64 bits."""
-    # The scale is widened only for numbers like 1.2e3, and never for vanishing ones like 1e-999999.
-    scaled = F.when(F.abs(text.try_cast("double")) < 0.5, 0).otherwise(
-        text.try_cast("decimal(38,19)").try_cast("long")
-    )
+    # An exponent moves the point. The digits are cut there as text, since a cast would round.
+    mantissa = F.regexp_replace(text, _SIGN_AND_MANTISSA, "${sign}0${mantissa}")
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("int"), F.lit(0))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    cut = F.rpad(F.replace(mantissa, F.lit(".")), point, F.lit("0")).try_cast("long")
+    size = F.abs(text.try_cast("double"))
+    scaled = F.when(size < 0.5, 0).when(size < 1e19, cut)
     whole_digits = F.substring_index(text, ".", 1).try_cast("long")
     return F.when(text.rlike(_PLAIN_NUMBER), whole_digits).when(is_number(text), scaled)
 
