@@ -17,7 +17,7 @@ from tillhouse.operators.keyed import greatest_row, unseen_rows
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.running import row_count, running
-from tillhouse.operators.similarity import similar_sets
+from tillhouse.operators.similarity import candidate_pairs, similar_sets
 from tillhouse.operators.spans import session_starts
 
 
@@ -128,11 +128,13 @@ def test_spans_within_the_gap_share_a_session(spark, large_scale_plans, draw):
     assert_same_rows(session_starts(rows, ["key"], "start", "end", gap), expected)
 
 
-def test_components_join_long_chains_and_stars(spark, draw):
+@pytest.mark.parametrize("finish_at", [0, 100, 1_000])
+def test_components_join_long_chains_and_stars(spark, draw, finish_at):
     chain, star = draw.sample(range(1_000), 300), range(2_000, 2_200)
     edges = [*pairwise(chain), *((star[0], node) for node in star), (-1, -2), (-2, -1), (-5, -5)]
     found = defaultdict(list)
-    for node, component in tuples(connected_components(frame(spark, "a long, b long", edges))):
+    graph = frame(spark, "a long, b long", edges)
+    for node, component in tuples(connected_components(graph, finish_at)):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == [[-2, -1], sorted(chain), list(star)]
 
@@ -167,8 +169,10 @@ def test_frequent_sets_of_every_size_are_found(spark, baskets):
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(1)])
 def test_no_similar_pair_is_missed(spark, draw, threshold):
+    alphabets = ["abcdefghij", "abcdefghijklmnopqrst"] * 60
     left, right = (
-        {frozenset(draw.sample("abcdefghij", draw.randrange(11))) for _ in range(60)} for _ in "lr"
+        {frozenset(draw.sample(some, draw.randint(0, len(some)))) for some in alphabets}
+        for _ in "lr"
     )
     expected = [
         (sorted(a), sorted(b), len(a & b) / len(a | b))
@@ -180,6 +184,16 @@ def test_no_similar_pair_is_missed(spark, draw, threshold):
     assert_same_rows(similar_sets(*sides, threshold), expected)
 
 
+def test_candidates_grow_more_slowly_than_all_pairs_in_a_small_vocabulary(spark, draw):
+    def share_compared(names, vocabulary):
+        words = [f"word {number}" for number in range(vocabulary)]
+        rows = [[sorted(draw.sample(words, draw.randint(3, 5)))] for _ in range(2 * names)]
+        sides = [frame(spark, "words array<string>", rows[side::2]) for side in (0, 1)]
+        return candidate_pairs(*sides, Fraction(3, 4)).count() / names**2
+
+    assert 2 * share_compared(2_000, 30) < share_compared(500, 20) < 0.01
+
+
 def test_the_greatest_row_is_taken_whole(spark):
     rows = frame(spark, "key long, a long, b string", [(1, 1, "x"), (1, 2, None), (1, None, "z")])
     assert tuples(greatest_row(rows, ["key"], ["a", "b"], n=F.count("*"))) == [(1, 2, None, 3)]

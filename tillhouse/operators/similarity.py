@@ -1,10 +1,16 @@
 """An exact Jaccard similarity join by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
 
-With the words of every set ordered from rare to common, two similar sets must share a word among
-their first few. Only those words are joined on, so the common ones never pair anything up.
+With the words of every set ordered from rare to common, two similar sets must share k words among
+their first few plus k (Wang, Li and Feng, SIGMOD 2012). Short sets are joined on both sizes and on
+several such words at once, mostly on all that they must share, so that nearly every candidate is a
+match even where no word is rare. Long sets have too many combinations, and are joined on one word.
 """
 
+import json
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import combinations
+from math import ceil, comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +19,10 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.nested import evaluate_once
 from tillhouse.storage.scratch import materialize
 
+_SHORT_SET = 12
+# A short set is joined on at most so many combinations of words for each size of its partner.
+_MOST_COMBINATIONS = 32
+
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of a left and a right ``words`` array whose similarity reaches the threshold.
@@ -20,6 +30,22 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     Each array is sorted and without repeats. Returns ``left_words``, ``right_words`` and
     ``similarity``, once for each pair of distinct arrays.
     """
+    shared = F.size(F.array_intersect("left_words", "right_words")).cast("long")
+    either = F.size("left_words") + F.size("right_words") - shared
+    return (
+        candidate_pairs(left, right, threshold)
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select(
+            F.sort_array("left_words").alias("left_words"),
+            F.sort_array("right_words").alias("right_words"),
+            (shared / either).alias("similarity"),
+        )
+        .distinct()
+    )
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``left_words`` and ``right_words`` that have to be compared, with repeats."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     sets = (
@@ -36,45 +62,52 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
         .agg(ranked["word"].alias("words"))
     )
 
-    left_size, right_size = F.size("left_words"), F.size("right_words")
-    shared = F.size(F.array_intersect("left_words", "right_words"))
-    either = left_size + right_size - shared
-    shorter, longer = F.least(left_size, right_size), F.greatest(left_size, right_size)
-    return (
-        _signatures(rare_first.where("is_left"), "left_words", True, threshold)
-        .join(
-            _signatures(rare_first.where("NOT is_left"), "right_words", False, threshold),
-            ["word", "left_is_shorter"],
-        )
-        .where(F.col("left_is_shorter") == (left_size <= right_size))
-        .where(_reaches(shorter, longer, threshold))
-        .where(_reaches(shared, either, threshold))
-        .select(
-            F.sort_array("left_words").alias("left_words"),
-            F.sort_array("right_words").alias("right_words"),
-            (shared / either).alias("similarity"),
-        )
-        .distinct()
-    )
+    def signatures(name: str, is_left: bool) -> DataFrame:
+        keys = F.concat(_short_keys(is_left, threshold), _long_keys(is_left, threshold))
+        side = rare_first.where(F.col("is_left") == is_left)
+        return side.select(F.col("words").alias(name), F.explode(keys).alias("signature"))
 
+    sides = signatures("left_words", True), signatures("right_words", False)
+    return lookup_join(*sides, ["signature"]).drop("signature")
 
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
 
+def _choices(size: int, threshold: Fraction) -> Iterator[dict]:
+    """For a short set, each size of a short ``partner`` with the ``places`` of words to join on."""
+    for partner in range(1, _SHORT_SET + 1):
+        needed = ceil(threshold / (1 + threshold) * (size + partner))
+        if needed <= min(size, partner):
+            spare = max(size, partner) - needed
+            k = max(k for k in range(1, needed + 1) if comb(spare + k, k) <= _MOST_COMBINATIONS)
+            for places in combinations(range(size - needed + k), k):
+                yield {"partner": partner, "places": places}
 
-def _signatures(sets: DataFrame, name: str, is_left: bool, threshold: Fraction) -> DataFrame:
-    """The words that each set is joined on, as the shorter set of a pair and as the longer one.
+
+def _short_keys(is_left: bool, threshold: Fraction) -> Column:
+    """The join keys of a set for the pairs in which both sets are short."""
+    listed = [list(_choices(size, threshold)) for size in range(1, _SHORT_SET + 1)]
+    kind = "array<array<struct<partner: int, places: array<int>>>>"
+    size = F.size("words")
+
+    def key(choice: Column) -> Column:
+        sizes = (size, choice.partner) if is_left else (choice.partner, size)
+        return F.xxhash64(*sizes, F.transform(choice.places, lambda place: F.col("words")[place]))
+
+    choices = F.get(F.from_json(F.lit(json.dumps(listed)), kind), size - 1)
+    return F.coalesce(F.transform(choices, key), F.array())
+
+
+def _long_keys(is_left: bool, threshold: Fraction) -> Column:
+    """The join keys of a set for the other pairs, as the shorter set and as the longer one.
 
     The shorter set must share more of its words, so fewer of them are needed to find its partners.
     """
 
-    def prefix(share: Fraction, left_is_shorter: bool) -> Column:
+    def prefix(share: Fraction, least_size: int, left_is_shorter: bool) -> Column:
         spare = 1 - share
-        length = F.expr(f"size(words) * {spare.numerator}L div {spare.denominator} + 1")
-        role = F.lit(left_is_shorter).alias("left_is_shorter")
-        rarest = F.slice("words", 1, length.cast("int"))
-        return F.transform(rarest, lambda word: F.struct(word.alias("word"), role))
-
-    as_shorter = prefix(2 * threshold / (1 + threshold), is_left)
-    as_longer = prefix(threshold, not is_left)
-    return sets.select(F.col("words").alias(name), F.inline(F.concat(as_shorter, as_longer)))
+        length = F.expr(f"size(words) * {spare.numerator}L div {spare.denominator} + 1").cast("int")
+        rarest = F.slice("words", 1, F.when(F.size("words") >= least_size, length).otherwise(0))
+        return F.transform(rarest, lambda word: F.xxhash64(F.lit(left_is_shorter), word))
+
+    long = _SHORT_SET + 1
+    as_shorter = prefix(2 * threshold / (1 + threshold), ceil(threshold * long), is_left)
+    return F.concat(as_shorter, prefix(threshold, long, not is_left))

@@ -66,11 +66,12 @@ def match_product_catalogs(
 
     titles = named("bronze_cart_products", "product_id", "title")
     descriptions = named("bronze_online_retail", "stockcode", "description")
-    # A name may be common on either side. Every side is shuffled afresh, so Spark can split it.
+    similar = materialize(similar_sets(titles, descriptions, Fraction(str(threshold))))
+    # A name may be common on either side, so each side's rows are dealt out to look up its matches.
+    matched = lookup_join(titles.withColumnRenamed("words", "left_words"), similar, ["left_words"])
+    codes = descriptions.withColumnRenamed("words", "right_words")
     return (
-        similar_sets(titles, descriptions, Fraction(str(threshold)))
-        .join(titles.withColumnRenamed("words", "left_words"), "left_words")
-        .join(descriptions.withColumnRenamed("words", "right_words"), "right_words")
+        lookup_join(codes, matched.drop("left_words"), ["right_words"])
         .groupBy("product_id", "stockcode")
         .agg(F.max("similarity").alias("similarity"))
     )
