@@ -83,6 +83,19 @@ def test_segments_are_tighter_than_bands_of_spend(spark, history_dir):
         assert scatter(points, customers.segment) < scatter(points, bands)
 
 
+def test_a_small_shop_gets_a_trained_model_too(spark, tmp_path):
+    # Seven customers have most of range "b". By popularity alone they would be offered range "a".
+    rows = [
+        ("1", f"{shelf}{item}", "TRAY", 1, datetime(2024, 1, 1), 1.0, customer, "Norland", *LOADED)
+        for customer, shelf in enumerate("a" * 8 + "b" * 7)
+        for item in range(20)
+        if item != customer
+    ]
+    shop = write_tables(tmp_path, bronze_online_retail=rows)
+    offers = recommend_products(spark, shop, places=1, groups=2).where("customerid >= 8")
+    assert_same_rows(offers.select("stockcode"), [(f"b{item}",) for item in range(8, 15)])
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(
     spark, history_dir, shop_dir, warehouse
 ):

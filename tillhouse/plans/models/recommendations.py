@@ -33,20 +33,22 @@ _PRIOR_MEMBERS = 10
 _EVERYONE = -1
 
 
-def _taste_groups(bought: DataFrame, most_groups: int) -> tuple[DataFrame, int]:
+def _taste_groups(bought: DataFrame, groups: int) -> tuple[DataFrame, int]:
     """Each customer's ``group`` and number of products ``owned``, and the number of customers."""
     feature = F.pmod(F.xxhash64("stockcode"), F.lit(8 * _FEATURES))
     tastes = [F.count("*").alias("owned"), F.collect_set(feature).alias("terms")]
     customers = materialize(bought.groupBy("customerid").agg(*tastes))
     count = customers.count()
-    groups = min(most_groups, count // _PRIOR_MEMBERS)
-    if groups < 2:
+    if count == 0:
         return customers.select("customerid", "owned", F.lit(0).alias("group")), count
     steps = [
         HashingTF(inputCol="terms", outputCol="present", numFeatures=_FEATURES, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=groups, predictionCol="group", initMode="random", maxIter=10, seed=SEED),
+        # Unlike the block solver, this one copes with fewer distinct centres than groups.
+        KMeans(
+            k=groups, predictionCol="group", initMode="random", maxIter=10, seed=SEED, solver="row"
+        ),
     ]
     model = Pipeline(stages=steps).fit(in_fixed_layout(customers, count, "customerid"))
     return materialize(model.transform(customers).select("customerid", "owned", "group")), count
