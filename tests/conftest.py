@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward
-from tests.support.tables import settings, write_tables
+from tests.support.tables import write_tables
 from tillhouse.schemas import TABLES
-from tillhouse.session import build_session
+from tillhouse.session import build_session, settings
 from tillhouse.storage.warehouse import Warehouse
 
 

@@ -4,7 +4,7 @@ import inspect
 import io
 import math
 import uuid
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,18 +44,6 @@ def write_files(folder, contents: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

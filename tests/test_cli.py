@@ -2,18 +2,28 @@
 
 from itertools import chain
 
+import pytest
+
 from tests.support.awkward import LINE, cart, carts_body, csv_body, user, users_body
 from tests.support.tables import write_files
+from tillhouse import cli
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
+from tillhouse.plans.bronze import ingestion
 from tillhouse.storage.database import connect
 
 
+@pytest.fixture(autouse=True)
+def cart_api(monkeypatch):
+    """A made-up API that answers every address with one cart."""
+    page = carts_body(cart()).encode()
+    monkeypatch.setattr(cli, "http_get", lambda address: (200, page))
+
+
 def ingest(folder, warehouse, *options, invoices):
-    files = {"carts.json": carts_body(cart()), "users.json": users_body(user()), "a.csv": invoices}
-    write_files(folder, files)
+    write_files(folder, {"users.json": users_body(user()), "a.csv": invoices})
     sources = {
-        "--cart-url": (folder / "carts.json").as_uri(),
+        "--cart-url": "https://shop.example/carts",
         "--users": str(folder / "users.json"),
         "--retail": str(folder / "a.csv"),
     }
@@ -34,6 +44,28 @@ def test_a_failed_source_is_explained_and_earlier_ones_stay(spark, tmp_path, war
     assert warehouse.read("bronze_online_retail").isEmpty()
 
 
+def test_resuming_after_a_failed_export_loads_nothing_twice(spark, tmp_path, warehouse):
+    database = connect(spark, url=None)
+    with pytest.raises(Exception, match="No suitable driver"):
+        ingest(tmp_path, warehouse, "--url", "jdbc:unreachable:", invoices=csv_body(LINE))
+    options = "--url", database.url
+    assert ingest(tmp_path, warehouse, *options, "--resume", invoices=csv_body(LINE)) == 0
+    assert main(["export", "--warehouse-dir", warehouse.root, *options]) == 0
+    for table in ("carts", "users", "online_retail"):
+        assert warehouse.read(f"bronze_{table}").count() == 1
+        assert database.read(f"bronze.{table}").count() == 1
+
+
+def test_every_failed_run_is_accounted_for(spark, tmp_path, warehouse, monkeypatch, capsys):
+    requests = spark.range(25).selectExpr("id AS response_id", "id AS run_id", "'page' AS url")
+    monkeypatch.setattr(ingestion, "cart_requests", lambda *_: requests)
+    monkeypatch.setattr(cli, "http_get", lambda address: (503, None))
+    assert ingest(tmp_path, warehouse, invoices=csv_body(LINE)) == 1
+    printed = capsys.readouterr()
+    assert printed.out.count(" carts failed") == printed.err.count("http_error") == 25
+    assert f"Failed runs: 25. See load_log in {warehouse.root}." in printed.err
+
+
 def test_a_job_takes_its_parameters_as_options(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "top")
     assert main(["run", "gold_top_products", awkward_dir, "--places", "2", "--output", output]) == 0

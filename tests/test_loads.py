@@ -89,6 +89,21 @@ def test_a_stop_between_parent_and_child_shows_neither(spark, data_dir, tmp_path
     assert writes == {**dict.fromkeys(sizes, 1), "users": 2}
 
 
+def test_each_batch_reaches_the_database_once_across_crashes(spark, awkward_dir):
+    committed = {(row[0], row[2]) for row in expected_report(awkward_dir) if row[3] == "committed"}
+    controls = {"carts": 5, "cart_products": 4, "users": 4, "user_address": 0, "online_retail": 3}
+    expected = []
+    for table, control in controls.items():
+        delivered = plain.deliveries(awkward_dir, plain.TABLE_ROWS[table][0])
+        loaded = [d for d in delivered if (d.run_id, table) in committed]
+        rows = [row for delivery in loaded for row in plain.rows_of(delivery, table)]
+        total, distinct = sum(row[control] or 0 for row in rows), len(set(rows))
+        for phase, times in {"stop": "cart" in table, "restart": 1, "rerun": 2}.items():
+            figures = times * len(rows), distinct if times else 0, times * total
+            expected.append((f"after_{phase}", table, *figures))
+    assert_same_rows(drills.rehearse_database_ingestion(spark, awkward_dir), expected)
+
+
 def test_an_unreadable_source_keeps_earlier_commits_and_can_be_resumed(spark, tmp_path, warehouse):
     landing = write_tables(tmp_path / "landing", cart_responses=landed([carts_body(cart())]))
     with pytest.raises(FileNotFoundError, match="user_documents"):

@@ -1,8 +1,13 @@
 """Merging deliveries into stored tables, once and then again."""
 
+import pytest
+
 from tests.support import plain
-from tests.support.tables import assert_same_rows, read_rows, tuples
+from tests.support.awkward import cart, carts_body, csv_body, landed, user, users_body
+from tests.support.tables import assert_same_rows, read_rows, tuples, write_tables
+from tillhouse.plans.bronze.load import load_online_retail
 from tillhouse.plans.silver import merge
+from tillhouse.plans.silver.lines import stored_on_same_days
 
 
 def last_records(data_dir, source) -> dict[int, tuple]:
@@ -63,3 +68,41 @@ def test_merging_the_same_carts_again_changes_no_cart(spark, awkward_dir, wareho
 def test_merging_the_same_files_again_inserts_nothing(spark, awkward_dir, warehouse):
     first, second = (merge.merge_retail_files(spark, awkward_dir, warehouse.root) for _ in "12")
     assert not first.isEmpty() and second.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (merge.merge_user_documents, merge.CURRENT_USERS),
+        (merge.merge_cart_responses, merge.CURRENT_CART_LINES),
+    ],
+)
+def test_a_small_merge_leaves_other_ranges_alone(spark, tmp_path, warehouse, job, table):
+    def deliver(folder, ids, number):
+        users = [user(id=n, age=number) for n in ids]
+        carts = [cart(id=n, userId=number) for n in ids]
+        return write_tables(
+            tmp_path / folder,
+            user_documents=landed([users_body(*users)], first_id=number),
+            cart_responses=landed([carts_body(*carts)], first_id=number),
+            **dict.fromkeys(["bronze_users", "bronze_carts", "bronze_cart_products"], []),
+        )
+
+    job(spark, deliver("first", range(-40, 60), 1), warehouse.root, ids_per_range=10)
+    before = set(warehouse.read(table).inputFiles())
+    merged = job(spark, deliver("second", [7, 1000], 3), warehouse.root, ids_per_range=10)
+    assert len(before) > 5 and len(before - set(warehouse.read(table).inputFiles())) == 2
+    assert merged.where("action != 'kept'").count() == 2
+    rebuilt = job(spark, deliver("first", [7, 1000], 3))
+    assert_same_rows(merged.drop("action"), rebuilt.drop("action"))
+
+
+def test_lines_of_one_month_open_only_that_month_and_the_undated(spark, tmp_path, warehouse):
+    dates = ["01-10-2024 08:00", "01-11-2024 08:00", "02-11-2024 08:00", "NA"]
+    lines = [f"1,A,TRAY,1,{moment},1,1,Norland" for moment in dates]
+    landing = write_tables(tmp_path / "landing", retail_files=landed([csv_body(*lines)]))
+    loaded = load_online_retail(spark, landing, warehouse.root)
+    incoming = loaded.where("day(InvoiceDate) = 2 OR InvoiceDate IS NULL")
+    compared = stored_on_same_days(warehouse.snapshot(), "bronze_online_retail", incoming)
+    opened = {file.split("/")[-2].partition("=")[2] for file in compared.inputFiles()}
+    assert (opened, compared.count()) == ({"2024-11", "undated"}, 2)

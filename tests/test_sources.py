@@ -5,16 +5,20 @@ import random
 import urllib.error
 import urllib.request
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.awkward import LINE, cart, carts_body, csv_body, user, users_body
-from tests.support.tables import assert_same_rows, settings, tuples, write_files
+from tests.support.tables import assert_same_rows, tuples, write_files
 from tillhouse.plans.bronze import load
 from tillhouse.plans.bronze.fetch import cart_requests, land_cart_pages
 from tillhouse.plans.bronze.ingestion import run_bronze_ingestion
+from tillhouse.session import settings
+from tillhouse.sources.feeds import RETAIL
 from tillhouse.sources.http import http_get
 from tillhouse.sources.large_csv import read_in_parts
 
@@ -23,7 +27,7 @@ def test_folders_of_files_are_ingested_by_run(spark, tmp_path):
     sound = {
         "carts/{run}/page one.json": carts_body(cart()),
         "users/{run}/deeper/users.json": users_body(user()),
-        "retail/{run}/a.csv": csv_body(LINE, LINE),
+        "retail/{run}/SALES 1+1%.CSV": csv_body(LINE, LINE),
         "retail/{run}/notes.txt": "not a delivery",
     }
     files = {name.format(run=f"run_id={run}"): sound[name] for name in sound for run in (1, 2)}
@@ -50,24 +54,53 @@ def test_a_user_file_that_is_not_utf8_fails_its_run(spark, tmp_path):
 @pytest.mark.parametrize("lines_per_part", [1, 3])
 def test_parts_hold_every_record_of_a_file_in_order(spark, tmp_path, lines_per_part):
     draw, pieces = random.Random(2), ['"', '""', ",", ',"', "\n", "\n", "\r\n", "a", "é"]
-    texts = {f"{n}.csv": "".join(draw.choices(pieces, k=90)) + "\n" for n in range(30)}
-    texts |= {"empty.csv": "", "tiny.csv": "h\n1", "blank.csv": "\n\r\n\n"}
+    texts = {f"{n}.csv": "".join(draw.choices(pieces, k=90)) for n in range(30)}
+    texts |= {"header.csv": "h\n", "tiny.csv": "h\n1", "blank.csv": "\n\r\n\n"}
+    texts |= {f"marked {name}": f"ï»¿{texts[name]}" for name in ("0.csv", "1.csv", "blank.csv")}
     texts["late.csv"] = "\n\n\n\nh\n1\n2\n3\n4"
     folder = write_files(tmp_path, {name: text.encode("latin-1") for name, text in texts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-        cut = read_in_parts(spark, folder, "*.csv", largest_whole=3, lines_per_part=lines_per_part)
-        parts = tuples(cut.drop("modificationTime"))
+        cut = read_in_parts(spark, folder, "*.csv", F.lit(True), lines_per_part)
+        parts = tuples(cut.select("path", "records_before", "content"))
 
-    found = defaultdict(dict)
-    for path, content in parts:
-        name, _, number = Path(path).name.partition("#")
-        found[name][int(number or 1)] = plain.split_csv(content.decode("latin-1"))
+    found = defaultdict(list)
     assert len(parts) > 3 * len(texts)
+    for path, records_before, content in sorted(parts):
+        records, so_far = plain.split_csv(content.decode("latin-1")), found[Path(path).name]
+        assert records_before == len(so_far[1:]) and so_far[:1] in ([], records[:1])
+        so_far += records[1:] if so_far else records
+    assert found.keys() == texts.keys()
     for name, text in texts.items():
-        whole = plain.split_csv(text)
-        in_order = [records for _, records in sorted(found[name].items())]
-        assert in_order and all(records[:1] == whole[:1] for records in in_order)
-        assert [record for records in in_order for record in records[1:]] == whole[1:]
+        # Of a record that never ends, only the start is gathered.
+        ended, whole = (
+            [unclosed or fields for fields, unclosed in records]
+            for records in (found[name], plain.split_csv(text))
+        )
+        assert ended == whole
+
+
+def test_files_read_whole_and_in_parts_load_alike(spark, tmp_path, warehouse):
+    lines = [LINE.replace("TRAY", f'"TRAY\n{number}"') for number in range(200)]
+    faulty = [*lines[:29], "1,2", *lines[30:184], "3", *lines[185:]]
+    files = {
+        "run_id=1/a sound+one.csv": csv_body(*lines),
+        "run_id=2/faults.csv": csv_body(*faulty),
+        "run_id=3/marked.csv": "\ufeff".encode() + csv_body(*lines),
+        "run_id=4/unclosed.csv": csv_body(*[LINE] * 20, '"stray', *[LINE] * 500),
+        "run_id=5/empty.csv": b"",
+    }
+    folder = write_files(tmp_path / "inbox" / "retail", files)
+    in_parts = replace(RETAIL, largest_whole=100, lines_per_part=7)
+    parts = in_parts.read_files(spark, folder)
+    assert parts.agg(F.max(F.length("body"))).first()[0] < 12 * len(LINE)
+    whole = RETAIL.records(RETAIL.read_files(spark, folder))
+    # An empty file arrives "now", and the first field of the unclosed record runs to a part's end.
+    varying = ["received_at", "content", "InvoiceNo"]
+    assert_same_rows(in_parts.records(parts).drop(*varying), whole.drop(*varying))
+
+    log = load.load_feed(warehouse, str(tmp_path / "inbox"), in_parts).read(load.LOAD_LOG)
+    first_faults = log.select("run_id", "first_fault.record_no")
+    assert_same_rows(first_faults, [(1, None), (2, 30), (3, 0), (4, 21), (5, 0)])
 
 
 def test_each_address_is_asked_once_and_judged_alone(spark, tmp_path, warehouse):
@@ -110,3 +143,9 @@ def test_an_error_status_is_an_answer(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert http_get("https://shop.example/carts") == (404, b"gone")
+
+
+def test_an_address_cannot_name_a_local_file(tmp_path):
+    write_files(tmp_path, {"private.json": "{}"})
+    with pytest.raises(ValueError, match="Not an HTTP"):
+        http_get((tmp_path / "private.json").as_uri())

@@ -2,9 +2,11 @@
 
 import os
 import random
+import shutil
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain
-from tests.support.awkward import LINE, csv_body, landed
+from tests.support.awkward import LINE, csv_body, landed, user, users_body
 from tests.support.tables import (
     assert_same_rows,
     duck,
@@ -24,6 +26,8 @@ from tests.support.tables import (
 )
 from tillhouse.plans.bronze.history import adopt_history
 from tillhouse.plans.bronze.load import load_online_retail
+from tillhouse.plans.bronze.maintenance import BY_MONTH, compact_online_retail
+from tillhouse.sources import feeds
 from tillhouse.sources.feeds import RETAIL
 from tillhouse.storage import files
 from tillhouse.streaming import cart_join, deliveries, sales
@@ -177,3 +181,64 @@ def test_a_stream_that_lost_its_checkpoint_does_not_skip_input(spark, awkward_di
         commit.marks[f"{sales.LIVE_LINES}.increment"] = 5
     with pytest.raises(StreamingQueryException, match="behind its tables"):
         sales.stream_distinct_retail_lines(spark, awkward_dir, warehouse.root)
+
+
+def test_a_checkpoint_lost_after_the_first_increment_is_noticed(spark, tmp_path, warehouse):
+    arriving = write_tables(tmp_path / "arriving", bronze_online_retail=[{"country": "A"}])
+    sales.stream_distinct_retail_lines(spark, arriving, warehouse.root)
+    restored = tmp_path / "restored"
+    shutil.copytree(warehouse.root, restored, ignore=shutil.ignore_patterns("_streams"))
+    write_tables(arriving, bronze_online_retail=[{"country": "B"}])
+    with pytest.raises(StreamingQueryException, match="lost checkpoint"):
+        sales.stream_distinct_retail_lines(spark, arriving, str(restored))
+
+
+def test_empty_files_are_set_aside_once_and_large_ones_cut(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(feeds, "RETAIL", replace(RETAIL, largest_whole=500, lines_per_part=5))
+    arrivals = [{"large.csv": csv_body(*[LINE] * 30)}, {"void.csv": b""}, {"a.csv": csv_body(LINE)}]
+    for arrival, lines, rejected in zip(arrivals, [30, 30, 31], [0, 1, 1]):
+        write_files(tmp_path / "inbox" / "retail", arrival)
+        loaded = deliveries.stream_retail_files(spark, str(tmp_path / "inbox"), warehouse.root)
+        assert loaded.count() == lines
+        assert warehouse.read("rejected_retail_files").count() == rejected
+
+
+def test_a_small_increment_of_users_rewrites_nothing(spark, tmp_path, warehouse):
+    def stream(ids, number):
+        body = users_body(*(user(id=n, age=number) for n in ids))
+        arriving = write_tables(tmp_path / "arriving", user_documents=landed([body], number))
+        users = deliveries.stream_user_upserts(spark, arriving, warehouse.root)
+        plain.deliveries.cache_clear()
+        assert_same_rows(users, expected_users(arriving))
+        return warehouse.read(deliveries.LIVE_USERS).inputFiles()
+
+    assert stream(range(20), 1) == stream([3, 99], 2) != stream(range(5), 3)
+
+
+def test_only_a_month_whose_visits_change_is_rewritten(spark, tmp_path, warehouse):
+    def files_after(*visits):
+        rows = [{"customerid": customer, "invoicedate": moment} for customer, moment in visits]
+        arriving = write_tables(tmp_path / "arriving", bronze_online_retail=rows)
+        found = sales.stream_customer_visits(spark, arriving, warehouse.root)
+        assert_same_rows(found, expected_rows(sales.stream_customer_visits, arriving))
+        return set(found.inputFiles())
+
+    january, february = datetime(2024, 1, 15), datetime(2024, 2, 15)
+    before = files_after((1, january), (1, february), (2, february))
+    after = files_after((1, january.replace(day=20)), (3, january), (2, february.replace(minute=9)))
+    (rewritten,) = before - after
+    assert "2024-02" in rewritten
+
+
+def test_compaction_serves_readers_and_does_not_disturb_a_stream(spark, tmp_path, warehouse):
+    def rows_after_loading():
+        load_online_retail(spark, landing, warehouse.root)
+        return sales.stream_hourly_revenue(spark, warehouse.root, warehouse.root).first().row_count
+
+    landing = write_tables(tmp_path / "landing", retail_files=landed([csv_body(LINE)]))
+    assert rows_after_loading() == 1
+    compact_online_retail(spark, warehouse.root, warehouse.root)
+    assert rows_after_loading() == 2
+    bronze = warehouse.read("bronze_online_retail")
+    assert sorted(BY_MONTH in file for file in bronze.inputFiles()) == [False, True]
+    assert bronze.where("record_no = 1").count() == 2

@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import get_args
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame
 from tillhouse.jobs import JOBS
 from tillhouse.plans.bronze.export import export_new_batches
 from tillhouse.plans.bronze.ingestion import ingest_sources, ingestion_log, ingestion_report
+from tillhouse.plans.bronze.load import LOAD_LOG
 from tillhouse.session import build_session
+from tillhouse.sources.http import http_get
 from tillhouse.storage.database import connect
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Snapshot, Warehouse
 from tillhouse.streaming.increments import Pace
 
 _SHOWN_ROWS = 20
@@ -46,6 +49,16 @@ def _parser() -> ArgumentParser:
     _add_properties(ingest)
     ingest.set_defaults(command=_ingest)
 
+    export = commands.add_parser("export", help="send a database the batches that it lacks")
+    export.add_argument("--warehouse-dir", required=True, help="where the tables are kept")
+    export.add_argument("--url", required=True, help="JDBC url of the database")
+    _add_properties(export)
+    export.set_defaults(command=_export)
+
+    unlisted = commands.add_parser("unlisted", help="list the folders that no table uses any more")
+    unlisted.add_argument("--warehouse-dir", required=True, help="where the tables are kept")
+    unlisted.set_defaults(command=_list_unlisted)
+
     run = commands.add_parser("run", help="run one job on a data folder")
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for job in chain(*JOBS.values()):
@@ -110,16 +123,34 @@ def _ingest(options: Namespace) -> int:
     """Ends with status 1 unless every source was committed."""
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse_dir)
-    ingestion_id = ingest_sources(
-        warehouse, options.cart_url, options.users, options.retail, options.resume
-    )
-    bronze = warehouse.snapshot()
-    if options.url:
-        export_new_batches(bronze, connect(spark, options.url, options.properties))
+    sources = options.cart_url, options.users, options.retail
+    pass_on = partial(_send, options) if options.url else None
+    ingestion_id = ingest_sources(warehouse, *sources, options.resume, pass_on, http_get)
 
-    report = ingestion_report(bronze, ingestion_id)
-    report.orderBy("run_id", "source", "table_name").show(_SHOWN_ROWS)
-    for run in ingestion_log(bronze, ingestion_id).where("status = 'failed'").take(_SHOWN_ROWS):
-        fault = run.first_fault
+    bronze = warehouse.snapshot()
+    report = ingestion_report(bronze, ingestion_id).orderBy("run_id", "source", "table_name")
+    statuses = set()
+    for run_id, _, table, status, rows in report.toLocalIterator():
+        print(f"run {run_id}: {table} {status}, {rows} rows")
+        statuses.add(status)
+    failed = ingestion_log(bronze, ingestion_id).where("status = 'failed'").orderBy("run_id")
+    for fault in failed.select("first_fault.*").toLocalIterator():
         print(f"{fault.delivery_name}, record {fault.record_no}: {fault.reason}", file=sys.stderr)
-    return 0 if report.where("status != 'committed'").isEmpty() else 1
+    if total := failed.count():
+        print(f"Failed runs: {total}. See {LOAD_LOG} in {warehouse.root}.", file=sys.stderr)
+    return 0 if statuses <= {"committed"} else 1
+
+
+def _send(options: Namespace, bronze: Snapshot) -> None:
+    export_new_batches(bronze, connect(bronze.spark, options.url, options.properties))
+
+
+def _export(options: Namespace) -> int:
+    _send(options, Warehouse(build_session(), options.warehouse_dir).snapshot())
+    return 0
+
+
+def _list_unlisted(options: Namespace) -> int:
+    for folder in Warehouse(build_session(), options.warehouse_dir).unlisted():
+        print(folder)
+    return 0

@@ -27,6 +27,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def count_records(text: Column) -> Column:
+    """The number of records in a file."""
+    return F.regexp_count(text, F.lit(_RECORD))
+
+
 def first_record(text: Column) -> Column:
     """The first record of a file, or null if it has none."""
     return F.regexp_substr(text, F.lit(_RECORD))

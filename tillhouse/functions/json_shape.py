@@ -38,9 +38,10 @@ def faults(value: str, schema: DataType) -> Column:
     return F.expr(_faults(value, schema, "''", 0))
 
 
-def undeclared_keys(value: str, schema: StructType) -> Column:
-    """The distinct paths, as in ``carts[].note``, of keys that a conforming value has to spare."""
-    return F.array_distinct(F.expr(_undeclared_keys(value, schema, "", 0)))
+def undeclared_keys(values: str, schema: StructType, name: str) -> Column:
+    """The paths, as in ``name[].note``, of keys that an array of conforming values has to spare."""
+    each = _undeclared_keys("root", schema, f"{name}[]", 0)
+    return F.expr(f"flatten(transform({values}, root -> {each}))")
 
 
 def _skeleton(schema: DataType) -> str:

@@ -8,6 +8,8 @@ from tillhouse.plans.bronze import (
     maintenance,
     previews,
     quarantine,
+    replay,
+    retention,
 )
 from tillhouse.plans.gold import (
     carts,
@@ -39,8 +41,11 @@ JOBS = {
         quarantine.load_carts_with_quarantine,
         quarantine.load_users_with_quarantine,
         quarantine.load_retail_with_quarantine,
+        replay.replay_quarantine,
         export.export_bronze_to_database,
         export.ingest_to_database,
+        drills.rehearse_database_ingestion,
+        retention.erase_inactive_users,
         maintenance.remove_replayed_batches,
         maintenance.compact_online_retail,
     ),
@@ -96,6 +101,7 @@ JOBS = {
     ),
     "gold": (
         layers.run_files_to_gold,
+        layers.run_documents_to_gold,
         layers.rebuild_sales_marts,
         star.gold_retail_star,
         revenue.gold_revenue_rollup,

@@ -22,4 +22,5 @@ def on_days(moment: str, days: Collection[date | None]) -> Column:
         return undated
     bounded = F.col(moment).between(clock(dates[0]), clock(datetime.combine(dates[-1], time.max)))
     listed = ", ".join(f"DATE '{day}'" for day in dates)
-    return undated | (bounded & F.expr(f"to_date({moment}) IN ({listed})"))
+    # Two conditions, because Parquet takes an OR only if it can take all that is inside it.
+    return (undated | bounded) & (undated | F.expr(f"to_date({moment}) IN ({listed})"))

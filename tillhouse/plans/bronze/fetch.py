@@ -11,6 +11,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.sources.feeds import CARTS
 from tillhouse.sources.folders import DEFAULT_RUN
 from tillhouse.sources.http import Transport, fetch, http_get
+from tillhouse.sources.json_documents import PARSER_LIMIT
 from tillhouse.sources.tables import spread
 from tillhouse.storage.warehouse import Warehouse
 
@@ -39,17 +40,18 @@ def land_cart_pages(
     ask, such as a mirror's. Each answer is stored with its ``outcome`` (``no_answer``,
     ``http_error``, ``not_json`` or ``ok``), its ``body_bytes`` and its ``cart_count``.
 
-    Only ``ok`` bodies land, unchanged. Any other request lands without one, so that the load fails
-    its run and does not commit a run with a page missing.
+    An ``ok`` body lands unchanged, and so does one that is too much for the parser to judge, as
+    ``parser_limit``. Any other request lands without one, so that the load fails its run and does
+    not commit a run with a page missing.
     """
     answers = fetch(spread(requests, CARTS.id_column), address, transport, connections)
     outcome = (
         F.when(F.isnull("http_status"), "no_answer")
-        .when(F.isnull("document"), F.col("rejection"))
+        .when(F.col("rejection") != "no_array", F.col("rejection"))
         .otherwise("ok")
     )
     judged = CARTS.format.documents(answers).withColumns(
-        {"received_at": utc_now(), "body": F.when(outcome == "ok", F.col("body"))}
+        {"received_at": utc_now(), "body": F.when(outcome.isin("ok", PARSER_LIMIT), F.col("body"))}
     )
     pages = judged.select(
         *CARTS.landing_schema.names,

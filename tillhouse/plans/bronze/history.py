@@ -11,17 +11,21 @@ from tillhouse.sources.tables import table_locations
 from tillhouse.storage.warehouse import Warehouse
 
 
-def adopt_history(warehouse: Warehouse, data_dir: str, tables: Sequence[BronzeTable]) -> None:
+def adopt_history(
+    warehouse: Warehouse, data_dir: str, tables: Sequence[BronzeTable], copy: bool = False
+) -> None:
     """Start each table that the warehouse lacks as a shallow copy of the one in ``data_dir``.
 
-    The history is read where it lies and never written to, so its size costs nothing here. New
-    batches are numbered after its newest one.
+    The history is read where it lies and never written to, so its size costs nothing here, unless
+    the warehouse is to have a ``copy`` of its own. New batches are numbered after its newest one.
     """
     with warehouse.commit() as commit:
         lacking = [table for table in tables if table.stored_name not in commit.tables]
         for table in lacking:
             locations = table_locations(warehouse.spark, data_dir, table.stored_name)
             commit.adopt(table.stored_name, stored_schema(table), locations)
+            if copy:
+                commit.replace(table.stored_name, commit.read(table.stored_name))
         if lacking:
             batches = union_all([commit.read(t.stored_name).select("batch_id") for t in lacking])
             newest = batches.agg(F.max("batch_id")).first()[0] or 0

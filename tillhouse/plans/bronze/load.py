@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.dates import utc_now
+from tillhouse.functions.dates import period_label, utc_now
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.session import run_together
 from tillhouse.sources import feeds
@@ -20,7 +20,9 @@ LOAD_LOG = "load_log"
 LAST_BATCH_ID = "last_batch_id"
 
 # Besides its batch, a loaded row records where it came from.
-ORIGIN = schemas.struct(run_id=schemas.LONG, delivery_id=schemas.LONG, record_no=schemas.LONG)
+ORIGIN = schemas.struct(
+    run_id=schemas.LONG, delivery_id=schemas.LONG, record_no=schemas.LONG, received_at=schemas.CLOCK
+)
 _AUDIT_COLUMNS = ["batch_id", "loaded_at", *ORIGIN.names]
 
 
@@ -33,7 +35,8 @@ def append_records(commit: Commit, feed: Feed, records: DataFrame) -> list[DataF
     """Append records that have their batch to all of the feed's tables; return what was added."""
 
     def append(table: BronzeTable) -> DataFrame:
-        return commit.append(table.stored_name, table.extract(records, _AUDIT_COLUMNS))
+        month = period_label(table.monthly_by) if table.monthly_by else None
+        return commit.append(table.stored_name, table.extract(records, _AUDIT_COLUMNS), month)
 
     return run_together(commit.spark, append, feed.tables)
 
@@ -99,7 +102,7 @@ def _log_runs(commit: Commit, feed: Feed, ingestion_id: str, runs: DataFrame) ->
 def load_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> Snapshot:
     """Load one feed on its own, publish its tables together, and return the warehouse after."""
     with warehouse.commit() as commit:
-        records = stage(feed, feed.read(warehouse.spark, data_dir, in_parts=True))
+        records = stage(feed, feed.read(warehouse.spark, data_dir))
         load_runs(commit, feed, records, ingestion_id=uuid.uuid4().hex)
     return warehouse.snapshot()
 

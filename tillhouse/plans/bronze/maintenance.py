@@ -129,20 +129,25 @@ def compact_online_retail(
     """Rewrite the invoice history into one folder per invoice month, and describe each folder.
 
     A month gets as many files of about ``target_file_bytes`` as it needs, each written by a task of
-    its own. The copy is published only if every month has the rows of the original.
+    its own. The copy is published only if every month has the rows of the original. If the
+    history is the warehouse's own, its readers are served from the copy from then on.
     """
-    history = read_table(spark, data_dir, _HISTORY)
-    locations = table_locations(spark, data_dir, _HISTORY)
-    size = sum(files.size_in_bytes(spark, path) for path in locations)
-    months = _monthly_fingerprints(history)
-    all_rows = sum(rows for rows, _ in months.values())
-    file_counts = {
-        month: math.ceil(rows / all_rows * size / target_file_bytes)
-        for month, (rows, _) in months.items()
-    }
-    with Warehouse(spark, warehouse_dir).commit() as commit:
+    warehouse = Warehouse(spark, warehouse_dir)
+    is_own = files.absolute(spark, data_dir) == files.absolute(spark, warehouse.root)
+    with warehouse.commit() as commit:
+        history = commit.read(_HISTORY) if is_own else read_table(spark, data_dir, _HISTORY)
+        locations = table_locations(spark, data_dir, _HISTORY)
+        size = sum(files.size_in_bytes(spark, path) for path in locations)
+        months = _monthly_fingerprints(history)
+        all_rows = sum(rows for rows, _ in months.values())
+        file_counts = {
+            month: math.ceil(rows / all_rows * size / target_file_bytes)
+            for month, (rows, _) in months.items()
+        }
         dealt = _one_task_per_file(history, file_counts)
         stored = commit.replace(BY_MONTH, dealt, period_label("invoicedate"), arranged=True)
         if _monthly_fingerprints(stored) != months:
             raise PublishCheckFailed("the compacted rows differ from the invoice history")
+        if is_own:
+            commit.serve_from(_HISTORY, BY_MONTH)
     return _describe_months(stored)

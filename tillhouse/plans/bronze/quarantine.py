@@ -11,9 +11,19 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Warehouse
 
 
+def quarantine_table(feed: Feed) -> str:
+    """The table of a feed's records that were kept out one by one."""
+    return f"quarantine_{feed.name}"
+
+
 def set_aside(commit: Commit, table: str, records: DataFrame) -> DataFrame:
-    """Append what is not sound to a quarantine table; ``record_no`` 0 is a whole delivery."""
-    faulty = records.where("NOT sound").select(*DELIVERY_COLUMNS, "record_no", "reason", "content")
+    """Append what is not sound to a quarantine table; ``record_no`` 0 is a whole delivery.
+
+    An entry is open until a replay notes the ``correction_id`` that resolved it.
+    """
+    faulty = records.where("NOT sound").selectExpr(
+        *DELIVERY_COLUMNS, "record_no", "reason", "content", "bigint(NULL) AS correction_id"
+    )
     return commit.append(table, faulty.hint("rebalance"))
 
 
@@ -38,7 +48,7 @@ def load_sound_records(
     """
     with warehouse.commit() as commit:
         records = materialize(feed.records(deliveries))
-        quarantined = set_aside(commit, f"quarantine_{feed.name}", records)
+        quarantined = set_aside(commit, quarantine_table(feed), records)
         sound = as_one_batch(commit, records.where("sound AND record_no > 0"))
         return quarantined, *append_records(commit, feed, sound)
 

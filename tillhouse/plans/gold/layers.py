@@ -1,18 +1,31 @@
 """Jobs that run several layers, each from the stored tables of the one below."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.money import cents, sum_or_zero
 from tillhouse.operators.keyed import union_all
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.plans.bronze.history import adopt_history
+from tillhouse.plans.bronze.ingestion import deliveries_in, ingest
 from tillhouse.plans.bronze.load import load_feed
 from tillhouse.plans.gold import customers, invoices, products, revenue
 from tillhouse.plans.gold.star import STAR_TABLES, write_star
-from tillhouse.plans.silver.lines import SILVER_LINES, write_lines
+from tillhouse.plans.silver import latest
+from tillhouse.plans.silver.lines import (
+    DISTINCT_LINES,
+    SILVER_LINES,
+    append_unseen_lines,
+    write_lines,
+)
 from tillhouse.session import run_together
-from tillhouse.sources.feeds import RETAIL
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.sources.feeds import CARTS, RETAIL, USERS
+from tillhouse.storage.warehouse import Snapshot, Warehouse
 
 MONTHLY_REVENUE = "gold_monthly_revenue"
+# The same figures, kept up to date by adding each delivery's new lines.
+RUNNING_REVENUE = "gold_running_monthly_revenue"
+PRODUCT_DEMAND = "gold_product_demand"
 
 # The gold tables that are a function of the silver lines alone.
 SALES_MARTS = {
@@ -32,15 +45,56 @@ def run_files_to_gold(
 ) -> DataFrame:
     """Carry invoice files through bronze and silver to monthly revenue by country.
 
-    Each layer is a commit of its own, so one that fails leaves its previous table readable. Silver
-    removes repeats, so running this again changes neither silver nor gold.
+    Each layer is a commit of its own, so one that fails leaves its previous table readable and
+    catches up the next time. A layer reads only what the one below has gained. Silver removes
+    repeats, so running this again changes neither silver nor gold.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt_history(warehouse, data_dir, RETAIL.tables)
     load_feed(warehouse, data_dir, RETAIL)
     with warehouse.commit() as commit:
-        silver = write_lines(commit, warehouse.root, count_copies=False)
-    return warehouse.replace(MONTHLY_REVENUE, revenue.monthly_revenue(silver))
+        append_unseen_lines(commit)
+    with warehouse.commit() as commit:
+        gained = revenue.monthly_revenue(commit.follow(DISTINCT_LINES, RUNNING_REVENUE))
+        both = commit.read(RUNNING_REVENUE, if_absent=gained.schema).unionByName(gained)
+        keys = ["invoice_month", "country"]
+        sums = [F.sum(name).alias(name) for name in gained.drop(*keys).columns]
+        return commit.replace(RUNNING_REVENUE, both.groupBy(*keys).agg(*sums))
+
+
+def _product_demand(silver: Snapshot) -> DataFrame:
+    """Carts, owners, units and discounted amount per product and country of the cart's owner."""
+    carts = silver.read(latest.LATEST_CARTS).selectExpr("id AS cart_id", "userid")
+    homes = silver.read(latest.LATEST_ADDRESSES).selectExpr("user_id AS userid", "country")
+    owners = lookup_join(carts, homes, ["userid"], "left")
+    per_cart = (
+        lookup_join(silver.read(latest.LATEST_CART_LINES), owners, ["cart_id"])
+        .groupBy("country", "product_id", "userid", "cart_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(cents("discountedtotal")).alias("amount"))
+    )
+    return per_cart.groupBy("country", "product_id").agg(
+        F.count("*").alias("cart_count"),
+        F.count_distinct("userid").alias("user_count"),
+        sum_or_zero("units").alias("units"),
+        sum_or_zero("amount").alias("discounted_amount"),
+    )
+
+
+def run_documents_to_gold(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Carry carts and users through bronze and silver to product demand by the owner's country.
+
+    Each layer is a commit of its own, so one that fails leaves its previous tables readable. Silver
+    keeps the last delivered version of everything, so running this again changes no figure.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    adopt_history(warehouse, data_dir, (*CARTS.tables, *USERS.tables))
+    ingest(warehouse, deliveries_in(spark, data_dir), order=(CARTS, USERS))
+    with warehouse.commit() as commit:
+        latest.update_latest(commit)
+    with warehouse.commit() as commit:
+        return commit.replace(PRODUCT_DEMAND, _product_demand(commit))
 
 
 def rebuild_sales_marts(

@@ -11,7 +11,7 @@ from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
 
 DAILY_REVENUE = "gold_daily_revenue"
-_LOADED_THROUGH = "gold_daily_revenue.loaded_through"
+_SEEN_THROUGH = "gold_daily_revenue.seen_through"
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
@@ -60,14 +60,18 @@ def gold_revenue_rollup(
 def update_daily_revenue(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Bring the daily table up to date with ``bronze`` and return it.
 
-    The table is published with the latest load time that it has seen. Only the invoice days of
-    rows loaded after that are computed again, and without such rows nothing is written.
+    The table is published with the newest batch and the latest load time that it has seen. Only the
+    invoice days of rows beyond either are computed again, and without such rows nothing is written.
     """
     with warehouse.commit() as commit:
-        seen = commit.marks.get(_LOADED_THROUGH)
-        fresh = bronze.where(F.col("loaded_at") > clock(seen)) if seen else bronze
+        fresh, seen = bronze, commit.marks.get(_SEEN_THROUGH)
+        if seen:
+            batch_id, loaded_at = seen
+            is_later = F.col("loaded_at") > clock(loaded_at)
+            fresh = bronze.where((F.col("batch_id") > batch_id) | is_later)
+        days = fresh.groupBy(F.to_date("invoicedate")).agg(F.max("batch_id"), F.max("loaded_at"))
         # One row per invoice day, so the calendar bounds what is collected.
-        touched = dict(fresh.groupBy(F.to_date("invoicedate")).agg(F.max("loaded_at")).collect())
+        touched = {day: (batch_id, str(loaded_at)) for day, batch_id, loaded_at in days.collect()}
         recomputed = (
             distinct_lines(bronze.where(on_days("invoicedate", touched.keys() - {None})))
             .where(REVENUE)
@@ -77,7 +81,8 @@ def update_daily_revenue(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
         stored = commit.read(DAILY_REVENUE, if_absent=recomputed.schema)
         if not touched:
             return stored
-        commit.marks[_LOADED_THROUGH] = str(max(touched.values()))
+        reached = [*touched.values(), seen] if seen else touched.values()
+        commit.marks[_SEEN_THROUGH] = [max(values) for values in zip(*reached)]
         untouched = stored.join(recomputed, "invoice_day", "left_anti")
         return commit.replace(DAILY_REVENUE, untouched.unionByName(recomputed))
 

@@ -33,7 +33,7 @@ def find_unloaded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _paging_figure(key: str) -> Column:
     """A top-level value of the document if it is an integer, else null."""
-    value = F.variant_get("document", f"$.{key}", "variant")
+    value = CARTS.format.member(key)
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long")).alias(key)
 
 
@@ -83,7 +83,7 @@ def find_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     Bodies are compared by length and SHA-256 where they are read, so they are never shuffled.
     """
     digests = [
-        feed.read(spark, data_dir).select(
+        feed.read(spark, data_dir, whole=True).select(
             F.lit(feed.name).alias("source"),
             F.unhex(F.sha2("body", 256)).alias("digest"),
             F.octet_length("body").cast("long").alias("body_bytes"),

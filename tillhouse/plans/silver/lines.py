@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import label_of, period_label
 from tillhouse.functions.money import line_amount
+from tillhouse.operators.keyed import unseen_rows
+from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.sources.tables import published_state, read_table
-from tillhouse.storage.warehouse import Commit, Warehouse
+from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
 SILVER_LINES = "silver_retail_lines"
+# The same lines without ``copies``, which only a rebuild could keep right. It grows by appends.
+DISTINCT_LINES = "silver_distinct_lines"
 _BUILT_FROM = "silver_retail_lines.built_from"
 _HISTORY = "bronze_online_retail"
 
@@ -18,45 +23,66 @@ RETURN = "quantity < 0 AND unitprice > 0"
 REVENUE = "invoicedate IS NOT NULL AND unitprice > 0"
 
 
+def _valued(lines: DataFrame, *figures: str) -> DataFrame:
+    line_type = (
+        F.when(F.expr(PURCHASE), "purchase").when(F.expr(RETURN), "return").otherwise("adjustment")
+    )
+    return lines.select(
+        *RETAIL_COLUMNS, line_amount().alias("amount"), line_type.alias("line_type"), *figures
+    )
+
+
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """Each line once, with its ``amount``, ``line_type``, ``copies`` and ``first_batch_id``.
 
     Filters on the loaded columns still reach the scan, and unused figures are never computed.
     """
-    line_type = (
-        F.when(F.expr(PURCHASE), "purchase").when(F.expr(RETURN), "return").otherwise("adjustment")
-    )
     # Spark groups nearly distinct rows faster by one struct than by its eight columns.
     lines = rows.groupBy(F.struct(*RETAIL_COLUMNS).alias("line")).agg(
         F.count("*").alias("copies"), F.min("batch_id").alias("first_batch_id")
     )
-    return lines.select("*", "line.*").select(
-        *RETAIL_COLUMNS,
-        line_amount().alias("amount"),
-        line_type.alias("line_type"),
-        "copies",
-        "first_batch_id",
-    )
+    return _valued(lines.select("*", "line.*"), "copies", "first_batch_id")
+
+
+def stored_on_same_days(
+    snapshot: Snapshot, table: str, rows: DataFrame, period: str = "month"
+) -> DataFrame:
+    """A table's lines of the invoice days that ``rows`` have. Only their folders are opened."""
+    if table not in snapshot.tables:
+        return rows.limit(0)
+    days = days_of(rows, "invoicedate")
+    stored = snapshot.read(table, {label_of(day, period) for day in days})
+    return stored.where(on_days("invoicedate", days))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines of the bronze invoice table.
 
-    Removing repeats shuffles the whole history. In a warehouse whose silver table is up to date
-    with its bronze, that table is read instead.
+    Removing repeats shuffles the whole history. In a warehouse with a silver table that is up to
+    date with its bronze, that table is read instead.
     """
     published = Warehouse(spark, data_dir).snapshot()
     built_from = published.marks.get(_BUILT_FROM)
     if built_from and built_from == published_state(spark, data_dir, _HISTORY):
         return published.read(SILVER_LINES)
+    if published.is_current(DISTINCT_LINES, _HISTORY):
+        return published.read(DISTINCT_LINES)
     return distinct_lines(read_table(spark, data_dir, _HISTORY))
 
 
-def write_lines(commit: Commit, data_dir: str, count_copies: bool = True) -> DataFrame:
+def write_lines(commit: Commit, data_dir: str) -> DataFrame:
     """Replace the silver line table, noting the bronze that it was built from; return its rows."""
     commit.marks[_BUILT_FROM] = published_state(commit.spark, data_dir, _HISTORY)
     lines = distinct_lines(read_table(commit.spark, data_dir, _HISTORY))
-    return commit.replace(SILVER_LINES, lines if count_copies else lines.drop("copies"))
+    return commit.replace(SILVER_LINES, lines)
+
+
+def append_unseen_lines(commit: Commit) -> None:
+    """Add the lines that are new in the warehouse's bronze to the distinct lines, by month."""
+    new = commit.follow(_HISTORY, DISTINCT_LINES)
+    stored = stored_on_same_days(commit, DISTINCT_LINES, new)
+    unseen = unseen_rows(new, stored, RETAIL_COLUMNS, first_batch_id=F.min("batch_id"))
+    commit.append(DISTINCT_LINES, _valued(unseen, "first_batch_id"), period_label("invoicedate"))
 
 
 def silver_retail_lines(

@@ -1,24 +1,26 @@
 """Merging new deliveries into stored tables, so that loading them twice does no harm.
 
 Each delivery is judged alone, and one with any fault is set aside. A target that the warehouse does
-not have yet is first built from the bronze history.
+not have yet is first built from the bronze history. Users and carts are stored by ranges of ids and
+invoice lines by month, and a merge opens only the folders that its deliveries touch.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import greatest_row, unseen_rows
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.plans.bronze.history import adopt_history
 from tillhouse.plans.bronze.load import ORIGIN, append_records, as_one_batch
 from tillhouse.plans.bronze.quarantine import accept_deliveries
-from tillhouse.plans.silver.current import current_rows, write_current_carts
+from tillhouse.plans.silver.current import current_rows, lines_of
+from tillhouse.plans.silver.lines import stored_on_same_days
 from tillhouse.schemas import CART_COLUMNS, RETAIL_COLUMNS, USER_COLUMNS
 from tillhouse.sources import feeds
 from tillhouse.sources.feeds import ARRIVAL_ORDER
 from tillhouse.sources.tables import read_table
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.id_ranges import IDS_PER_RANGE, TouchedRanges
+from tillhouse.storage.warehouse import Commit, Warehouse
 
 CURRENT_USERS = "current_users"
 CURRENT_CARTS = "current_carts"
@@ -31,8 +33,24 @@ def _last_delivered(records: DataFrame, values: list[str]) -> DataFrame:
     return greatest_row(identified, ["id"], [*ARRIVAL_ORDER, *values]).drop(*ARRIVAL_ORDER)
 
 
+def _changed_by(commit: Commit, action: Column) -> Column:
+    """The stored column that says what the merge in this commit did to a row."""
+    version = F.lit(commit.version).cast("long")
+    return F.struct(version.alias("version"), action.alias("action")).alias("last_merge")
+
+
+def _with_action(commit: Commit, table: str) -> DataFrame:
+    """A whole table with what the merge in this commit did to each row."""
+    is_recent = F.col("last_merge.version") == commit.version
+    action = F.when(is_recent, F.col("last_merge.action")).otherwise("kept")
+    return commit.read(table).withColumn("action", action).drop("last_merge")
+
+
 def merge_user_documents(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Upsert the last delivered profile of each user into the current user table.
 
@@ -40,9 +58,13 @@ def merge_user_documents(
     user who was not delivered, ``kept``.
     """
     warehouse, profile = Warehouse(spark, warehouse_dir), USER_COLUMNS[1:]
-    if CURRENT_USERS not in warehouse.snapshot().tables:
-        history = read_table(spark, data_dir, "bronze_users")
-        warehouse.replace(CURRENT_USERS, current_rows(history, USER_COLUMNS).drop("batch_id"))
+    with warehouse.commit() as commit:
+        if CURRENT_USERS not in commit.tables:
+            history = read_table(spark, data_dir, "bronze_users")
+            ranges = TouchedRanges(commit, CURRENT_USERS, history, "id", ids_per_range)
+            users = current_rows(history, USER_COLUMNS).drop("batch_id")
+            users = users.select("*", _changed_by(commit, F.lit("kept")))
+            ranges.replace(CURRENT_USERS, users, "id")
 
     old, new = F.col("old"), F.col("new")
     action = (
@@ -53,14 +75,20 @@ def merge_user_documents(
     )
     with warehouse.commit() as commit:
         records = accept_deliveries(commit, feeds.USERS, feeds.USERS.read(spark, data_dir))
-        stored = commit.read(CURRENT_USERS).select("id", F.struct(*profile).alias("old"))
+        ranges = TouchedRanges(commit, CURRENT_USERS, records, "id", ids_per_range)
+        stored = ranges.read(CURRENT_USERS).select("id", F.struct(*profile).alias("old"))
         incoming = _last_delivered(records, profile).select("id", F.struct(*profile).alias("new"))
         merged = stored.join(incoming, "id", "full").withColumn("user", F.coalesce(new, old))
-        return commit.replace(CURRENT_USERS, merged.select("id", "user.*", action.alias("action")))
+        users = merged.select("id", "user.*", _changed_by(commit, action))
+        ranges.replace(CURRENT_USERS, users, "id")
+    return _with_action(commit, CURRENT_USERS)
 
 
 def merge_cart_responses(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Upsert the last fetched version of each cart, replacing its header and all of its lines.
 
@@ -70,23 +98,32 @@ def merge_cart_responses(
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.commit() as commit:
         if CURRENT_CARTS not in commit.tables:
-            write_current_carts(commit, data_dir, CURRENT_CARTS, CURRENT_CART_LINES)
+            history = read_table(spark, data_dir, "bronze_carts")
+            ranges = TouchedRanges(commit, CURRENT_CARTS, history, "id", ids_per_range)
+            carts = current_rows(history, CART_COLUMNS)
+            carts = carts.select("*", _changed_by(commit, F.lit("kept")))
+            headers = ranges.replace(CURRENT_CARTS, carts, "id")
+            lines = lines_of(headers, read_table(spark, data_dir, "bronze_cart_products"))
+            ranges.replace(CURRENT_CART_LINES, lines, "cart_id")
 
     header = F.struct("batch_id", *CART_COLUMNS[1:])
     action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
     with warehouse.commit() as commit:
         records = accept_deliveries(commit, feeds.CARTS, feeds.CARTS.read(spark, data_dir))
+        ranges = TouchedRanges(commit, CURRENT_CARTS, records, "id", ids_per_range)
         incoming = as_one_batch(commit, _last_delivered(records, [*CART_COLUMNS[1:], "products"]))
-        stored = commit.read(CURRENT_CARTS).select("id", header.alias("old"))
+        stored = ranges.read(CURRENT_CARTS).select("id", header.alias("old"))
         merged = stored.join(incoming.select("id", header.alias("new")), "id", "full")
-        merged = merged.withColumns({"header": F.coalesce("new", "old"), "action": action})
-        headers = commit.replace(CURRENT_CARTS, merged.select("id", "header.*", "action"))
+        merged = merged.withColumn("header", F.coalesce("new", "old"))
+        carts = merged.select("id", "header.*", _changed_by(commit, action))
+        written = ranges.replace(CURRENT_CARTS, carts, "id")
 
-        replaced = headers.where("action = 'replaced'").select(F.col("id").alias("cart_id"))
-        kept = lookup_join(commit.read(CURRENT_CART_LINES), replaced, ["cart_id"], "left_anti")
+        replaced = written.where("last_merge.action = 'replaced'").selectExpr("id AS cart_id")
+        kept = lookup_join(ranges.read(CURRENT_CART_LINES), replaced, ["cart_id"], "left_anti")
         delivered = feeds.CART_PRODUCTS_TABLE.extract(incoming, ["batch_id"]).distinct()
-        lines = commit.replace(CURRENT_CART_LINES, kept.unionByName(delivered))
+        ranges.replace(CURRENT_CART_LINES, kept.unionByName(delivered), "cart_id")
 
+    headers, lines = _with_action(commit, CURRENT_CARTS), commit.read(CURRENT_CART_LINES)
     figures = lines.groupBy("cart_id").agg(
         F.count("*").alias("line_count"), F.sum("quantity").alias("line_quantity")
     )
@@ -112,8 +149,7 @@ def merge_retail_files(
     with warehouse.commit() as commit:
         records = accept_deliveries(commit, feeds.RETAIL, feeds.RETAIL.read(spark, data_dir))
         incoming = feeds.RETAIL_TABLE.extract(records, ORIGIN.names)
-        history = commit.read(feeds.RETAIL_TABLE.stored_name)
-        same_days = history.where(on_days("invoicedate", days_of(records, "invoicedate")))
+        same_days = stored_on_same_days(commit, feeds.RETAIL_TABLE.stored_name, incoming)
         new = unseen_rows(incoming, same_days, RETAIL_COLUMNS, **origin)
         (inserted,) = append_records(commit, feeds.RETAIL, as_one_batch(commit, new))
     return inserted.select(*RETAIL_COLUMNS, F.col("delivery_id").alias("file_id"))

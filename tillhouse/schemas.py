@@ -137,6 +137,19 @@ TABLES = {
     "retail_files": struct(
         file_id=LONG, run_id=LONG, received_at=CLOCK, file_name=TEXT, body=BinaryType()
     ),
+    "corrected_cart_responses": struct(
+        correction_id=LONG,
+        response_id=LONG,
+        received_at=CLOCK,
+        http_status=IntegerType(),
+        body=TEXT,
+    ),
+    "corrected_user_documents": struct(
+        correction_id=LONG, document_id=LONG, received_at=CLOCK, body=TEXT
+    ),
+    "corrected_retail_files": struct(
+        correction_id=LONG, file_id=LONG, received_at=CLOCK, body=BinaryType()
+    ),
     "bronze_carts": _bronze(CART_FIELDS),
     "bronze_cart_products": _bronze(CART_PRODUCT_FIELDS),
     "bronze_users": _bronze(USER_FIELDS),

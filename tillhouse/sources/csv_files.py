@@ -13,6 +13,7 @@ from tillhouse.functions import convert
 from tillhouse.functions.csv_text import has_unclosed_quote, split_fields, split_records
 from tillhouse.operators.nested import evaluate_once, number_records
 from tillhouse.schemas import CLOCK, DOUBLE, LONG, TEXT
+from tillhouse.sources.folders import RECORDS_BEFORE
 
 # How text becomes each declared type, and the fault of text that cannot.
 _CONVERSIONS = {
@@ -31,11 +32,16 @@ def _fault(column_name: str, fault: str, raw_value: str = "NULL") -> str:
     return f"struct({details})"
 
 
+def _records_before(files: DataFrame) -> Column:
+    return F.coalesce(RECORDS_BEFORE, F.lit(0)) if RECORDS_BEFORE in files.columns else F.lit(0)
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """A CSV format, read from a binary ``body`` column.
 
-    ``columns`` are found by exact header name, in any order. ``required`` ones need a value.
+    ``columns`` are found by exact header name, in any order. ``required`` ones need a value. A row
+    with ``records_before`` is a part of a file, whose records are numbered as in the whole.
     """
 
     columns: StructType
@@ -59,6 +65,7 @@ class CsvLayout:
             "width": F.size("header"),
             "places": F.expr(f"array({places})"),
             "last_no": F.size("records"),
+            "skipped": _records_before(files),
         }
         rows = number_records(evaluate_once(files, **layout), F.col("records"), [*keep, *layout])
 
@@ -71,7 +78,8 @@ class CsvLayout:
             for index, name in enumerate(self.columns.names)
         )
         rows = evaluate_once(rows.withColumn("fields", split_fields(record)), ragged=ragged)
-        return rows.withColumn("raw", F.expr(f"struct({raw})"))
+        numbered = F.col("skipped") + F.col("record_no")
+        return rows.withColumns({"record_no": numbered, "raw": F.expr(f"struct({raw})")})
 
     def records(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """Judged and typed records, in the form that ``Feed.records`` describes."""
@@ -126,9 +134,13 @@ class CsvLayout:
         return evaluate_once(typed, sound=~any_fault.eqNullSafe(True)).withColumn("faults", faults)
 
     def _screened(self, files: DataFrame) -> DataFrame:
-        """Reject files with ``absent`` columns: they get a ``rejected_body`` and no records."""
+        """Reject files with ``absent`` columns: they get a ``rejected_body`` and no records.
+
+        The first part of a rejected file stands for all of it.
+        """
         rejected = F.expr(_REJECTED)
         named = evaluate_once(files, absent=F.array_except(F.lit(self.columns.names), "header"))
+        named = named.where((_records_before(files) == 0) | ~rejected)
         return evaluate_once(
             named.withColumn("records", F.when(~rejected, F.col("records"))),
             rejected_body=F.when(rejected, F.decode("body", self.encoding)),

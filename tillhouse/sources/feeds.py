@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +11,7 @@ from tillhouse import schemas
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.nested import explode_child, flatten
 from tillhouse.sources.csv_files import CsvLayout
-from tillhouse.sources.folders import as_deliveries, read_whole
+from tillhouse.sources.folders import RECORDS_BEFORE, as_deliveries, empty_files, list_files
 from tillhouse.sources.json_documents import JsonEnvelope
 from tillhouse.sources.large_csv import read_in_parts
 from tillhouse.sources.tables import read_table, spread
@@ -28,12 +28,14 @@ class BronzeTable:
 
     Each of ``fields`` is taken from the record's value of the same name, unless ``paths`` says
     where else it lies. With ``per_element`` the table has a row for each element of that array.
+    With ``monthly_by`` it is stored in one folder per month of that time, and one for null.
     """
 
     name: str
     fields: StructType
     paths: Mapping[str, str] = field(default_factory=dict)
     per_element: str | None = None
+    monthly_by: str | None = None
 
     @property
     def stored_name(self) -> str:
@@ -53,40 +55,64 @@ class BronzeTable:
 
 @dataclass(frozen=True)
 class Feed:
-    """A source system: its landing table, its files, their format and its bronze tables."""
+    """A source system: its landing table, its files, their format and its bronze tables.
+
+    A file above ``largest_whole`` bytes is decoded in parallel, in parts of ``lines_per_part``
+    lines. Only CSV can be cut like that.
+    """
 
     name: str
     landing_table: str
     id_column: str
     name_column: str
-    file_pattern: str
+    file_suffix: str
     format: JsonEnvelope | CsvLayout
     tables: tuple[BronzeTable, ...]
+    largest_whole: int | None = None
+    lines_per_part: int = 20_000
+
+    @property
+    def file_pattern(self) -> str:
+        """A glob pattern for the feed's files, whatever the case of their suffix."""
+        return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in self.file_suffix)
 
     @property
     def landing_schema(self) -> StructType:
         """The schema of the feed's deliveries."""
         return schemas.TABLES[self.landing_table]
 
-    def read_files(self, spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+    def is_large(self) -> Column:
+        """Whether a listed file, given its ``length``, is read in parts."""
+        return F.lit(False) if self.largest_whole is None else F.col("length") > self.largest_whole
+
+    def read_parts(self, spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+        """The parts of the ``wanted`` files at ``path``; see ``read_in_parts``."""
+        return read_in_parts(spark, path, self.file_pattern, wanted, self.lines_per_part)
+
+    def read_files(self, spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
         """The deliveries in a file or a folder of files.
 
-        With ``in_parts``, a long CSV file becomes several deliveries of its run, which are decoded
-        in parallel. A JSON document cannot be cut.
+        Unless it is wanted ``whole``, a large file gives several rows, all with the file's id.
         """
-        read = read_in_parts if in_parts and isinstance(self.format, CsvLayout) else read_whole
-        return as_deliveries(read(spark, path, self.file_pattern), self.landing_schema)
-
-    def read(self, spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
+        listed = list_files(spark, path, self.file_pattern)
+        is_cut = F.lit(False) if whole else self.is_large()
+        found = listed.where(~is_cut).drop("length").unionByName(empty_files(listed))
+        if not listed.where(is_cut).isEmpty():
+            parts = self.read_parts(spark, path, is_cut)
+            found = found.unionByName(parts, allowMissingColumns=True)
+        return as_deliveries(found, self.landing_schema)
+
+    def read(self, spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
         """The deliveries: the files in a folder named after the feed, else the landing table."""
         folder = f"{data_dir}/{self.name}"
         if files.exists(spark, folder):
-            return self.read_files(spark, folder, in_parts)
+            return self.read_files(spark, folder, whole)
         return read_table(spark, data_dir, self.landing_table)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries spread over the cores, with ``delivery_id`` and ``delivery_name``."""
-        return spread(deliveries, self.id_column).selectExpr(
+        part = {RECORDS_BEFORE}.intersection(deliveries.columns)
+        return spread(deliveries, self.id_column, *part).selectExpr(
             "*", f"{self.id_column} AS delivery_id", f"{self.name_column} AS delivery_name"
         )
 
@@ -132,14 +158,14 @@ USER_ADDRESS_TABLE = BronzeTable(
         "longitude": "address.coordinates.lng",
     },
 )
-RETAIL_TABLE = BronzeTable("online_retail", schemas.RETAIL_FIELDS)
+RETAIL_TABLE = BronzeTable("online_retail", schemas.RETAIL_FIELDS, monthly_by="invoicedate")
 
 CARTS = Feed(
     name="carts",
     landing_table="cart_responses",
     id_column="response_id",
     name_column="url",
-    file_pattern="*.json",
+    file_suffix="json",
     format=JsonEnvelope("carts", schemas.CART_RECORD),
     tables=(CARTS_TABLE, CART_PRODUCTS_TABLE),
 )
@@ -148,7 +174,7 @@ USERS = Feed(
     landing_table="user_documents",
     id_column="document_id",
     name_column="file_name",
-    file_pattern="*.json",
+    file_suffix="json",
     format=JsonEnvelope("users", schemas.USER_RECORD),
     tables=(USERS_TABLE, USER_ADDRESS_TABLE),
 )
@@ -157,9 +183,10 @@ RETAIL = Feed(
     landing_table="retail_files",
     id_column="file_id",
     name_column="file_name",
-    file_pattern="*.csv",
+    file_suffix="csv",
     format=CsvLayout(schemas.RETAIL_FIELDS, required=("Quantity",), encoding="ISO-8859-1"),
     tables=(RETAIL_TABLE,),
+    largest_whole=8 << 20,
 )
 
 # In the order in which a run loads them.

@@ -1,13 +1,14 @@
 """Reading delivered files from a folder as rows of a landing table."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # The run of deliveries that do not name one.
 DEFAULT_RUN = 0
+# In a part of a file, the number of data records in the parts before it.
+RECORDS_BEFORE = "records_before"
 _RUN_FOLDER = r".*/run_id=(-?\d+)/"
 
 
@@ -21,18 +22,25 @@ def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**file_options(pattern)).load(path)
 
 
-def empty_files(files: DataFrame) -> DataFrame:
-    """The listed files without any bytes. Spark reads no row for them, but they must fail a run."""
-    listed = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
-    read = files.select(F.input_file_name().alias("path"))
-    unread = files.sparkSession.createDataFrame(listed).join(read, "path", "left_anti")
-    return unread.selectExpr("path", "now() AS modificationTime", "binary('') AS content")
+def plain_path(address: Column) -> Column:
+    """A percent-encoded file address as the ``binaryFile`` source spells it."""
+    without_empty_host = F.regexp_replace(address, "^([^:/]+):///", "$1:/")
+    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+
 
+def empty_files(files: DataFrame) -> DataFrame:
+    """The listed files without any bytes. Spark reads no row for them, but they must fail a run.
 
-def read_whole(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """One row per file, with its ``path``, ``modificationTime`` and ``content``."""
-    files = list_files(spark, path, pattern)
-    return files.drop("length").unionByName(empty_files(files))
+    They are known only to Spark's own file index, which becomes a table without leaving the JVM.
+    """
+    spark = files.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    addresses = sequences.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    indexed = DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark)
+    listed = indexed.select(plain_path(F.col("value")).alias("path"))
+    unread = listed.join(files.select("path"), "path", "left_anti")
+    return unread.selectExpr("path", "now() AS modificationTime", "binary('') AS content")
 
 
 def as_deliveries(files: DataFrame, landing: StructType) -> DataFrame:
@@ -53,4 +61,5 @@ def as_deliveries(files: DataFrame, landing: StructType) -> DataFrame:
         "http_status": F.lit(200),
         "body": F.col("content"),
     }
-    return files.select(*(columns[f.name].cast(f.dataType).alias(f.name) for f in landing))
+    landed = [columns[field.name].cast(field.dataType).alias(field.name) for field in landing]
+    return files.select(*landed, *{RECORDS_BEFORE}.intersection(files.columns))

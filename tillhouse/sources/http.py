@@ -3,6 +3,7 @@
 import http.client
 import sys
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,16 +16,20 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 Transport = Callable[[str], tuple[int, bytes | None]]
 
-# This is the only code that runs in Python workers; shipping it with the task spares executors
-# an installed copy of the package.
+# Shipping this module with the task spares executors an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def http_get(address: str, timeout: float = 30.0) -> tuple[int, bytes | None]:
-    """The status and body of one GET request. A ``file:`` address answers with status 200."""
+    """The status and body of one GET request.
+
+    Other schemes than HTTP and HTTPS are refused, or an address could name an executor's own files.
+    """
+    if urllib.parse.urlsplit(address).scheme not in ("http", "https"):
+        raise ValueError(f"Not an HTTP or HTTPS address: {address}")
     try:
         with urllib.request.urlopen(address, timeout=timeout) as answer:
-            return answer.status or 200, answer.read()
+            return answer.status, answer.read()
     except urllib.error.HTTPError as refusal:
         with refusal:
             return refusal.code, refusal.read()

@@ -4,17 +4,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.functions import json_shape
+from tillhouse.functions import json_shape, json_text
 from tillhouse.operators.nested import evaluate_once, number_records
-from tillhouse.schemas import struct
 
+PARSER_LIMIT = "parser_limit"
 _REQUEST_FAILED = "http_status IS NULL OR http_status BETWEEN 400 AND 599"
 
 
 def parse_strictly(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: the text as a VARIANT if it is exactly one standard JSON value, else null.
+    """Add ``document``: the text as a VARIANT if it fits and is exactly one standard JSON value.
 
     Spark's parser ignores whatever follows the first value. Parsing ``[text, seal]`` exposes such
     leftovers, and the seal is a hash of the text so that the text cannot supply it.
@@ -30,6 +30,11 @@ def parse_strictly(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
+def _limit_error() -> Column:
+    message = f"%s (id %d) exceeds a limit of the JSON parser: {json_text.LIMITS}."
+    return F.raise_error(F.format_string(message, "delivery_name", "delivery_id"))
+
+
 @dataclass(frozen=True)
 class JsonEnvelope:
     """A format of the form ``{key: [record, ...]}``, read from a ``body`` column.
@@ -45,20 +50,43 @@ class JsonEnvelope:
 
         Adds ``document`` (a VARIANT), ``elements`` (those of its array, or null) and ``rejection``:
         ``http_error``, ``not_json`` or ``no_array`` if the delivery is unusable as a whole.
+
+        Valid JSON that does not fit one VARIANT has no ``document``, and is streamed through for
+        its elements instead. If even that fails, its rejection is ``parser_limit``.
         """
         failed = F.expr(_REQUEST_FAILED if "http_status" in deliveries.columns else "false")
-        parsed = parse_strictly(deliveries, F.when(~failed, F.col("body")))
-        elements = F.try_variant_get("document", f"$.{self.key}", "array<variant>")
+        body, unparsed = F.col("body"), ~failed & F.isnull("document")
+        streamed = json_text.members(body, f"{self.key} array<variant>")
+        parsed = evaluate_once(
+            parse_strictly(deliveries, F.when(~failed, body)),
+            of_document=F.try_variant_get("document", f"$.{self.key}", "array<variant>"),
+            streamed=F.when(unparsed & json_text.is_one_value(body), streamed),
+            overlong=F.when(unparsed, json_text.has_overlong_key(body)),
+        )
+        broke_off = F.col("streamed")[json_text.FAILURE].isNotNull()
+        elements = F.coalesce("of_document", F.when(~broke_off, F.col("streamed")[self.key]))
         rejection = (
             F.when(failed, "http_error")
-            .when(F.isnull("document"), "not_json")
-            .when(F.isnull("elements"), "no_array")
+            .when(broke_off | F.col("overlong"), PARSER_LIMIT)
+            .when(F.isnull("document") & F.isnull("streamed"), "not_json")
+            .when(elements.isNull(), "no_array")
         )
-        return evaluate_once(parsed, elements=elements).withColumn("rejection", rejection)
+        return parsed.withColumns({"elements": elements, "rejection": rejection})
+
+    def member(self, key: str) -> Column:
+        """Another top-level value of the ``documents``, as a VARIANT."""
+        streamed = json_text.members(F.col("body"), f"{key} variant")[key]
+        of_document = F.variant_get("document", f"$.{key}", "variant")
+        return F.when(F.isnull("document"), streamed).otherwise(of_document)
 
     def judged(self, deliveries: DataFrame) -> DataFrame:
-        """The ``documents`` with ``verdicts`` on their elements, and whether all are ``sound``."""
-        verdicts = json_shape.each_conforms("elements", self.record)
+        """The ``documents`` with ``verdicts`` on their elements, and whether all are ``sound``.
+
+        A document beyond the parser's limits cannot be judged, and raises an error that names it.
+        """
+        verdicts = F.when(F.col("rejection") == PARSER_LIMIT, _limit_error()).otherwise(
+            json_shape.each_conforms("elements", self.record)
+        )
         sound = F.expr("array_contains(verdicts, false) IS FALSE")
         judged = evaluate_once(self.documents(deliveries), verdicts=verdicts)
         return judged.withColumn("sound", sound)
@@ -80,17 +108,20 @@ class JsonEnvelope:
 
     def unloaded_fields(self, deliveries: DataFrame, keep: list[str]) -> DataFrame:
         """One row per sound document and ``path`` of a key that the load does not read."""
-        paths = json_shape.undeclared_keys("document", struct(**{self.key: ArrayType(self.record)}))
+        of_document = F.map_keys(F.col("document").try_cast("map<string, variant>"))
+        keys = F.coalesce(of_document, json_text.keys(F.col("body")), _limit_error())
+        nested = json_shape.undeclared_keys("elements", self.record, self.key)
+        paths = F.array_union(F.array_remove(keys, self.key), nested)
         return self.judged(deliveries).where("sound").select(*keep, F.explode(paths).alias("path"))
 
     def _elements(self, judged: DataFrame, keep: list[str]) -> DataFrame:
         """One row per element, with its ``value``, and its ``content`` if it is not ``sound``."""
         # Faulty records are taken from the text: a VARIANT would sort keys and print 5.0 as 5.
-        texts = f"from_json(body, '{self.key} array<string>').{self.key}"
+        texts = json_text.members(F.col("body"), f"{self.key} array<string>")[self.key]
         elements = F.arrays_zip(
             F.col("verdicts").alias("sound"),
             F.col("elements").alias("value"),
-            F.expr(f"coalesce(if(sound, NULL, {texts}), array())").alias("text"),
+            F.coalesce(F.when(~F.col("sound"), texts), F.array()).alias("text"),
         )
         documents = judged.withColumn("rejected_body", F.expr("if(rejection IS NULL, NULL, body)"))
         rows = number_records(documents, elements, [*keep, "rejection", "rejected_body"])

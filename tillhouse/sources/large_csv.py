@@ -1,58 +1,45 @@
 """Reading CSV files of any size in parallel, although a quoted field may hold line breaks.
 
 Spark shares a CSV file among tasks only if no record spans lines. Here files are read as plain
-lines and gathered into pieces. Each piece tells whether it would end inside quotes, had it begun
-outside or inside them. From those two bits per piece follows where a file can safely be cut.
+lines and gathered into pieces. Each piece tells how many records it would start and whether it
+would end inside quotes, had it begun outside or inside them. From those few figures per piece
+follows where each record starts and which number it has.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import first_record, has_unclosed_quote
+from tillhouse.functions.csv_text import count_records, first_record, has_unclosed_quote
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.sources.folders import empty_files, file_options, list_files
+from tillhouse.sources.folders import RECORDS_BEFORE, file_options, plain_path
 from tillhouse.storage.scratch import materialize
 
 # Maps every byte to one character and back, so any ASCII-based encoding passes through unchanged.
 _BYTES = "ISO-8859-1"
+_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(_BYTES)
 
 
 def read_in_parts(
-    spark: SparkSession,
-    path: str,
-    pattern: str,
-    largest_whole: int = 8 << 20,
-    lines_per_part: int = 20_000,
+    spark: SparkSession, path: str, pattern: str, wanted: Column, lines_per_part: int
 ) -> DataFrame:
-    """The CSV files at ``path``, those above ``largest_whole`` bytes cut into smaller files.
+    """The CSV files at ``path`` that are ``wanted``, by ``path`` and ``length``, in smaller files.
 
-    The columns are those of ``read_whole``. Each part repeats the header, every record is in
-    exactly one part, and the ``path`` of each part after the first ends in ``#`` and its number.
+    A part has its file's ``path`` and ``modificationTime``. Its ``content`` is the header and some
+    whole records, and ``records_before`` counts the file's earlier data records. A quote that is
+    never closed makes the rest of the file one faulty record, of which only the start is gathered.
     """
-    files = list_files(spark, path, pattern)
-    is_large = F.col("length") > largest_whole
-    whole = files.where(~is_large).drop("length").unionByName(empty_files(files))
-    if files.where(is_large).isEmpty():
-        return whole
     lines = spark.read.options(**file_options(pattern)).text(path, lineSep="\n")
-    of_large = lines.where(F.col("_metadata.file_size") > largest_whole)
-    return whole.unionByName(_parts(materialize(_pieces(of_large, lines_per_part))))
-
-
-def _parts(pieces: DataFrame) -> DataFrame:
-    """Join the pieces that a record runs across, and put the file's header before each part."""
-    parts = materialize(
-        pieces.join(_part_numbers(pieces), ["path", "piece"])
-        .groupBy("path", "modificationTime", "part")
-        .agg(_concatenated("text", order="piece").alias("text"))
-    )
-    headers = parts.where("part = 1").select("path", first_record(F.col("text")).alias("header"))
-    text = F.expr(r"if(part = 1, text, concat(header, '\r\n', text))")
-    return lookup_join(parts, headers, ["path"]).select(
-        F.expr("if(part = 1, path, concat(path, '#', part))").alias("path"),
-        "modificationTime",
-        F.encode(text, _BYTES).alias("content"),
+    described = lines.select(
+        plain_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modificationTime"),
+        F.col("_metadata.file_size").alias("length"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
     )
+    pieces = _with_exact_ends(materialize(_pieces(described.where(wanted), lines_per_part)))
+    return _parts(lookup_join(pieces, materialize(_places(pieces)), ["path", "piece"], stored=True))
 
 
 def _concatenated(text: str, order: str) -> Column:
@@ -62,36 +49,90 @@ def _concatenated(text: str, order: str) -> Column:
 def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     """Runs of consecutive lines as one ``text``, with a ``piece`` that orders them in the file."""
     numbered = lines.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS modificationTime",
-        "_metadata.file_block_start AS block",
+        "*",
         "monotonically_increasing_id() AS line_no",
         rf"concat(decode(binary(value), '{_BYTES}'), '\n') AS line",
     )
     piece = F.expr(f"struct(block, line_no div {lines_per_piece} AS run)").alias("piece")
-    return numbered.groupBy("path", "modificationTime", piece).agg(
+    return numbered.groupBy("path", "modificationTime", "length", piece).agg(
         _concatenated("line", order="line_no").alias("text")
     )
 
 
-def _part_numbers(pieces: DataFrame) -> DataFrame:
-    """The ``part`` of each piece. A part ends with the first piece that ends a record."""
-    text = F.col("text")
+def _with_exact_ends(pieces: DataFrame) -> DataFrame:
+    """Undo what reading by lines does: it drops a byte order mark, and ends the last line.
+
+    The number of bytes that a file's pieces lack tells which of the two happened.
+    """
+    ends = pieces.groupBy("path").agg(
+        F.min("piece").alias("first"),
+        F.max("piece").alias("last"),
+        (F.max("length") - F.sum(F.length("text"))).alias("lacking"),
+    )
+    mark = F.when(F.expr("piece = first AND lacking > 0"), _BYTE_ORDER_MARK).otherwise("")
+    was_unended = F.expr(f"piece = last AND lacking IN (-1, {len(_BYTE_ORDER_MARK) - 1})")
+    text = F.when(was_unended, F.expr("left(text, length(text) - 1)")).otherwise(F.col("text"))
+    return lookup_join(pieces, materialize(ends), ["path"], stored=True).select(
+        "path", "modificationTime", "piece", F.concat(mark, text).alias("text")
+    )
+
+
+def _places(pieces: DataFrame) -> DataFrame:
+    """Where each piece stands among the records of its file, the header included.
+
+    It ``starts`` some of the ``total`` records after ``earlier`` ones. If it ``continues`` a record
+    that ever ends, ``owner`` is the ``earlier`` of the piece that started it.
+    """
+    outside, inside = F.col("text"), F.concat(F.lit('"'), "text")
     summaries = pieces.select(
         "path",
         "piece",
-        first_record(text).isNotNull().alias("has_record"),
-        has_unclosed_quote(text).alias("opens"),
-        has_unclosed_quote(F.concat(F.lit('"'), text)).alias("stays_open"),
+        has_unclosed_quote(outside).alias("opens"),
+        has_unclosed_quote(inside).alias("stays_open"),
+        count_records(outside).alias("from_outside"),
+        (count_records(inside) - 1).alias("from_inside"),
     )
-    # These windows sort three flags per piece, never the text.
-    in_file = Window.partitionBy("path").orderBy("piece")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    # These windows sort a few figures per piece, never the text.
+    whole_file = Window.partitionBy("path")
+    in_file = whole_file.orderBy("piece")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     # A piece that ends alike from both starts settles the state; any other keeps or flips it.
     since_settled = Window.partitionBy("path", "settled").orderBy("piece")
-    ends_outside = F.count_if("opens").over(since_settled) % 2 == 0
+    endless = F.max_by("ends_inside", "piece").over(whole_file) & F.expr("earlier = total")
+    owner = F.max(F.expr("if(starts > 0, earlier, NULL)")).over(before)
     return (
         summaries.withColumn("settled", F.count_if(F.expr("opens = stays_open")).over(in_file))
-        .withColumn("ends_part", ends_outside & F.max("has_record").over(in_file))
-        .select("path", "piece", (F.count_if("ends_part").over(earlier) + 1).alias("part"))
+        .withColumn("ends_inside", F.count_if("opens").over(since_settled) % 2 == 1)
+        .withColumn("continues", F.lag("ends_inside", 1, False).over(in_file))
+        .withColumn("starts", F.expr("if(continues, from_inside, from_outside)"))
+        .withColumn("earlier", F.sum("starts").over(in_file) - F.col("starts"))
+        .withColumn("total", F.sum("starts").over(whole_file))
+        .withColumn("owner", F.when(F.col("continues") & ~endless, owner))
+        .withColumn("is_first", F.row_number().over(in_file) == 1)
+        .select("path", "piece", "continues", "starts", "earlier", "total", "owner", "is_first")
+    )
+
+
+def _parts(pieces: DataFrame) -> DataFrame:
+    """Hand the end of each record to the piece that started it, and put the header before each."""
+    continued = F.substr(first_record(F.concat(F.lit('"'), "text")), F.lit(2))
+    cut = pieces.withColumn("head", F.when(F.col("continues"), continued).otherwise(""))
+    endings = (
+        cut.where(F.isnotnull("owner"))
+        .groupBy("path", F.col("owner").alias("earlier"))
+        .agg(_concatenated("head", order="piece").alias("ending"))
+    )
+    owners = cut.where("starts > 0 OR total = 0 AND is_first")
+    parts = lookup_join(owners, materialize(endings), ["path", "earlier"], "left", stored=True)
+    started_here = F.substr("text", F.length("head") + 1)
+    parts = parts.withColumn("text", F.concat_ws("", started_here, "ending"))
+
+    headers = parts.where("earlier = 0").select("path", first_record(F.col("text")).alias("header"))
+    filled = parts.where("earlier + starts > 1 OR total <= 1")
+    text = F.expr(r"if(earlier = 0, text, concat(header, '\r\n', text))")
+    return lookup_join(filled, materialize(headers), ["path"], stored=True).select(
+        "path",
+        "modificationTime",
+        F.encode(text, _BYTES).alias("content"),
+        F.greatest(F.col("earlier") - 1, F.lit(0)).alias(RECORDS_BEFORE),
     )

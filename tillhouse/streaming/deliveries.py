@@ -4,28 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import greatest_row
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.nested import flatten
 from tillhouse.plans.bronze.quarantine import accept_deliveries, load_sound_deliveries
 from tillhouse.schemas import USER_ADDRESS_FIELDS, USER_FIELDS
 from tillhouse.sources import feeds
 from tillhouse.sources.feeds import ARRIVAL_ORDER, Feed
 from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse
-from tillhouse.streaming.increments import (
-    CATCH_UP,
-    Pace,
-    labels_of,
-    run_increments,
-    stream_deliveries,
-)
+from tillhouse.streaming.increments import CATCH_UP, Pace, run_on_deliveries
 
 LIVE_USERS = "live_users"
+# The latest rows of each increment. They are folded in once they are a quarter as many as the rest.
+_RECENT_USERS = "live_users_recent"
+_FOLD_AT = 0.25
 
 
 def _stream_into_bronze(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed, pace: Pace
 ) -> Snapshot:
-    return run_increments(
-        stream_deliveries(spark, data_dir, feed, pace),
+    return run_on_deliveries(
+        data_dir,
+        feed,
         Warehouse(spark, warehouse_dir),
         feed.landing_table,
         lambda commit, deliveries: load_sound_deliveries(commit, feed, deliveries),
@@ -62,45 +61,51 @@ def stream_retail_files(
     return feeds.RETAIL_TABLE.as_delivered(lines, lead=["file_id"])
 
 
-def _upsert_users(commit: Commit, documents: DataFrame, buckets: int) -> None:
-    """Rewrite the buckets that the documents touch, with each user's latest record."""
+def _latest_users(versions: DataFrame) -> DataFrame:
+    values = versions.drop("id", "times_seen", *ARRIVAL_ORDER).columns
+    return greatest_row(versions, ["id"], [*ARRIVAL_ORDER, *values], times_seen=F.sum("times_seen"))
+
+
+def read_live_users(snapshot: Snapshot) -> DataFrame:
+    """Each user's latest record. Only users with a recent one are compared, the rest is a scan."""
+    settled = snapshot.read(LIVE_USERS)
+    if _RECENT_USERS not in snapshot.tables:
+        return settled
+    recent = snapshot.read(_RECENT_USERS)
+    changed, unchanged = (
+        lookup_join(settled, recent.select("id").distinct(), ["id"], how)
+        for how in ("left_semi", "left_anti")
+    )
+    return unchanged.unionByName(_latest_users(changed.unionByName(recent)))
+
+
+def _upsert_users(commit: Commit, documents: DataFrame) -> None:
+    """Append the latest record of each user in the documents, and fold those in when it is due."""
     address = {name: feeds.USER_ADDRESS_TABLE.paths[name] for name in USER_ADDRESS_FIELDS.names[1:]}
     paths = {**{name: name for name in USER_FIELDS.names}, **address}
     users = flatten(accept_deliveries(commit, feeds.USERS, documents), paths, ARRIVAL_ORDER)
     incoming = users.where(F.isnotnull("id")).withColumn("times_seen", F.lit(1).cast("long"))
 
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("string")
-    touched = labels_of(incoming, bucket)
-    stored = commit.read(LIVE_USERS, touched, if_absent=incoming.schema)
-    latest = greatest_row(
-        stored.unionByName(incoming),
-        keys=["id"],
-        by=[*ARRIVAL_ORDER, *(name for name in paths if name != "id")],
-        times_seen=F.sum("times_seen"),
-    )
-    commit.replace_partitions(LIVE_USERS, latest, bucket, touched)
+    sizes = commit.marks.setdefault(f"{LIVE_USERS}.rows", {LIVE_USERS: 0, _RECENT_USERS: 0})
+    table = _RECENT_USERS if LIVE_USERS in commit.tables else LIVE_USERS
+    sizes[table] += commit.append(table, _latest_users(incoming)).count()
+    if sizes[_RECENT_USERS] > _FOLD_AT * sizes[LIVE_USERS]:
+        folded = commit.replace(LIVE_USERS, read_live_users(commit).hint("rebalance"))
+        sizes.update({LIVE_USERS: folded.count(), _RECENT_USERS: 0})
+        del commit.tables[_RECENT_USERS]
 
 
 def stream_user_upserts(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    buckets: int | None = None,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each user's latest profile and address current from documents that come in any order.
 
-    The table is cut into ``buckets`` by id, one per core unless given, and an increment rewrites
-    only those that it touches. The number is fixed when the table is created.
+    An increment only appends, so read the table through ``read_live_users``. All users are
+    rewritten only after a quarter as many rows have arrived.
     """
-    wanted = buckets or spark.sparkContext.defaultParallelism
-
-    def apply(commit: Commit, documents: DataFrame) -> None:
-        _upsert_users(commit, documents, commit.marks.setdefault(f"{LIVE_USERS}.buckets", wanted))
-
-    stream = stream_deliveries(spark, data_dir, feeds.USERS, pace)
-    stored = run_increments(stream, Warehouse(spark, warehouse_dir), LIVE_USERS, apply, pace)
-    return stored.read(LIVE_USERS).select(
+    warehouse = Warehouse(spark, warehouse_dir)
+    stored = run_on_deliveries(data_dir, feeds.USERS, warehouse, LIVE_USERS, _upsert_users, pace)
+    return read_live_users(stored).select(
         *USER_FIELDS.names,
         *USER_ADDRESS_FIELDS.names[1:],
         F.col("delivery_id").alias(feeds.USERS.id_column),

@@ -1,7 +1,8 @@
 """Reading tables as streams, and publishing each increment exactly once.
 
 An increment's tables are published in one commit together with its number. After a stop, Spark
-offers the last increment again; if its number is already in the warehouse it is passed over.
+offers the last increment again; if its number is already in the warehouse it is passed over. The
+numbers mean something only to the checkpoint that gave them, so its id is published with them.
 
 None of the jobs may drop late rows, so no watermark could ever clear their state. State that grows
 with the rows is therefore kept in warehouse tables, not in the state store, and an increment reads
@@ -9,16 +10,20 @@ only the part of it that it touches.
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.schemas import TABLES
+from tillhouse.sources import folders
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.folders import FILE_SCHEMA, as_deliveries, file_options
 from tillhouse.sources.tables import plain_location, table_locations
 from tillhouse.storage import files
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse, read_parquet
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -52,20 +57,60 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, pace: Pace) ->
     Of a warehouse table, those are the files published when the stream starts; the next start picks
     up later ones.
     """
-    locations = table_locations(spark, data_dir, table)
+    locations = table_locations(spark, data_dir, table, as_appended=True)
     if pace.interval and locations != [plain_location(data_dir, table)]:
         raise ValueError(f"A stream can only catch up with the warehouse table {table}.")
-    pattern = files.pattern_of([files.absolute(spark, path) for path in locations])
+    # The monthly folders of one load are named together. A table without rows has none at all.
+    loads = dict.fromkeys(path.partition("/_partition=")[0] for path in locations)
+    paths = [files.absolute(spark, path) for path in loads or [f"{data_dir}/{table}/none"]]
+    pattern = files.pattern_of(paths)
     return _reader(spark, pace).schema(TABLES[table]).parquet(pattern)
 
 
-def stream_deliveries(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace) -> DataFrame:
-    """A feed's deliveries as they arrive in the folder named after it, or in its landing table."""
-    folder = f"{data_dir}/{feed.name}"
+def run_on_deliveries(
+    data_dir: str,
+    feed: Feed,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Commit, DataFrame], None],
+    pace: Pace,
+) -> Snapshot:
+    """``run_increments`` on what arrives in the folder named after a feed, or its landing table."""
+    spark, folder = warehouse.spark, f"{data_dir}/{feed.name}"
     if not files.exists(spark, folder):
-        return stream_table(spark, data_dir, feed.landing_table, pace)
-    reader = _reader(spark, pace).format("binaryFile").options(**file_options(feed.file_pattern))
-    return as_deliveries(reader.schema(FILE_SCHEMA).load(folder), feed.landing_schema)
+        stream = stream_table(spark, data_dir, feed.landing_table, pace)
+        return run_increments(stream, warehouse, name, apply, pace)
+
+    reader = _reader(spark, pace).options(**folders.file_options(feed.file_pattern))
+    arriving = reader.schema(folders.FILE_SCHEMA).load(folder, "binaryFile")
+    unread = arriving.where(feed.is_large()).drop("content")
+    stream = arriving.where(~feed.is_large()).unionByName(unread, allowMissingColumns=True)
+
+    def apply_to_files(commit: Commit, increment: DataFrame) -> None:
+        listed = folders.list_files(spark, folder, feed.file_pattern)
+        if not listed.where(feed.is_large()).isEmpty():
+            increment = _with_large_files_in_parts(materialize(increment), feed, folder)
+        empty = _new_empty_files(commit, f"{name}_empty_files", listed)
+        found = increment.unionByName(empty, allowMissingColumns=True)
+        apply(commit, folders.as_deliveries(found, feed.landing_schema))
+
+    return run_increments(stream, warehouse, name, apply_to_files, pace)
+
+
+def _with_large_files_in_parts(increment: DataFrame, feed: Feed, folder: str) -> DataFrame:
+    # The size of an increment bounds the number of large files in it.
+    large = [row.path for row in increment.where(feed.is_large()).select("path").collect()]
+    if not large:
+        return increment
+    parts = feed.read_parts(increment.sparkSession, folder, F.col("path").isin(large))
+    return increment.where(~feed.is_large()).unionByName(parts, allowMissingColumns=True)
+
+
+def _new_empty_files(commit: Commit, table: str, listed: DataFrame) -> DataFrame:
+    """An empty file starts an increment but has no row in it, so a table keeps track of those."""
+    empty = folders.empty_files(listed)
+    new = empty.join(commit.read(table, if_absent=empty.schema), "path", "left_anti")
+    return empty.limit(0) if new.isEmpty() else commit.append(table, new)
 
 
 def run_increments(
@@ -77,11 +122,13 @@ def run_increments(
     output_mode: str = "append",
 ) -> Snapshot:
     """Commit what ``apply`` writes for each increment; return the warehouse as the stream ends."""
-    mark = f"{name}.increment"
+    mark, numbered_by, checkpoint = f"{name}.increment", f"{name}.checkpoint", Future()
 
     def publish(increment: DataFrame, number: int) -> None:
         with warehouse.commit() as commit:
             published = commit.marks.get(mark, -1)
+            if commit.marks.setdefault(numbered_by, checkpoint.result()) != checkpoint.result():
+                raise RuntimeError(f"The tables of {name} belong to a lost checkpoint; restore it.")
             if number > published:
                 apply(commit, increment)
                 commit.marks[mark] = number
@@ -95,6 +142,7 @@ def run_increments(
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(publish)
     query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
     try:
+        checkpoint.set_result(query.id)
         query.awaitTermination()
     finally:
         query.stop()
@@ -121,3 +169,23 @@ def upsert(
     same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
     merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
     commit.replace_partitions(table, merged, partition, touched)
+
+
+def exchange_rows(
+    commit: Commit, table: str, before: DataFrame, after: DataFrame, partition: Column
+) -> None:
+    """Put the distinct rows ``after`` in place of the stored rows ``before``.
+
+    Only a partition that loses a row is rewritten. Any other is appended to, or left alone.
+    """
+    if table not in commit.tables:
+        commit.append(table, after, partition)
+        return
+    lost = materialize(before.subtract(after))
+    rewritten = labels_of(lost, partition)
+    # Inside a struct, nulls compare as equal.
+    whole = F.struct(*after.columns).alias("row")
+    stored = commit.read(table, rewritten).select(whole)
+    kept = lookup_join(stored, lost.select(whole), ["row"], "left_anti", stored=True)
+    rows = kept.select("row.*").union(after.subtract(before))
+    commit.replace_partitions(table, rows, partition, rewritten)

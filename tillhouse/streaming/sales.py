@@ -9,19 +9,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import label_of, period_label
+from tillhouse.functions.dates import period_label
 from tillhouse.functions.money import gross_and_returned, line_amount
 from tillhouse.operators.keyed import unseen_rows
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.operators.spans import session_starts
-from tillhouse.plans.silver.lines import REVENUE
+from tillhouse.plans.silver.lines import REVENUE, stored_on_same_days
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Warehouse
 from tillhouse.streaming.increments import (
     CATCH_UP,
     Pace,
+    exchange_rows,
     labels_of,
     run_increments,
     stream_table,
@@ -55,10 +55,8 @@ def stream_distinct_retail_lines(
 
     def apply(commit: Commit, rows: DataFrame) -> None:
         folders_by = _fixed_period(commit, LIVE_LINES, period)
-        days = days_of(rows, "invoicedate")
-        touched = {label_of(day, folders_by) for day in days}
-        stored = commit.read(LIVE_LINES, touched, if_absent=rows.schema)
-        unseen = unseen_rows(rows, stored.where(on_days("invoicedate", days)), RETAIL_COLUMNS)
+        stored = stored_on_same_days(commit, LIVE_LINES, rows, folders_by)
+        unseen = unseen_rows(rows, stored, RETAIL_COLUMNS)
         commit.append(LIVE_LINES, unseen, period_label("invoicedate", folders_by))
 
     stream = stream_table(spark, data_dir, "bronze_online_retail", pace).select(*RETAIL_COLUMNS)
@@ -104,14 +102,15 @@ def _periods_in_reach(commit: Commit, new: DataFrame, period: str) -> set[str]:
 
 
 def _note_reach(commit: Commit, visits: DataFrame, period: str) -> None:
-    """Note how far the visits of each rewritten folder go on; one row per folder is collected."""
+    """Note how far the visits of each folder go on; one row per folder is collected."""
+    reach = commit.marks.setdefault(_REACH, {})
     folders = visits.groupBy(period_label("visit_start", period))
-    reach = folders.agg(period_label(F.max("visit_end"), period))
-    commit.marks.setdefault(_REACH, {}).update(reach.collect())
+    for first, last in folders.agg(period_label(F.max("visit_end"), period)).collect():
+        reach[first] = max(last, reach.get(first, last))
 
 
 def _merge_visits(commit: Commit, rows: DataFrame, period: str) -> None:
-    """Merge new rows, each a visit of no length, with the stored visits that they could reach."""
+    """Merge new rows, each a visit of no length, with their customers' visits within reach."""
     visit, partition = ["customerid", "visit_start"], period_label("visit_start", period)
     totals = [F.max("visit_end").alias("visit_end"), F.sum("row_count").alias("row_count")]
     instants = rows.selectExpr(
@@ -120,13 +119,21 @@ def _merge_visits(commit: Commit, rows: DataFrame, period: str) -> None:
     new = materialize(instants.groupBy(*visit, "invoiceno").agg(*totals))
     touched = _periods_in_reach(commit, new, period)
 
-    pieces = commit.read(_VISIT_INVOICES, touched, if_absent=new.schema).unionByName(new)
+    nearby = commit.read(_VISIT_INVOICES, touched, if_absent=new.schema)
+    stored = lookup_join(nearby, new.select("customerid").distinct(), ["customerid"], "left_semi")
+    if _VISIT_INVOICES in commit.tables:
+        stored = materialize(stored)
+    pieces = stored.unionByName(new)
     sessions = session_starts(pieces, ["customerid"], "visit_start", "visit_end", VISIT_GAP)
     moved = lookup_join(pieces, sessions, visit).withColumn("visit_start", F.col("session_start"))
-    merged = moved.groupBy(*visit, "invoiceno").agg(*totals)
-    written = commit.replace_partitions(_VISIT_INVOICES, merged, partition, touched)
-    visits = written.groupBy(*visit).agg(*totals, F.count("invoiceno").alias("invoice_count"))
-    _note_reach(commit, commit.replace_partitions(VISITS, visits, partition, touched), period)
+    merged = materialize(moved.groupBy(*visit, "invoiceno").agg(*totals))
+
+    def visits(invoices: DataFrame) -> DataFrame:
+        return invoices.groupBy(*visit).agg(*totals, F.count("invoiceno").alias("invoice_count"))
+
+    exchange_rows(commit, _VISIT_INVOICES, stored, merged, partition)
+    exchange_rows(commit, VISITS, visits(stored), visits(merged), partition)
+    _note_reach(commit, merged, period)
 
 
 def stream_customer_visits(
@@ -138,7 +145,7 @@ def stream_customer_visits(
 ) -> DataFrame:
     """Group each customer's invoice rows into visits, split by pauses of over 30 minutes.
 
-    A late row may lengthen a stored visit or join two of them.
+    A late row may lengthen a stored visit or join two of them. Only then is a folder rewritten.
     """
     stream = (
         stream_table(spark, data_dir, "bronze_online_retail", pace)
