@@ -35,16 +35,16 @@ def lookup_join(
     that ``table`` is read straight from files, so that its size is known already.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if not stored and _estimated_bytes(table) > limit >= 0:
+    if not stored and estimated_bytes(table) > limit >= 0:
         # The size of a derived table is only guessed from its input. Written, it is known.
         table = materialize(table)
-    if _estimated_bytes(table) <= limit:
+    if estimated_bytes(table) <= limit:
         return rows.join(table, list(keys), how)
     hot_keys = _hot_keys(rows if skewed_like is None else skewed_like, keys)
     return _salted_join(rows, table, keys, how, hot_keys)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The size by which Spark decides whether to broadcast the table."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
