@@ -96,5 +96,13 @@ def test_typed_parts_become_placeholders_with_references_and_token_counts(spark)
     assert found["attachment_tokens"] == 768 + 75 + 1536 + 256 + 1
 
 
+def test_a_huge_conversation_can_be_cut_into_examples_without_loss(spark):
+    rows = [(1, n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(1000)]
+    examples = chat.format_conversations(frame(spark, TURNS, rows), turns_per_example=64)
+    found = sorted(tuples(examples.select("segment", chat.read_turns(F.col("formatted"))["text"])))
+    assert [len(texts) for _, texts in found] == [64] * 15 + [40]
+    assert [text for _, texts in found for text in texts] == [row[-1] for row in rows]
+
+
 def test_no_rows(spark):
     assert queries.describe_chats(chat.format_conversations(frame(spark, TURNS, []))).isEmpty()

@@ -99,6 +99,7 @@ def format_conversations(
     parts: Column | None = None,
     visitor: PartVisitor = PartVisitor(),
     trained_roles: Collection[str] = ("assistant",),
+    turns_per_example: int | None = None,
 ) -> DataFrame:
     """Per ``conv_id``: ``formatted``, ``loss_spans``, ``attachments`` and ``attachment_tokens``.
 
@@ -109,23 +110,27 @@ def format_conversations(
     A null role or text is empty, and a turn without parts has one empty text. Turns without a
     number come last, ties go by role and content, and repeated rows are all written. Rows without
     a ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
-    Nothing is cut off, so a conversation must fit one row, as any training example must.
+
+    Nothing is cut off, so a conversation must fit one row. Where one may not, ``turns_per_example``
+    makes an example of every so many turn numbers, each in a task of its own. ``segment`` numbers
+    them, and is null for the turns without a number.
     """
     nothing = F.array(part("text"))
     parts = F.array(part("text", text=F.col("text"))) if parts is None else parts
+    segment = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0)
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id", segment.cast("long").alias("segment")).alias("example"),
         "turn",
         or_empty("role").alias("role"),
         F.when(F.array_size(parts) > 0, parts).otherwise(nothing).alias("parts"),
     )
-    by_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    by_turn = Window.partitionBy("example").orderBy(F.asc_nulls_last("turn"), "role", "parts")
     numbered = rows.withColumns({"turn": F.row_number().over(by_turn) - 1, "size": F.size("parts")})
     flat = numbered.select("*", F.posexplode("parts").alias("at", "part"))
 
     header = F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE))
     visited = flat.withColumn("visited", visitor.visit(F.col("part"))).select(
-        "conv_id",
+        "example",
         "turn",
         "at",
         "part.type",
@@ -135,7 +140,7 @@ def format_conversations(
         F.when(F.col("at") == 0, header).otherwise("\n").alias("before"),
         F.when(F.col("at") == F.col("size") - 1, END).otherwise("").alias("after"),
     )
-    so_far = Window.partitionBy("conv_id").orderBy("turn", "at")
+    so_far = Window.partitionBy("example").orderBy("turn", "at")
     written = F.concat("before", "content", "after")
     end = len(BEGIN) + F.sum(F.length(written)).over(so_far) - F.length("after")
     placed = visited.withColumn("end", end).withColumn("start", F.col("end") - F.length("content"))
@@ -147,12 +152,13 @@ def format_conversations(
     attached = F.col("tokens").isNotNull()
     attachment = F.struct("turn", "type", "uri", "start", "end", "tokens")
     body = F.array_join(in_order(written, F.lit(True)), "")
-    return placed.groupBy("conv_id").agg(
+    examples = placed.groupBy("example").agg(
         F.concat(F.lit(BEGIN), body, F.lit(FINISH)).alias("formatted"),
         in_order(F.struct("start", "end"), F.col("trained") & ~attached).alias("loss_spans"),
         in_order(attachment, attached).alias("attachments"),
         F.coalesce(F.sum("tokens"), F.lit(0)).alias("attachment_tokens"),
     )
+    return examples.select("example.*", *examples.columns[1:])
 
 
 def read_turns(formatted: Column) -> Column:
