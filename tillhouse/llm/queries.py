@@ -5,6 +5,7 @@ as ``<table>.parquet``. Long results are reported by their digests, so that two
 cheaply.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +19,17 @@ from tillhouse.llm.near_duplicates import find_near_duplicates
 from tillhouse.llm.quality_classifier import classify
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.warc_writer import write_packages
-from tillhouse.sources.tables import plain_location, spread
+from tillhouse.operators.lookup import estimated_bytes
+from tillhouse.sources.tables import plain_location
 from tillhouse.storage.scratch import materialize, new_folder
 
 SOURCE_WEIGHTS = mixing.repeating_weights([1, 2, 3])
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+_LEAST_SPLIT = 4 << 20
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A whole table of the data folder."""
@@ -33,7 +38,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, in enough partitions to use every core."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return _spread(read_table(spark, data_dir, "documents"), "doc_id")
+
+
+def _spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that is too small to give every core a split. Any other is not shuffled."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if estimated_bytes(table) < cores * _LEAST_SPLIT else table
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +117,7 @@ def pack_tokens(
     folder = output_dir or new_folder(spark, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(documents, folder, tokenizer, END_ID)
+    _log.info("The token files are in %s.", folder)
     written = read_token_files(spark, folder, packed=True)
     return written.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -163,6 +175,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages as packaged WARC records, and report each record as it is read back."""
     folder = output_dir or new_folder(spark, "archives")
-    write_packages(spread(read_table(spark, data_dir, "pages"), "page_id"), folder)
+    write_packages(_spread(read_table(spark, data_dir, "pages"), "page_id"), folder)
     index = warc_reader.read_index(warc_reader.list_packages(spark, folder))
     return warc_reader.describe_payloads(warc_reader.read_records(index))
