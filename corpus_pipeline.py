@@ -14,6 +14,9 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality_rules import drop_rejected
 from tillhouse.storage.scratch import materialize, materialize_result
 
+# The session setting that names a new folder for the token files, by default a scratch folder.
+TOKENS_FOLDER = "spark.tillhouse.tokens.dir"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard policy rejects, which includes null and empty texts."""
@@ -38,7 +41,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats too, as token ids, and list them. A null text is just the end id."""
-    return queries.pack_tokens(docs)
+    return queries.pack_tokens(docs, spark.conf.get(TOKENS_FOLDER, None))
 
 
 STAGES = [
