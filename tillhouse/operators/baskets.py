@@ -45,25 +45,24 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 256) -> Dat
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
     )
     counted = _within(pieces).union(_across(pieces)).groupBy("code_x", "code_y").count()
-    return _add_largest_baskets(counted, items, min_baskets)
+    return _add_largest_baskets(counted, items, coded, min_baskets)
 
 
-def _add_largest_baskets(counted: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
+def _add_largest_baskets(
+    counted: DataFrame, items: DataFrame, coded: DataFrame, min_baskets: int
+) -> DataFrame:
     """Complete the count of each pair from its items' bits, and keep the frequent pairs."""
 
-    def described(side: str) -> DataFrame:
-        details = F.struct("item", "baskets", "bits").alias(side)
-        return items.select(F.col("code").alias(f"code_{side}"), details)
+    def described(pairs: DataFrame, side: str) -> DataFrame:
+        key = f"code_{side}"
+        code = F.col("code").alias(key)
+        details = items.select(code, F.struct("item", "baskets", "bits").alias(side))
+        return lookup_join(pairs, details, [key], skewed_like=coded.select(code), stored=True)
 
     both = F.col("count") + F.bit_count(F.col("x.bits").bitwiseAND(F.col("y.bits")))
     first, second = F.least("x", "y"), F.greatest("x", "y")
-    # Both sides of each join are shuffled afresh, so adaptive execution can split a hot code.
-    frequent = (
-        counted.join(described("x"), "code_x")
-        .where(F.col("count") + F.bit_count("x.bits") >= min_baskets)
-        .join(described("y"), "code_y")
-        .where(both >= min_baskets)
-    )
+    possible = described(counted, "x").where(F.col("count") + F.bit_count("x.bits") >= min_baskets)
+    frequent = described(possible, "y").where(both >= min_baskets)
     return frequent.select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
@@ -125,7 +124,9 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
             return union_all(found)
         extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
         narrowed = lookup_join(growing, extensions.where(F.size("frequent") > 1), ["prefix"])
-        growing = _grow(narrowed.withColumn("rest", F.array_intersect("rest", "frequent")))
+        rests = narrowed.select("prefix", F.array_intersect("rest", "frequent").alias("rest"))
+        # Written, or each pass would repeat all earlier ones; dealt out, to split a large basket.
+        growing = _grow(materialize(rests.where(F.size("rest") > 1).hint("rebalance")))
 
 
 def _grow(rows: DataFrame) -> DataFrame:
