@@ -61,8 +61,8 @@ def _share(size: Column, per_share: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.ceil(size / per_share))
 
 
-def _all_shares(size: Column, per_share: int) -> Column:
-    return F.sequence(F.lit(0), F.ceil(size / per_share) - 1)
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 @dataclass(frozen=True)
@@ -145,8 +145,9 @@ class _Search:
         members = materialize(placed).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
         parts = members.groupBy("bucket", "component").count().groupBy("bucket")
+        largest = F.max(F.struct("count", "component"))
         mixed = (
-            parts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("top"))
+            parts.agg(F.sum("count").alias("size"), largest.alias("top"))
             .selectExpr("bucket", "size", "top.component AS main", "size - top.count AS outsiders")
             # The only pair in a bucket of two has been checked already.
             .where("outsiders > 0 AND size > 2")
@@ -155,20 +156,20 @@ class _Search:
         return map_batches(tiles, _Tasks(self.scheme).screen, _CHECK)
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """One row per share of a bucket's outsiders and share of all its members."""
+        """One row per share of a bucket's outsiders and share of all its members.
+
+        A share is made of whole lanes or whole cells, so only one tile can ask for any check.
+        """
         outsider = F.col("component") != F.col("main")
-        size, outsiders = F.col("size"), F.col("outsiders")
+        lane = _share(F.col("outsiders"), self.check)
+        rows, columns = (F.ceil(F.col(size) / self.tile) for size in ("outsiders", "size"))
+        own_row, own_column = lane % rows, F.pmod("cell", columns)
 
-        def place(row: Column, column: Column, visitor: bool) -> Column:
-            return F.struct(row.alias("row"), column.alias("column"), F.lit(visitor).alias("visitor"))
+        def place(row: Column, column: Column, visits: bool) -> Column:
+            return F.struct(F.array(row, column).alias("tile"), F.lit(visits).alias("visitor"))
 
-        as_resident = F.transform(
-            _all_shares(outsiders, self.tile), lambda row: place(row, _share(size, self.tile), False)
-        )
-        as_visitor = F.transform(
-            _all_shares(size, self.tile),
-            lambda column: place(_share(outsiders, self.tile), column, True),
-        )
+        as_resident = F.transform(_below(rows), lambda row: place(row, own_column, False))
+        as_visitor = F.transform(_below(columns), lambda column: place(own_row, column, True))
         places = F.when(outsider, F.concat(as_resident, as_visitor)).otherwise(as_resident)
         member = F.struct(
             "doc_id",
@@ -177,9 +178,9 @@ class _Search:
             "cell",
             "visitor",
             outsider.alias("outsider"),
-            _share(outsiders, self.check).alias("lane"),
+            lane.alias("lane"),
         )
-        tiles = members.select("*", F.inline(places)).groupBy("bucket", "row", "column")
+        tiles = members.select("*", F.inline(places)).groupBy("bucket", "tile")
         return tiles.agg(F.collect_list(member).alias("members")).select("members")
 
     def _confirm(self, checks: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -213,8 +214,8 @@ def _merge_alike(members: DataFrame) -> DataFrame:
 def _labels(links: DataFrame) -> DataFrame:
     """For each linked ``doc_id``, the smallest id and the ``size`` of its ``component``."""
     nodes = connected_components(links)
-    groups = nodes.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    labelled = lookup_join(nodes, groups, ["component"])
+    figures = F.min("node").alias("first"), F.count("*").alias("size")
+    labelled = lookup_join(nodes, nodes.groupBy("component").agg(*figures), ["component"])
     return labelled.selectExpr("node AS doc_id", "first AS component", "size")
 
 
