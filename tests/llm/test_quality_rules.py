@@ -95,8 +95,10 @@ def test_ablations_equal_applying_the_changed_policy(ledger):
 
 
 def test_dropping_keeps_all_columns_of_clean_rows(spark):
-    rows = documents(spark, [(1, CLEAN), (1, CLEAN), (2, None), (None, "short")])
-    assert_same_rows(drop_rejected(rows), rows.where("doc_id = 1"))
+    rows = documents(spark, [(1, CLEAN), (1, CLEAN), (2, None), (None, "short"), (1, "short")])
+    rows = rows.selectExpr("*", "NULL AS failed_bits", "map('a', current_date()) AS `odd.name`")
+    assert_same_rows(drop_rejected(rows), rows.where("doc_id = 1 AND text != 'short'"))
+    assert "Exchange" not in plan_of(drop_rejected(rows))
 
 
 def test_no_rows(spark):

@@ -12,9 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import without_documents
 from tillhouse.llm.measurements import measure
-from tillhouse.storage.scratch import materialize
 
 # When each rule fails. A rule's place is its bit in stored ledgers, so new rules go at the end.
 RULES = {
@@ -72,15 +70,15 @@ STRICT = STANDARD.extended(
 )
 
 
-def build_ledger(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, the measurements of its whole text, and ``failed_bits``.
+def build_ledger(documents: DataFrame, **carried: Column) -> DataFrame:
+    """Per row: ``doc_id``, any ``carried`` columns, its text's measurements and ``failed_bits``.
 
     A null or blank text measures 0 throughout and fails only ``too_short``. Every row is measured
-    on its own, also where its id is null or repeated. Other columns are ignored, and no rows give
-    no rows.
+    whole and on its own, also where its id is null or repeated. Other columns are ignored, and no
+    rows give no rows.
     """
     bits = [F.expr(failure).cast("long") * BITS[name] for name, failure in RULES.items()]
-    return measure(documents).withColumn("failed_bits", reduce(add, bits))
+    return measure(documents, **carried).withColumn("failed_bits", reduce(add, bits))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -122,12 +120,8 @@ def ablate(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def drop_rejected(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The documents that a policy keeps, with all their columns.
-
-    Rows that share an id, or have none, go together if any of them is rejected.
-    """
-    rejected = build_ledger(documents).where(policy.rejects()).select("doc_id")
-    return without_documents(documents, materialize(rejected))
+    """The documents that a policy keeps, with all their columns, in one pass without a shuffle."""
+    return build_ledger(documents, row=F.struct("*")).where(~policy.rejects()).select("row.*")
 
 
 def _has(bits: Column, rule: str) -> Column:
