@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return their input's columns unchanged, whatever those are, and no rows give no rows.
-Rows that share a ``doc_id``, or have none, are kept or dropped together.
+Repeated rows are kept or dropped together, and a row without a ``doc_id`` is no copy of any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
