@@ -84,9 +84,3 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder. Only for paths that this run has made itself."""
-    system, location = locate(spark, path)
-    system.delete(location, True)

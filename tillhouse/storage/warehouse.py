@@ -263,7 +263,8 @@ class Warehouse:
         for path in self._own.keys() - _listed(manifest):
             unlisted_from = self._own[path] = self._own[path] or version
             if version - unlisted_from + 1 >= self.retained_versions:
-                files.remove(self.spark, f"{self.root}/{path}")
+                system, own = files.locate(self.spark, f"{self.root}/{path}")
+                system.delete(own, True)
                 del self._own[path]
 
     def _latest_manifest(self) -> dict[str, Any]:
