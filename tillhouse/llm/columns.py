@@ -45,7 +45,15 @@ def as_spans(positions: Column) -> Column:
     )
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus for its join to the texts.
+
+    It is never broadcast, so the plan is the same at every size, and the texts are not sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``doc_id`` is not in ``unwanted``; null equals null."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted"))
+    ids = per_document(unwanted.select(F.col("doc_id").alias("unwanted")))
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["unwanted"]), "left_anti")
