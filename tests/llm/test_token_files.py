@@ -1,5 +1,6 @@
 """Token files hold exactly the tokenizer's ids, in order, and can be mapped without Spark."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +38,15 @@ def test_remembering_words_never_changes_the_ids(encoders, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_text_without_spaces_does_not_pile_up_in_memory(encoders):
+    tracemalloc.start()
+    for number in range(10):
+        encoders[0].encode(pa.array([f"{number}{'漢字' * 5_000}"]))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 30_000
+
+
 def test_sample_offsets_and_checksums(spark, sample_dir, sample_texts, large_scale_plans):
     expected = plain.token_offsets(list(sample_texts.items()))
     assert_same_rows(queries.token_offsets(spark, sample_dir), expected)

@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.words import Words, ranges, sum_runs
 
-# A task remembers the ids of so many words, in about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# A task remembers the ids of so many words of at most so many bytes, in about 150 MB.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_000_000, 40
 
 # Steps of a tokenizer definition that never act across white space, and that cut at it and drop it.
 _LOCAL_NORMALIZERS = (
@@ -69,7 +69,9 @@ class Encoder:
         ids, counts = self._tokenize([words[place] for place in new])
         content, ends = ids.tobytes(), (np.cumsum(counts) * ids.itemsize).tolist()
         for place, start, end in zip(new, [0, *ends], ends):
-            packed[place] = self._known[words[place]] = content[start:end]
+            packed[place] = content[start:end]
+            if len(words[place]) <= LONGEST_REMEMBERED:
+                self._known[words[place]] = packed[place]
         return packed
 
     def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
