@@ -2,7 +2,7 @@
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, records
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, plan_of
 from tillhouse.llm import queries
 from tillhouse.llm.line_dedup import remove_repeated_lines
 
@@ -11,6 +11,7 @@ def test_sample_texts_match_brute_force(spark, sample_dir, sample_texts):
     expected = plain.without_repeated_lines(sample_texts)
     assert any(gone for _, gone in expected.values())
     found = queries.deduplicated_lines(spark, sample_dir).select("doc_id", "text", "n_removed")
+    assert "ShuffledHashJoin" in plan_of(found)
     assert_same_rows(found, [(d, text, len(gone)) for d, (text, gone) in expected.items()])
 
 

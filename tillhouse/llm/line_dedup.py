@@ -7,7 +7,7 @@ task reduces its own to one row per hash first, so a window may occur in any num
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import as_spans, once, or_empty, texts_of
+from tillhouse.llm.columns import as_spans, once, or_empty, per_document, texts_of
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import materialize, materialize_result
 
@@ -38,7 +38,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     changed = F.col("positions").isNotNull()
-    return texts.join(removals, "document", "left").select(
+    return texts.join(per_document(removals), "document", "left").select(
         "doc_id",
         F.when(changed, once(_lines(), remaining)).otherwise(F.col("text")).alias("text"),
         F.when(F.col("text") != "", F.size(_lines())).otherwise(0).cast("long").alias("n_lines"),
