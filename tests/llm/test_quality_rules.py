@@ -1,6 +1,8 @@
 """The ledger's measurements and bits, and the policies and ablations on top of them."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, records, words_of
@@ -16,6 +18,7 @@ from tillhouse.llm.quality_rules import (
     apply_policy,
     build_ledger,
     drop_rejected,
+    update_ledger,
 )
 from tillhouse.storage.scratch import materialize
 
@@ -94,6 +97,19 @@ def test_ablations_equal_applying_the_changed_policy(ledger):
         assert found["always_with"] & BITS[rule]
 
 
+def test_a_ledger_that_is_older_than_a_rule_is_refused_until_it_is_updated(ledger):
+    known = sum(BITS[rule] for rule in STANDARD.rules)
+    bits = {name: F.col(name).bitwiseAND(known) for name in ("failed_bits", "evaluated_bits")}
+    older = materialize(ledger.withColumns(bits))
+    verdicts = [apply_policy(one, STANDARD).select("doc_id", "kept") for one in (older, ledger)]
+    assert_same_rows(*verdicts)
+    for refused in (apply_policy(older, STRICT), ablate(older)):
+        with pytest.raises(PySparkException, match="update_ledger"):
+            refused.collect()
+    assert_same_rows(update_ledger(older), ledger)
+    assert_same_rows(update_ledger(ledger), ledger)
+
+
 def test_dropping_keeps_all_columns_of_clean_rows(spark):
     rows = documents(spark, [(1, CLEAN), (1, CLEAN), (2, None), (None, "short"), (1, "short")])
     rows = rows.selectExpr("*", "NULL AS failed_bits", "map('a', current_date()) AS `odd.name`")

@@ -1,10 +1,11 @@
 """Heuristic quality rules, kept in a ledger of failure bits.
 
 The texts are read once, to fill the ledger. A policy is a mask over its bits, so another policy, or
-the question of what a rule costs, is answered from the ledger alone.
+the question of what a rule costs, is answered from the ledger alone. The ledger also records which
+rules it has evaluated, so a rule that is added later is never taken as passed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -47,7 +48,7 @@ class Policy:
 
     def failures(self) -> Column:
         """A ledger row's failure bits that this policy enforces."""
-        return F.col("failed_bits").bitwiseAND(sum({BITS[name] for name in self.rules}))
+        return _failures(self.rules)
 
     def rejects(self) -> Column:
         """Whether this policy rejects a ledger row."""
@@ -68,21 +69,39 @@ STANDARD = BASE.extended(
 STRICT = STANDARD.extended(
     "strict-1", "repeated_lines", "few_sentences", "bullets", "ellipses", "too_long"
 )
+POLICIES = {policy.version: policy for policy in (BASE, STANDARD, STRICT)}
 
 
 def build_ledger(documents: DataFrame, **carried: Column) -> DataFrame:
-    """Per row: ``doc_id``, any ``carried`` columns, its text's measurements and ``failed_bits``.
+    """Per row: ``doc_id``, ``carried`` columns, measurements, ``failed_bits``, ``evaluated_bits``.
 
     A null or blank text measures 0 throughout and fails only ``too_short``. Every row is measured
     whole and on its own, also where its id is null or repeated. Other columns are ignored, and no
     rows give no rows.
     """
-    bits = [F.expr(failure).cast("long") * BITS[name] for name, failure in RULES.items()]
-    return measure(documents, **carried).withColumn("failed_bits", reduce(add, bits))
+    no_bits = dict.fromkeys(["failed_bits", "evaluated_bits"], F.lit(0))
+    return update_ledger(measure(documents, **carried).withColumns(no_bits))
+
+
+def update_ledger(ledger: DataFrame) -> DataFrame:
+    """Evaluate on the stored measurements the rules that a row lacks. Its earlier bits stay."""
+    added = [
+        F.when(~_has(F.col("evaluated_bits"), name) & F.expr(failure), BITS[name]).otherwise(0)
+        for name, failure in RULES.items()
+    ]
+    return ledger.withColumns(
+        {
+            "failed_bits": reduce(add, added, F.col("failed_bits").cast("long")),
+            "evaluated_bits": F.lit(sum(BITS.values())).cast("long"),
+        }
+    )
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add ``kept``, the ``failed_rules`` behind a rejection, and the ``policy`` version."""
+    """Add ``kept``, the ``failed_rules`` behind a rejection, and the ``policy`` version.
+
+    A row that lacks one of the policy's rules raises an error; see ``update_ledger``.
+    """
     failed = [F.when(_has(F.col("failed_bits"), name), name) for name in policy.rules]
     return ledger.withColumns(
         {
@@ -98,8 +117,9 @@ def ablate(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
     ``n_failed`` documents fail the rule. For ``n_decided`` of them, with ``words_decided`` words,
     no other rule of the policy fails. ``always_with`` has the bits that all its failures share.
+    A row that lacks any rule raises an error; see ``update_ledger``.
     """
-    patterns = ledger.groupBy("failed_bits").agg(
+    patterns = ledger.groupBy(_failures(RULES).alias("failed_bits"), "evaluated_bits").agg(
         F.count("*").alias("documents"), F.sum("n_words").alias("words")
     )
 
@@ -124,5 +144,12 @@ def drop_rejected(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return build_ledger(documents, row=F.struct("*")).where(~policy.rejects()).select("row.*")
 
 
+def _failures(rules: Iterable[str]) -> Column:
+    mask = sum({BITS[name] for name in rules})
+    known = F.col("evaluated_bits").bitwiseAND(mask) == mask
+    outdated = F.raise_error("The ledger is older than these rules; apply update_ledger first.")
+    return F.when(known, F.col("failed_bits").bitwiseAND(mask)).otherwise(outdated)
+
+
 def _has(bits: Column, rule: str) -> Column:
     return bits.bitwiseAND(BITS[rule]) != 0
