@@ -12,7 +12,9 @@ from tillhouse.llm.columns import word_count
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality_rules import drop_rejected
+from tillhouse.storage import files
 from tillhouse.storage.scratch import materialize, materialize_result
+from tillhouse.storage.warehouse import Warehouse
 
 # The session setting that names a new folder for the token files, by default a scratch folder.
 TOKENS_FOLDER = "spark.tillhouse.tokens.dir"
@@ -63,3 +65,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return docs
 
     return materialize_result(spark, apply_stages)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, warehouse_dir: str) -> DataFrame:
+    """Like ``run``, but publish each stage's result as a table named after it, which stays.
+
+    After a crash, the same call goes on behind the last published stage. The input must not have
+    changed in between, and a warehouse that was started on another folder is refused. If the crash
+    came while token files were written, ``TOKENS_FOLDER`` must name a new folder.
+    """
+    warehouse, corpus = Warehouse(spark, warehouse_dir), files.absolute(spark, sf_dir)
+    docs = queries.read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        with warehouse.commit() as commit:
+            if commit.marks.setdefault("corpus", corpus) != corpus:
+                raise ValueError(f"{warehouse_dir} holds the stages of {commit.marks['corpus']}")
+            if name not in commit.tables:
+                commit.replace(name, stage(spark, docs, sf_dir))
+        docs = commit.read(name)
+    return docs
