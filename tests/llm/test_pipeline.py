@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, edited, prose, records, with_clashes
@@ -65,3 +67,26 @@ def test_the_sample_ends_as_tokens_without_junk_copies_or_leaks(
     assert not any(plain.base_measurements(text)[-1] for text in kept.values())
     assert all(first for *_, first in plain.near_duplicates(kept))
     assert not any(hit for _, hit, _ in plain.contamination(kept, sample_items).values())
+
+
+def test_a_restart_goes_on_behind_the_last_published_stage(
+    spark, sample_dir, sample_texts, warehouse, monkeypatch, tmp_path
+):
+    def crash(*_):
+        raise InterruptedError
+
+    def attempt(first, last, folder=sample_dir):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("filtered", first), ("packed", last)])
+        return corpus_pipeline.run_resumably(spark, folder, warehouse.root)
+
+    with pytest.raises(InterruptedError):
+        attempt(corpus_pipeline.quality_rules, crash)
+    kept = [row["doc_id"] for row in records(warehouse.read("filtered"))]
+    expected = plain.token_offsets([(doc_id, sample_texts[doc_id]) for doc_id in kept])
+    assert 0 < len(kept) < len(sample_texts)
+    assert_same_rows(attempt(crash, corpus_pipeline.token_files), expected)
+    assert_same_rows(attempt(crash, crash), expected)
+
+    frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="holds the stages of"):
+        attempt(crash, crash, str(tmp_path))
