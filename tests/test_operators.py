@@ -52,6 +52,7 @@ def test_a_salted_lookup_shares_out_the_hot_key(spark, large_scale_plans, hot_ke
     table = rows.groupBy("key").count()
     assert largest_share(rows.join(table, "key", "left")) > 2 / 3
     assert largest_share(lookup_join(rows, table, ["key"], "left")) < 1 / 3
+    assert largest_share(lookup_join(rows, table, ["key"], "left", key_counts=table)) < 1 / 3
 
 
 def test_a_small_table_derived_from_large_rows_is_broadcast(spark):

@@ -26,13 +26,15 @@ def lookup_join(
     how: str = "inner",
     skewed_like: DataFrame | None = None,
     stored: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(table, keys, how)``, for an inner, left, semi or anti join.
 
     A table within the session's broadcast threshold is broadcast, and the rows are not shuffled at
     all. Beyond it the hot keys are salted. Finding them reads the keys of ``rows`` once more, or
-    those of ``skewed_like``, a cheaper frame in which the same keys are frequent. ``stored`` says
-    that ``table`` is read straight from files, so that its size is known already.
+    those of ``skewed_like``, a cheaper frame in which the same keys are frequent. Neither is read
+    if ``key_counts`` has each key's ``count`` of rows. ``stored`` says that ``table`` is read
+    straight from files, so that its size is known already.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if not stored and estimated_bytes(table) > limit >= 0:
@@ -40,8 +42,12 @@ def lookup_join(
         table = materialize(table)
     if estimated_bytes(table) <= limit:
         return rows.join(table, list(keys), how)
-    hot_keys = _hot_keys(rows if skewed_like is None else skewed_like, keys)
-    return _salted_join(rows, table, keys, how, hot_keys)
+    if key_counts is None:
+        sample = (rows if skewed_like is None else skewed_like).sample(_SAMPLED, seed=0)
+        counts = sample.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    else:
+        counts = key_counts.select(F.xxhash64(*keys).alias("_key"), "count")
+    return _salted_join(rows, table, keys, how, _hot_keys(counts))
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -49,14 +55,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame) -> DataFrame:
     """The hash, ``_key``, of each key that needs several ``_slices``; null may be one of them.
 
     There are fewer such keys than slices in all tasks, whatever the size of the data.
     """
-    counts = rows.sample(_SAMPLED, seed=0).groupBy(F.xxhash64(*keys).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK).cast("int")
+    slices = F.ceil(share * shuffle_partitions(counts.sparkSession) * _SLICES_PER_TASK).cast("int")
     return materialize(counts.select("_key", slices.alias("_slices")).where("_slices > 1"))
 
 
