@@ -22,14 +22,15 @@ _HISTORY = "bronze_online_retail"
 
 def _fingerprint(columns: list[str]) -> list[Column]:
     """Aggregates that are equal for equal bags of rows, in whatever order the rows come."""
-    row_hash = F.hash(*columns).cast("long")
+    # Spark's hash passes over nulls, so it would miss a value that moved into a null neighbour.
+    row_hash = F.hash(*columns, *map(F.isnull, columns)).cast("long")
     return [F.count("*").alias("row_count"), F.try_sum(row_hash).alias("hash_sum")]
 
 
 def find_replays(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per ``batch_id``, its ``row_count`` and the earliest batch it repeats, ``replay_of``.
 
-    One pass fingerprints every batch. Only batches that share a fingerprint are then compared row
+    One pass fingerprints every batch. A second compares the batches that share a fingerprint row
     by row, each with the earliest of them; any that turn out to differ are tried again among
     themselves, so the answer never rests on a hash.
     """
@@ -39,29 +40,30 @@ def find_replays(rows: DataFrame, columns: list[str]) -> DataFrame:
     while True:
         earliest = open_batches.groupBy(*fingerprint).agg(F.min("batch_id").alias("replay_of"))
         suspects = lookup_join(open_batches, earliest, fingerprint).where("batch_id != replay_of")
-        compared = materialize(_compare(rows, columns, materialize(suspects)))
+        compared = materialize(_compare(rows, columns, materialize(suspects), _sizes(batches)))
         replays.append(compared.where("same").select("batch_id", "replay_of"))
         open_batches = compared.where("NOT same").select(*batches.columns)
         if open_batches.isEmpty():
             return batches.drop("hash_sum").join(union_all(replays), "batch_id", "left")
 
 
-def _compare(rows: DataFrame, columns: list[str], suspects: DataFrame) -> DataFrame:
-    """Add ``same``: whether a suspect has each of its rows exactly as often as its original."""
+def _sizes(batches: DataFrame) -> DataFrame:
+    return batches.selectExpr("batch_id", "row_count AS count")
 
-    def bags(batches: DataFrame) -> DataFrame:
-        of_batches = lookup_join(rows, batches, ["batch_id"])
-        copies = of_batches.groupBy("batch_id", "replay_of", *columns).count()
-        # Inside a struct, nulls compare as equal.
-        return copies.select("batch_id", F.struct("replay_of", *columns, "count").alias("entry"))
-
-    originals = suspects.selectExpr("replay_of AS batch_id", "replay_of").distinct()
-    found = lookup_join(
-        bags(suspects.select("batch_id", "replay_of")),
-        bags(originals).select("entry"),
-        ["entry"],
-        "left_semi",
-    )
+
+def _compare(
+    rows: DataFrame, columns: list[str], suspects: DataFrame, sizes: DataFrame
+) -> DataFrame:
+    """Add ``same``: whether a suspect has each of its rows exactly as often as its original."""
+    either = F.explode(F.array("batch_id", "replay_of")).alias("batch_id")
+    involved = suspects.select(either, "replay_of").distinct()
+    of_batches = lookup_join(rows, involved, ["batch_id"], key_counts=sizes)
+    copies = materialize(of_batches.groupBy("batch_id", "replay_of", *columns).count())
+    # Inside a struct, nulls compare as equal.
+    entry = F.struct("replay_of", *columns, "count").alias("entry")
+    repeated = copies.where("batch_id != replay_of").select("batch_id", entry)
+    original = copies.where("batch_id = replay_of").select(entry)
+    found = lookup_join(repeated, original, ["entry"], "left_semi", stored=True)
     matched = found.groupBy("batch_id").agg(F.sum("entry.count").alias("matched"))
     same = F.col("matched").eqNullSafe(F.col("row_count"))
     return suspects.join(matched, "batch_id", "left").withColumn("same", same).drop("matched")
@@ -77,7 +79,8 @@ def remove_replayed_batches(
     history = read_table(spark, data_dir, _HISTORY)
     batches = find_replays(history, RETAIL_COLUMNS)
     replays = batches.where(F.isnotnull("replay_of")).select("batch_id")
-    cleaned = lookup_join(history, replays, ["batch_id"], "left_anti").select(*history.columns)
+    others = lookup_join(history, replays, ["batch_id"], "left_anti", key_counts=_sizes(batches))
+    cleaned = others.select(*history.columns)
     stored = Warehouse(spark, warehouse_dir).replace(WITHOUT_REPLAYS, cleaned)
     kept = stored.groupBy("batch_id").agg(F.count("*").alias("rows_kept"))
     return batches.join(kept, "batch_id", "left").fillna({"rows_kept": 0})

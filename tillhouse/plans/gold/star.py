@@ -10,6 +10,7 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.plans.silver.lines import distinct_lines
 from tillhouse.session import run_together
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, PublishCheckFailed, Snapshot, Warehouse
 
 FACT = "fact_invoice_lines"
@@ -25,9 +26,9 @@ class Dimension:
     key: str
     natural: str
 
-    def extend(self, commit: Commit, lines: DataFrame) -> DataFrame:
+    def extend(self, commit: Commit, distinct_values: DataFrame) -> DataFrame:
         """Add the values that have no key yet, numbered after the others; return the table."""
-        values = lines.select(self.natural).dropna().distinct()
+        values = distinct_values.select(self.natural).dropna()
         number = F.monotonically_increasing_id() + 1
         if self.table in commit.tables:
             known = commit.read(self.table)
@@ -60,10 +61,19 @@ def _date_key(day: Column) -> Column:
     return F.coalesce(key, F.lit(UNKNOWN)).alias("date_key")
 
 
-def _calendar(lines: DataFrame) -> DataFrame:
+def _value_counts(lines: DataFrame) -> dict[str, DataFrame]:
+    """For ``day`` and each natural column, its values with their ``count``, all from one pass."""
+    names = ["day", *(dimension.natural for dimension in DIMENSIONS)]
+    dated = lines.withColumn("day", F.to_date("invoicedate"))
+    column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names)).alias("column")
+    one_at_a_time = dated.groupingSets([[name] for name in names], *names)
+    counts = materialize(one_at_a_time.agg(column, F.count("*").alias("count")))
+    return {name: counts.where(F.col("column") == name).select(name, "count") for name in names}
+
+
+def _calendar(traded: DataFrame) -> DataFrame:
     """Every day from the first invoice to the last, so that days without trade can be shown."""
-    traded = F.to_date("invoicedate")
-    span = lines.agg(F.sequence(F.min(traded), F.max(traded)).alias("days"))
+    span = traded.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
     day = F.col("calendar_date")
     return span.select(F.explode("days").alias("calendar_date")).select(
         _date_key(day),
@@ -92,15 +102,17 @@ def check_keys(star: Snapshot) -> None:
 def write_star(commit: Commit, lines: DataFrame, source: DataFrame | None = None) -> None:
     """Extend the dimensions, keeping their keys, and replace the fact table.
 
-    Unless the ``lines`` are stored, give the ``source`` rows that they are derived from. Single
-    columns are then read from those, and the lines are computed only once.
+    One narrow pass yields the members, the calendar and the hot keys, and a second writes the
+    facts. Unless the ``lines`` are stored, give the ``source`` rows that they are derived from. The
+    first pass then reads those, and the lines are computed only once.
     """
-    source = lines if source is None else source
-    members = run_together(commit.spark, lambda d: d.extend(commit, source), DIMENSIONS)
-    commit.replace(DATES, _with_unknown(_calendar(source)))
+    counts = _value_counts(lines if source is None else source)
+    members = run_together(commit.spark, lambda d: d.extend(commit, counts[d.natural]), DIMENSIONS)
+    commit.replace(DATES, _with_unknown(_calendar(counts["day"])))
     facts = lines
     for dimension, table in zip(DIMENSIONS, members):
-        keyed = lookup_join(facts, table, [dimension.natural], "left", skewed_like=source)
+        name = dimension.natural
+        keyed = lookup_join(facts, table, [name], "left", stored=True, key_counts=counts[name])
         facts = keyed.fillna({dimension.key: UNKNOWN})
     keys = [dimension.key for dimension in DIMENSIONS]
     date_key = _date_key(F.to_date("invoicedate"))
@@ -120,6 +132,7 @@ def gold_retail_star(
         write_star(star, distinct_lines(bronze), source=bronze)
     joined = facts = star.read(FACT)
     for dimension in DIMENSIONS:
-        joined = lookup_join(joined, star.read(dimension.table), [dimension.key], skewed_like=facts)
+        members = star.read(dimension.table)
+        joined = lookup_join(joined, members, [dimension.key], skewed_like=facts, stored=True)
     naturals = [dimension.natural for dimension in DIMENSIONS]
     return joined.select("invoiceno", *_KEYS.values(), *naturals, "quantity", "amount")
