@@ -9,7 +9,7 @@ from tests.support import plain
 from tests.support.awkward import cart, carts_body, landed, user, users_body
 from tests.support.tables import assert_same_rows, frame, tuples, write_files, write_tables
 from tillhouse.functions import json_text
-from tillhouse.plans.bronze import load
+from tillhouse.plans.bronze import ingestion, load
 from tillhouse.plans.bronze.fetch import cart_requests, land_cart_pages
 from tillhouse.plans.quality import deliveries, faults
 
@@ -63,6 +63,22 @@ def test_a_remaining_limit_is_named_and_the_fetched_body_kept(spark, warehouse,
         load.load_carts(spark, warehouse.root)
 
 
+def test_what_a_skipped_run_has_delivered_is_never_parsed(
+    spark, tmp_path, warehouse, large_scale_plans
+):
+    too_deep = nested(users_body(user(extra="NESTED")), json_text.DEEPEST_NESTING)
+    landing = write_tables(
+        tmp_path / "landing",
+        cart_responses=landed(["{}"]),
+        user_documents=landed([too_deep]),
+        retail_files=landed([b"no,header"]),
+    )
+    ingestion.run_bronze_ingestion(spark, landing, warehouse.root)
+    log = warehouse.read(load.LOAD_LOG).selectExpr("source", "status", "first_fault IS NULL")
+    expected = [("carts", "failed", False), ("users", "skipped", True), ("retail", "skipped", True)]
+    assert_same_rows(log, expected)
+
+
 def test_only_one_standard_value_is_json(spark):
     texts = ["{}", " [1] ", '"a"', "", "1,2", '{},"a":1', '1],"a":[2', "{}{}", "{'a':1}", "[NaN]"]
     texts += ['["\t"]', r'["\x"]', "[01]", "[1,]", '{"a":1', '{},"seal":0}', "null", None]

@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,34 +48,40 @@ def as_one_batch(commit: Commit, records: DataFrame) -> DataFrame:
     return records.withColumns({"batch_id": F.lit(batch_id).cast("long"), "loaded_at": utc_now()})
 
 
-def stage(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """Decode the deliveries once, so that verdicts and tables come from the same records."""
-    return materialize(feed.records(deliveries).drop("content"))
+@dataclass(frozen=True)
+class Staged:
+    """A feed's decoded ``records``, and its ``runs`` with their ``status`` and ``first_fault``."""
 
+    feed: Feed
+    records: DataFrame
+    runs: DataFrame
 
-def load_runs(
-    commit: Commit,
-    feed: Feed,
-    records: DataFrame,
-    ingestion_id: str,
-    open_runs: DataFrame | None = None,
-) -> None:
-    """Append the staged records of every run that has no fault, one batch for each run.
 
-    The load log gets a row per run, with its ``first_fault`` and its status: ``committed``,
-    ``failed``, or ``skipped`` if ``open_runs`` is given and does not list it.
+def stage(feed: Feed, deliveries: DataFrame, open_runs: DataFrame | None = None) -> Staged:
+    """Decode the deliveries once, so that verdicts and tables come from the same records.
+
+    A run is to be ``committed`` if it has no fault, and else has ``failed``. If ``open_runs`` is
+    given and does not list it, it is ``skipped``, and what it has delivered is not decoded.
     """
+    records = materialize(feed.records(deliveries, open_runs).drop("content"))
     fault = F.expr("if(sound, NULL, struct(delivery_name, delivery_id, record_no, reason))")
     # The first row of each delivery and the faulty ones are enough to know every run and its fate.
     telling = records.where("record_no <= 1 OR NOT sound")
-    verdicts = telling.groupBy("run_id").agg(F.min(fault).alias("first_fault"))
+    runs = telling.groupBy("run_id").agg(F.min(fault).alias("first_fault"))
     status = F.when(F.isnull("first_fault"), "committed").otherwise("failed")
     if open_runs is not None:
-        verdicts = verdicts.join(open_runs.withColumn("open", F.lit(True)), "run_id", "left")
+        runs = runs.join(open_runs.withColumn("open", F.lit(True)), "run_id", "left")
+        runs = runs.withColumn("first_fault", F.when(F.col("open"), F.col("first_fault")))
         status = F.when(F.col("open"), status).otherwise("skipped")
-    log = _log_runs(commit, feed, ingestion_id, verdicts.withColumn("status", status))
+    return Staged(feed, records, runs.withColumn("status", status))
+
+
+def load_runs(commit: Commit, staged: Staged, ingestion_id: str) -> None:
+    """Log every staged run, and append the records of the sound ones, one batch for each."""
+    log = _log_runs(commit, staged.feed, ingestion_id, staged.runs)
     batches = log.where("status = 'committed'").select("run_id", "batch_id", "loaded_at")
-    append_records(commit, feed, lookup_join(records.where("record_no > 0"), batches, ["run_id"]))
+    records = lookup_join(staged.records.where("record_no > 0"), batches, ["run_id"])
+    append_records(commit, staged.feed, records)
 
 
 def _next_batch_id(commit: Commit) -> int:
@@ -102,8 +109,8 @@ def _log_runs(commit: Commit, feed: Feed, ingestion_id: str, runs: DataFrame) ->
 def load_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> Snapshot:
     """Load one feed on its own, publish its tables together, and return the warehouse after."""
     with warehouse.commit() as commit:
-        records = stage(feed, feed.read(warehouse.spark, data_dir))
-        load_runs(commit, feed, records, ingestion_id=uuid.uuid4().hex)
+        staged = stage(feed, feed.read(warehouse.spark, data_dir))
+        load_runs(commit, staged, ingestion_id=uuid.uuid4().hex)
     return warehouse.snapshot()
 
 

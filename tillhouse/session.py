@@ -1,7 +1,7 @@
 """Session settings, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
@@ -57,24 +57,16 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def start_together(
+def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> Iterator[list[Future[Result]]]:
+) -> list[Result]:
     """Start ``action`` on each of a few items at once, so one job fills the cores another leaves.
 
-    The block ends only when every action has.
+    Once all have ended, returns their results or raises the first error among them.
     """
     with ThreadPoolExecutor() as pool:
-        yield [
+        futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         ]
-
-
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """The results of actions started together, or the first error among them."""
-    with start_together(spark, action, items) as futures:
-        return [future.result() for future in futures]
+    return [future.result() for future in futures]

@@ -116,14 +116,20 @@ class Feed:
             "*", f"{self.id_column} AS delivery_id", f"{self.name_column} AS delivery_name"
         )
 
-    def records(self, deliveries: DataFrame) -> DataFrame:
+    def records(self, deliveries: DataFrame, only_runs: DataFrame | None = None) -> DataFrame:
         """One row per record, judged and typed.
 
         The columns are the ``DELIVERY_COLUMNS``, ``record_no`` and ``sound``, the ``reason`` and
         original ``content`` of what is not sound, and the record's values. A delivery that is
-        empty, or unusable as a whole, has a single row with ``record_no`` 0.
+        empty, or unusable as a whole, has a single row with ``record_no`` 0. Given ``only_runs``,
+        the deliveries of other runs are not decoded but taken as empty files.
         """
-        return self.format.records(self.prepare(deliveries), DELIVERY_COLUMNS)
+        prepared = self.prepare(deliveries)
+        if only_runs is not None:
+            wanted = only_runs.select("run_id", F.lit(True).alias("wanted"))
+            body = F.expr("if(wanted, body, left(body, 0))")
+            prepared = lookup_join(prepared, wanted, ["run_id"], "left").withColumn("body", body)
+        return self.format.records(prepared, DELIVERY_COLUMNS)
 
     def faults(self, deliveries: DataFrame) -> DataFrame:
         """One row per fault, with the ids of its delivery and run."""
