@@ -11,7 +11,7 @@ from tests.support.tables import frame
 # Names that operators use for their own working and result columns.
 CLASHING = (
     "a b bits block bucket component content copies count digest document end key kept n_words"
-    " origin positions quality row score site size start target token unwanted words"
+    " origin positions quality row score site size start target token unwanted version words"
 ).split()
 
 

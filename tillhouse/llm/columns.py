@@ -14,6 +14,11 @@ def texts_of(documents: DataFrame, **more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *named)
 
 
+def text_version() -> Column:
+    """A hash of ``text``, which tells rows apart that share a ``doc_id`` or have none."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
     return F.coalesce(text, F.lit(""))
@@ -53,7 +58,12 @@ def per_document(findings: DataFrame) -> DataFrame:
     return findings.hint("shuffle_hash")
 
 
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is not in ``unwanted``; null equals null."""
-    ids = per_document(unwanted.select(F.col("doc_id").alias("unwanted")))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["unwanted"]), "left_anti")
+def without_documents(documents: DataFrame, unwanted: DataFrame, **more: Column) -> DataFrame:
+    """The rows of ``documents`` that ``unwanted`` does not list; null equals null.
+
+    Rows are matched by ``doc_id``, and by ``more`` against the columns of those names.
+    """
+    keys = {"doc_id": F.col("doc_id"), **more}
+    listed = per_document(unwanted.select(F.struct(*keys).alias("unwanted")))
+    same = [key.eqNullSafe(listed["unwanted"][name]) for name, key in keys.items()]
+    return documents.join(listed, same, "left_anti")

@@ -16,13 +16,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import as_spans, covered_positions, texts_of, without_documents
+from tillhouse.llm.columns import (
+    as_spans,
+    covered_positions,
+    text_version,
+    texts_of,
+    without_documents,
+)
 from tillhouse.llm.tasks import Batches, chunks, lists, map_batches
 from tillhouse.llm.words import ALPHANUMERIC, Words, ranges
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import materialize, materialize_result
 
 SHINGLE_WORDS = 3
+SIEVE_LONGS = 1 << 20
 
 _WINDOWS = "item_id string, words array<string>, tokens array<long>"
 _PROBE = "struct<token: long, position: long, context_start: long, context: array<string>>"
@@ -33,7 +40,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     containment: float = 1.0,
-    sieve_longs: int = 1 << 20,
+    sieve_longs: int = SIEVE_LONGS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``.
 
@@ -44,22 +51,35 @@ def find_contamination(
     ends. ``item_ids`` are sorted as strings.
 
     Texts of any length are searched whole, and null has no words. An item without an id still hits
-    but is not listed, and a repeated one is listed once. Rows that share a ``doc_id``, or have
-    none, share their hits. Other columns are ignored, and an empty benchmark hits nothing.
+    but is not listed, and a repeated one is listed once. Each row is judged by its own text, also
+    where its id is null or repeated. Other columns are ignored; an empty benchmark hits nothing.
 
     ``sieve_longs`` is the size of the bit table, 8 MB by default. It never changes the result.
     """
+    return _search(documents, benchmark, window, containment, sieve_longs).drop("version")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in whose text no benchmark window occurs, with all their columns."""
+    found = _search(documents, benchmark, window, 1.0, SIEVE_LONGS)
+    return without_documents(documents, found.where("contaminated"), version=text_version())
+
+
+def _search(
+    documents: DataFrame, benchmark: DataFrame, window: int, containment: float, sieve_longs: int
+) -> DataFrame:
+    """The result of ``find_contamination``, with the ``version`` of each row's text."""
     if window < 1 or not 0 < containment <= 1:
         raise ValueError("window must be positive, and containment above 0 and at most 1")
-    texts = texts_of(documents)
+    texts = texts_of(documents, version=text_version())
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
 
     def build() -> DataFrame:
         listed = materialize(map_batches(items, _Windows(window), _WINDOWS))
         windows = listed.select("words", "tokens").distinct()
-        prefixes = materialize(_prefixes(windows, texts, containment, sieve_longs))
+        prefixes = materialize(_prefixes(windows, texts.select("text"), containment, sieve_longs))
         probe = _Probes(_Sieve.of(prefixes, sieve_longs), window)
-        schema = f"doc_id long, n_words long, probes array<{_PROBE}>"
+        schema = f"doc_id long, version long, n_words long, probes array<{_PROBE}>"
         probed = materialize(map_batches(texts, probe, schema))
         found = materialize(_occurrences(probed.select("*", F.inline("probes")), prefixes))
         named = lookup_join(found, listed.select("words", "item_id").distinct(), ["words"])
@@ -68,12 +88,6 @@ def find_contamination(
     return materialize_result(documents.sparkSession, build)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
-    found = find_contamination(documents, benchmark, window)
-    return without_documents(documents, found.where("contaminated"))
-
-
 def _prefixes(windows: DataFrame, texts: DataFrame, containment: float, longs: int) -> DataFrame:
     """Each window's rarest tokens, one more than an occurrence may lack, with their ``offset``."""
     width = F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width")
@@ -109,17 +123,20 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         lookup_join(probes.drop("probes"), prefixes, ["token"], stored=True)
         .where(F.when(fits, contained))
-        .select("doc_id", "words", start.alias("start"), (start + length).alias("end"))
+        .select("doc_id", "version", "words", start.alias("start"), (start + length).alias("end"))
     )
 
 
 def _per_document(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
-    hits = occurrences.groupBy(F.col("doc_id").alias("hit_id")).agg(
+    # Inside a struct, null ids compare as equal.
+    document = F.struct("doc_id", "version")
+    hits = occurrences.groupBy(document.alias("hit")).agg(
         covered_positions(F.collect_set(F.struct("start", "end"))).alias("positions"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    return documents.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+    return documents.join(hits, document == F.col("hit"), "left").select(
         "doc_id",
+        "version",
         "n_words",
         F.coalesce(F.array_size("positions"), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(as_spans(F.col("positions")), F.array()).alias("spans"),
@@ -225,6 +242,7 @@ class _Probes:
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
+                    "version": chunk["version"],
                     "n_words": words.counts,
                     "probes": lists(probes, np.bincount(owners, minlength=len(chunk))),
                 }
