@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import chat, mixing, quality_rules, secret_scan, warc_reader
-from tillhouse.llm.columns import word_count
+from tillhouse.llm.columns import text_version, texts_of, word_count
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.near_duplicates import find_near_duplicates
@@ -63,11 +63,17 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    Every row gets the spans of its own text, also where its id is null or repeated.
+    """
     documents = read_documents(spark, data_dir)
-    secrets = secret_scan.find_secrets(documents).groupBy("doc_id")
+    # Inside a struct, null ids compare as equal.
+    document = F.struct("doc_id", "version").alias("document")
+    secrets = secret_scan.find_secrets(documents, versioned=True).groupBy(document)
     ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "kind", "end")))
-    listed = documents.select("doc_id").join(secrets.agg(ordered.alias("found")), "doc_id", "left")
+    rows = texts_of(documents, version=text_version()).select("doc_id", document)
+    listed = rows.join(secrets.agg(ordered.alias("found")), "document", "left")
     found = F.coalesce("found", F.array())
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import trigram_index
-from tillhouse.llm.columns import texts_of
+from tillhouse.llm.columns import text_version, texts_of
 from tillhouse.storage.scratch import materialize
 
 
@@ -55,12 +55,16 @@ RULES = (
 
 
 def find_secrets(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    index: DataFrame | None = None,
+    versioned: bool = False,
 ) -> DataFrame:
     """One row per secret: ``doc_id``, ``kind``, its ``rule`` number, ``start`` and ``end``.
 
     Positions count code points from 0, and the end is exclusive. ``index`` is a stored
     ``build_index`` of these documents; without it, just the needed postings are built.
+    ``versioned`` adds the ``version`` of the text that a span lies in; see ``text_version``.
 
     Texts of any length are scanned whole; a null or empty one has no secrets. A row without an id
     is not indexed and so is scanned by every rule. Repeated rows give their spans once. Other
@@ -84,15 +88,16 @@ def find_secrets(
         return F.when(matches, _matches(rule, number)).otherwise(F.array())
 
     found = F.concat(*(verify(number, rule) for number, rule in enumerate(rules)))
-    pieces = texts.select("doc_id", F.xxhash64("text").alias("version"), found.alias("found"))
+    pieces = texts.select("doc_id", text_version().alias("version"), found.alias("found"))
     pieces = pieces.select("doc_id", "version", F.inline("found")).distinct()
     in_text = Window.partitionBy("doc_id", "version", "rule").orderBy("place")
     end = F.sum(F.col("gap") + F.col("length")).over(in_text)
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
+    document = ["doc_id", "version"] if versioned else ["doc_id"]
     return (
         pieces.withColumn("end", end)
         .where("counts")
-        .select("doc_id", kind.alias("kind"), "rule", F.expr("end - length AS start"), "end")
+        .select(*document, kind.alias("kind"), "rule", F.expr("end - length AS start"), "end")
     )
 
 
