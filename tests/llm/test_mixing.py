@@ -84,6 +84,13 @@ def test_odd_rows_are_planned_and_repeated_unchanged(spark):
     assert_same_rows(mixed.select("doc_id", "text", "size"), expected)
 
 
+def test_a_source_without_ids_still_comes_near_its_target(spark):
+    sized = frame(spark, SIZED, [(None, "web", size, 1.0) for size in range(1, 201)])
+    plan = mixing.plan_mix(sized, queries.SOURCE_WEIGHTS, F.col("words"), F.col("good"), 0.5)
+    rows = records(plan)
+    assert sum(row["taken"] for row in rows) == pytest.approx(rows[0]["target"], abs=100)
+
+
 def test_no_rows(spark):
     empty = frame(spark, SIZED, [])
     assert mixing.mix_sources(empty, queries.SOURCE_WEIGHTS, F.col("words"), F.lit(1)).isEmpty()

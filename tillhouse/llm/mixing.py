@@ -60,12 +60,12 @@ def plan_mix(
     The sources share ``budget`` times the sum of all sizes by their weights. A target stops at
     ``max_epochs`` times its source's size, and the excess is shared among the others by weight.
     Documents are taken whole, so a source ends within half a document of its target. The draw
-    depends on ``seed`` and ``doc_id`` alone, so reruns agree.
+    depends on ``seed`` and ``doc_id`` alone or, for a row without an id, its size, so reruns agree.
 
     A null ``source`` is a source like any other. A null size is 0, and a null or non-positive
     quality is the least there is. A source without size or weight is not taken. Rows that tie in id
-    and quality, null ids too, are taken or left together. Columns with the added names are
-    replaced, others are kept, and no rows give no rows.
+    and quality are taken or left together, and so are rows without an id that tie in size and
+    quality. Columns with the added names are replaced, others are kept, and no rows give no rows.
     """
     mixed = _mix(documents, weights, size, quality, budget, max_epochs, seed)
     added = ["size", "source_size", "target", "copies", "taken"]
@@ -97,7 +97,8 @@ def _mix(
     seed: int,
 ) -> DataFrame:
     """Each input ``row`` with its source's plan and its own number of ``copies``."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _UNIFORM_BITS)
+    stand_in = F.when(F.isnull("doc_id"), size.cast("long").cast("string"))
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", stand_in), 64 - _UNIFORM_BITS)
     draw = -F.log((bits + 0.5) / 2**_UNIFORM_BITS)
     strength = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))
     # As a struct, a null source sorts last and equals itself.
