@@ -1,11 +1,18 @@
-"""Choosing and comparing rows by key. Both operators reduce every task's rows before shuffling."""
+"""Choosing and comparing rows by key. The rows of a much repeated key never meet in one task."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_PER_RANGE = 500_000
+# A sample tells how many ranges are needed. It decides only where rows are grouped, never which.
+_SAMPLED_PER_RANGE = 500
+# To keep more cores busy, a range is cut into at most this many.
+_SLICES_PER_RANGE = 10
+
 
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column
@@ -20,10 +27,53 @@ def greatest_row(
     return best.select(*keys, "_best.*", *aggregates)
 
 
+def distinct_keys(
+    rows: DataFrame, keys: Sequence[str], ranged_by: str | None = None, **aggregates: Column
+) -> DataFrame:
+    """Each key once, with nulls alike, and one or more ``aggregates`` over its rows.
+
+    With ``ranged_by``, one of the keys, a task gets a range of it with a bounded number of rows.
+    Finding the ranges reads the rows twice more. In return similar rows stay together, so they take
+    far less room in the shuffle and in files, and can be stored by period without another shuffle.
+    """
+    named = [column.alias(name) for name, column in aggregates.items()]
+    # Spark groups nearly distinct rows faster by one struct than by its columns.
+    keyed = rows.withColumn("_key", F.struct(*sorted(keys, key=lambda key: key != ranged_by)))
+    shares = _in_ranges(keyed) if ranged_by else [keyed]
+    grouped = union_all([share.groupBy("_key").agg(*named) for share in shares])
+    return grouped.select(*(f"_key.{key}" for key in keys), *aggregates)
+
+
+def _in_ranges(keyed: DataFrame) -> list[DataFrame]:
+    """The rows in ranges of ``_key``, and apart from them those of keys that would crowd a range.
+
+    The latter stay where they are, to be reduced before they are shuffled. There are fewer than
+    four such keys for each range.
+    """
+    key_hash, count = F.xxhash64("_key"), F.col("count")
+    sample = keyed.sample(_SAMPLED_PER_RANGE / _ROWS_PER_RANGE, seed=0)
+    counts = sample.groupBy(key_hash.alias("hash")).count()
+    crowding = F.when(count > _SAMPLED_PER_RANGE / 4, F.col("hash"))
+    sampled, hot = counts.agg(F.sum(count), F.collect_list(crowding)).first()
+
+    ranges = (sampled or 1) / _SAMPLED_PER_RANGE
+    cores = keyed.sparkSession.sparkContext.defaultParallelism
+    # After a single range, Spark would plan all later steps for a single task too.
+    tasks = math.ceil(max(2, ranges, min(cores, ranges * _SLICES_PER_RANGE)))
+    if not hot:
+        return [keyed.repartitionByRange(tasks, "_key")]
+    is_hot = key_hash.isin(hot)
+    return [keyed.where(~is_hot).repartitionByRange(tasks, "_key"), keyed.where(is_hot)]
+
+
 def unseen_rows(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], **aggregates: Column
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    ranged_by: str | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """The distinct keys of ``incoming`` that ``stored`` lacks, with nulls alike.
+    """The ``distinct_keys`` of ``incoming`` that ``stored`` lacks, with nulls alike.
 
     This is one aggregation over both sides. An anti join would send every stored copy of a much
     repeated row to a single task.
@@ -31,10 +81,8 @@ def unseen_rows(
     both = incoming.unionByName(
         stored.select(*keys, F.lit(True).alias("_stored")), allowMissingColumns=True
     )
-    named = [column.alias(name) for name, column in aggregates.items()]
-    grouped = both.groupBy(F.struct(*keys).alias("_key"))
-    unseen = grouped.agg(F.count("_stored").alias("_stored"), *named).where("_stored = 0")
-    return unseen.select("_key.*", *aggregates)
+    counted = distinct_keys(both, keys, ranged_by, _stored=F.count("_stored"), **aggregates)
+    return counted.where("_stored = 0").drop("_stored")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

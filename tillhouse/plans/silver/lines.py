@@ -8,6 +8,7 @@ from tillhouse.functions.money import line_amount
 from tillhouse.operators.keyed import unseen_rows
 from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.schemas import RETAIL_COLUMNS
+from tillhouse.session import bounded_tasks
 from tillhouse.sources.tables import published_state, read_table
 from tillhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
@@ -81,8 +82,11 @@ def append_unseen_lines(commit: Commit) -> None:
     """Add the lines that are new in the warehouse's bronze to the distinct lines, by month."""
     new = commit.follow(_HISTORY, DISTINCT_LINES)
     stored = stored_on_same_days(commit, DISTINCT_LINES, new)
-    unseen = unseen_rows(new, stored, RETAIL_COLUMNS, first_batch_id=F.min("batch_id"))
-    commit.append(DISTINCT_LINES, _valued(unseen, "first_batch_id"), period_label("invoicedate"))
+    first_batch = F.min("batch_id")
+    with bounded_tasks(commit.spark):
+        unseen = unseen_rows(new, stored, RETAIL_COLUMNS, "invoicedate", first_batch_id=first_batch)
+        lines = _valued(unseen, "first_batch_id")
+        commit.append(DISTINCT_LINES, lines, period_label("invoicedate"), arranged=True)
 
 
 def silver_retail_lines(

@@ -150,6 +150,6 @@ def merge_retail_files(
         records = accept_deliveries(commit, feeds.RETAIL, feeds.RETAIL.read(spark, data_dir))
         incoming = feeds.RETAIL_TABLE.extract(records, ORIGIN.names)
         same_days = stored_on_same_days(commit, feeds.RETAIL_TABLE.stored_name, incoming)
-        new = unseen_rows(incoming, same_days, RETAIL_COLUMNS, **origin)
+        new = unseen_rows(incoming, same_days, RETAIL_COLUMNS, ranged_by="invoicedate", **origin)
         (inserted,) = append_records(commit, feeds.RETAIL, as_one_batch(commit, new))
     return inserted.select(*RETAIL_COLUMNS, F.col("delivery_id").alias("file_id"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -27,6 +27,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Invoice lines take some 25 times as much room in a task's memory as in Parquet.
+_TASK_BYTES = 16 << 20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,6 +64,16 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def bounded_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the tasks of the block small enough to hold their rows in memory, unpacked.
+
+    Where the session asks for smaller tasks already, that stays.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = {name: min(as_bytes(spark.conf.get(name)), _TASK_BYTES) for name in _TASK_SIZES}
+    return settings(spark, {name: str(size) for name, size in sizes.items()})
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
