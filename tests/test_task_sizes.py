@@ -1,15 +1,19 @@
 """How much the jobs over the invoice history shuffle, and how much of it one task holds."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, frame, write_tables
+from tests.support.awkward import LINE, csv_body, landed
+from tests.support.tables import assert_same_rows, frame, tuples, write_files, write_tables
 from tests.support.tasks import recorded_tasks
 from tillhouse.operators import keyed
+from tillhouse.plans.bronze import load
 from tillhouse.plans.gold import layers
 from tillhouse.session import bounded_tasks, settings
+from tillhouse.sources.large_csv import read_in_parts
 
 LINES = 4_000
 RANGE = 500
@@ -61,3 +65,35 @@ def test_tasks_are_only_ever_made_smaller_and_only_inside_the_block(spark):
             with bounded_tasks(spark):
                 assert int(spark.conf.get(split)) == inside
             assert spark.conf.get(split) == asked
+
+
+def test_a_long_file_is_cut_into_parts_without_shuffling_its_text(spark, tmp_path):
+    # Random records, made up for the test because they hardly compress.
+    draw = random.Random(1)
+    records = [draw.randbytes(100).hex().encode() for _ in range(LINES)]
+    text = b"\n".join([b"header", *records])
+    folder = write_files(tmp_path / "inbox", {"long.csv": text})
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}
+    with settings(spark, short_batches), recorded_tasks(spark, tmp_path) as tasks:
+        cut = read_in_parts(spark, folder, "*.csv", F.lit(True), lines_per_part=1_000)
+        parts = sorted(tuples(cut.select("records_before", "content")))
+    assert sum(task.bytes_shuffled for task in tasks) < len(text) / 20
+    assert [before for before, _ in parts] == [0, 999, 1_999, 2_999, 3_999]
+    assert [record for _, content in parts for record in content.splitlines()[1:]] == records
+
+
+@pytest.mark.parametrize(("least_rows", "shuffled"), [(100, 0), (LINES, LINES)])
+def test_a_bulk_load_is_shuffled_only_if_its_files_would_be_small(
+    spark, tmp_path, warehouse, monkeypatch, least_rows, shuffled
+):
+    monkeypatch.setattr(load, "_BULK_BYTES", 0)
+    monkeypatch.setattr(load, "_LEAST_ROWS_PER_FILE", least_rows)
+    body = csv_body(*[LINE, LINE.replace("-2024", "-2023")] * (LINES // 2))
+    landing = write_tables(tmp_path / "landing", retail_files=landed([body]))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        load.load_online_retail(spark, landing, warehouse.root)
+    writers = [task for task in tasks if task.rows_written >= LINES // 2]
+    # The file itself is one shuffled row, on its way to the task that decodes it.
+    assert sum(task.rows_received for task in writers) == pytest.approx(shuffled, abs=1)
+    for month in ("2023-12", "2024-12"):
+        assert warehouse.snapshot().read("bronze_online_retail", {month}).count() == LINES // 2
