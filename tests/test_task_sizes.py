@@ -12,6 +12,8 @@ from tests.support.tasks import recorded_tasks
 from tillhouse.operators import keyed
 from tillhouse.plans.bronze import load
 from tillhouse.plans.gold import layers
+from tillhouse.plans.silver.lines import silver_retail_lines
+from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.session import bounded_tasks, settings
 from tillhouse.sources.large_csv import read_in_parts
 
@@ -97,3 +99,11 @@ def test_a_bulk_load_is_shuffled_only_if_its_files_would_be_small(
     assert sum(task.rows_received for task in writers) == pytest.approx(shuffled, abs=1)
     for month in ("2023-12", "2024-12"):
         assert warehouse.snapshot().read("bronze_online_retail", {month}).count() == LINES // 2
+
+
+def test_a_longer_history_is_cleaned_by_more_tasks(spark, tmp_path, history_dir, short_ranges):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        lines = silver_retail_lines(spark, history_dir)
+    assert max(task.rows_written for task in tasks) < 2 * RANGE
+    expected = [(*line(number), 1) for number in range(LINES)]
+    assert_same_rows(lines.select(*RETAIL_COLUMNS, "copies"), expected)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import estimated_bytes, lookup_join
 from tillhouse.plans.silver.lines import distinct_lines
-from tillhouse.session import run_together
+from tillhouse.session import bounded_tasks, run_together
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, PublishCheckFailed, Snapshot, Warehouse
@@ -128,8 +128,9 @@ def gold_retail_star(
     No line is dropped: a missing date, product, customer or country has the key 0.
     """
     bronze = read_table(spark, data_dir, "bronze_online_retail")
-    with Warehouse(spark, warehouse_dir).commit() as star:
-        write_star(star, distinct_lines(bronze), source=bronze)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with bounded_tasks(spark, estimated_bytes(bronze)), warehouse.commit() as star:
+        write_star(star, distinct_lines(bronze, ranged_by=None), source=bronze)
     joined = facts = star.read(FACT)
     for dimension in DIMENSIONS:
         members = star.read(dimension.table)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import label_of, period_label
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.keyed import unseen_rows
+from tillhouse.operators.keyed import distinct_keys, unseen_rows
 from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.session import bounded_tasks
@@ -33,16 +33,14 @@ def _valued(lines: DataFrame, *figures: str) -> DataFrame:
     )
 
 
-def distinct_lines(rows: DataFrame) -> DataFrame:
+def distinct_lines(rows: DataFrame, ranged_by: str | None = "invoicedate") -> DataFrame:
     """Each line once, with its ``amount``, ``line_type``, ``copies`` and ``first_batch_id``.
 
     Filters on the loaded columns still reach the scan, and unused figures are never computed.
+    Without ``ranged_by`` the rows are read only once, but the session decides how large tasks get.
     """
-    # Spark groups nearly distinct rows faster by one struct than by its eight columns.
-    lines = rows.groupBy(F.struct(*RETAIL_COLUMNS).alias("line")).agg(
-        F.count("*").alias("copies"), F.min("batch_id").alias("first_batch_id")
-    )
-    return _valued(lines.select("*", "line.*"), "copies", "first_batch_id")
+    figures = {"copies": F.count("*"), "first_batch_id": F.min("batch_id")}
+    return _valued(distinct_keys(rows, RETAIL_COLUMNS, ranged_by, **figures), *figures)
 
 
 def stored_on_same_days(
@@ -74,8 +72,9 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_lines(commit: Commit, data_dir: str) -> DataFrame:
     """Replace the silver line table, noting the bronze that it was built from; return its rows."""
     commit.marks[_BUILT_FROM] = published_state(commit.spark, data_dir, _HISTORY)
-    lines = distinct_lines(read_table(commit.spark, data_dir, _HISTORY))
-    return commit.replace(SILVER_LINES, lines)
+    with bounded_tasks(commit.spark):
+        lines = distinct_lines(read_table(commit.spark, data_dir, _HISTORY))
+        return commit.replace(SILVER_LINES, lines)
 
 
 def append_unseen_lines(commit: Commit) -> None:

@@ -33,6 +33,7 @@ _TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
+_STORED_BYTES_PER_PARTITION = 4 << 20
 
 
 def build_session(
@@ -64,13 +65,16 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def bounded_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+def bounded_tasks(spark: SparkSession, stored_bytes: int = 0) -> AbstractContextManager[None]:
     """Keep the tasks of the block small enough to hold their rows in memory, unpacked.
 
-    Where the session asks for smaller tasks already, that stays.
+    Shuffles get partitions in proportion to the ``stored_bytes`` of the block's input. Where the
+    session asks for smaller tasks already, that stays.
     """
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     sizes = {name: min(as_bytes(spark.conf.get(name)), _TASK_BYTES) for name in _TASK_SIZES}
+    partitions = stored_bytes // _STORED_BYTES_PER_PARTITION
+    sizes["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), partitions)
     return settings(spark, {name: str(size) for name, size in sizes.items()})
 
 
