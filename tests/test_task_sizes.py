@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.awkward import LINE, csv_body, landed
 from tests.support.tables import assert_same_rows, frame, tuples, write_files, write_tables
 from tests.support.tasks import recorded_tasks
+from tillhouse import session
 from tillhouse.operators import keyed
 from tillhouse.plans.bronze import load
 from tillhouse.plans.gold import layers
@@ -16,6 +17,7 @@ from tillhouse.plans.silver.lines import silver_retail_lines
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.session import bounded_tasks, settings
 from tillhouse.sources.large_csv import read_in_parts
+from tillhouse.storage.files import size_in_bytes
 
 LINES = 4_000
 RANGE = 500
@@ -107,3 +109,18 @@ def test_a_longer_history_is_cleaned_by_more_tasks(spark, tmp_path, history_dir,
     assert max(task.rows_written for task in tasks) < 2 * RANGE
     expected = [(*line(number), 1) for number in range(LINES)]
     assert_same_rows(lines.select(*RETAIL_COLUMNS, "copies"), expected)
+
+
+def test_the_shuffles_of_the_marts_widen_with_the_history(
+    spark, tmp_path, history_dir, short_ranges, monkeypatch
+):
+    eighth = size_in_bytes(spark, f"{history_dir}/bronze_online_retail.parquet") // 8
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", eighth)
+    too_few = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "1",
+    }
+    with settings(spark, too_few), recorded_tasks(spark, tmp_path) as tasks:
+        sizes = dict(tuples(layers.rebuild_sales_marts(spark, history_dir)))
+    assert max(task.rows_received for task in tasks) < 2 * RANGE
+    assert (sizes["fact_invoice_lines"], sizes["gold_invoices"]) == (LINES, LINES // 8)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, sum_or_zero
 from tillhouse.operators.keyed import union_all
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import estimated_bytes, lookup_join
 from tillhouse.plans.bronze.history import adopt_history
 from tillhouse.plans.bronze.ingestion import deliveries_in, ingest
 from tillhouse.plans.bronze.load import load_feed
@@ -18,8 +18,9 @@ from tillhouse.plans.silver.lines import (
     append_unseen_lines,
     write_lines,
 )
-from tillhouse.session import run_together
-from tillhouse.sources.feeds import CARTS, RETAIL, USERS
+from tillhouse.session import bounded_tasks, run_together
+from tillhouse.sources.feeds import CARTS, RETAIL, RETAIL_TABLE, USERS
+from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Snapshot, Warehouse
 
 MONTHLY_REVENUE = "gold_monthly_revenue"
@@ -105,7 +106,8 @@ def rebuild_sales_marts(
     Removing repeats is the one shuffle of the whole history. Here it is paid once for all tables,
     and a dashboard never sees two of them from different loads.
     """
-    with Warehouse(spark, warehouse_dir).commit() as commit:
+    history_bytes = estimated_bytes(read_table(spark, data_dir, RETAIL_TABLE.stored_name))
+    with bounded_tasks(spark, history_bytes), Warehouse(spark, warehouse_dir).commit() as commit:
         lines = write_lines(commit, data_dir)
 
         def write(mart: str) -> None:
