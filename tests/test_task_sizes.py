@@ -12,6 +12,7 @@ from tests.support.tasks import recorded_tasks
 from tillhouse import session
 from tillhouse.operators import keyed
 from tillhouse.plans.bronze import load
+from tillhouse.plans.bronze.maintenance import compact_online_retail
 from tillhouse.plans.gold import layers
 from tillhouse.plans.silver.lines import silver_retail_lines
 from tillhouse.schemas import RETAIL_COLUMNS
@@ -124,3 +125,10 @@ def test_the_shuffles_of_the_marts_widen_with_the_history(
         sizes = dict(tuples(layers.rebuild_sales_marts(spark, history_dir)))
     assert max(task.rows_received for task in tasks) < 2 * RANGE
     assert (sizes["fact_invoice_lines"], sizes["gold_invoices"]) == (LINES, LINES // 8)
+
+
+def test_compaction_writes_a_file_without_holding_its_rows(spark, tmp_path, history_dir):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        months = compact_online_retail(spark, history_dir)
+    assert [task.memory for task in tasks if task.rows_written] == [0, 0, 0]
+    assert tuples(months.agg(F.sum("row_count"), F.sum("file_count"))) == [(LINES, 3)]

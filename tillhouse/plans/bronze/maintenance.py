@@ -10,10 +10,11 @@ from tillhouse.functions.dates import month_of, period_label
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.schemas import RETAIL_COLUMNS
+from tillhouse.session import bounded_tasks
 from tillhouse.sources.tables import read_table, table_locations
 from tillhouse.storage import files
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import PublishCheckFailed, Warehouse
+from tillhouse.storage.warehouse import PublishCheckFailed, Warehouse, unsorted_writes
 
 WITHOUT_REPLAYS = "online_retail_without_replays"
 BY_MONTH = "online_retail_by_month"
@@ -148,7 +149,8 @@ def compact_online_retail(
             for month, (rows, _) in months.items()
         }
         dealt = _one_task_per_file(history, file_counts)
-        stored = commit.replace(BY_MONTH, dealt, period_label("invoicedate"), arranged=True)
+        with bounded_tasks(spark), unsorted_writes(spark):
+            stored = commit.replace(BY_MONTH, dealt, period_label("invoicedate"), arranged=True)
         if _monthly_fingerprints(stored) != months:
             raise PublishCheckFailed("the compacted rows differ from the invoice history")
         if is_own:
