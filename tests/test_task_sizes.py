@@ -19,6 +19,7 @@ from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.session import bounded_tasks, settings
 from tillhouse.sources.large_csv import read_in_parts
 from tillhouse.storage.files import size_in_bytes
+from tillhouse.streaming.sales import stream_distinct_retail_lines
 
 LINES = 4_000
 RANGE = 500
@@ -132,3 +133,10 @@ def test_compaction_writes_a_file_without_holding_its_rows(spark, tmp_path, hist
         months = compact_online_retail(spark, history_dir)
     assert [task.memory for task in tasks if task.rows_written] == [0, 0, 0]
     assert tuples(months.agg(F.sum("row_count"), F.sum("file_count"))) == [(LINES, 3)]
+
+
+def test_a_larger_increment_is_cleaned_by_more_tasks(spark, tmp_path, history_dir, short_ranges):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        lines = stream_distinct_retail_lines(spark, history_dir)
+    assert max(task.rows_written for task in tasks) < 2 * RANGE
+    assert_same_rows(lines, map(line, range(LINES)))

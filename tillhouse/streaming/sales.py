@@ -16,6 +16,7 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.spans import session_starts
 from tillhouse.plans.silver.lines import REVENUE, stored_on_same_days
 from tillhouse.schemas import RETAIL_COLUMNS
+from tillhouse.session import bounded_tasks
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Commit, Warehouse
 from tillhouse.streaming.increments import (
@@ -56,12 +57,13 @@ def stream_distinct_retail_lines(
     def apply(commit: Commit, rows: DataFrame) -> None:
         folders_by = _fixed_period(commit, LIVE_LINES, period)
         stored = stored_on_same_days(commit, LIVE_LINES, rows, folders_by)
-        unseen = unseen_rows(rows, stored, RETAIL_COLUMNS)
-        commit.append(LIVE_LINES, unseen, period_label("invoicedate", folders_by))
+        unseen = unseen_rows(rows, stored, RETAIL_COLUMNS, ranged_by="invoicedate")
+        commit.append(LIVE_LINES, unseen, period_label("invoicedate", folders_by), arranged=True)
 
     stream = stream_table(spark, data_dir, "bronze_online_retail", pace).select(*RETAIL_COLUMNS)
     warehouse = Warehouse(spark, warehouse_dir)
-    return run_increments(stream, warehouse, LIVE_LINES, apply, pace).read(LIVE_LINES)
+    with bounded_tasks(spark):
+        return run_increments(stream, warehouse, LIVE_LINES, apply, pace).read(LIVE_LINES)
 
 
 def stream_hourly_revenue(
