@@ -1,5 +1,6 @@
 """How much the jobs over the invoice history shuffle, and how much of it one task holds."""
 
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -7,18 +8,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import LINE, csv_body, landed
-from tests.support.tables import assert_same_rows, frame, tuples, write_files, write_tables
+from tests.support.tables import (
+    assert_matches_statement,
+    assert_same_rows,
+    frame,
+    tuples,
+    write_files,
+    write_tables,
+)
 from tests.support.tasks import recorded_tasks
 from tillhouse import session
-from tillhouse.operators import keyed
+from tillhouse.operators import baskets, keyed
 from tillhouse.plans.bronze import load
 from tillhouse.plans.bronze.maintenance import compact_online_retail
 from tillhouse.plans.gold import layers
+from tillhouse.plans.gold.products import gold_product_pairs
 from tillhouse.plans.silver.lines import silver_retail_lines
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.session import bounded_tasks, settings
 from tillhouse.sources.large_csv import read_in_parts
 from tillhouse.storage.files import size_in_bytes
+from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.sales import stream_distinct_retail_lines
 
 LINES = 4_000
@@ -140,3 +150,44 @@ def test_a_larger_increment_is_cleaned_by_more_tasks(spark, tmp_path, history_di
         lines = stream_distinct_retail_lines(spark, history_dir)
     assert max(task.rows_written for task in tasks) < 2 * RANGE
     assert_same_rows(lines, map(line, range(LINES)))
+
+
+def bought(invoice: str | None, code: str | None) -> tuple:
+    return invoice, code, *line(0)[2:], 1, datetime(2024, 6, 1)
+
+
+def random_invoices(count: int, size: int, products: int) -> list[tuple]:
+    draw, codes = random.Random(1), [f"product {number}" for number in range(products)]
+    return [bought(str(one), code) for one in range(count) for code in draw.sample(codes, size)]
+
+
+def test_more_pairs_are_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(baskets, "_PAIRS_PER_TASK", LINES)
+    history = write_tables(tmp_path / "history", bronze_online_retail=random_invoices(800, 20, 600))
+    too_few = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "1",
+    }
+    with settings(spark, too_few), recorded_tasks(spark, tmp_path) as tasks:
+        pairs = materialize(gold_product_pairs(spark, history))
+    assert max(max(task.rows_shuffled, task.rows_received) for task in tasks) <= 800 * 20
+    assert_matches_statement(pairs, gold_product_pairs, history)
+
+
+def test_rare_pairs_are_dropped_before_the_join_with_all_products(spark, tmp_path):
+    bundles = [bought(f"bundle {number}", code) for number in range(5) for code in "ab"]
+    rows = random_invoices(500, 60, 4_000) + bundles
+    history = write_tables(tmp_path / "history", bronze_online_retail=rows)
+    below_the_products = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with settings(spark, below_the_products), recorded_tasks(spark, tmp_path) as tasks:
+        pairs = materialize(gold_product_pairs(spark, history))
+    assert sum(task.rows_shuffled for task in tasks) < 1.3 * 500 * math.comb(60, 2)
+    assert_matches_statement(pairs, gold_product_pairs, history)
+
+
+def test_pairs_pass_over_nulls_and_repeats_but_not_empty_codes(spark, tmp_path, large_scale_plans):
+    invoices, codes = [None, "", *"1234"], [None, "", "a", "a"]
+    rows = [bought(invoice, code) for invoice in invoices for code in codes]
+    rows += [bought("5", "a"), bought("6", None), *(bought(one, "b") for one in "1234")]
+    history = write_tables(tmp_path, bronze_online_retail=rows)
+    assert tuples(gold_product_pairs(spark, history)) == [("", "a", 5, 5, 6, 1.0, 1.0)]

@@ -4,15 +4,19 @@ Counts are summed inside each task, so only partial counts are shuffled, and no
 a bounded part of any basket. The input is read several times and should be a written table.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import settings, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 _MASK_BITS = 63
+# A task keeps a count for each different pair that it meets, in about 100 bytes.
+_PAIRS_PER_TASK = 2_000_000
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 256) -> DataFrame:
@@ -23,50 +27,78 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 256) -> Dat
     The ``min_baskets - 1`` largest baskets cannot make a pair frequent by themselves, so they are
     never paired up: each item carries a bit for each of them, and the bits are added to the counts
     from the other baskets. Of those, rare items are dropped, and any with more than ``tile`` items
-    is cut into tiles that are counted in different tasks.
+    is cut into tiles that are counted in different tasks. The number of tasks follows the number of
+    pairs, which Spark cannot tell from the bytes of the baskets.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    spark = members.sparkSession
+    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
     largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MASK_BITS))
     bits = [F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)]
-    marked = members.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long"))
+    basket_bit = F.coalesce(*bits, F.lit(0)).cast("long")
     items = materialize(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("bits"))
+        members.groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.bit_or(basket_bit).alias("bits"))
         .where(F.col("baskets") >= min_baskets)
         .withColumn("code", F.monotonically_increasing_id())
     )
 
-    piece_count = F.ceil(F.col("size") / tile).alias("pieces")
-    cut = sizes.where(F.col("size") > tile).select("basket", piece_count)
-    coded = lookup_join(marked.where("bit = 0"), items.select("item", "code"), ["item"])
-    pieces = (
-        lookup_join(coded, cut, ["basket"], "left", skewed_like=members)
-        .groupBy("basket", "pieces", F.pmod(F.xxhash64("code"), F.col("pieces")).alias("piece"))
+    size, is_paired = F.col("size"), basket_bit == 0
+    cut = sizes.where(size > tile).select("basket", F.ceil(size / tile).alias("pieces"))
+    counts = sizes.withColumnRenamed("size", "count")
+    paired = lookup_join(members.where(is_paired), cut, ["basket"], "left", key_counts=counts)
+    # Only frequent items are kept. They are held too, so each counts as one more pair.
+    kept = F.least(size, F.lit(items.count()))
+    pairs = sizes.where(is_paired).agg(F.sum(kept * (kept + 1) / 2)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs / _PAIRS_PER_TASK))
+    partitions = max(tasks, shuffle_partitions(spark))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        within = _within(_pieces(paired, items, tasks))
+        across = _across(_pieces(paired.where(F.isnotnull("pieces")), items, tasks))
+        counted = within.union(across).groupBy("code_x", "code_y").count()
+        return materialize(_add_largest_baskets(counted, items, min_baskets))
+
+
+def _pieces(members: DataFrame, items: DataFrame, tasks: int) -> DataFrame:
+    """The sorted ``codes`` of the frequent items in each basket, or in each piece of a cut one."""
+    counts = items.withColumnRenamed("baskets", "count")
+    return (
+        lookup_join(members, items.select("item", "code"), ["item"], stored=True, key_counts=counts)
+        .select("basket", "pieces", F.pmod(F.xxhash64("code"), "pieces").alias("piece"), "code")
+        .repartition(tasks, "basket", "piece")
+        .groupBy("basket", "pieces", "piece")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
     )
-    counted = _within(pieces).union(_across(pieces)).groupBy("code_x", "code_y").count()
-    return _add_largest_baskets(counted, items, coded, min_baskets)
 
 
-def _add_largest_baskets(
-    counted: DataFrame, items: DataFrame, coded: DataFrame, min_baskets: int
-) -> DataFrame:
-    """Complete the count of each pair from its items' bits, and keep the frequent pairs."""
+def _add_largest_baskets(counted: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
+    """Complete the count of each pair from its items' bits, and keep the frequent pairs.
+
+    Most pairs are rare and few items have bits, so the bits are looked up first, by themselves.
+    Only the frequent pairs are then joined with all items.
+    """
 
-    def described(pairs: DataFrame, side: str) -> DataFrame:
+    def described(pairs: DataFrame, side: str, table: DataFrame, *fields: str) -> DataFrame:
         key = f"code_{side}"
         code = F.col("code").alias(key)
-        details = items.select(code, F.struct("item", "baskets", "bits").alias(side))
-        return lookup_join(pairs, details, [key], skewed_like=coded.select(code), stored=True)
-
-    both = F.col("count") + F.bit_count(F.col("x.bits").bitwiseAND(F.col("y.bits")))
+        details = table.select(code, F.struct(*fields).alias(side))
+        counts = items.select(code, F.col("baskets").alias("count"))
+        return lookup_join(pairs, details, [key], "left", stored=True, key_counts=counts)
+
+    marked = materialize(items.where("bits != 0").select("code", "bits"))
+    x_bits, y_bits = F.coalesce("x.bits", F.lit(0)), F.coalesce("y.bits", F.lit(0))
+    at_most = F.col("count") + F.bit_count(x_bits)
+    both = F.col("count") + F.bit_count(x_bits.bitwiseAND(y_bits))
+    possible = described(counted, "x", marked, "bits").where(at_most >= min_baskets)
+    frequent = described(possible, "y", marked, "bits").where(both >= min_baskets)
+
+    named = frequent.select("code_x", "code_y", both.alias("baskets_both"))
+    for side in ("x", "y"):
+        named = described(named, side, items, "item", "baskets")
     first, second = F.least("x", "y"), F.greatest("x", "y")
-    possible = described(counted, "x").where(F.col("count") + F.bit_count("x.bits") >= min_baskets)
-    frequent = described(possible, "y").where(both >= min_baskets)
-    return frequent.select(
+    return named.select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
-        both.alias("baskets_both"),
+        "baskets_both",
         first["baskets"].alias("baskets_a"),
         second["baskets"].alias("baskets_b"),
     )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets
+from tillhouse.operators.lookup import estimated_bytes
 from tillhouse.operators.running import place_after, row_count, running
 from tillhouse.plans.silver.lines import PURCHASE, REVENUE, read_lines
+from tillhouse.session import bounded_tasks
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import materialize
 
@@ -84,8 +86,10 @@ def _baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 
 def gold_product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """The pairs of products bought together on enough invoices, with confidence and lift."""
-    members, baskets = _baskets(spark, data_dir)
-    pairs = frequent_pairs(members, min_baskets)
+    history_bytes = estimated_bytes(read_table(spark, data_dir, "bronze_online_retail"))
+    with bounded_tasks(spark, history_bytes):
+        members, baskets = _baskets(spark, data_dir)
+        pairs = frequent_pairs(members, min_baskets)
     both = F.col("baskets_both").cast("double")
     return pairs.withColumnsRenamed({"item_a": "stockcode_a", "item_b": "stockcode_b"}).select(
         "*",
