@@ -23,6 +23,7 @@ from tillhouse.plans.bronze import load
 from tillhouse.plans.bronze.maintenance import compact_online_retail
 from tillhouse.plans.gold import layers
 from tillhouse.plans.gold.products import gold_product_pairs
+from tillhouse.plans.gold.revenue import refresh_daily_revenue
 from tillhouse.plans.silver.lines import silver_retail_lines
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.session import bounded_tasks, settings
@@ -191,3 +192,16 @@ def test_pairs_pass_over_nulls_and_repeats_but_not_empty_codes(spark, tmp_path,
     rows += [bought("5", "a"), bought("6", None), *(bought(one, "b") for one in "1234")]
     history = write_tables(tmp_path, bronze_online_retail=rows)
     assert tuples(gold_product_pairs(spark, history)) == [("", "a", 5, 5, 6, 1.0, 1.0)]
+
+
+def test_a_repeated_line_crowds_no_task_when_its_day_is_restated(spark, tmp_path, short_ranges):
+    early, late = (1, datetime(2024, 6, 1)), (2, datetime(2024, 12, 2))
+    nameless = None, None, None, 1, line(0)[4], 2.5, None, None
+    undated = *line(0)[:4], None, *line(0)[5:]
+    rows = [(*one, *early) for one in (*map(line, range(1, LINES)), *[nameless] * LINES)]
+    rows += [(*one, *late) for one in (line(0), line(1), line(2 * LINES), undated)]
+    history = write_tables(tmp_path / "history", bronze_online_retail=rows)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        days = refresh_daily_revenue(spark, history)
+    assert max(task.rows_received for task in tasks) < 2 * RANGE
+    assert_matches_statement(days, refresh_daily_revenue, history)

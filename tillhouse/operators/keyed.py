Read bronze three times instead of ten in refresh_daily_revenue

Symptom: refresh_daily_revenue scanned the invoice history ten times to build and refresh the daily table.
Evidence: It read 47.1 million rows of a table with 4.7 million. Both updates scanned for their days, for repeated lines and for range bounds before the real pass, and an anti join made the refresh sample and shuffle its days twice.
Fix: Count the days once, and take touched days, progress, task count and crowded invoices from that count for both updates. Merge recomputed days into the stored ones in one pass. A later refresh still reads only new rows and their days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 287 -> 235 s, shuffle 2.69 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 0.96 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 1184 -> 839 s, shuffle 16.08 -> 15.10 GB, spill 10.69 -> 0.00 GB, read 21.34 -> 5.77 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 973 -> 302 MB; with hot keys, at 1 GB of input CPU 287 -> 219 s, shuffle 2.73 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.02 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,22 @@ _SAMPLED_PER_RANGE = 500
 _SLICES_PER_RANGE = 10
 
 
+class Census(NamedTuple):
+    """What a caller has counted already, grouping ``by`` a few keys that similar rows share.
+
+    ``crowded`` has the ``crowded_groups``. It decides only where rows are grouped, never which.
+    """
+
+    by: Sequence[str]
+    rows: int
+    crowded: Sequence[int]
+
+
+def crowded_groups(by: Sequence[str], rows: Column) -> Column:
+    """An aggregate over groups: the hashes of the few with enough ``rows`` to crowd a range."""
+    return F.collect_list(F.when(rows > _ROWS_PER_RANGE / 4, F.xxhash64(*by)))
+
+
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
@@ -28,42 +45,55 @@ def greatest_row(
 
 
 def distinct_keys(
-    rows: DataFrame, keys: Sequence[str], ranged_by: str | None = None, **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    ranged_by: str | None = None,
+    census: Census | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
     """Each key once, with nulls alike, and one or more ``aggregates`` over its rows.
 
     With ``ranged_by``, one of the keys, a task gets a range of it with a bounded number of rows.
     Finding the ranges reads the rows twice more. In return similar rows stay together, so they take
     far less room in the shuffle and in files, and can be stored by period without another shuffle.
+    A ``census`` saves both reads. A task then gets as many rows in whole groups, but in no order.
     """
     named = [column.alias(name) for name, column in aggregates.items()]
+    outer = census.by if census else []
+    inner = sorted((key for key in keys if key not in outer), key=lambda key: key != ranged_by)
     # Spark groups nearly distinct rows faster by one struct than by its columns.
-    keyed = rows.withColumn("_key", F.struct(*sorted(keys, key=lambda key: key != ranged_by)))
-    shares = _in_ranges(keyed) if ranged_by else [keyed]
-    grouped = union_all([share.groupBy("_key").agg(*named) for share in shares])
-    return grouped.select(*(f"_key.{key}" for key in keys), *aggregates)
+    keyed = rows.withColumn("_key", F.struct(*inner))
+    shares = _in_ranges(keyed, census) if ranged_by else [keyed]
+    grouped = union_all([share.groupBy(*outer, "_key").agg(*named) for share in shares])
+    return grouped.select(*(key if key in outer else f"_key.{key}" for key in keys), *aggregates)
 
 
-def _in_ranges(keyed: DataFrame) -> list[DataFrame]:
-    """The rows in ranges of ``_key``, and apart from them those of keys that would crowd a range.
+def _in_ranges(keyed: DataFrame, census: Census | None) -> list[DataFrame]:
+    """The rows in ranges, and apart from them those of keys or groups that would crowd a range.
 
     The latter stay where they are, to be reduced before they are shuffled. There are fewer than
-    four such keys for each range.
+    four of them for each range.
     """
-    key_hash, count = F.xxhash64("_key"), F.col("count")
-    sample = keyed.sample(_SAMPLED_PER_RANGE / _ROWS_PER_RANGE, seed=0)
-    counts = sample.groupBy(key_hash.alias("hash")).count()
-    crowding = F.when(count > _SAMPLED_PER_RANGE / 4, F.col("hash"))
-    sampled, hot = counts.agg(F.sum(count), F.collect_list(crowding)).first()
-
-    ranges = (sampled or 1) / _SAMPLED_PER_RANGE
+    by, rows, hot = census or _sampled_census(keyed)
+    ranges = rows / _ROWS_PER_RANGE
     cores = keyed.sparkSession.sparkContext.defaultParallelism
     # After a single range, Spark would plan all later steps for a single task too.
     tasks = math.ceil(max(2, ranges, min(cores, ranges * _SLICES_PER_RANGE)))
+    deal = DataFrame.repartition if census else DataFrame.repartitionByRange
     if not hot:
-        return [keyed.repartitionByRange(tasks, "_key")]
-    is_hot = key_hash.isin(hot)
-    return [keyed.where(~is_hot).repartitionByRange(tasks, "_key"), keyed.where(is_hot)]
+        return [deal(keyed, tasks, *by)]
+    is_hot = F.xxhash64(*by).isin(*hot)
+    return [deal(keyed.where(~is_hot), tasks, *by), keyed.where(is_hot)]
+
+
+def _sampled_census(keyed: DataFrame) -> Census:
+    """An estimate in which each ``_key`` is a group."""
+    count = F.col("count")
+    sample = keyed.sample(_SAMPLED_PER_RANGE / _ROWS_PER_RANGE, seed=0)
+    counts = sample.groupBy(F.xxhash64("_key").alias("hash")).count()
+    crowding = F.when(count > _SAMPLED_PER_RANGE / 4, F.col("hash"))
+    sampled, hot = counts.agg(F.sum(count), F.collect_list(crowding)).first()
+    return Census(["_key"], (sampled or 1) * _ROWS_PER_RANGE // _SAMPLED_PER_RANGE, hot)
 
 
 def unseen_rows(

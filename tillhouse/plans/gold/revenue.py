@@ -1,17 +1,21 @@
 """Revenue by month, day and country."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import clock, month_of
 from tillhouse.functions.money import gross_and_returned
-from tillhouse.operators.pruning import on_days
+from tillhouse.operators.keyed import Census, crowded_groups, greatest_row
+from tillhouse.operators.lookup import estimated_bytes
+from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.plans.silver.lines import REVENUE, distinct_lines, read_lines
+from tillhouse.session import bounded_tasks
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
 
 DAILY_REVENUE = "gold_daily_revenue"
 _SEEN_THROUGH = "gold_daily_revenue.seen_through"
+_INVOICE = ["invoicedate", "invoiceno"]
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
@@ -57,23 +61,54 @@ def gold_revenue_rollup(
     return Warehouse(spark, warehouse_dir).replace("gold_revenue_rollup", rollup)
 
 
-def update_daily_revenue(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+def _count_days(bronze: DataFrame, **apart: Column) -> list[Row]:
+    """Each invoice ``day`` with its ``rows``, ``crowded`` invoices, newest batch and latest load.
+
+    There is one row per day and value of ``apart``, so the calendar bounds what is collected.
+    """
+    newest = [F.max(name).alias(name) for name in ("batch_id", "loaded_at")]
+    invoices = bronze.withColumns(apart).groupBy(*_INVOICE, *apart)
+    crowded = crowded_groups(_INVOICE, F.col("rows"))
+    return (
+        invoices.agg(F.count("*").alias("rows"), *newest)
+        .groupBy(F.to_date("invoicedate").alias("day"), *apart)
+        .agg(F.sum("rows").alias("rows"), crowded.alias("crowded"), *newest)
+        .collect()
+    )
+
+
+def _touched_days(bronze: DataFrame, seen: list | None, days: list[Row] | None) -> list[Row]:
+    """The counts of the days with rows beyond what was ``seen``, out of ``days`` if given."""
+    if not seen:
+        return _count_days(bronze) if days is None else days
+    batch_id, loaded_at = seen
+    if days is None:
+        is_fresh = (F.col("batch_id") > batch_id) | (F.col("loaded_at") > clock(loaded_at))
+        touched = days_of(bronze.where(is_fresh), "invoicedate")
+        return _count_days(bronze.where(on_days("invoicedate", touched)))
+    touched = {one.day for one in days if one.batch_id is not None and one.batch_id > batch_id}
+    touched |= {one.day for one in days if one.loaded_at and str(one.loaded_at) > loaded_at}
+    return [one for one in days if one.day in touched]
+
+
+def update_daily_revenue(
+    warehouse: Warehouse, bronze: DataFrame, days: list[Row] | None = None
+) -> DataFrame:
     """Bring the daily table up to date with ``bronze`` and return it.
 
     The table is published with the newest batch and the latest load time that it has seen. Only the
     invoice days of rows beyond either are computed again, and without such rows nothing is written.
+    A caller that has counted all ``days`` of ``bronze`` already saves the passes that find them.
     """
     with warehouse.commit() as commit:
-        fresh, seen = bronze, commit.marks.get(_SEEN_THROUGH)
-        if seen:
-            batch_id, loaded_at = seen
-            is_later = F.col("loaded_at") > clock(loaded_at)
-            fresh = bronze.where((F.col("batch_id") > batch_id) | is_later)
-        days = fresh.groupBy(F.to_date("invoicedate")).agg(F.max("batch_id"), F.max("loaded_at"))
-        # One row per invoice day, so the calendar bounds what is collected.
-        touched = {day: (batch_id, str(loaded_at)) for day, batch_id, loaded_at in days.collect()}
+        seen = commit.marks.get(_SEEN_THROUGH)
+        touched = _touched_days(bronze, seen, days)
+        dated = [one for one in touched if one.day]
+        crowded = [invoice for one in dated for invoice in one.crowded]
+        census = Census(_INVOICE, sum(one.rows for one in dated), crowded)
+        rows = bronze.where(on_days("invoicedate", {one.day for one in dated}))
         recomputed = (
-            distinct_lines(bronze.where(on_days("invoicedate", touched.keys() - {None})))
+            distinct_lines(rows, census=census)
             .where(REVENUE)
             .groupBy(F.to_date("invoicedate").alias("invoice_day"))
             .agg(F.count("*").alias("line_count"), F.sum("amount").alias("net_amount"))
@@ -81,10 +116,16 @@ def update_daily_revenue(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
         stored = commit.read(DAILY_REVENUE, if_absent=recomputed.schema)
         if not touched:
             return stored
-        reached = [*touched.values(), seen] if seen else touched.values()
-        commit.marks[_SEEN_THROUGH] = [max(values) for values in zip(*reached)]
-        untouched = stored.join(recomputed, "invoice_day", "left_anti")
-        return commit.replace(DAILY_REVENUE, untouched.unionByName(recomputed))
+        reached = [
+            max(one.batch_id for one in touched if one.batch_id is not None),
+            max(str(one.loaded_at) for one in touched if one.loaded_at),
+        ]
+        commit.marks[_SEEN_THROUGH] = list(map(max, reached, seen or reached))
+        # Not an anti join for the untouched days, which would compute the others a second time.
+        marked = recomputed.withColumn("recomputed", F.lit(True))
+        versions = stored.unionByName(marked, allowMissingColumns=True)
+        latest = greatest_row(versions, ["invoice_day"], ["recomputed", "line_count", "net_amount"])
+        return commit.replace(DAILY_REVENUE, latest.drop("recomputed"))
 
 
 def refresh_daily_revenue(
@@ -99,12 +140,15 @@ def refresh_daily_revenue(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     bronze = read_table(spark, data_dir, "bronze_online_retail")
-    if DAILY_REVENUE in warehouse.snapshot().tables:
-        before = warehouse.read(DAILY_REVENUE)
-    else:
-        backfill = bronze.where(F.col("loaded_at") < clock(backfill_before))
-        before = update_daily_revenue(warehouse, backfill)
-    after = update_daily_revenue(warehouse, bronze)
+    with bounded_tasks(spark, estimated_bytes(bronze)):
+        if DAILY_REVENUE in warehouse.snapshot().tables:
+            days, before = None, warehouse.read(DAILY_REVENUE)
+        else:
+            is_early = F.col("loaded_at") < clock(backfill_before)
+            days = _count_days(bronze, early=is_early)
+            backfill = bronze.where(is_early)
+            before = update_daily_revenue(warehouse, backfill, [one for one in days if one.early])
+        after = update_daily_revenue(warehouse, bronze, days)
 
     change = (
         F.when(F.isnull("previous_lines"), "new")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import label_of, period_label
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.keyed import distinct_keys, unseen_rows
+from tillhouse.operators.keyed import Census, distinct_keys, unseen_rows
 from tillhouse.operators.pruning import days_of, on_days
 from tillhouse.schemas import RETAIL_COLUMNS
 from tillhouse.session import bounded_tasks
@@ -33,14 +33,17 @@ def _valued(lines: DataFrame, *figures: str) -> DataFrame:
     )
 
 
-def distinct_lines(rows: DataFrame, ranged_by: str | None = "invoicedate") -> DataFrame:
+def distinct_lines(
+    rows: DataFrame, ranged_by: str | None = "invoicedate", census: Census | None = None
+) -> DataFrame:
     """Each line once, with its ``amount``, ``line_type``, ``copies`` and ``first_batch_id``.
 
     Filters on the loaded columns still reach the scan, and unused figures are never computed.
     Without ``ranged_by`` the rows are read only once, but the session decides how large tasks get.
+    With a ``census`` of them they are read only once and tasks stay bounded.
     """
     figures = {"copies": F.count("*"), "first_batch_id": F.min("batch_id")}
-    return _valued(distinct_keys(rows, RETAIL_COLUMNS, ranged_by, **figures), *figures)
+    return _valued(distinct_keys(rows, RETAIL_COLUMNS, ranged_by, census, **figures), *figures)
 
 
 def stored_on_same_days(
