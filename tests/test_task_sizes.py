@@ -1,4 +1,4 @@
-"""How much the jobs over the invoice history shuffle, and how much of it one task holds."""
+"""How much the jobs over the bronze history shuffle, and how much of it one task holds."""
 
 import math
 import random
@@ -22,6 +22,7 @@ from tillhouse.operators import baskets, keyed
 from tillhouse.plans.bronze import load
 from tillhouse.plans.bronze.maintenance import compact_online_retail
 from tillhouse.plans.gold import layers
+from tillhouse.plans.gold.carts import gold_cart_discounts
 from tillhouse.plans.gold.products import gold_product_pairs
 from tillhouse.plans.gold.revenue import refresh_daily_revenue
 from tillhouse.plans.silver.lines import silver_retail_lines
@@ -205,3 +206,45 @@ def test_a_repeated_line_crowds_no_task_when_its_day_is_restated(spark, tmp_path
         days = refresh_daily_revenue(spark, history)
     assert max(task.rows_received for task in tasks) < 2 * RANGE
     assert_matches_statement(days, refresh_daily_revenue, history)
+
+
+def cart_line(cart: int | None, product: int | None, **changes) -> dict:
+    values = {"title": "Tray", "price": 2.0, "quantity": 1, "total": 2.0, "discountedtotal": 1.5}
+    return {"cart_id": cart, "product_id": product, "batch_id": 2, **values, **changes}
+
+
+def write_carts(folder, *more_lines: dict) -> str:
+    carts = [{"id": cart, "batch_id": batch} for cart in (None, *range(200)) for batch in (1, 2)]
+    lines = [cart_line(number // 20, number % 20) for number in range(LINES)]
+    return write_tables(folder, bronze_carts=carts, bronze_cart_products=[*lines, *more_lines])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_cart_lines_are_shuffled_once_for_their_discounts(spark, tmp_path, broadcast_limit):
+    history = write_carts(tmp_path / "history")
+    limited = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with settings(spark, limited), recorded_tasks(spark, tmp_path) as tasks:
+        discounts = materialize(gold_cart_discounts(spark, history))
+    assert sum(task.rows_shuffled for task in tasks) < 1.3 * LINES
+    assert_matches_statement(discounts, gold_cart_discounts, history)
+
+
+def test_a_cart_counts_once_however_its_lines_differ(spark, tmp_path, large_scale_plans):
+    variants = [{"price": price} for price in (None, 0.0, -0.0, math.nan)]
+    variants += [{}, {"title": None}, {"title": ""}, {"quantity": -1}, {"total": None}]
+    variants += [{"batch_id": 1, "quantity": 7}, {"batch_id": None}, {"product_id": None}]
+    lines = [cart_line(cart, 0, **variant) for cart in (None, -1, 0, 1) for variant in variants]
+    history = write_carts(tmp_path, *lines, *lines, *[cart_line(1, 0)] * LINES)
+    assert_matches_statement(gold_cart_discounts(spark, history), gold_cart_discounts, history)
+
+
+def test_the_lines_of_a_huge_cart_never_meet_in_one_task(spark, tmp_path, large_scale_plans):
+    history = write_carts(tmp_path / "history")
+    for part in range(8):
+        single = [cart_line(0, number % 49, quantity=number) for number in range(part, LINES, 8)]
+        write_tables(history, bronze_cart_products=[*single, *[cart_line(0, 0)] * RANGE])
+    task_per_file = {"spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, task_per_file), recorded_tasks(spark, tmp_path) as tasks:
+        discounts = materialize(gold_cart_discounts(spark, history))
+    assert max(task.rows_received for task in tasks) < LINES
+    assert_matches_statement(discounts, gold_cart_discounts, history)

Shuffle cart lines once in gold_cart_discounts

Symptom: gold_cart_discounts shuffled several times the size of its input.
Evidence: Cart lines were shuffled three times: 38 MB for the join with the newest carts, 29 MB to drop repeats, and 14 MB to count distinct carts. The salt of the join kept the later steps from using its layout.
Fix: Drop repeats and mark a cart's first line of each product in the tasks of the join, with partitions that follow the input size. Only hot carts are still salted and shuffled again. Where carts are small enough to broadcast, finding hot ones costs one more scan of the lines.
Effect: at 1 GB of input CPU 121 -> 115 s, shuffle 0.89 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 239 -> 77 MB; at 6 GB of input CPU 318 -> 265 s, shuffle 5.38 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.08 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 403 -> 101 MB; with hot keys, at 1 GB of input CPU 117 -> 116 s, shuffle 0.74 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 197 -> 72 MB.

@@ -5,7 +5,7 @@ either side comes straight from an aggregation or the next step groups by the sa
 are the usual cases in a warehouse.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ def lookup_join(
     skewed_like: DataFrame | None = None,
     stored: bool = False,
     key_counts: DataFrame | None = None,
+    per_key: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(table, keys, how)``, for an inner, left, semi or anti join.
 
@@ -35,19 +36,36 @@ def lookup_join(
     those of ``skewed_like``, a cheaper frame in which the same keys are frequent. Neither is read
     if ``key_counts`` has each key's ``count`` of rows. ``stored`` says that ``table`` is read
     straight from files, so that its size is known already.
+
+    ``per_key`` is a further step, applied to the joined rows, that treats each key by itself. The
+    rows of ordinary keys are shuffled once for both the join and the step. Those of hot keys go
+    through the step separately, still spread over many tasks.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if not stored and estimated_bytes(table) > limit >= 0:
         # The size of a derived table is only guessed from its input. Written, it is known.
         table = materialize(table)
-    if estimated_bytes(table) <= limit:
+    is_small = estimated_bytes(table) <= limit
+    if is_small and per_key is None:
         return rows.join(table, list(keys), how)
     if key_counts is None:
         sample = (rows if skewed_like is None else skewed_like).sample(_SAMPLED, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys).alias("_key")).count()
     else:
         counts = key_counts.select(F.xxhash64(*keys).alias("_key"), "count")
-    return _salted_join(rows, table, keys, how, _hot_keys(counts))
+    hot_keys = _hot_keys(counts)
+    if per_key is None:
+        return _salted_join(rows, table, keys, how, hot_keys)
+
+    hot, types = [key for key, _ in hot_keys.collect()], dict(rows.dtypes)
+    is_hot = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys)).isin(hot)
+    ordinary = rows.where(~is_hot).join(table, list(keys), how)
+    if is_small:
+        ordinary = ordinary.repartition(*keys)
+        crowded = rows.where(is_hot).join(table, list(keys), how)
+    else:
+        crowded = _salted_join(rows.where(is_hot), table.where(is_hot), keys, how, hot_keys)
+    return per_key(ordinary).unionByName(per_key(crowded)) if hot else per_key(ordinary)
 
 
 def estimated_bytes(table: DataFrame) -> int:

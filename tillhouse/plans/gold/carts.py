@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, sum_or_zero
+from tillhouse.operators.lookup import estimated_bytes
 from tillhouse.plans.silver.current import current_rows, lines_of
 from tillhouse.schemas import CART_COLUMNS, USER_ADDRESS_COLUMNS, USER_COLUMNS
+from tillhouse.session import bounded_tasks, settings
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.scratch import materialize
+
+# Spark joins without sorting once it has measured that no task gets more of the carts than this.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m"}
 
 
 def gold_cart_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,17 +24,20 @@ def gold_cart_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = carts.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
     listed, discounted = F.sum(cents("total")), F.sum(cents("discountedtotal"))
     rate = F.try_divide((listed - discounted).cast("double"), listed.cast("double"))
-    return (
-        lines_of(newest, lines)
-        .groupBy("product_id")
-        .agg(
-            F.count_distinct("cart_id").alias("cart_count"),
-            F.sum("quantity").alias("units"),
-            listed.alias("list_amount"),
-            discounted.alias("discounted_amount"),
-            rate.alias("discount_rate"),
+    stored_bytes = estimated_bytes(carts) + estimated_bytes(lines)
+    with bounded_tasks(spark, stored_bytes), settings(spark, _HASH_JOINS):
+        return materialize(
+            lines_of(newest, lines, numbered=True)
+            .groupBy("product_id")
+            .agg(
+                # A cart has one first line of each product. A distinct count would shuffle again.
+                F.count_if(F.col("line_no") == 1).alias("cart_count"),
+                F.sum("quantity").alias("units"),
+                listed.alias("list_amount"),
+                discounted.alias("discounted_amount"),
+                rate.alias("discount_rate"),
+            )
         )
-    )
 
 
 def gold_cart_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The current version of users and carts, which bronze holds once for every time they came."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import to_year_first_date
@@ -28,13 +28,32 @@ def current_rows(history: DataFrame, columns: list[str]) -> DataFrame:
     return greatest_row(history.where(F.isnotnull(key)), [key], ["batch_id", *values])
 
 
-def lines_of(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct lines that were loaded in the same batch as each header."""
+def lines_of(headers: DataFrame, lines: DataFrame, numbered: bool = False) -> DataFrame:
+    """The distinct lines that were loaded in the same batch as each header.
+
+    If ``numbered``, ``line_no`` counts the lines of each product in a cart from 1.
+    """
     versions = headers.select(F.col("id").alias("cart_id"), "batch_id")
+    if numbered:
+        return lookup_join(lines, versions, CART_BATCH, "left_semi", per_key=_distinct_numbered)
     current = lookup_join(lines, versions, CART_BATCH, "left_semi")
     return current.select(*CART_PRODUCT_COLUMNS, "batch_id").distinct()
 
 
+def _distinct_numbered(lines: DataFrame) -> DataFrame:
+    """Each line once, with its ``line_no``.
+
+    The two windows share one sort, which takes less memory than the hash tables of two groupings.
+    If the lines must be shuffled for it, Spark first drops the copies inside every task.
+    """
+    product = [*CART_BATCH, "product_id"]
+    details = [name for name in CART_PRODUCT_COLUMNS if name not in product]
+    copy_no = F.row_number().over(Window.partitionBy(*product, *details).orderBy("product_id"))
+    line_no = F.row_number().over(Window.partitionBy(*product).orderBy(details[0]))
+    distinct = lines.withColumn("copy_no", copy_no).where("copy_no = 1")
+    return distinct.select(*CART_PRODUCT_COLUMNS, "batch_id", line_no.alias("line_no"))
+
+
 def clean_users(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each user's newest profile with the address of that batch, text tidied, birth date typed."""
     load, address = ["id", "batch_id"], USER_ADDRESS_COLUMNS[1:]
